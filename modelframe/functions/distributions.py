@@ -43,7 +43,7 @@ def student_quantile(probability: float, degrees: float) -> float:
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probability with the given log-odds, without overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+    return 1 / (1 + np.exp(np.minimum(-log_odds, 80)))
 
 
 def softplus(log_odds: np.ndarray) -> np.ndarray:

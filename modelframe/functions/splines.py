@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from modelframe.functions import sqltext
+
 
 def knot_probabilities(deg_free: int) -> list[float]:
     """The quantiles at which a spline with ``deg_free`` basis functions has its knots."""
@@ -61,3 +63,12 @@ class SplineBasis:
             result *= offset
             result += self.cubics[power].take(piece, axis=0)
         return result
+
+    def curve_sql(self, value: str, weights: np.ndarray) -> str:
+        """SQL for the weighted sum of the basis functions at ``value``."""
+        cubics = []
+        for origin, coefficients in zip(self.origins, (self.cubics @ weights).T):
+            offset = f"({value} - {sqltext.literal(origin)})"
+            c0, c1, c2, c3 = map(sqltext.literal, coefficients)
+            cubics.append(f"(({c3} * {offset} + {c2}) * {offset} + {c1}) * {offset} + {c0}")
+        return sqltext.by_interval(value, self.knots, cubics)

@@ -9,12 +9,18 @@ from __future__ import annotations
 import datetime
 import math
 import numbers
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import zip_longest
 from typing import Any
 
 # A dollar sign is escaped because Spark substitutes ${name} before it parses.
 _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
+_DOUBLE = r"(?<![\w.])-?\d[\d.]*(?:e[+-]\d+)?D\b"
+_CONSTANTS = rf"array\({_DOUBLE}(?:, {_DOUBLE})*\)|{_DOUBLE}"
+_CONSTANTS_OR_QUOTED = re.compile(rf"({_CONSTANTS}|'(?:[^'\\]|\\.)*'|`[^`]*`)")
+
 
 def quote(name: str) -> str:
     """A column name, whatever dots, spaces or backticks it holds."""
@@ -56,13 +62,39 @@ def case(subject: str, branches: Mapping[Any, str], default: str = "NULL") -> st
     return f"CASE {whens} ELSE {default} END"
 
 
-def count_below(subject: str, edges: Sequence[Any], offset: int = 0) -> str:
-    """How many of the ascending ``edges`` lie strictly below ``subject``, found by bisection. Null gives 0."""
+def by_position(subject: str, variants: Sequence[str]) -> str:
+    """The variant whose position, from 0, ``subject`` gives.
+
+    Variants that differ only in their doubles become one expression that looks those up, so the generated code does
+    not grow with their number.
+    """
+    merged = []
+    for pieces in zip_longest(*map(_CONSTANTS_OR_QUOTED.split, variants), fillvalue=""):
+        if len(set(pieces)) == 1:
+            merged.append(pieces[0])
+        elif all(re.fullmatch(_CONSTANTS, piece) for piece in pieces):
+            merged.append(f"get(array({', '.join(pieces)}), {subject})")
+        else:
+            return case(subject, {at: sql for at, sql in enumerate(variants) if sql != variants[0]}, variants[0])
+    return "".join(merged)
+
+
+def by_interval(subject: str, edges: Sequence[Any], results: Sequence[str]) -> str:
+    """``results[i]`` where i of the ascending ``edges`` lie strictly below ``subject``, found by bisection.
+
+    Null takes the first result.
+    """
     if len(edges) == 0:
-        return str(offset)
+        return results[0]
     middle = len(edges) // 2
-    above = count_below(subject, edges[middle + 1 :], offset + middle + 1)
-    return f"IF({subject} > {literal(edges[middle])}, {above}, {count_below(subject, edges[:middle], offset)})"
+    below = by_interval(subject, edges[:middle], results[: middle + 1])
+    above = by_interval(subject, edges[middle + 1 :], results[middle + 1 :])
+    return f"IF({subject} > {literal(edges[middle])}, {above}, {below})"
+
+
+def count_below(subject: str, edges: Sequence[Any], offset: int = 0) -> str:
+    """``offset`` plus the number of the ascending ``edges`` that lie strictly below ``subject``."""
+    return by_interval(subject, edges, [str(offset + count) for count in range(len(edges) + 1)])
 
 
 def add_up(terms: Sequence[str]) -> str:

@@ -34,8 +34,8 @@ class Feature:
         """The feature as a double; null for a missing value or an unlisted level."""
         if self.levels is None:
             return sqltext.finite(sqltext.quote(self.name))
-        levels = f"CAST({sqltext.array(self.levels)} AS array<string>)"
-        return f"double(nullif(array_position({levels}, string({sqltext.quote(self.name)})), 0) - 1)"
+        codes = ", ".join(f"{sqltext.literal(level)}, {code}D" for code, level in enumerate(self.levels))
+        return f"CAST(map({codes}) AS map<string, double>)[string({sqltext.quote(self.name)})]"
 
 
 class Encoder(ABC):

@@ -48,15 +48,19 @@ class Design(Encoder):
         return matrix
 
     def weighted_sum_sql(self, weights: np.ndarray, constant: float) -> str:
-        """``constant`` plus the weighted terms, as SQL; null for a row that ``encode`` cannot use. Not for splines."""
-        parts, remaining = [sqltext.literal(constant)], iter(weights)
-        for feature in self.features:
-            if feature.levels is None:
-                parts.append(f"{feature.sql()} * {sqltext.literal(next(remaining))}")
-                continue
-            effects = {code: next(remaining) if at else 0.0 for at, code in enumerate(self.seen[feature.name])}
-            table = sqltext.array(effects.get(code) for code in range(len(feature.levels)))
-            parts.append(f"CAST({table} AS array<double>)[int({feature.sql()})]")
+        """``constant`` plus the weighted terms, as SQL; null for a row that ``encode`` cannot use."""
+        parts = [sqltext.literal(constant)]
+        ends = np.cumsum([len(self._terms_of(feature)) for feature in self.features], dtype=int)
+        for feature, own in zip(self.features, np.split(weights, ends)):
+            if feature.name in self.seen:
+                effects = dict(zip(self.seen[feature.name], [0.0, *own]))
+                table = sqltext.array(effects.get(code) for code in range(len(feature.levels)))
+                parts.append(f"get(CAST({table} AS array<double>), int({feature.sql()}))")
+            elif feature.name in self.splines:
+                curve = self.splines[feature.name].curve_sql(sqltext.quote(feature.name), own)
+                parts.append(f"IF({feature.sql()} IS NULL, NULL, {curve})")
+            else:
+                parts.append(f"{feature.sql()} * {sqltext.literal(own[0])}")
         return sqltext.add_up(parts)
 
     def _terms_of(self, feature: Feature) -> list[str]:

@@ -80,19 +80,17 @@ class LinearModel(MatrixModel):
         return with_complement(sigmoid(linear)) if self.is_logistic else linear[:, None]
 
     def score(self, frame: DataFrame) -> DataFrame:
-        if self.encoder.splines:
-            return super().score(frame)
         if not self.is_logistic:
             return frame.selectExpr("*", f"array({self.linear_sql()}) AS {SCORES}")
         chance = frame.selectExpr("*", f"1 / (1 + exp(-{self.linear_sql()})) AS _chance")
         return chance.selectExpr("*", f"array(_chance, 1 - _chance) AS {SCORES}").drop("_chance")
 
     def linear_sql(self) -> str:
-        """The linear predictor as SQL, for a design without splines."""
+        """The linear predictor as SQL."""
         return self._sql(self.estimates)
 
     def basis_sql(self) -> list[str]:
-        """The columns of the standardized basis as SQL, for a design without splines."""
+        """The columns of the standardized basis as SQL."""
         return [self._sql(unit) for unit in np.eye(self.basis.width)]
 
     def coefficient_table(self, spark: SparkSession, labels: Mapping[str, str] | None = None) -> DataFrame:
@@ -116,8 +114,8 @@ class LinearModel(MatrixModel):
 
     def interval_half_width_sql(self, level: float = 0.95) -> str:
         """SQL for half the width of a least-squares prediction interval; null if it cannot be estimated."""
-        if self.is_logistic or self.encoder.splines:
-            raise ValueError("Prediction intervals need a least-squares model whose splines, if any, come from a step.")
+        if self.is_logistic:
+            raise ValueError("Prediction intervals need a least-squares model.")
         if self.covariance is None:
             return "double(NULL)"
         variances, axes = np.linalg.eigh(self.covariance)

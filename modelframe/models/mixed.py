@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +23,12 @@ from modelframe.functions.solvers import Expansion, expansion_from_stencil, mini
 from modelframe.functions.sqltext import literal, quote
 from modelframe.models.base import BLOCK_ROWS
 from modelframe.models.linear import LinearModel, LinearRegression
+from modelframe.models.training import Request, TrainingData
 from modelframe.operators.joins import MeasuredTable, lookup
 from modelframe.operators.passes import Blocks, as_matrix, tasks_for
+from modelframe.operators.resamples import SPLIT
 from modelframe.operators.wrangle import complete_rows
 from modelframe.runtime import small_table
-from modelframe.workflow import Preprocessor, Workflow
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,7 +65,9 @@ class MixedModel:
 def fit_mixed_model(frame: DataFrame, outcome: str, fixed: Sequence[str], slope: str, subject: str) -> MixedModel:
     """Fit ``outcome = fixed effects + a + b * slope + error`` on the complete rows; (a, b) is drawn once per subject."""
     rows = complete_rows(frame, [outcome, *fixed, slope, subject])
-    plain: LinearModel = Workflow(Preprocessor(outcome=outcome, predictors=fixed), LinearRegression()).fit(rows).model
+    request = Request(0, tuple(fixed), LinearRegression())
+    with closing(TrainingData(rows.withColumn(SPLIT, F.lit(0)), outcome, None, [request.source])) as data:
+        (plain,) = LinearRegression.fit_all(data, [request])
     if plain.covariance is None or not plain.residual_squares:
         raise ValueError("A mixed model needs rows that its fixed effects do not fit exactly.")
     center, scale = rows.agg(F.avg(column(slope)), F.stddev_pop(column(slope))).first()
@@ -111,12 +115,9 @@ def _most_likely_factor(sums: MeasuredTable, products: np.ndarray, degrees: int)
         return {0: expansion_from_stencil(points[0], np.array(values))}
 
     tasks = tasks_for(sums.frame.sparkSession, sums.n_rows)
-    blocks = Blocks.pack(sums.frame.repartition(tasks), as_blocks, tasks).cached()
-    try:
+    with closing(Blocks.pack(sums.frame.repartition(tasks), as_blocks, tasks)) as blocks:
         best = minimize_together({0: np.array([1.0, 0.0, 1.0])}, expand, tolerance=1e-11)[0].point
         return np.array([[best[0], 0], [best[1], best[2]]]), products - totals_at(best[None])[0][1]
-    finally:
-        blocks.release()
 
 
 def _absorbed(sums: np.ndarray, a: float, b: float, c: float) -> tuple[float, np.ndarray]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any, ClassVar, NamedTuple
@@ -26,7 +26,7 @@ from modelframe.functions.splines import SplineBasis, knot_probabilities
 from modelframe.models.base import BLOCK_ROWS, Encoder, Feature, Model
 from modelframe.models.design import Design
 from modelframe.operators.moments import Moments
-from modelframe.operators.passes import Blocks, as_matrix, rows_by_label, tasks_for
+from modelframe.operators.passes import Blocks, as_matrix, rows_by_label, tasks_for, total_over_rows
 from modelframe.operators.quantiles import group_quantiles
 from modelframe.operators.resamples import SPLIT
 from modelframe.operators.wrangle import complete_rows, to_long
@@ -226,29 +226,42 @@ class TrainingData:
                     results.update((key, statistic(encoded, outcome, state)) for key, state in items)
             return results
 
-        if again or self.reused or "blocks" in self._memo:
-            return self.once("blocks", self._cached_blocks).labeled(plan).total(kernel)
-        return Blocks.pack(self.matrix(self.frame), _to_blocks).total(kernel)
+        def unpacked(table: pa.Table) -> Iterator[tuple[Hashable, Any]]:
+            return (item for _, block in _to_blocks(table) for item in kernel(block).items())
+
+        # Overlapping splits of a large table would take many times its size, so those are read anew for each pass.
+        if "blocks" in self._memo or ((again or self.reused) and (self._is_small or len(self._splits) == 1)):
+            return self.once("blocks", self._packed).labeled(plan).total(kernel)
+        return total_over_rows(self.matrix(self.frame.where(sqltext.is_in(SPLIT, list(plan)))), unpacked)
+
+    def shuffle(self) -> None:
+        """Make every block of later passes a random sample of its split, for learners that take steps within blocks."""
+        if not self._is_small:
+            self._memo["blocks"] = self.once("shuffled blocks", lambda: self._packed(shuffled=True))
 
     def matrix(self, frame: DataFrame) -> DataFrame:
         """Rows as tasks receive them: the split, the coded outcome, then ``columns``."""
         coded = [Feature(self.outcome, self.classes), *self.features.values()]
         return frame.selectExpr(SPLIT, *[f"{feature.sql()} AS _{index}" for index, feature in enumerate(coded)])
 
-    def _cached_blocks(self) -> Blocks:
-        """The rows in a random order, spread evenly over the tasks that will pass over them again and again."""
-        spark, rows = self.frame.sparkSession, self.matrix(self.frame)
-        tasks = tasks_for(spark, sum(self.outcome_moments(split).count for split in self._splits))
-        lot = uniform(0, "blocks", F.expr("struct(*)"))
-        rows = rows.withColumn("_lot", lot)
-        if tasks > spark.sparkContext.defaultParallelism:
-            rows = rows.repartition(tasks)
-        else:
-            # Few rows: keeping a split's rows together makes for fewer, fuller blocks.
-            rows = rows.repartitionById(tasks, F.expr(f"int(({SPLIT} + _lot) * {tasks} / {len(self._splits)})"))
-        blocks = Blocks.pack(rows.sortWithinPartitions(SPLIT, "_lot").drop("_lot"), _to_blocks, tasks).cached()
-        self.cleanup.callback(blocks.release)
-        return blocks
+    @cached_property
+    def _tasks(self) -> int:
+        return tasks_for(self.frame.sparkSession, sum(self.outcome_moments(split).count for split in self._splits))
+
+    @cached_property
+    def _is_small(self) -> bool:
+        """Whether one task per core can hold the rows of all splits."""
+        return self._tasks <= self.frame.sparkSession.sparkContext.defaultParallelism
+
+    def _packed(self, shuffled: bool = False) -> Blocks:
+        """Cached blocks. Few rows are first spread over the cores, a split's rows together; many stay in place."""
+        rows, partitions = self.matrix(self.frame), None
+        if self._is_small or shuffled:
+            rows, partitions = rows.withColumn("_lot", uniform(0, "blocks", F.expr("struct(*)"))), self._tasks
+            by_split = F.expr(f"int(({SPLIT} + _lot) * {partitions} / {len(self._splits)})")
+            rows = rows.repartitionById(partitions, by_split) if self._is_small else rows.repartition(partitions)
+            rows = rows.sortWithinPartitions(SPLIT, "_lot").drop("_lot")
+        return self.cleanup.enter_context(closing(Blocks.pack(rows, _to_blocks, partitions)))
 
     @cached_property
     def _summary(self) -> list[Row]:

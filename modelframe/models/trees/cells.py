@@ -157,8 +157,8 @@ class CellTable:
         """The cells in cached blocks. Hash partitioning and sorting rebuild a lost block exactly."""
         tasks = tasks_for(self.spark, self._table.n_rows)
         arranged = self._table.frame.repartition(tasks, "cell").sortWithinPartitions("source", "cell")
-        blocks = Blocks.pack(arranged, partial(_to_cells, most_cells=_BLOCK_CELLS), tasks).cached()
-        self.data.cleanup.callback(blocks.release)
+        blocks = Blocks.pack(arranged, partial(_to_cells, most_cells=_BLOCK_CELLS), tasks)
+        self.data.cleanup.callback(blocks.close)
         return blocks
 
     def _aggregate(self) -> MeasuredTable:

@@ -81,18 +81,18 @@ class Trees:
 
 
 class Limits(NamedTuple):
-    """Per tree: the deepest level, the fewest rows of a node that is split and of a leaf, and the least gain."""
+    """Per tree: the deepest level, the least size of a node that is split and of a leaf, and the least gain."""
 
     depth: np.ndarray
-    split_rows: np.ndarray
-    leaf_rows: np.ndarray
+    split_size: np.ndarray
+    leaf_size: np.ndarray
     gain: np.ndarray
 
 
 class Entries(NamedTuple):
     """Cells as members of open nodes. ``start`` is the position of the cell's bins in the flattened bin matrix.
 
-    The rows of ``totals`` are the row count, optionally a weight, and the sums that leaves average.
+    The rows of ``totals`` are the size and the sums that leaves average.
     """
 
     start: np.ndarray
@@ -114,14 +114,11 @@ class Choice(NamedTuple):
 class Growth:
     """A batch of trees in the making. Each level is ``histogram``, then ``choose``, then ``extend``.
 
-    A node's value is its sums over its weight, and a split's gain is the rise in squared sums over weight. Without
-    ``ridge`` the weight is the row count, which gives squared error or Gini impurity. With it the weight is the
-    second row of totals plus ``ridge``, which gives the Newton steps of boosting.
+    A node's value is its sums over its size plus ``ridge``, and a split's gain is the rise in squared sums over the
+    same. Row counts as sizes give squared error or Gini impurity; curvatures give the Newton steps of boosting.
     """
 
-    def __init__(
-        self, widths: np.ndarray, mtry: int, limits: Limits, seeds: np.ndarray, ridge: float | None = None
-    ) -> None:
+    def __init__(self, widths: np.ndarray, mtry: int, limits: Limits, seeds: np.ndarray, ridge: float = 0.0) -> None:
         self.widths, self.mtry, self.limits, self.ridge = widths, min(mtry, len(widths)), limits, ridge
         self.tree = self.node = np.arange(len(seeds), dtype=np.int32)
         self.key = seeds
@@ -160,7 +157,7 @@ class Growth:
         right = totals.take(node, axis=1) - left
         unsplit = self._score(totals)
         gain = self._score(left) + self._score(right) - unsplit.take(node)
-        gain *= np.minimum(left[0], right[0]) >= self.limits.leaf_rows[self.tree].take(node)
+        gain *= np.minimum(left[0], right[0]) >= self.limits.leaf_size[self.tree].take(node)
 
         floor = np.maximum(self.limits.gain[self.tree], 1e-9 * unsplit + 1e-18)
         best = np.zeros(count)
@@ -184,7 +181,7 @@ class Growth:
         self._trees.append(tree)
         self._values.append(self._value(children))
 
-        fewest = np.maximum(self.limits.split_rows, 2 * self.limits.leaf_rows)
+        fewest = np.maximum(self.limits.split_size, 2 * self.limits.leaf_size)
         stays_open = (self.limits.depth[tree] > len(self.routes) + 1) & (children[0] >= fewest[tree])
         feature, threshold = np.zeros(len(self.node), dtype=np.intp), np.zeros(len(self.node), dtype=np.uint8)
         onward = np.full((len(self.node), 2), -1)
@@ -223,16 +220,11 @@ class Growth:
             return np.broadcast_to(np.arange(self.mtry)[:, None], (self.mtry, len(self.node)))
         return _feature_orders(len(self.widths))[: self.mtry].take((self.key % _FEATURE_ORDERS).astype(np.intp), axis=1)
 
-    def _weight_and_sums(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return (np.maximum(totals[0], 1), totals[1:]) if self.ridge is None else (totals[1] + self.ridge, totals[2:])
-
     def _score(self, totals: np.ndarray) -> np.ndarray:
-        weight, sums = self._weight_and_sums(totals)
-        return np.einsum("ij,ij->j", sums, sums) / weight
+        return np.einsum("ij,ij->j", totals[1:], totals[1:]) / (totals[0] + self.ridge)
 
     def _value(self, totals: np.ndarray) -> np.ndarray:
-        weight, sums = self._weight_and_sums(totals)
-        return (sums / weight).T
+        return (totals[1:] / (totals[0] + self.ridge)).T
 
 
 @cache

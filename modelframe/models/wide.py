@@ -24,7 +24,7 @@ from modelframe.models.design import Standardized
 from modelframe.models.linear import LinearModel, log_loss_derivatives
 from modelframe.models.training import BINARY, Learner, Request, TrainingData
 from modelframe.operators.joins import MeasuredTable, lookup
-from modelframe.operators.passes import Blocks, as_matrix
+from modelframe.operators.passes import as_matrix, total_over_rows
 from modelframe.operators.resamples import SPLIT
 from modelframe.operators.wrangle import complete_rows
 from modelframe.runtime import concurrently
@@ -106,14 +106,14 @@ def _step_narrow(rows: DataFrame, outcome: Feature, model: WideLogisticModel) ->
     """One Newton step for the ordinary predictors, and their largest mean gradient before it."""
     basis, point = model.narrow.basis, model.narrow.estimates
 
-    def derivatives(table: pa.Table) -> Iterator[tuple[int, dict]]:
+    def derivatives(table: pa.Table) -> Iterator[tuple[int, tuple]]:
         values = as_matrix(table)
         found = log_loss_derivatives(basis.encode(values[:, 2:]), values[:, 0], point[None], offset=values[:, 1])
-        yield 0, {0: (len(values), *found)}
+        yield 0, (len(values), *found)
 
     inputs = [outcome.sql(), model.offset_sql(), *[feature.sql() for feature in basis.features]]
     selected = model.with_effects(rows).selectExpr(*[f"{sql} AS _{index}" for index, sql in enumerate(inputs)])
-    count, _, (gradient,), (hessian,) = Blocks.pack(selected, derivatives).total(dict)[0]
+    count, _, (gradient,), (hessian,) = total_over_rows(selected, derivatives)[0]
     step = -np.linalg.solve(hessian + 1e-9 * count * np.eye(basis.width), gradient)
     step *= _LONGEST_STEP / max(np.abs(step).max(), _LONGEST_STEP)
     return replace(model, narrow=replace(model.narrow, estimates=point + step)), np.abs(gradient).max() / count

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from modelframe.operators.passes import Blocks, as_matrix, rows_by_label
+from modelframe.operators.passes import as_matrix, rows_by_label, total_over_rows
 
 _BLOCK_ROWS = 1 << 15
 
@@ -69,11 +69,10 @@ class Moments:
 def group_moments(frame: DataFrame, group: str, expressions: Sequence[str]) -> dict[int, Moments]:
     """Moments of SQL expressions per value of a small integer ``group``, over the rows where all are finite."""
 
-    def summarize(table: pa.Table) -> Iterator[tuple[int, dict[int, Moments]]]:
+    def summarize(table: pa.Table) -> Iterator[tuple[int, Moments]]:
         matrix = as_matrix(table)
         matrix = matrix[np.isfinite(matrix).all(axis=1)]
-        for label, rows in rows_by_label(matrix[:, 0], _BLOCK_ROWS):
-            yield label, {label: Moments.of(matrix[rows, 1:])}
+        return ((label, Moments.of(matrix[rows, 1:])) for label, rows in rows_by_label(matrix[:, 0], _BLOCK_ROWS))
 
     values = [f"double({expression}) AS _{index}" for index, expression in enumerate([group, *expressions])]
-    return Blocks.pack(frame.selectExpr(*values), summarize).total(dict)
+    return total_over_rows(frame.selectExpr(*values), summarize)

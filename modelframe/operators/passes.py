@@ -18,13 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from modelframe.functions import sqltext
-from modelframe.runtime import materialize, ship_package
+from modelframe.runtime import GROUP_ROWS, materialize, ship_package, size_bound
 
-Kernel = Callable[[Any], Mapping[Hashable, Any]]
+Totals = dict[Hashable, Any]
 
 _CHUNK_VALUES = 1 << 22
 _LEAST_TASK_ROWS = 2000
-_MOST_TASK_ROWS = 2_000_000
+_GROUPS_PER_TASK = 2
 _MERGE_LANES = 32
 _BLOCK_SCHEMA = "label int, payload binary"
 _PARTIAL_SCHEMA = "key string, lane int, payload binary"
@@ -32,8 +32,8 @@ _PARTIAL_SCHEMA = "key string, lane int, payload binary"
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """How many tasks should share passes over this many rows: all cores, unless rows are very few or very many."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(n_rows / _LEAST_TASK_ROWS)), math.ceil(n_rows / _MOST_TASK_ROWS), 1)
+    cores, most_rows = spark.sparkContext.defaultParallelism, _GROUPS_PER_TASK * size_bound(spark, GROUP_ROWS)
+    return max(min(cores, math.ceil(n_rows / _LEAST_TASK_ROWS)), math.ceil(n_rows / most_rows), 1)
 
 
 def as_matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -71,12 +71,20 @@ def rows_by_label(labels: np.ndarray, most_rows: int) -> Iterator[tuple[int, np.
             yield int(labels[run[0]]), positions
 
 
+def total_over_rows(rows: DataFrame, kernel: Callable[[pa.Table], Iterable[tuple[Hashable, Any]]]) -> Totals:
+    """A single pass: add up by key what the kernel yields for every chunk of rows."""
+    ship_package(rows.sparkSession)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _keep_freed_memory()
+        return _partial_rows(_add_by_key(item for table in chunks(batches) for item in kernel(table)))
+
+    return _combine(rows.mapInArrow(summed, _PARTIAL_SCHEMA))
+
+
 @dataclass(frozen=True, eq=False)
 class Blocks:
-    """A table packed into labeled blocks of arrays, so that repeated passes need not convert rows again.
-
-    ``partitions`` is the number of partitions where it is known; a few results are added without a shuffle.
-    """
+    """A table packed into labeled blocks of arrays, so that repeated passes need not convert its rows again."""
 
     frame: DataFrame
     partitions: int | None = None
@@ -85,14 +93,14 @@ class Blocks:
     def pack(
         cls, rows: DataFrame, build: Callable[[pa.Table], Iterable[tuple[int, Any]]], partitions: int | None = None
     ) -> Blocks:
-        """Let ``build`` turn each chunk of rows into labeled blocks. Nothing runs until the first pass."""
+        """Let ``build`` turn each chunk of rows into labeled blocks, which are cached by the first pass."""
         ship_package(rows.sparkSession)
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in chunks(batches):
                 yield from (_block_row(label, block) for label, block in build(table))
 
-        return cls(rows.mapInArrow(packed, _BLOCK_SCHEMA), partitions)
+        return cls(rows.mapInArrow(packed, _BLOCK_SCHEMA), partitions).cached()
 
     def map(self, change: Callable[[Any], Any]) -> Blocks:
         """Replace every block."""
@@ -106,34 +114,28 @@ class Blocks:
 
     def labeled(self, labels: Iterable[int]) -> Blocks:
         """Only the blocks with one of the labels."""
-        return replace(self, frame=self.frame.where(sqltext.is_in("label", sorted(set(labels)))))
+        # Unlike a list after IN, an array is not part of the generated code, so all passes share that code.
+        return replace(self, frame=self.frame.where(f"array_contains({sqltext.array([-1, *set(labels)])}, label)"))
 
     def cached(self) -> Blocks:
-        """Keep the blocks on the executors until ``release``; lost ones are rebuilt from their rows."""
+        """Keep the blocks on the executors until ``close``; lost ones are rebuilt from their rows."""
         return replace(self, frame=self.frame.persist())
 
     def stored(self) -> Blocks:
         """Write the blocks to the shared folder, which ends a long chain of ``map`` calls."""
         return replace(self, frame=materialize(self.frame))
 
-    def release(self) -> None:
+    def close(self) -> None:
         self.frame.unpersist()
 
-    def total(self, kernel: Kernel, finish: Callable[[Hashable, Any], Any] | None = None) -> dict[Hashable, Any]:
+    def total(self, kernel: Callable[[Any], Totals], finish: Callable[[Hashable, Any], Any] | None = None) -> Totals:
         """Add up the kernel's results by key. ``finish`` shrinks each total on an executor before it is returned."""
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _keep_freed_memory()
             return _partial_rows(_add_by_key(item for block in _payloads(batches) for item in kernel(block).items()))
 
-        def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _partial_rows({key: finish(key, value) for key, value in _add_by_key(_payloads(batches)).items()})
-
-        partials = self.frame.mapInArrow(summed, _PARTIAL_SCHEMA)
-        if self.partitions is None or self.partitions > _MERGE_LANES:
-            partials = partials.repartition("key", "lane").mapInArrow(_merged, _PARTIAL_SCHEMA)
-        if finish is not None:
-            partials = partials.repartition("key").mapInArrow(finished, _PARTIAL_SCHEMA)
-        return _add_by_key(pickle.loads(row["payload"]) for row in partials.collect())
+        return _combine(self.frame.mapInArrow(summed, _PARTIAL_SCHEMA), self.partitions, finish)
 
 
 def run_each(spark: SparkSession, work: Callable[[Any], Any], items: Sequence[Any]) -> list[Any]:
@@ -142,6 +144,7 @@ def run_each(spark: SparkSession, work: Callable[[Any], Any], items: Sequence[An
     tasks = max(min(len(items), 3 * spark.sparkContext.defaultParallelism), 1)
 
     def done(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _keep_freed_memory()
         for task in (task for batch in batches for task in batch.column("id").to_pylist()):
             yield from (_block_row(index, work(items[index])) for index in range(task, len(items), tasks))
 
@@ -149,6 +152,26 @@ def run_each(spark: SparkSession, work: Callable[[Any], Any], items: Sequence[An
     return list(_payloads(results.to_batches()))
 
 
+def _combine(
+    partials: DataFrame, partitions: int | None = None, finish: Callable[[Hashable, Any], Any] | None = None
+) -> Totals:
+    """Add up the tasks' results. Unless the tasks are known to be few, executors first merge them into a few lanes."""
+
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _partial_rows({key: finish(key, value) for key, value in _add_by_key(_payloads(batches)).items()})
+
+    if partitions is None or partitions > _MERGE_LANES:
+        partials = partials.repartition("key", "lane").mapInArrow(_merged, _PARTIAL_SCHEMA)
+    if finish is not None:
+        partials = partials.repartition("key").mapInArrow(finished, _PARTIAL_SCHEMA)
+    return _add_by_key(pickle.loads(row["payload"]) for row in partials.collect())
+
+
+def _keep_freed_memory() -> None:
+    """Freeing one large array makes the C allocator reuse the pages of temporary arrays instead of returning them."""
+    np.empty(30 << 20, dtype=np.uint8)
+
+
 def _block_row(label: int, block: Any) -> pa.RecordBatch:
     return pa.record_batch({"label": pa.array([label], pa.int32()), "payload": pa.array([pickle.dumps(block)])})
 

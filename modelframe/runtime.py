@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import py_compile
 import shutil
 import tempfile
 import threading
@@ -82,14 +83,21 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers, once per application."""
+    """Make this package importable by the Python workers, once per application.
+
+    The archive is built in Spark's own folder for application files. It holds compiled code, which saves every
+    worker from compiling its own.
+    """
     context = spark.sparkContext
     package = Path(__file__).parent
     with _setup_lock:
         if context.applicationId in _shipped_to or not package.is_dir():
             return
-        archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-{uuid.uuid4().hex}")
-        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
+        staging = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-{uuid.uuid4().hex}")
+        for source in package.rglob("*.py"):
+            compiled = staging / source.relative_to(package.parent).with_suffix(".pyc")
+            py_compile.compile(str(source), str(compiled), doraise=True)
+        context.addPyFile(shutil.make_archive(str(staging), "zip", staging))
         _shipped_to.add(context.applicationId)
 
 

@@ -96,9 +96,7 @@ def _by_split(per_split: Sequence[Mapping[str, str]], existing: Sequence[str]) -
     combined = {}
     for name in dict.fromkeys(name for expressions in per_split for name in expressions):
         untouched = sqltext.quote(name) if name in existing else "NULL"
-        variants = [expressions.get(name, untouched) for expressions in per_split]
-        others = {split: sql for split, sql in enumerate(variants) if sql != variants[0]}
-        combined[name] = sqltext.case(SPLIT, others, variants[0])
+        combined[name] = sqltext.by_position(SPLIT, [expressions.get(name, untouched) for expressions in per_split])
     return combined
 
 

@@ -184,18 +184,15 @@ class PrincipalComponents(Step):
     def _fitted(self, names: list[str], moments: Moments) -> FittedStep:
         scale = moments.scale(sample=True) if self.standardize else np.ones(len(names))
         variances, axes = np.linalg.eigh(moments.scatter / max(moments.count - 1, 1) / np.outer(scale, scale))
-        computed, learned = {}, []
+        weights, computed, learned = {}, {}, []
         for number in range(1, min(self.num_comp, len(names)) + 1):
             component, variance, loadings = f"{self.prefix}{number}", float(variances[-number]), axes[:, -number]
             loadings = loadings * np.sign(loadings[np.abs(loadings).round(12).argmax()])
-            terms = [f"({quote(c)} - {literal(m)}) * {literal(w)}" for c, m, w in zip(names, moments.mean, loadings / scale)]
-            computed[component] = sqltext.add_up(terms) if moments.count else "double(NULL)"
+            weights[f"_weights_{number}"] = sqltext.array(loadings / scale)
+            computed[component] = sqltext.add_up([f"_gap_{at} * get(_weights_{number}, {at})" for at in range(len(names))])
             learned += [Learned(name, "loading", component, float(value)) for name, value in zip(names, loadings)]
             learned.append(Learned(component, "variance", None, variance))
             learned.append(Learned(component, "variance_share", None, variance / (float(variances.sum()) or 1.0)))
-        return FittedStep(
-            {component: sqltext.finite(f"_{component}") for component in computed},
-            () if self.keep_original else names,
-            learned,
-            helpers={f"_{component}": sql for component, sql in computed.items()},
-        )
+        means = moments.mean if moments.count else [None] * len(names)
+        gaps = {f"_gap_{at}": f"{_value(name)} - {literal(means[at])}" for at, name in enumerate(names)}
+        return FittedStep(computed, () if self.keep_original else names, learned, helpers=gaps | weights)

@@ -291,7 +291,8 @@ class Trainer:
         frame = self._resamples.all_assessment()
         for per_split in zip(*(fitted.steps for fitted in self.preprocessors)):
             frame = apply_step(frame, per_split)
-        return complete_rows(frame, [self.data.outcome])
+        frame = complete_rows(frame, [self.data.outcome])
+        return materialize(frame) if self.data.reused else frame
 
 
 def fit_together(workflows: Sequence[Workflow], resamples: Resamples) -> list[list[FittedWorkflow]]:

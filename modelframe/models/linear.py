@@ -166,7 +166,7 @@ class _ElasticNet(Learner):
         return self.penalty == 0 and not self.non_negative
 
     def restraints(self, width: int, ridge_scale: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each coefficient's absolute and squared penalty, and whether it may not be negative. The intercept is free."""
+        """Each coefficient's absolute and squared penalty, and whether it is bounded at 0. The intercept is free."""
         slopes = np.arange(width) > 0
         l1, l2 = self.penalty * self.mixture, self.penalty * (1 - self.mixture) * ridge_scale
         return l1 * slopes, l2 * slopes, self.non_negative & slopes

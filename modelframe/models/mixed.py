@@ -63,7 +63,7 @@ class MixedModel:
 
 
 def fit_mixed_model(frame: DataFrame, outcome: str, fixed: Sequence[str], slope: str, subject: str) -> MixedModel:
-    """Fit ``outcome = fixed effects + a + b * slope + error`` on the complete rows; (a, b) is drawn once per subject."""
+    """Fit ``outcome = fixed effects + a + b * slope + error`` on the complete rows, with one (a, b) per subject."""
     rows = complete_rows(frame, [outcome, *fixed, slope, subject])
     request = Request(0, tuple(fixed), LinearRegression())
     with closing(TrainingData(rows.withColumn(SPLIT, F.lit(0)), outcome, None, [request.source])) as data:
@@ -142,9 +142,10 @@ def _subject_effects(
 
     width = len(weights)
     residuals = [combined(weights, [f"_{3 + part * width + at}" for at in range(width)]) for part in (0, 1)]
-    system = [f"{int(i == j)} + {combined(ratio[i], [f'_{j}', f'_{j + 1}'])} AS m{i}{j}" for i in (0, 1) for j in (0, 1)]
+    products = [["_0", "_1"], ["_1", "_2"]]
+    system = [f"{int(i == j)} + {combined(ratio[i], products[j])} AS m{i}{j}" for i in (0, 1) for j in (0, 1)]
     targets = [f"{combined(ratio[i], residuals)} AS r{i}" for i in (0, 1)]
-    solved = [f"({cofactors}) / (m00 * m11 - m01 * m10)" for cofactors in ("m11 * r0 - m01 * r1", "m00 * r1 - m10 * r0")]
+    solved = [f"({top}) / (m00 * m11 - m01 * m10)" for top in ("m11 * r0 - m01 * r1", "m00 * r1 - m10 * r0")]
     return sums.selectExpr(quote(subject), *system, *targets).selectExpr(
         quote(subject),
         f"{combined(unscale[0], solved)} AS random_intercept",

@@ -181,7 +181,7 @@ class TrainingData:
             return SplineBasis.on(found[np.searchsorted(grid, knot_probabilities(deg_free))] if len(found) else [])
 
         def seen(split: int, name: str) -> list[int]:
-            return [code for code, level in enumerate(self.features[name].levels) if level in self.by_level(split, name)]
+            return [at for at, level in enumerate(self.features[name].levels) if level in self.by_level(split, name)]
 
         designs = []
         for (split, names), own in zip((request.source for request in requests), splines):

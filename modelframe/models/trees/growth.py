@@ -66,8 +66,8 @@ class Trees:
         start = np.tile(np.arange(len(bins)) * bins.shape[1], len(roots))
         while len(node):
             for _ in range(3):
-                goes_right = bins.take(start + self.feature.take(node)) > self.threshold.take(node)
-                node = np.add(self.left.take(node), goes_right, dtype=np.intp)
+                goes_right = _pick(bins, start + _pick(self.feature, node)) > _pick(self.threshold, node)
+                node = np.add(_pick(self.left, node), goes_right, dtype=np.intp)
             found[moving] = node
             inner = np.flatnonzero(self.threshold.take(node) != _NO_SPLIT)
             node, moving, start = node.take(inner), moving.take(inner), start.take(inner)
@@ -131,13 +131,19 @@ class Growth:
 
     def histogram(self, bins: np.ndarray, entries: Entries) -> np.ndarray:
         """The entries' totals by candidate predictor, open node and bin. Histograms of different cells add up."""
-        parts = []
-        for features in self._candidates():
-            ends = np.cumsum(self.widths[features])
-            slots = (ends - self.widths[features]).take(entries.node)
-            slots += bins.take(entries.start + (features.take(entries.node) if self._samples else features[0]))
-            parts.append([np.bincount(slots, row, ends[-1]) for row in entries.totals])
-        return np.array([np.concatenate(row) for row in zip(*parts)], dtype=float)
+        # Pairs of totals travel as complex numbers, which halves the scattered additions.
+        padded = np.zeros((len(entries.node), len(entries.totals) + len(entries.totals) % 2))
+        padded[:, : len(entries.totals)] = entries.totals.T
+        pairs = padded.view(complex).T
+        features = self._candidates()
+        ends = np.cumsum(self.widths[features]).reshape(features.shape)
+        sums = np.zeros((len(pairs), ends[-1, -1]), dtype=complex)
+        for own, first_slots in zip(features, ends - self.widths[features]):
+            slots = _pick(first_slots, entries.node)
+            slots += _pick(bins, entries.start + (_pick(own, entries.node) if self._samples else own[0]))
+            for row, pair in zip(sums, pairs):
+                np.add.at(row, slots, pair)
+        return np.stack([sums.real, sums.imag], axis=1).reshape(2 * len(sums), -1)[: len(entries.totals)]
 
     def choose(self, histogram: np.ndarray) -> Choice:
         """Find the splits with the highest gain; of nearly equal ones, the first."""
@@ -194,12 +200,12 @@ class Growth:
     def descend(self, bins: np.ndarray, entries: Entries, level: int) -> Entries:
         """Move entries through the splits of a level, leaving behind those that reach a leaf."""
         feature, threshold, onward = self.routes[level]
-        goes_right = bins.take(entries.start + feature.take(entries.node)) > threshold.take(entries.node)
-        node = onward.take(2 * entries.node + goes_right)
+        goes_right = _pick(bins, entries.start + _pick(feature, entries.node)) > _pick(threshold, entries.node)
+        node = _pick(onward, 2 * entries.node + goes_right)
         if onward.min() >= 0:
             return entries._replace(node=node)
         moving = np.flatnonzero(node >= 0)
-        return Entries(entries.start.take(moving), node.take(moving), entries.totals.take(moving, axis=1))
+        return Entries(_pick(entries.start, moving), _pick(node, moving), entries.totals.take(moving, axis=1))
 
     def finish(self) -> Trees:
         """The trees as grown so far."""
@@ -227,6 +233,11 @@ class Growth:
         return (totals[1:] / (totals[0] + self.ridge)).T
 
 
+def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``take`` for positions that are known to be valid, which is markedly faster without the bounds check."""
+    return values.take(positions, mode="wrap")
+
+
 @cache
 def _feature_orders(count: int) -> np.ndarray:
     return np.random.default_rng(count).permuted(np.tile(np.arange(count)[:, None], _FEATURE_ORDERS), axis=0)

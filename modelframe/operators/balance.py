@@ -34,7 +34,8 @@ def with_downsample_counts(frame: DataFrame, key: str, label: str | Column, name
         least = min((count for level, count in totals.items() if level is not None), default=0)
         return {level: [0, count] if level is None else [count - least, least] for level, count in totals.items()}
 
-    return deal(frame, row_hash(seed, "downsample", key), sizes, name, column(label)).withColumn(name, F.col(name).cast("long"))
+    dealt = deal(frame, row_hash(seed, "downsample", key), sizes, name, column(label))
+    return dealt.withColumn(name, F.col(name).cast("long"))
 
 
 def with_upsample_counts(frame: DataFrame, key: str, label: str | Column, name: str, *, seed: int) -> DataFrame:
@@ -45,9 +46,10 @@ def with_upsample_counts(frame: DataFrame, key: str, label: str | Column, name:
     if not missing:
         return frame.withColumn(name, F.lit(1).cast("long"))
     members = with_random_positions(labeled.where(F.col("_class").isin(*missing)), [key], seed, "_place", ["_class"])
+    place = random_index(_per("_class", sizes), seed, "upsample", "_class", "synthetic_no")
     repeats = (
         _numbered(frame.sparkSession, missing, "_class")
-        .groupBy("_class", random_index(_per("_class", sizes), seed, "upsample", "_class", "synthetic_no").alias("_place"))
+        .groupBy("_class", place.alias("_place"))
         .agg(F.count("*").alias("_repeats"))
         .join(members, ["_class", "_place"])
         .select(column(key), "_repeats")
@@ -80,9 +82,11 @@ class LabeledPoints:
         self.numbers, self.categories = list(numbers), list(categories)
         self.rows = complete_rows(frame, [label, *numbers, *categories])
         deviations = F.array(*[F.coalesce(F.stddev_samp(column(name)), F.lit(0.0)) for name in numbers])
-        classes = sorted(collect_summary(self.rows.groupBy(column(label)).agg(F.count("*"), deviations), "classes", _MOST_CLASSES))
+        summary = self.rows.groupBy(column(label)).agg(F.count("*"), deviations)
+        classes = sorted(collect_summary(summary, "classes", _MOST_CLASSES))
         self._labels = {code: found[0] for code, found in enumerate(classes)}
         self._sizes = {code: found[1] for code, found in enumerate(classes)}
+        self._largest = max(self._sizes.values(), default=0)
         # Rounding removes the last digits, which depend on the order of summation.
         self._deviations = {code: [float(f"{sd:.10g}") for sd in found[2]] for code, found in enumerate(classes)}
 
@@ -93,14 +97,14 @@ class LabeledPoints:
         all, of their neighbors in other classes, and ``adaptive`` uses rows in proportion to that number.
         Categories take the commonest value among the base's neighbors.
         """
-        largest = max(self._sizes.values(), default=0)
         bases = self._bases
         if method != EVEN:
-            tickets = {BORDERLINE: f"int(2 * rivals >= {self.neighbors} AND rivals < {self.neighbors})", ADAPTIVE: "rivals"}
-            bases = repeat_rows(bases.join(self._rivals, "id").withColumn("rivals", F.expr(tickets[method])), "rivals")
+            rivals = F.col("rivals")
+            tickets = {BORDERLINE: (2 * rivals >= self.neighbors) & (rivals < self.neighbors), ADAPTIVE: rivals}
+            bases = repeat_rows(bases.join(self._rivals, "id").withColumn("tickets", tickets[method]), "tickets")
         bases = MeasuredTable.of(with_random_positions(bases, ["id"], seed, "place", ["group"]))
         places = self._sizes if method == EVEN else dict(bases.frame.groupBy("group").count().collect())
-        missing = {code: largest - self._sizes[code] for code in places if self._sizes[code] > 1}
+        missing = {code: self._largest - self._sizes[code] for code in places if self._sizes[code] > 1}
         wanted = _numbered(self.rows.sparkSession, missing, "group")
         placed = wanted.withColumn("place", (F.col("synthetic_no") - 1) % _per("group", places))
         pick = random_index(F.size("neighbors"), seed, f"{method}/neighbor", "group", "synthetic_no").cast("int")
@@ -124,7 +128,7 @@ class LabeledPoints:
     def jitter(self, *, seed: int) -> DataFrame:
         """A balanced table of rows drawn with replacement and blurred by a normal kernel (Menardi and Torelli 2014)."""
         width = len(self.numbers)
-        wanted = _numbered(self.rows.sparkSession, dict.fromkeys(self._sizes, max(self._sizes.values(), default=0)), "group")
+        wanted = _numbered(self.rows.sparkSession, dict.fromkeys(self._sizes, self._largest), "group")
         place = random_index(_per("group", self._sizes), seed, "jitter/base", "group", "synthetic_no")
         bases = with_random_positions(self._points.drop("carried"), ["id"], seed, "place", ["group"])
         smoothing = {code: (4 / ((width + 2) * size)) ** (1 / (width + 4)) for code, size in self._sizes.items()}
@@ -166,8 +170,9 @@ class LabeledPoints:
         other_groups = F.array_remove(F.lit(list(self._sizes)).cast("array<int>"), F.col("group"))
         rivals = self._points.select(F.explode(other_groups).alias("group"), "id", "point")
         mean = F.expr("try_divide(aggregate(neighbors.distance, 0D, (sum, each) -> sum + each), size(neighbors))")
-        distances = nearest_neighbors(self._points, rivals, self.neighbors).select("group", "id", mean.alias("mean_distance"))
-        ranked = with_row_numbers(materialize(distances), [F.round("mean_distance", 9), "id"], "place", ["group"])
+        found = nearest_neighbors(self._points, rivals, self.neighbors)
+        distances = materialize(found.select("group", "id", mean.alias("mean_distance")))
+        ranked = with_row_numbers(distances, [F.round("mean_distance", 9), "id"], "place", ["group"])
         kept = F.col("place") <= min(self._sizes.values(), default=0)
         return ranked.select(F.col("id").alias(self.key), self._label(), "mean_distance", kept.alias("kept"))
 
@@ -196,7 +201,7 @@ class LabeledPoints:
 
     @cached_property
     def _minority(self) -> DataFrame:
-        smaller = [code for code, size in self._sizes.items() if size < max(self._sizes.values())]
+        smaller = [code for code, size in self._sizes.items() if size < self._largest]
         return self._points.where(sqltext.is_in("group", smaller))
 
     @cached_property
@@ -207,7 +212,8 @@ class LabeledPoints:
     def _rivals(self) -> DataFrame:
         """How many of each minority row's nearest rows belong to other classes."""
         found = self._nearest_of_any_class(self._minority, self.neighbors)
-        return materialize(found.selectExpr("id", "size(filter(neighbors, other -> other.carried[0] != group)) AS rivals"))
+        rivals = F.filter("neighbors", lambda other: other["carried"][0] != F.col("group"))
+        return materialize(found.select("id", F.size(rivals).alias("rivals")))
 
     def _nearest_of_any_class(self, points: DataFrame, k: int) -> DataFrame:
         everyone = self._points.selectExpr("0 AS group", "id", "point", "array(double(group)) AS carried")
@@ -227,7 +233,8 @@ class LabeledPoints:
 
 def _per(subject: str, values: Mapping[Any, Any]) -> Column:
     """The constant listed for each row's class."""
-    return F.expr(sqltext.case(subject, {key: sqltext.literal(value) for key, value in values.items()}, "int(NULL)" if not values else "NULL"))
+    constants = {key: sqltext.literal(value) for key, value in values.items()}
+    return F.expr(sqltext.case(subject, constants) if constants else "int(NULL)")
 
 
 def _numbered(spark: SparkSession, counts: Mapping[Any, int], name: str) -> DataFrame:

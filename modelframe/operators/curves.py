@@ -16,6 +16,7 @@ from modelframe.functions import sqltext
 from modelframe.functions.scalar import column
 from modelframe.operators.ordering import with_running_totals
 from modelframe.operators.wrangle import to_long
+from modelframe.runtime import small_table
 
 
 def scored_rows(frame: DataFrame, truth: str, scores: Mapping[str, str]) -> DataFrame:
@@ -70,7 +71,10 @@ def gain_curve(frame: DataFrame, truth: str, scores: Mapping[str, str], by: Sequ
 
 
 def threshold_sweep(frame: DataFrame, truth: str, event: str, score: str, cutoffs: Sequence[float]) -> DataFrame:
-    """The confusion counts and rates of calling every score at or above a cut-off an event, for all cut-offs at once."""
+    """The confusion counts and rates of calling every score at or above a cut-off an event, for each cut-off.
+
+    Rows are only counted by how many cut-offs they reach, so the scan costs the same for any number of them.
+    """
     cutoffs = sorted(map(float, cutoffs))
     missed = sqltext.count_below("-threshold", [-cutoff for cutoff in reversed(cutoffs)])
     bands = (
@@ -78,19 +82,15 @@ def threshold_sweep(frame: DataFrame, truth: str, event: str, score: str, cutoff
         .groupBy(F.expr("_truth = class_label AS is_event"), F.expr(f"{len(cutoffs)} - {missed} AS reached"))
         .count()
     )
-    cells = {"tp": "is_event AND {0}", "fn": "is_event AND NOT {0}", "fp": "NOT is_event AND {0}", "tn": "NOT (is_event OR {0})"}
-    rows = [
-        f"struct({sqltext.literal(cutoff)} AS cutoff, "
-        + ", ".join(
-            f"coalesce(sum(count) FILTER (WHERE {test.format(f'reached > {index}')}), 0) AS {cell}"
-            for cell, test in cells.items()
-        )
-        + ")"
-        for index, cutoff in enumerate(cutoffs)
-    ]
+    # An empty band makes every cut-off appear even if there are no rows.
+    empty_band = small_table(frame.sparkSession, [(False, 0, 0)], "is_event boolean, reached int, count bigint")
+    is_event, called = F.col("is_event"), F.col("reached") > F.col("position")
+    cells = {"tp": is_event & called, "fn": is_event & ~called, "fp": ~is_event & called, "tn": ~is_event & ~called}
     return (
-        bands.selectExpr(f"array({', '.join(rows)}) AS sweep")
-        .selectExpr("inline(sweep)")
+        bands.union(empty_band)
+        .selectExpr("*", f"posexplode({sqltext.array(cutoffs)}) AS (position, cutoff)")
+        .groupBy("cutoff")
+        .agg(*[F.sum(F.col("count") * inside.cast("int")).alias(cell) for cell, inside in cells.items()])
         .selectExpr(
             "*",
             "try_divide(tp, tp + fn) AS sensitivity",
@@ -107,12 +107,13 @@ def approximate_roc(frame: DataFrame, truth: str, event: str, score: str, resolu
     distribution function by less than ``0.75 / resolution``, which bounds the error of both rates and, doubled,
     that of the area. Tied scores stay tied. There are no rows if either class is absent.
     """
-    positions = [(step + 0.5) / resolution for step in range(resolution)]
-    sketch = f"percentile_approx(threshold, {sqltext.array(positions)}, {4 * resolution}) AS marks"
+    # One text is parsed and planned much faster than thousands of constants.
+    positions = ",".join(str((step + 0.5) / resolution) for step in range(resolution))
+    sketch = f"percentile_approx(threshold, CAST(split('{positions}', ',') AS array<double>), {4 * resolution})"
     marks = (
         class_scores(frame, truth, {event: score})
         .groupBy(F.expr("_truth = class_label AS is_event"))
-        .agg(F.count("*").alias("n"), F.expr(sketch))
+        .agg(F.count("*").alias("n"), F.expr(sketch).alias("marks"))
         .selectExpr("is_event", "n", "explode(marks) AS mark")
         .groupBy("mark")
         .agg(
@@ -132,14 +133,16 @@ def approximate_roc(frame: DataFrame, truth: str, event: str, score: str, resolu
             "n_non_events": F.max("n_non_events").over(whole),
         }
     )
+    percents = f"sequence(int(100 * (right - across) div {resolution}), int(100 * right div {resolution}))"
     at = f"fpr_pct * {resolution} / 100"
     height = f"(top - coalesce(up * try_divide(right - {at}, across), 0)) / {resolution}"
+    constants = [F.max(name).alias(name) for name in ("roc_auc", "n_events", "n_non_events")]
     return (
         segments.where("n_events > 0 AND n_non_events > 0")
-        .selectExpr("*", f"explode(sequence(int(100 * (right - across) div {resolution}), int(100 * right div {resolution}))) AS fpr_pct")
+        .selectExpr("*", f"explode({percents}) AS fpr_pct")
         .where(f"{at} BETWEEN right - across AND right")
         .groupBy("fpr_pct")
-        .agg(F.expr(f"max({height}) AS sensitivity"), *[F.max(name).alias(name) for name in ("roc_auc", "n_events", "n_non_events")])
+        .agg(F.expr(f"max({height}) AS sensitivity"), *constants)
     )
 
 

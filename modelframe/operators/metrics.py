@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelframe.functions import sqltext
@@ -25,7 +25,8 @@ _REGRESSION = {
     "rmse": "sqrt(avg((y - f) * (y - f)))",
     "mae": "avg(abs(y - f))",
     "msd": "avg(y - f)",
-    "rsq": "IF(min(y) < max(y) AND min(f) < max(f), try_divide(pow(covar_pop(y, f), 2), var_pop(y) * var_pop(f)), NULL)",
+    "rsq": """IF(min(y) < max(y) AND min(f) < max(f),
+                 try_divide(pow(covar_pop(y, f), 2), var_pop(y) * var_pop(f)), NULL)""",
 }
 
 # Aggregates over classes with t true, p predicted and c correct rows.
@@ -116,7 +117,12 @@ def class_totals(frame: DataFrame, truth: str, estimate: str, by: Sequence[str]
 
 
 def class_metrics(
-    frame: DataFrame, truth: str, estimate: str, metrics: Sequence[str], by: Sequence[str] = (), event: str | None = None
+    frame: DataFrame,
+    truth: str,
+    estimate: str,
+    metrics: Sequence[str],
+    by: Sequence[str] = (),
+    event: str | None = None,
 ) -> DataFrame:
     """Metrics of predicted classes.
 
@@ -191,7 +197,7 @@ def _pairwise_wins(frame: DataFrame, truth: str, scores: Mapping[str, str], by:
     )
 
 
-def _group(by: Sequence[str]) -> F.Column:
+def _group(by: Sequence[str]) -> Column:
     """The grouping columns packed together, so that their names cannot clash with those in a formula."""
     return (F.struct(*map(column, by)) if by else F.lit(0)).alias("_group")
 

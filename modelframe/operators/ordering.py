@@ -41,7 +41,8 @@ def with_ranks(frame: DataFrame, value: str, name: str, by: Sequence[str] = ())
     """Add 1 plus the number of rows in the group with a higher value, so that ties share a rank."""
     table = MeasuredTable.of(frame)
     if table.n_rows <= size_bound(frame.sparkSession, GROUP_ROWS):
-        return table.frame.withColumn(name, F.rank().over(Window.partitionBy(*map(column, by)).orderBy(column(value).desc())))
+        descending = Window.partitionBy(*map(column, by)).orderBy(column(value).desc())
+        return table.frame.withColumn(name, F.rank().over(descending))
     counts = table.frame.groupBy(*map(column, by), column(value)).agg(F.count("*").alias("_tied"))
     ranks = with_running_totals(counts, [column(value).desc()], {"_through": F.col("_tied")}, by).select(
         *map(column, by), column(value), F.expr("int(_through - _tied + 1)").alias(name)

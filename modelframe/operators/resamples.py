@@ -129,33 +129,34 @@ class SlidingWindows:
             return f"({day} >= {start} AND {day} < {end})"
 
         anchors = self._anchors(frame if history is None else history)
-        return Resamples(frame, [Split(between(p - self.lookback, p), between(p + 1, p + self.horizon)) for p in anchors])
+        windows = [Split(between(p - self.lookback, p), between(p + 1, p + self.horizon)) for p in anchors]
+        return Resamples(frame, windows)
 
     def summary(self, frame: DataFrame) -> DataFrame:
-        """Row count and date range of both parts of every window. Rows are reduced to periods before windows overlap."""
+        """Row count and date range of both parts of every window. Rows are reduced to periods first."""
         anchors = self._anchors(frame)
         day = column(self.date).cast("date")
         periods = frame.groupBy(F.expr(f"{self._period_sql()} - {anchors.start} AS period")).agg(
             F.count("*").alias("n_rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date")
         )
+        served_anchors = f"""stack(2,
+            '{ANALYSIS}', period, period + {self.lookback},
+            '{ASSESSMENT}', period - {self.horizon}, period - 1) AS (part, first_anchor, last_anchor)"""
         memberships = (
-            periods.selectExpr(
-                "*",
-                f"""stack(2, '{ANALYSIS}', period, period + {self.lookback},
-                             '{ASSESSMENT}', period - {self.horizon}, period - 1) AS (part, first_anchor, last_anchor)""",
-            )
+            periods.selectExpr("*", served_anchors)
             .withColumn("first_window", F.greatest(F.ceil(F.col("first_anchor") / self.step) + 1, F.lit(1)))
             .withColumn("last_window", F.least(F.floor(F.col("last_anchor") / self.step) + 1, F.lit(len(anchors))))
             .where("first_window <= last_window")
             .withColumn("window_no", F.explode(F.sequence("first_window", "last_window")))
         )
-        empty_parts = frame.sparkSession.range(1, len(anchors) + 1, numPartitions=1).select(
-            F.col("id").alias("window_no"), F.explode(F.lit([ANALYSIS, ASSESSMENT])).alias("part"), F.expr("0 AS n_rows")
+        empty_parts = frame.sparkSession.range(1, len(anchors) + 1).selectExpr(
+            "id AS window_no", f"explode(array('{ANALYSIS}', '{ASSESSMENT}')) AS part", "0 AS n_rows"
         )
+        totals = ["sum(n_rows) AS n_rows", "min(first_date) AS first_date", "max(last_date) AS last_date"]
         return (
             memberships.unionByName(empty_parts, allowMissingColumns=True)
             .groupBy(F.col("window_no").cast("int").alias("window_no"), "part")
-            .agg(F.sum("n_rows").alias("n_rows"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+            .agg(*map(F.expr, totals))
         )
 
     def _anchors(self, history: DataFrame) -> range:

@@ -56,8 +56,8 @@ def deal(frame: DataFrame, shuffled: Column, sizes: PartSizes, name: str, stratu
     hashed = frame.withColumns({"_stratum": F.lit(0) if stratum is None else stratum, "_hash": shuffled})
     shift = 64 - _BITS_PER_PASS
     counts = _prefix_counts(hashed, "0", shift)
-    totals = {group: sum(count for _, count in found) for (group, _), found in counts.items()}
-    ends = {group: list(accumulate(parts))[:-1] for group, parts in sizes(dict(sorted(totals.items(), key=repr))).items()}
+    totals = {group: sum(count for _, count in counts[group, known]) for group, known in sorted(counts, key=repr)}
+    ends = {group: list(accumulate(parts))[:-1] for group, parts in sizes(totals).items()}
     cuts = [_Cut(group, 0, end) for group in ends for end in ends[group] if end > 0]
     cuts, rows_left = _narrow(cuts, counts)
     while shift and cuts:

@@ -57,11 +57,6 @@ def mode(frame: DataFrame, name: str, order: str) -> object:
     return top[0] if top else None
 
 
-def fill_with_mode(frame: DataFrame, name: str, training: DataFrame, order: str) -> DataFrame:
-    """Replace missing values by the training mode."""
-    return frame.withColumn(name, F.coalesce(column(name), F.lit(mode(training, name, order))))
-
-
 def fill_with_group_median(frame: DataFrame, name: str, by: str, training: DataFrame) -> DataFrame:
     """Replace missing numbers by the training median of the row's group; null is a group too."""
     filled = with_mapped(frame, group_medians(training, name, [by], "_median"), by, "_median")
@@ -102,7 +97,7 @@ def rows_with_least(frame: DataFrame, name: str, by: Sequence[str] = ()) -> Data
 
 
 def order_levels_by_median(frame: DataFrame, name: str, value: str, levels: Sequence[str], code: str) -> DataFrame:
-    """Number those of the listed levels that occur by their ascending median of ``value``; ties keep the list's order."""
+    """Number the listed levels that occur by their ascending median of ``value``; ties keep the list's order."""
     medians = group_medians(frame.where(column(name).isin(*levels)), value, [name], "_median")
     order = Window.orderBy("_median", F.array_position(F.lit(list(levels)), column(name)))
     return medians.select(column(name), F.row_number().over(order).alias(code))
@@ -135,8 +130,9 @@ def level_dictionary(
                      'median_code', _median IS NULL, NULL, _median) AS (_order, _late, _seen, _median)""",
     )
     coded = with_row_numbers(orders, ["_late", "_seen", "_median", "level"], "_code", ["variable", "_order"])
-    codes = [f"max(IF(_order = '{name}', _code, NULL)) AS {name}" for name in ("sorted_code", "seen_code", "median_code")]
-    return coded.groupBy(*keys, "n_rows", "share").agg(*map(F.expr, codes))
+    names = ("sorted_code", "seen_code", "median_code")
+    codes = [F.max(F.when(F.col("_order") == name, F.col("_code"))).alias(name) for name in names]
+    return coded.groupBy(*keys, "n_rows", "share").agg(*codes)
 
 
 def _is_float(field: StructField) -> bool:

@@ -59,4 +59,5 @@ def _points(spark: SparkSession, data_dir: str) -> LabeledPoints:
 
 
 def _deliver_verdicts(points: LabeledPoints, verdicts: DataFrame, output_dir: str | None) -> DataFrame:
-    return deliver(verdicts, output_dir, lambda: {"balanced": points.rows.join(verdicts.where("kept"), KEY, "left_semi")})
+    kept = verdicts.where("kept")
+    return deliver(verdicts, output_dir, lambda: {"balanced": points.rows.join(kept, KEY, "left_semi")})

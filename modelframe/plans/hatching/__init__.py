@@ -10,8 +10,10 @@ from modelframe.plans.hatching.modeling import (
 from modelframe.plans.hatching.preparation import (
     bootstrap_resamples,
     latency_box_stats,
+    latency_histogram,
     mixed_type_oversample,
     stratified_folds,
+    stratified_validation_split,
 )
 
 __all__ = [
@@ -20,8 +22,10 @@ __all__ = [
     "deployed_stream_scoring",
     "errors_by_reflex",
     "latency_box_stats",
+    "latency_histogram",
     "mixed_type_oversample",
     "stratified_folds",
+    "stratified_validation_split",
     "tree_model",
     "tree_segments",
 ]

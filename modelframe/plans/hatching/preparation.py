@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from modelframe.functions.scalar import is_finite
 from modelframe.operators.balance import LabeledPoints
-from modelframe.operators.profile import box_stats
+from modelframe.operators.profile import box_stats, histogram
 from modelframe.operators.resamples import with_bootstrap_draws
-from modelframe.operators.splits import assign_folds, quantile_strata
+from modelframe.operators.splits import PART, assign_folds, quantile_strata, random_split, validation_split
 from modelframe.operators.wrangle import to_long
 from modelframe.plans.outputs import deliver
 from modelframe.sources.tables import read_table
@@ -30,6 +30,21 @@ def latency_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_stats(groups, OUTCOME, ["variable", "level"])
 
 
+def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of latency in 20 equal bins; its long tail is the reason to stratify splits."""
+    values = to_long(timed_embryos(spark, data_dir), [], [OUTCOME], "variable", "value", "double")
+    return histogram(values, "value", 20, ["variable"]).drop("variable")
+
+
+def stratified_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training, validation and test sets with latencies distributed alike: on large data, a cheap stand-in for folds.
+
+    A fifth of each latency quartile is ``test``. Of each quartile of the rest, a quarter is ``validation``.
+    """
+    split = random_split(timed_embryos(spark, data_dir), KEY, 0.8, seed=123, strata=OUTCOME)
+    return validation_split(split, KEY, 0.75, seed=853, strata=OUTCOME).select(KEY, OUTCOME, PART)
+
+
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 123) -> DataFrame:
     """Every embryo's latency quartile and cross-validation fold; folds are balanced over the quartiles.
 

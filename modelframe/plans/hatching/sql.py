@@ -7,7 +7,8 @@ WITH scored AS (
 )
 SELECT reflex, unnest(['rmse', 'mae', 'msd', 'rsq']) AS metric, count(*) AS n_rows,
        unnest([sqrt(avg((latency - pred) ** 2)), avg(abs(latency - pred)), avg(latency - pred),
-               IF(count(DISTINCT latency) > 1 AND count(DISTINCT pred) > 1, corr(latency, pred) ** 2, NULL)]) AS estimate
+               IF(count(DISTINCT latency) > 1 AND count(DISTINCT pred) > 1, corr(latency, pred) ** 2, NULL)])
+           AS estimate
 FROM scored GROUP BY reflex
 """
 
@@ -25,3 +26,11 @@ SELECT variable, level, count(*) AS n_rows, q[1] AS q1, q[2] AS median, q[3] AS
        count(*) FILTER (NOT inside) AS n_outliers
 FROM fenced GROUP BY variable, level, q
 """
+
+LATENCY_HISTOGRAM_SQL = """
+WITH timed AS (SELECT latency AS x FROM frog_embryos WHERE isfinite(latency)),
+bins AS (SELECT min(x) AS low, max(x) - min(x) AS span, unnest(range(1, 21))::INT AS bin FROM timed)
+SELECT bin, low + (bin - 1) * span / 20 AS bin_low, low + bin * span / 20 AS bin_high, count(x) AS n_rows
+FROM bins LEFT JOIN timed ON bin = least(1 + floor(20 * (x - low) / span + 1e-9), 20)
+GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ from modelframe.plans.homes.modeling import (
     coefficient_table,
     design_matrix,
     location_model_set,
+    location_tree,
     observed_vs_predicted,
     overfit_report,
     prediction_intervals,
@@ -17,6 +18,8 @@ from modelframe.plans.homes.preparation import (
     latitude_smoother,
     price_histogram,
     redundant_columns,
+    size_components,
+    spline_features,
     stratified_split,
     training_only_filter,
     trend_by_type,
@@ -30,6 +33,7 @@ __all__ = [
     "design_matrix",
     "latitude_smoother",
     "location_model_set",
+    "location_tree",
     "observed_vs_predicted",
     "overfit_report",
     "prediction_intervals",
@@ -37,6 +41,8 @@ __all__ = [
     "price_model",
     "redundant_columns",
     "saved_model_scoring",
+    "size_components",
+    "spline_features",
     "stratified_split",
     "training_only_filter",
     "trend_by_type",

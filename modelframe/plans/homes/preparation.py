@@ -15,7 +15,7 @@ from modelframe.operators.wrangle import to_long
 from modelframe.plans.outputs import deliver
 from modelframe.runtime import small_table, spread, union_all
 from modelframe.sources.tables import read_table
-from modelframe.steps import Derive, DropDependent, DropIncomplete, KeepRows
+from modelframe.steps import Derive, DropDependent, DropIncomplete, KeepRows, Log, NaturalSpline, PrincipalComponents
 from modelframe.workflow import Preprocessor, Workflow, fit_together, whole_table
 
 KEY, PRICE, LOG_PRICE = "home_id", "sale_price", "log_price"
@@ -117,6 +117,24 @@ def redundant_columns(spark: SparkSession, data_dir: str, output_dir: str | None
     return deliver(verdicts, output_dir, lambda: {"reduced": fitted.transform(homes)})
 
 
+def size_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Three uncorrelated scores in place of the six overlapping areas, learned from sales. Writes the ``loadings``."""
+    homes, areas = read_homes(spark, data_dir), _SELECTIONS["is_size"]
+    fitted = Preprocessor(predictors=areas, steps=[PrincipalComponents(areas, 3)]).fit(homes.where(is_positive(PRICE)))
+    scores = fitted.transform(homes).select(KEY, *fitted.predictors)
+    return deliver(scores, output_dir, lambda: {"loadings": fitted.learned(spark)})
+
+
+def spline_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every home's log area and five spline terms per coordinate, for use in other tools. Writes the ``knots``."""
+    homes, coordinates = read_homes(spark, data_dir), _SELECTIONS["is_location"]
+    steps = [Log("gr_liv_area"), NaturalSpline(coordinates, 5)]
+    preprocessor = Preprocessor(predictors=selectors.named("gr_liv_area") | coordinates, steps=steps)
+    fitted = preprocessor.fit(homes.where(is_positive(PRICE)))
+    features = fitted.transform(homes).select(KEY, *fitted.predictors).withColumnRenamed("gr_liv_area", "log_area")
+    return deliver(features, output_dir, lambda: {"knots": fitted.learned(spark)})
+
+
 def training_only_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bedrooms per bath. Sold homes without the ratio are dropped from training, but no other home is ever lost."""
     rooms = ["bedroom_abv_gr", "full_bath"]

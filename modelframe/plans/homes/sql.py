@@ -17,7 +17,9 @@ plane AS (
 
 COEFFICIENT_COVARIANCE_SQL = f"""
 WITH {_PLANE},
-slopes AS (SELECT *, mse / (n - 3) AS unit, unit * bb / det AS va, unit * aa / det AS vb, -unit * ab / det AS c FROM plane),
+slopes AS (
+    SELECT *, mse / (n - 3) AS unit, unit * bb / det AS va, unit * aa / det AS vb, -unit * ab / det AS c FROM plane
+),
 entries AS (SELECT *, -(ma * va + mb * c) AS ia, -(ma * c + mb * vb) AS ib, unit - ma * ia - mb * ib AS vi FROM slopes)
 SELECT ['intercept', 'longitude', 'latitude'][place // 3 + 1] AS term_a,
        ['intercept', 'longitude', 'latitude'][place % 3 + 1] AS term_b, covariance
@@ -61,7 +63,8 @@ FROM areas
 PRICE_HISTOGRAM_SQL = f"""
 WITH {_SALES},
 prices AS (
-    SELECT 'linear' AS scale, sale_price AS x FROM homes WHERE isfinite(sale_price) UNION ALL SELECT 'log10', y FROM sales
+    SELECT 'linear' AS scale, sale_price AS x FROM homes WHERE isfinite(sale_price)
+    UNION ALL SELECT 'log10', y FROM sales
 ), bins AS (
     SELECT scale, min(x) AS low, max(x) - min(x) AS span, unnest(range(1, 51))::INT AS bin FROM prices GROUP BY scale
 )
@@ -110,7 +113,8 @@ SELECT * FROM entries WHERE value != 0
 
 COLUMN_ROLES_SQL = """
 WITH described AS (
-    SELECT column_name, row_number() OVER ()::INT AS position, IF(column_type = 'VARCHAR', 'nominal', 'numeric') AS kind,
+    SELECT column_name, row_number() OVER ()::INT AS position,
+           IF(column_type = 'VARCHAR', 'nominal', 'numeric') AS kind,
            CASE WHEN column_name IN ('home_id', 'address') THEN 'id'
                 WHEN column_name = 'sale_price' THEN 'outcome' ELSE 'predictor' END AS role
     FROM (DESCRIBE homes)

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframe.functions.scalar import first_match, if_else, recode
-from modelframe.operators.joins import lookup
+from modelframe.operators.joins import MeasuredTable, lookup
 from modelframe.operators.wrangle import (
     complete_rows,
     fill_with_group_median,
-    fill_with_mode,
     lump_levels,
+    mode,
     to_long,
     with_finite_numbers,
 )
 from modelframe.plans.outputs import deliver
 from modelframe.plans.passengers.ingest import PASSENGER_COLUMNS
-from modelframe.runtime import materialize
+from modelframe.runtime import concurrently, materialize
 from modelframe.sources.tables import read_table
 from modelframe.steps import ImputeMedian, Indicators, Normalize
 from modelframe.workflow import Preprocessor
@@ -27,9 +27,11 @@ LABELED, HOLDOUT = "labeled", "holdout"
 PREDICTORS = ("travel_class", "gender", "age", "alone", "port", "title", "fare_adjusted", "family_age")
 CATEGORIES = ("travel_class", "gender", "alone", "port", "title")
 
-FILLED = Preprocessor(outcome=OUTCOME, event="yes", predictors=PREDICTORS, steps=[ImputeMedian()])
-WITH_INDICATORS = FILLED.then(Indicators())
+_ROLES = Preprocessor(outcome=OUTCOME, event="yes", predictors=PREDICTORS)
+FILLED = _ROLES.then(ImputeMedian())
 STANDARDIZED = FILLED.then(Normalize(), Indicators())
+# Filling last also covers the indicators of a missing or unseen category, so every passenger can be scored.
+ALL_NUMERIC = _ROLES.then(Indicators(), ImputeMedian())
 
 # A title is the first run of letters that ends in a full stop, such as "Mrs.".
 _TITLE = r"(?<![A-Za-z])[A-Za-z]++\."
@@ -61,12 +63,17 @@ def clean(labeled: DataFrame, holdout: DataFrame | None = None) -> DataFrame:
     is_labeled = F.col("source") == LABELED
     shared_tickets = rows.where("ticket IS NOT NULL").groupBy("source", "ticket").count().where("count > 1")
 
-    rows = with_finite_numbers(rows).withColumn("title", first_match("full_name", _TITLE))
-    rows = fill_with_mode(rows, "embarked", rows.where(is_labeled), order=KEY)
-    rows = lump_levels(rows, "title", _TITLES_KEPT, rows.where(is_labeled))
-    rows = fill_with_group_median(rows, "age", "title", rows.where(is_labeled))
+    def with_titles_and_ages() -> DataFrame:
+        titled = with_finite_numbers(rows).withColumn("title", first_match("full_name", _TITLE))
+        lumped = lump_levels(titled, "title", _TITLES_KEPT, titled.where(is_labeled))
+        return fill_with_group_median(lumped, "age", "title", lumped.where(is_labeled))
+
+    filled, usual_port, tickets = concurrently(
+        rows.sparkSession,
+        [with_titles_and_ages, lambda: mode(labeled, "embarked", order=KEY), lambda: MeasuredTable.of(shared_tickets)],
+    )
     relatives = F.col("sib_sp").cast("long") + F.col("parch")
-    return lookup(rows, shared_tickets, ["source", "ticket"]).select(
+    return lookup(filled, tickets, ["source", "ticket"]).select(
         "source",
         KEY,
         if_else(F.col(OUTCOME) == 1, "yes", "no").alias(OUTCOME),
@@ -74,7 +81,7 @@ def clean(labeled: DataFrame, holdout: DataFrame | None = None) -> DataFrame:
         F.col("sex").alias("gender"),
         "age",
         if_else(relatives == 0, "yes", "no").alias("alone"),
-        F.col("embarked").alias("port"),
+        F.coalesce("embarked", F.lit(usual_port)).alias("port"),
         "title",
         (F.col("fare") / F.coalesce("count", F.lit(1))).alias("fare_adjusted"),
         (relatives + 1 + F.col("age") / _YEARS_PER_MEMBER).alias("family_age"),
@@ -103,5 +110,6 @@ def model_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     passengers = materialize(cleaned(spark, data_dir))
     fitted = STANDARDIZED.fit(fitting_rows(passengers))
-    features = to_long(fitted.transform(passengers), ["source", KEY], fitted.predictor_labels, "feature", "value", "double")
+    wide = fitted.transform(passengers)
+    features = to_long(wide, ["source", KEY], fitted.predictor_labels, "feature", "value", "double")
     return deliver(features, output_dir, lambda: {"learned": fitted.learned(spark), "features": fitted})

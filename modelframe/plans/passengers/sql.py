@@ -2,7 +2,8 @@
 
 _CLEAN = r"""
 stacked AS (
-    SELECT 'labeled' AS source, * FROM passengers UNION ALL BY NAME SELECT 'holdout' AS source, * FROM holdout_passengers
+    SELECT 'labeled' AS source, * FROM passengers
+    UNION ALL BY NAME SELECT 'holdout' AS source, * FROM holdout_passengers
 ), titled AS (
     SELECT * REPLACE (IF(isfinite(age), age, NULL) AS age, IF(isfinite(fare), fare, NULL) AS fare),
            nullif(regexp_extract(full_name, '[A-Za-z]+\.'), '') AS written
@@ -45,19 +46,20 @@ FROM passengers
 def _gaps(source: str, stage: str, table: str) -> str:
     return f"""
     SELECT '{source}' AS source, '{stage}' AS stage, column_name, count(*) AS n_rows,
-           count(*) FILTER (cell IS NULL OR (column_name IN ('age', 'fare') AND cell SIMILAR TO '-?(nan|inf)')) AS n_missing
+           count(*) FILTER (cell IS NULL OR (column_name IN ('age', 'fare') AND cell SIMILAR TO '-?(nan|inf)'))
+               AS n_missing
     FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     GROUP BY column_name"""
 
 
 MISSING_SUMMARY_SQL = f"""
 WITH {_CLEAN},
+holdout AS (SELECT * EXCLUDE (source, passenger_id, survived) FROM clean WHERE source = 'holdout'),
 gaps AS (
     {_gaps("labeled", "raw", "passengers")}
     UNION ALL {_gaps("holdout", "raw", "holdout_passengers")}
     UNION ALL {_gaps("labeled", "clean", "(SELECT * EXCLUDE (source, passenger_id) FROM labeled)")}
-    UNION ALL
-    {_gaps("holdout", "clean", "(SELECT * EXCLUDE (source, passenger_id, survived) FROM clean WHERE source = 'holdout')")}
+    UNION ALL {_gaps("holdout", "clean", "holdout")}
 )
 SELECT *, 100 * n_missing / n_rows AS pct_missing,
        row_number() OVER (PARTITION BY source, stage ORDER BY n_missing DESC, column_name)::INT AS rank
@@ -96,7 +98,8 @@ SELECT *, rank() OVER (PARTITION BY breakdown ORDER BY rate DESC)::INT AS rank F
 AGE_BAND_SURVIVAL_SQL = f"""
 WITH {_CLEAN},
 rates AS (
-    SELECT IF(age > 0 AND age <= 80, ['(0,20]', '(20,40]', '(40,60]', '(60,80]'][ceil(age / 20)::INT], NULL) AS age_band,
+    SELECT IF(age > 0 AND age <= 80, ['(0,20]', '(20,40]', '(40,60]', '(60,80]'][ceil(age / 20)::INT], NULL)
+               AS age_band,
            gender, {_RATES}
     FROM known GROUP BY 1, 2
 ), bands AS (
@@ -109,7 +112,9 @@ SELECT * FROM rates LEFT JOIN bands USING (age_band)
 OUTCOME_HISTOGRAMS_SQL = f"""
 WITH {_CLEAN},
 found AS (SELECT survived, variable, x FROM known UNPIVOT (x FOR variable IN (fare_adjusted, family_age))),
-ranges AS (SELECT variable, min(x) AS low, max(x) - min(x) AS span, unnest(['yes', 'no']) AS survived FROM found GROUP BY 1),
+ranges AS (
+    SELECT variable, min(x) AS low, max(x) - min(x) AS span, unnest(['yes', 'no']) AS survived FROM found GROUP BY 1
+),
 binned AS (
     SELECT variable, survived, x, IF(span = 0, 1, least(1 + floor(30 * (x - low) / span + 1e-9), 30))::INT AS bin
     FROM found JOIN ranges USING (variable, survived)
@@ -126,7 +131,9 @@ marked AS (SELECT *, (survived || travel_class || gender || alone || port || tit
 numbers AS (
     SELECT source, passenger_id, fits, name, coalesce(x, median(IF(fits, x, NULL)) OVER (PARTITION BY name)) AS x
     FROM (SELECT *, {_NUMBERS} FROM marked)
-), scales AS (SELECT name, avg(x) AS mean, coalesce(nullif(stddev_samp(x), 0), 1) AS sd FROM numbers WHERE fits GROUP BY 1),
+), scales AS (
+    SELECT name, avg(x) AS mean, coalesce(nullif(stddev_samp(x), 0), 1) AS sd FROM numbers WHERE fits GROUP BY 1
+),
 categories AS (FROM marked UNPIVOT INCLUDE NULLS (level FOR name IN (travel_class, gender, alone, port, title))),
 seen AS (SELECT name, list(DISTINCT level ORDER BY level) AS levels FROM categories WHERE fits GROUP BY name)
 SELECT source, passenger_id, name AS feature, (x - mean) / sd AS value FROM numbers JOIN scales USING (name)

@@ -16,7 +16,8 @@ FROM station_days
 
 SLIDING_WINDOWS_SQL = """
 WITH dated AS (
-    SELECT 'monthly' AS scheme, 168 AS lookback, 1 AS horizon, ride_date, 12 * year(ride_date) + month(ride_date) AS period
+    SELECT 'monthly' AS scheme, 168 AS lookback, 1 AS horizon, ride_date,
+           12 * year(ride_date) + month(ride_date) AS period
     FROM station_days
     UNION ALL
     SELECT 'weekly', 780, 2, ride_date, floor((ride_date - DATE '1970-01-01') / 7)::BIGINT

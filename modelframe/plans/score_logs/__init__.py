@@ -8,6 +8,7 @@ from modelframe.plans.score_logs.binary import (
 )
 from modelframe.plans.score_logs.multiclass import (
     multiclass_class_metrics,
+    multiclass_class_sensitivity,
     multiclass_confusion_matrix,
     multiclass_fold_accuracy,
     multiclass_gain_lift_precision,
@@ -22,6 +23,7 @@ __all__ = [
     "binary_roc_curve",
     "binary_threshold_sweep",
     "multiclass_class_metrics",
+    "multiclass_class_sensitivity",
     "multiclass_confusion_matrix",
     "multiclass_fold_accuracy",
     "multiclass_gain_lift_precision",

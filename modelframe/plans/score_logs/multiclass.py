@@ -28,14 +28,17 @@ def multiclass_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame
 def multiclass_class_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accuracy, kappa, Matthews correlation and three averages of sensitivity.
 
-    Writes each class's totals, weight and sensitivity (recall) as ``classes``.
+    Writes the table of ``multiclass_class_sensitivity`` as ``classes``.
     """
-    log = _with_labels(read_table(spark, data_dir, _TABLE))
-    return deliver(
-        metrics.class_metrics(log, "obs", "pred", _LABEL_METRICS),
-        output_dir,
-        lambda: {"classes": with_share(metrics.class_totals(log, "obs", "pred"), "n_true", "weight")},
-    )
+    report = metrics.class_metrics(_with_labels(read_table(spark, data_dir, _TABLE)), "obs", "pred", _LABEL_METRICS)
+    return deliver(report, output_dir, lambda: {"classes": multiclass_class_sensitivity(spark, data_dir)})
+
+
+def multiclass_class_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class's rows, weight and sensitivity: what the three averages of sensitivity are made of."""
+    totals = metrics.class_totals(_with_labels(read_table(spark, data_dir, _TABLE)), "obs", "pred")
+    weighted = with_share(totals, "n_true", "weight")
+    return weighted.selectExpr("class_label", "n_true", "n_correct", "weight", "recall AS sensitivity")
 
 
 def multiclass_probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +56,8 @@ def multiclass_fold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_accuracy": F.avg("accuracy"),
         "std_err": F.try_divide(F.stddev_samp("accuracy"), F.sqrt(F.count("*"))),
     }
-    return with_group_aggregates(materialize(folds.selectExpr("resample", "n_rows", "estimate AS accuracy")), over_folds)
+    accuracies = materialize(folds.selectExpr("resample", "n_rows", "estimate AS accuracy"))
+    return with_group_aggregates(accuracies, over_folds)
 
 
 def multiclass_roc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:

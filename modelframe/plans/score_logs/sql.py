@@ -114,6 +114,14 @@ SELECT unnest(['accuracy', 'kap', 'mcc', 'sens_macro', 'sens_macro_weighted', 's
 FROM totals
 """
 
+MULTICLASS_CLASS_SENSITIVITY_SQL = f"""
+WITH {_MULTICLASS}
+SELECT class_label, count(*) FILTER (obs = class_label) AS n_true, count(*) FILTER (obs = pred) AS n_correct,
+       n_true / (SELECT count(*) FROM labeled) AS weight, n_correct / nullif(n_true, 0) AS sensitivity
+FROM (SELECT *, unnest(list_distinct([obs, pred])) AS class_label FROM labeled)
+GROUP BY class_label
+"""
+
 MULTICLASS_PROBABILITY_METRICS_SQL = f"""
 WITH {_MULTICLASS},
 duels AS (

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from modelframe.operators.balance import repeat_rows, with_downsample_counts, with_upsample_counts
 from modelframe.operators.effects import pooled_log_odds
 from modelframe.operators.screening import screen_indicators
-from modelframe.operators.splits import PART, TEST, TRAIN, VALIDATION, random_split, rows_of, sample_rows, validation_split
+from modelframe.operators.splits import (
+    PART,
+    TEST,
+    TRAIN,
+    VALIDATION,
+    random_split,
+    rows_of,
+    sample_rows,
+    validation_split,
+)
 from modelframe.operators.wrangle import complete_rows, level_dictionary, to_long, with_finite_numbers
 from modelframe.plans.outputs import deliver
 from modelframe.runtime import materialize

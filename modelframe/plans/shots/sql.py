@@ -4,7 +4,9 @@ _SHOTS = "once AS (SELECT DISTINCT * FROM shots), reviewed AS (FROM once WHERE o
 
 GEOMETRY_FEATURES_SQL = f"""
 WITH {_SHOTS},
-places AS (SELECT shot_id, IF(isfinite(coord_x), coord_x, NULL) AS x, IF(isfinite(coord_y), coord_y, NULL) AS y FROM once)
+places AS (
+    SELECT shot_id, IF(isfinite(coord_x), coord_x, NULL) AS x, IF(isfinite(coord_y), coord_y, NULL) AS y FROM once
+)
 SELECT shot_id, degrees(atan2(abs(y), 89 - x)) AS angle, (x <= -25.5)::INT AS defensive_zone,
        (x >= 89)::INT AS behind_goal_line
 FROM places
@@ -27,7 +29,8 @@ FROM levels
 RARE_SHOOTER_POOLING_SQL = f"""
 WITH {_SHOTS},
 kept AS (
-    SELECT shooter AS name FROM reviewed GROUP BY shooter HAVING 1000 * count(*) >= (SELECT count(shooter) FROM reviewed)
+    SELECT shooter AS name FROM reviewed GROUP BY shooter
+    HAVING 1000 * count(*) >= (SELECT count(shooter) FROM reviewed)
 )
 SELECT shot_id, IF(shooter IS NULL, NULL, coalesce(name, 'other')) AS shooter_level,
        shooter IS NOT NULL AND name IS NULL AS pooled

@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from modelframe.operators.joins import MeasuredTable, lookup
 from modelframe.operators.moments import Moments, group_moments
 from modelframe.operators.quantiles import group_quantiles
 from modelframe.operators.resamples import SPLIT
-from modelframe.operators.wrangle import to_long
+from modelframe.operators.wrangle import to_long, with_finite_numbers
 from modelframe.runtime import union_all
 
 
@@ -88,8 +88,9 @@ def apply_step(frame: DataFrame, per_split: Sequence[FittedStep]) -> DataFrame:
     computed = _by_split([step.computed for step in per_split], before)
     if not (computed or dropped):
         return frame
-    result = {name: sqltext.quote(name) for name in before if name not in dropped} | computed
-    return frame.selectExpr(*[f"{sql} AS {sqltext.quote(name)}" if name in computed else sql for name, sql in result.items()])
+    result = {name: sqltext.quote(name) for name in before if name not in dropped}
+    result |= {name: f"{sql} AS {sqltext.quote(name)}" for name, sql in computed.items()}
+    return frame.selectExpr(*result.values())
 
 
 def _by_split(per_split: Sequence[Mapping[str, str]], existing: Sequence[str]) -> dict[str, str]:
@@ -126,23 +127,24 @@ class TrainingRows:
         return [[name for name in selected if name in own or name in self.carried] for own in self.predictors]
 
     def aggregate(self, columns: Columns, *templates: str) -> list[dict[str, tuple]]:
-        """SQL aggregates of each column, in which ``{0}`` stands for the column."""
+        """SQL aggregates of each column's finite values, in which ``{0}`` stands for the column."""
         selected = self.select(columns)
         names = every(selected)
         if not names:
             return [{} for _ in selected]
         structs = [f"struct({', '.join(each.format(sqltext.quote(name)) for each in templates)})" for name in names]
-        found = {row[0]: dict(zip(names, row[1:])) for row in self.frame.groupBy(SPLIT).agg(*map(F.expr, structs)).collect()}
+        totals = with_finite_numbers(self.frame).groupBy(SPLIT).agg(*map(F.expr, structs)).collect()
+        found = {(row[0], name): tuple(values) for row in totals for name, values in zip(names, row[1:])}
         unknown = (None,) * len(templates)
-        return [{name: tuple(found.get(split, {}).get(name, unknown)) for name in own} for split, own in enumerate(selected)]
+        return [{name: found.get((split, name), unknown) for name in own} for split, own in enumerate(selected)]
 
-    def quantiles(self, columns: Columns, probabilities: Sequence[float], most_rows: int | None = None) -> list[dict[str, list[float]]]:
+    def quantiles(self, columns: Columns, probabilities: Sequence[float]) -> list[dict[str, list[float]]]:
         """Exact quantiles of each column; an empty list for one without values."""
         selected = self.select(columns)
         found = {}
         if every(selected):
             values = to_long(self.frame, [SPLIT], every(selected), "variable", "value", "double")
-            rows = group_quantiles(values, "value", probabilities, [SPLIT, "variable"], most_rows).collect()
+            rows = group_quantiles(values, "value", probabilities, [SPLIT, "variable"]).collect()
             found = {(split, name): quantiles for split, name, quantiles in rows}
         return [{name: found.get((split, name), []) for name in own} for split, own in enumerate(selected)]
 
@@ -206,6 +208,8 @@ class Step(ABC):
 class RowStep(Step):
     """A step that changes which rows there are. It acts on training rows only, so scoring never loses a row."""
 
+    judges_rows_alone: ClassVar[bool] = False
+
     @abstractmethod
     def change(self, frame: DataFrame, outcome: str | None, predictors: Sequence[str]) -> DataFrame:
         """The rows of one split after the step."""
@@ -214,6 +218,8 @@ class RowStep(Step):
         return [FittedStep() for _ in rows.splits]
 
     def train(self, rows: TrainingRows) -> tuple[list[FittedStep], TrainingRows]:
+        if self.judges_rows_alone and len(set(map(tuple, rows.predictors))) == 1:
+            return self.learn(rows), replace(rows, frame=self.change(rows.frame, rows.outcome, rows.predictors[0]))
         changed = union_all(
             self.change(rows.frame.where(F.col(SPLIT) == split), rows.outcome, own).withColumn(SPLIT, F.lit(split))
             for split, own in enumerate(rows.predictors)

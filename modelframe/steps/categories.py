@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelframe.functions import sqltext
 from modelframe.functions.selectors import NOMINAL_PREDICTORS, Columns
 from modelframe.functions.sqltext import literal, quote
-from modelframe.operators.effects import pooled_log_odds, pooled_means
+from modelframe.operators.effects import Prior, pooled_log_odds, pooled_means
 from modelframe.operators.joins import MeasuredTable
 from modelframe.operators.resamples import SPLIT
 from modelframe.operators.text import Vocabulary, tokens_sql
@@ -52,12 +52,14 @@ class Indicators(Step):
             found = collect_summary(rows.levels(unknown).distinct(), TOO_MANY_LEVELS, MOST_LEVELS * len(selected))
             for split, name, level in sorted(found):
                 seen[split, name].append(level)
-        levels = [{name: self.levels.get(name, seen[split, name]) for name in own} for split, own in enumerate(selected)]
+        levels = [{name: self.levels.get(name, seen[at, name]) for name in own} for at, own in enumerate(selected)]
         pairs = list(dict.fromkeys((name, level) for own in levels for name in own for level in own[name]))
         names = dict(zip(pairs, sqltext.column_names([f"{name}_{level}" for name, level in pairs], rows.frame.columns)))
         return [self._fitted(own, names, every(selected)) for own in levels]
 
-    def _fitted(self, levels: dict[str, Sequence[str]], names: dict[tuple[str, str], str], order: list[str]) -> FittedStep:
+    def _fitted(
+        self, levels: dict[str, Sequence[str]], names: dict[tuple[str, str], str], order: list[str]
+    ) -> FittedStep:
         helpers, computed, labels, learned = {}, {}, {}, []
         for name, values in levels.items():
             code = f"_code_{order.index(name)}"
@@ -84,13 +86,11 @@ class PoolRare(Step):
     def learn(self, rows: TrainingRows) -> list[FittedStep]:
         totals = rows.aggregate(self.columns, "count({0})")
         share = Fraction(str(self.threshold))
-        least = {
-            split: sqltext.case("variable", {name: str(math.ceil(share * (count or 0))) for name, (count,) in own.items()})
-            for split, own in enumerate(totals)
-        }
-        counts = rows.levels(every(totals)).groupBy(SPLIT, "variable", "level").count()
+        least = [{name: str(math.ceil(share * (count or 0))) for name, (count,) in own.items()} for own in totals]
+        needed = sqltext.by_position(SPLIT, [sqltext.case("variable", own) for own in least])
+        frequent = rows.levels(every(totals)).groupBy(SPLIT, "variable", "level").count().where(f"count >= {needed}")
         kept = defaultdict(dict)
-        for split, name, level, count in sorted(collect_summary(counts.where(f"count >= {sqltext.case(SPLIT, least)}"), "frequent levels")):
+        for split, name, level, count in sorted(collect_summary(frequent, "frequent levels")):
             kept[split, name][level] = float(count)
         return [
             FittedStep(
@@ -149,9 +149,10 @@ class HashIndicators(Step):
     def learn(self, rows: TrainingRows) -> list[FittedStep]:
         selected = rows.select(self.columns)
         helper = {name: f"_bucket_{at}" for at, name in enumerate(every(selected))}
+        pool = range(self.buckets)
         return [
             FittedStep(
-                {f"{name}_hash_{at:02d}": f"double({helper[name]} = {at})" for name in own for at in range(self.buckets)},
+                {f"{name}_hash_{at:02d}": f"double({helper[name]} = {at})" for name in own for at in pool},
                 dropped=own,
                 helpers={helper[name]: hash_bucket_sql(name, self.buckets) for name in own},
             )
@@ -180,11 +181,11 @@ class EncodeEffects(Step):
         table = MeasuredTable.of(effects.levels.select(*by, "level", F.col("effect").alias("value")))
         fitted = []
         for split, own in enumerate(selected):
-            priors = {name: effects.priors.get((split, name), (0.0, 0.0)) for name in own}
+            priors = {name: effects.priors.get((split, name), Prior(0.0, 0.0)) for name in own}
             fitted.append(
                 FittedStep(
                     {name: f"coalesce({joined[name]}, {literal(mean)})" for name, (mean, _) in priors.items()},
-                    learned=[Learned(c, what, None, v) for c in own for what, v in zip(("mu", "tau2"), priors[c])],
+                    learned=[Learned(c, what, None, v) for c in own for what, v in priors[c]._asdict().items()],
                     levels=LevelTable(table, joined, "effect", split),
                 )
             )
@@ -200,19 +201,17 @@ class TokenWeights(Step):
     stop_words: Sequence[str] = ()
 
     def learn(self, rows: TrainingRows) -> list[FittedStep]:
-        return [
-            self._fitted(Vocabulary.learn(rows.frame.where(F.col(SPLIT) == split), self.column, self.size, self.stop_words))
-            for split in rows.splits
-        ]
-
-    def _fitted(self, vocabulary: Vocabulary) -> FittedStep:
-        uses = "size(_tokens) - size(array_remove(_tokens, {}))"
+        return [self._fitted(rows.frame.where(F.col(SPLIT) == split)) for split in rows.splits]
+
+    def _fitted(self, documents: DataFrame) -> FittedStep:
+        idf = Vocabulary.learn(documents, self.column, self.size, self.stop_words).idf
+        computed = {}
+        for token, weight in idf.items():
+            share = f"1 - try_divide(array_size(array_remove(_tokens, {literal(token)})), array_size(_tokens))"
+            computed[f"{self.column}_{token}"] = f"coalesce({share}, 0) * {literal(weight)}"
         return FittedStep(
-            {
-                f"{self.column}_{token}": f"coalesce(try_divide({uses.format(literal(token))}, size(_tokens)), 0) * {literal(idf)}"
-                for token, idf in vocabulary.idf.items()
-            },
+            computed,
             dropped=[self.column],
-            learned=[Learned(self.column, "idf", token, idf) for token, idf in vocabulary.idf.items()],
-            helpers={"_tokens": f"filter({tokens_sql(self.column)}, t -> {sqltext.is_in('t', list(vocabulary.idf))})"},
+            learned=[Learned(self.column, "idf", *entry) for entry in idf.items()],
+            helpers={"_tokens": f"filter({tokens_sql(self.column)}, token -> {sqltext.is_in('token', list(idf))})"},
         )

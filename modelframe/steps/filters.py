@@ -80,6 +80,7 @@ class DropDependent(Step):
         for names, moments in rows.moments(self.columns):
             kept = independent_columns(moments.scatter)
             statuses = np.where(kept, "kept", np.where(moments.deviation() > 0, "dependent", "constant")).tolist()
-            learned = [Learned(name, "rows_examined", status, float(moments.count)) for name, status in zip(names, statuses)]
+            examined = float(moments.count)
+            learned = [Learned(name, "rows_examined", status, examined) for name, status in zip(names, statuses)]
             fitted.append(FittedStep(dropped=[name for name, stays in zip(names, kept) if not stays], learned=learned))
         return fitted

@@ -16,8 +16,6 @@ from modelframe.functions.sqltext import literal, quote
 from modelframe.operators.moments import Moments
 from modelframe.steps.base import FittedStep, Learned, Step, TrainingRows, every
 
-_FINITE = sqltext.finite("{0}")
-
 
 def _value(name: str) -> str:
     return sqltext.finite(quote(name))
@@ -48,8 +46,8 @@ class Normalize(Step):
     scales: ClassVar[bool] = True
 
     def learn(self, rows: TrainingRows) -> list[FittedStep]:
-        deviation = f"IF(min({_FINITE}) < max({_FINITE}), 1, 0) * stddev_samp({_FINITE})"
-        return [self._fitted(found) for found in rows.aggregate(self.columns, f"avg({_FINITE})", deviation)]
+        deviation = "IF(min({0}) < max({0}), 1, 0) * stddev_samp({0})"
+        return [self._fitted(found) for found in rows.aggregate(self.columns, "avg(double({0}))", deviation)]
 
     def _fitted(self, statistics: dict[str, tuple]) -> FittedStep:
         computed, learned = {}, []
@@ -159,7 +157,8 @@ class NaturalSpline(Step):
             helpers[offset] = f"{_value(name)} - {sqltext.array(basis.origins)}[{piece}]"
             for term in range(basis.size):
                 c0, c1, c2, c3 = (f"{sqltext.array(values)}[{piece}]" for values in basis.cubics[:, :, term])
-                computed[f"{name}_ns_{term + 1:02d}"] = f"(({c3} * {offset} + {c2}) * {offset} + {c1}) * {offset} + {c0}"
+                cubic = f"(({c3} * {offset} + {c2}) * {offset} + {c1}) * {offset} + {c0}"
+                computed[f"{name}_ns_{term + 1:02d}"] = cubic
             learned += [Learned(name, "knot", None, float(knot)) for knot in basis.knots]
         return FittedStep(computed, list(knots), learned, helpers)
 
@@ -189,7 +188,8 @@ class PrincipalComponents(Step):
             component, variance, loadings = f"{self.prefix}{number}", float(variances[-number]), axes[:, -number]
             loadings = loadings * np.sign(loadings[np.abs(loadings).round(12).argmax()])
             weights[f"_weights_{number}"] = sqltext.array(loadings / scale)
-            computed[component] = sqltext.add_up([f"_gap_{at} * get(_weights_{number}, {at})" for at in range(len(names))])
+            terms = [f"_gap_{at} * get(_weights_{number}, {at})" for at in range(len(names))]
+            computed[component] = sqltext.add_up(terms)
             learned += [Learned(name, "loading", component, float(value)) for name, value in zip(names, loadings)]
             learned.append(Learned(component, "variance", None, variance))
             learned.append(Learned(component, "variance_share", None, variance / (float(variances.sum()) or 1.0)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,7 @@ class KeepRows(RowStep):
     """Keep the training rows that meet a SQL condition."""
 
     condition: str
+    judges_rows_alone: ClassVar[bool] = True
 
     def change(self, frame: DataFrame, outcome: str | None, predictors: Sequence[str]) -> DataFrame:
         return frame.where(self.condition)
@@ -32,6 +34,7 @@ class DropIncomplete(RowStep):
     """Drop the training rows that lack one of the columns, by default any predictor."""
 
     columns: Sequence[str] | None = None
+    judges_rows_alone: ClassVar[bool] = True
 
     def change(self, frame: DataFrame, outcome: str | None, predictors: Sequence[str]) -> DataFrame:
         return complete_rows(frame, predictors if self.columns is None else self.columns)

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from modelframe.functions import sqltext
 from modelframe.functions.distributions import student_quantile
+from modelframe.models.base import SCORES
 from modelframe.operators.metrics import LOWER_IS_BETTER, evaluate, summarize_resamples
 from modelframe.operators.resamples import Resamples
 from modelframe.operators.splits import PART, TEST, rows_of
 from modelframe.runtime import collect_summary, concurrently, small_table, union_all
 from modelframe.tuning.grids import Candidate
-from modelframe.workflow import FittedWorkflow, Trainer, Workflow, probability_columns
+from modelframe.workflow import FittedWorkflow, Trainer, Workflow, prediction_sql, probability_columns
 
 Contenders = Sequence[Candidate] | Mapping[str, Workflow] | Workflow
 
@@ -123,10 +124,13 @@ class TuningResult:
         return small_table(self.spark, sorted(scores, key=lambda score: score[:3]), schema).coalesce(1)
 
 
-def tune(candidates: Contenders, resamples: Resamples, metrics: Sequence[str], keep: Sequence[str] = ()) -> TuningResult:
+def tune(
+    candidates: Contenders, resamples: Resamples, metrics: Sequence[str], keep: Sequence[str] = ()
+) -> TuningResult:
     """Refit every candidate, preprocessing included, on each split and score it on that split's assessment rows.
 
-    ``keep`` names input columns, such as a key, to carry into the predictions. Splits with nothing to fit are skipped.
+    ``keep`` names input columns, such as a key, to carry into the predictions; without ``metrics`` those are all that
+    is made. Splits with nothing to fit are skipped.
     """
     with closing(_Search(candidates, resamples, metrics, keep, reused=False)) as search:
         search.run(list(search.candidates), range(len(resamples)))
@@ -237,20 +241,22 @@ class _Search:
             return trainer.assess([(at, split) for at in own for split in splits if trainer.has_rows(split)], self.keep)
 
         results = concurrently(self.resamples.frame.sparkSession, [partial(assess, each) for each in self.trainers])
-        if not (parts := [part for result in results for part in result]):
+        parts = [part for result in results for part in result]
+        self.parts += parts
+        if not (parts and self.metrics):
             return []
         by = ["candidate", "resample"]
         table = evaluate_predictions(union_all(parts), self.outcome, self.classes, self.metrics, by)
         scores = [Score(*row) for row in collect_summary(table, "scores of candidates on resamples")]
-        self.parts += parts
         self.scores += scores
         return scores
 
     def result(self, dropped: Mapping[int, int]) -> TuningResult:
         if not self.parts:
             kept = map(sqltext.quote, dict.fromkeys([*self.keep, self.outcome]))
-            nothing = self.resamples.frame.where("FALSE")
-            self.parts.append(nothing.selectExpr(*kept, "0 AS candidate", "0 AS resample", "0D AS pred"))
+            predicted = [f"{sql} AS {sqltext.quote(name)}" for name, sql in prediction_sql(self.classes).items()]
+            nothing = self.resamples.frame.where("FALSE").withColumn(SCORES, F.lit(None).cast("array<double>"))
+            self.parts.append(nothing.selectExpr(*kept, "0 AS candidate", "0 AS resample", *predicted))
         return TuningResult(self.candidates, self.metrics, self.scores, union_all(self.parts), self.classes, dropped)
 
 

@@ -27,6 +27,18 @@ def test_box_stats_match_their_sql(tables):
     tables.assert_matches(hatching.latency_box_stats, sql.LATENCY_BOX_STATS_SQL)
 
 
+def test_histogram_matches_its_sql(tables):
+    tables.assert_matches(hatching.latency_histogram, sql.LATENCY_HISTOGRAM_SQL)
+
+
+def test_validation_split_takes_its_share_of_every_quartile(tables, latency):
+    found = tables.run(hatching.stratified_validation_split)
+    assert len(found) == len(latency)
+    for rows, held_out, (kept, of) in [(found, "test", (4, 5)), (found[found.part != "test"], "validation", (3, 4))]:
+        quartile = np.searchsorted(rows.latency.quantile([0.25, 0.5, 0.75]), rows.latency)
+        assert all((parts != held_out).sum() == len(parts) * kept // of for _, parts in rows.part.groupby(quartile))
+
+
 def test_folds_are_even_overall_and_within_quartiles(tables, latency):
     found = tables.run(hatching.stratified_folds).sort_values("embryo_id")
     assert found.stratum.tolist() == (1 + np.searchsorted(latency.quantile([0.25, 0.5, 0.75]), latency)).tolist()

@@ -5,7 +5,7 @@ import pytest
 from modelframe.functions.distributions import student_quantile, student_two_sided
 from modelframe.plans import homes
 from modelframe.plans.homes import sql
-from tests.support import indicators, least_squares, natural_spline, output, with_intercept
+from tests.support import indicators, least_squares, natural_spline, output, rmse, with_intercept
 
 HOUSE = ["neighborhood", "bldg_type", "year_built", "gr_liv_area"]
 COORDINATES = ["longitude", "latitude"]
@@ -128,6 +128,28 @@ def test_latitude_smoother_is_the_least_squares_spline(tables, every_home):
         np.testing.assert_allclose(curve.fitted, with_intercept(natural_spline(grid, knots)) @ weights, rtol=1e-7)
 
 
+def test_a_tree_follows_the_districts_better_than_a_plane(tables):
+    found = tables.run(homes.location_tree)
+    assert rmse(found.log_price, found.pred_location_tree) < rmse(found.log_price, found.pred_location_plane)
+
+
+def test_size_components_are_the_leading_axes_of_the_sales(tables, every_home):
+    found = tables.run(homes.size_components).set_index("home_id")
+    areas = every_home.query("sale_price > 0").filter(regex="_sf$|gr_liv").dropna()
+    assert len(found) == len(every_home)
+    np.testing.assert_allclose(found.loc[areas.index].cov(), np.diag(np.linalg.eigvalsh(areas.corr())[:2:-1]), atol=1e-9)
+
+
+def test_spline_features_span_the_natural_splines(tables, every_home):
+    found = tables.run(homes.spline_features).set_index("home_id").sort_index()
+    np.testing.assert_allclose(10**found.log_area, every_home.gr_liv_area.where(every_home.gr_liv_area > 0))
+    for name in COORDINATES:
+        knots = every_home.query("sale_price > 0")[name].quantile(np.linspace(0, 1, 6))
+        curve = natural_spline(every_home[name].dropna(), knots).sum(axis=1)
+        matrix = with_intercept(found.filter(like=name).dropna())
+        np.testing.assert_allclose(matrix @ least_squares(matrix, curve), curve, atol=1e-9)
+
+
 def test_redundant_columns_are_the_constant_and_the_last_of_each_sum(tables, every_home, tmp_path):
     found = tables.run(homes.redundant_columns, tmp_path).set_index("column_name")
     expected = {"second_flr_sf": "dependent", "bsmt_unf_sf": "dependent", "county_code": "constant"}

@@ -36,7 +36,7 @@ def majority_share(outcomes):
 def check_submission(folder, holdout):
     written = pd.concat(map(pd.read_csv, (folder / "submission.csv").glob("*.csv"))).sort_values("passenger_id")
     assert list(written.columns) == ["passenger_id", "survived"]
-    np.testing.assert_array_equal(written, holdout.sort_index().predicted.reset_index())
+    np.testing.assert_array_equal(written.astype(float), holdout.sort_index().predicted.reset_index())
 
 
 @pytest.mark.parametrize(
@@ -137,13 +137,10 @@ def check_scores(found, clean, folder):
     labeled, test = found.loc["labeled"], found[found.part == "test"]
     assert (len(labeled), len(found.loc["holdout"])) == (clean.survived.count(), len(clean.loc["holdout"]))
     assert all((parts == "train").sum() == len(parts) * 3 // 4 for _, parts in labeled.groupby("survived").part)
-    categories = clean.loc[found.index, ["travel_class", "gender", "alone", "port", "title"]]
-    seen = categories.apply(lambda values: values.isin(values[found.part == "train"].dropna())).all(axis=1)
-    assert found.prob_yes[seen].between(0, 1).all()
-    assert found.predicted[seen].tolist() == (found.prob_yes[seen] >= 0.5).tolist()
+    assert found.prob_yes.between(0, 1).all() and found.predicted.tolist() == (found.prob_yes >= 0.5).tolist()
     right = test.predicted == (test.survived == "yes")
     assert right.mean() > majority_share(test.survived) + 0.08
-    assert output(folder, "test_metrics").estimate[0] == pytest.approx(right[test.predicted.notna()].mean())
+    assert output(folder, "test_metrics").estimate[0] == pytest.approx(right.mean())
     check_submission(folder, found.loc["holdout"])
 
 

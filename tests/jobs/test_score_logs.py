@@ -12,6 +12,7 @@ from tests.support import output
         (score_logs.binary_roc_curve, sql.BINARY_ROC_CURVE_SQL),
         (score_logs.binary_threshold_sweep, sql.BINARY_THRESHOLD_SWEEP_SQL),
         (score_logs.multiclass_confusion_matrix, sql.MULTICLASS_CONFUSION_MATRIX_SQL),
+        (score_logs.multiclass_class_sensitivity, sql.MULTICLASS_CLASS_SENSITIVITY_SQL),
         (score_logs.multiclass_probability_metrics, sql.MULTICLASS_PROBABILITY_METRICS_SQL),
         (score_logs.multiclass_fold_accuracy, sql.MULTICLASS_FOLD_ACCURACY_SQL),
         (score_logs.multiclass_roc_by_fold, sql.MULTICLASS_ROC_BY_FOLD_SQL),
@@ -34,7 +35,7 @@ def test_binary_report_comes_with_its_confusion_matrix(tables, tmp_path):
 def test_class_metrics_come_with_a_table_per_class(tables, tmp_path):
     tables.assert_matches(score_logs.multiclass_class_metrics, sql.MULTICLASS_CLASS_METRICS_SQL, tmp_path)
     classes, report = output(tmp_path, "classes"), output(tmp_path, "result").set_index("metric")
-    assert classes.weight @ classes.recall == pytest.approx(report.estimate["sens_macro_weighted"])
+    assert classes.weight @ classes.sensitivity == pytest.approx(report.estimate["sens_macro_weighted"])
 
 
 def test_approximate_roc_stays_near_the_exact_curve(tables):

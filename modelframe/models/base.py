@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.functions import sqltext
-from modelframe.operators.passes import as_lists, as_matrix, chunks, rows_by_label
+from modelframe.operators.passes import BLOCK_ROWS, as_lists, as_matrix, chunks, rows_by_label
 from modelframe.operators.resamples import SPLIT
+from modelframe.operators.split_rows import Arrays, side_by_side
 from modelframe.runtime import ship_package, union_all
 
 SCORES, MODEL_NO = "_scores", "_model_no"
-BLOCK_ROWS = 1 << 14
 
 NumberedModels = Mapping[int, tuple[int, "Model"]]
 
@@ -43,6 +43,10 @@ class Encoder(ABC):
 
     features: Sequence[Feature]
 
+    def inputs(self, columns: Arrays) -> np.ndarray:
+        """The values that ``encode`` takes."""
+        return side_by_side(columns, [feature.name for feature in self.features])
+
     @abstractmethod
     def encode(self, values: np.ndarray) -> np.ndarray:
         """``values`` has one column per feature, with NaN where it is missing."""

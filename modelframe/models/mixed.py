@@ -21,11 +21,10 @@ from modelframe.functions import sqltext
 from modelframe.functions.scalar import column
 from modelframe.functions.solvers import Expansion, expansion_from_stencil, minimize_together, stencil
 from modelframe.functions.sqltext import literal, quote
-from modelframe.models.base import BLOCK_ROWS
 from modelframe.models.linear import LinearModel, LinearRegression
 from modelframe.models.training import Request, TrainingData
 from modelframe.operators.joins import MeasuredTable, lookup
-from modelframe.operators.passes import Blocks, as_matrix, tasks_for
+from modelframe.operators.passes import BLOCK_ROWS, Blocks, as_matrix, tasks_for
 from modelframe.operators.resamples import SPLIT
 from modelframe.operators.wrangle import complete_rows
 from modelframe.runtime import small_table

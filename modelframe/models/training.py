@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any, ClassVar, NamedTuple
 
@@ -23,14 +23,15 @@ from modelframe.functions import sqltext
 from modelframe.functions.randomness import uniform
 from modelframe.functions.selectors import NOMINAL, NUMERIC, kind_of
 from modelframe.functions.splines import SplineBasis, knot_probabilities
-from modelframe.models.base import BLOCK_ROWS, Encoder, Feature, Model
+from modelframe.models.base import Encoder, Feature, Model
 from modelframe.models.design import Design
 from modelframe.operators.moments import Moments
-from modelframe.operators.passes import Blocks, as_matrix, rows_by_label, tasks_for, total_over_rows
+from modelframe.operators.passes import Blocks, Finish, Totals, chunks, tasks_for, total_over_rows
 from modelframe.operators.quantiles import group_quantiles
-from modelframe.operators.resamples import SPLIT
+from modelframe.operators.resamples import SPLIT, one_row_per_copy
+from modelframe.operators.split_rows import Arrays, Reader, SplitRows
 from modelframe.operators.wrangle import complete_rows, to_long
-from modelframe.runtime import collect_summary
+from modelframe.runtime import GROUP_ROWS, collect_summary, ship_package, size_bound
 from modelframe.steps.categories import MOST_LEVELS, TOO_MANY_LEVELS
 
 REGRESSION, BINARY, MULTICLASS = "regression", "binary", "multiclass"
@@ -80,26 +81,20 @@ class Learner(ABC):
         return predictors
 
 
-class _Block(NamedTuple):
-    split: int
-    values: np.ndarray
-    outcome: np.ndarray
-    has_gaps: bool
-
-
 @dataclass(eq=False)
 class TrainingData:
     """The preprocessed analysis rows of all splits. Classes are coded by position, with the event first.
 
-    ``sources`` lists every split and set of predictors that may be asked for. ``held_out`` gives the preprocessed
-    assessment rows; with ``assessment_only``, models will score nothing else. With ``reused``, rows are cached even
-    for learners that need a single pass.
+    ``sources`` lists every split and set of predictors that may be asked for. ``shared`` is the same rows as
+    ``frame`` without repeats, where there is such a form. ``held_out`` gives the preprocessed assessment rows; with
+    ``assessment_only``, models will score nothing else. With ``reused``, rows are cached even for a single pass.
     """
 
     frame: DataFrame
     outcome: str
     event: str | None
     sources: Sequence[tuple[int, tuple[str, ...]]]
+    shared: SplitRows | None = None
     held_out: Callable[[], DataFrame] | None = None
     assessment_only: bool = False
     reused: bool = False
@@ -107,6 +102,9 @@ class TrainingData:
 
     def __post_init__(self) -> None:
         self.frame = complete_rows(self.frame, [self.outcome])
+        self._rows = SplitRows(self.frame)
+        if self.shared:
+            self._rows = replace(self.shared, frame=complete_rows(self.shared.frame, [self.outcome]))
         kinds = {each.name: kind_of(each.dataType) for each in self.frame.schema}
         self.columns = list(dict.fromkeys(name for _, predictors in self.sources for name in predictors))
         if unusable := [name for name in self.columns if kinds[name] not in (NUMERIC, NOMINAL)]:
@@ -202,7 +200,9 @@ class TrainingData:
         by_design = {work.encoder: found.get(index) for index, work in enumerate(distinct)}
         return [by_design[design] or Moments.empty(len(design.terms) + 1) for design in designs]
 
-    def total(self, statistic: Statistic, work: Mapping[Hashable, Work], again: bool = True) -> dict[Hashable, Any]:
+    def total(
+        self, statistic: Statistic, work: Mapping[Hashable, Work], again: bool = True, finish: Finish | None = None
+    ) -> Totals:
         """One pass: for each key, the sum of ``statistic(encoded rows, outcome, state)`` over blocks of complete rows.
 
         ``again`` says that more passes will follow, which makes caching worth its cost.
@@ -212,56 +212,76 @@ class TrainingData:
         plan = defaultdict(lambda: defaultdict(list))
         for key, (split, encoder, state) in work.items():
             plan[split][encoder].append((key, state))
-        positions = {name: index for index, name in enumerate(self.columns)}
-
-        def kernel(block: _Block) -> dict[Hashable, Any]:
-            results = {}
-            for encoder, items in plan[block.split].items():
-                values, outcome = block.values[:, [positions[each.name] for each in encoder.features]], block.outcome
-                if block.has_gaps:
-                    complete = ~np.isnan(values).any(axis=1)
-                    values, outcome = values[complete], outcome[complete]
-                if len(outcome):
-                    encoded = encoder.encode(values)
-                    results.update((key, statistic(encoded, outcome, state)) for key, state in items)
-            return results
-
-        def unpacked(table: pa.Table) -> Iterator[tuple[Hashable, Any]]:
-            return (item for _, block in _to_blocks(table) for item in kernel(block).items())
-
-        # Overlapping splits of a large table would take many times its size, so those are read anew for each pass.
-        if "blocks" in self._memo or ((again or self.reused) and (self._is_small or len(self._splits) == 1)):
-            return self.once("blocks", self._packed).labeled(plan).total(kernel)
-        return total_over_rows(self.matrix(self.frame.where(sqltext.is_in(SPLIT, list(plan)))), unpacked)
+        (rows, reader), outcome = self._selection, self.outcome
+
+        def statistics(splits: Iterator[tuple[int, Arrays]]) -> Iterator[tuple[Hashable, Any]]:
+            for split, columns in splits:
+                for encoder, items in plan[split].items():
+                    values, truth = encoder.inputs(columns), columns[outcome]
+                    if (gaps := np.isnan(values).any(axis=1)).any():
+                        values, truth = values[~gaps], truth[~gaps]
+                    if len(truth):
+                        encoded = encoder.encode(values)
+                        yield from ((key, statistic(encoded, truth, state)) for key, state in items)
+
+        # Rows that are repeated for each split would fill the cache many times over, so a large table is read anew.
+        fits_cache = self._is_small or self.shared or len(self._splits) == 1
+        if "blocks" in self._memo or ((again or self.reused) and fits_cache):
+            blocks = self.once("blocks", self._packed).labeled(plan)
+            return blocks.total(lambda block: dict(statistics(reader.unpack(block, plan))), finish)
+        return total_over_rows(rows, lambda table: statistics(reader.read(table, plan)), finish)
 
     def shuffle(self) -> None:
         """Make every block of later passes a random sample of its split, for learners that take steps within blocks."""
         if not self._is_small:
             self._memo["blocks"] = self.once("shuffled blocks", lambda: self._packed(shuffled=True))
 
-    def matrix(self, frame: DataFrame) -> DataFrame:
-        """Rows as tasks receive them: the split, the coded outcome, then ``columns``."""
+    def derive(
+        self, emit: Callable[[int, Arrays], Iterable[pa.RecordBatch]], schema: str, held_out: bool = False
+    ) -> DataFrame:
+        """A new table made by ``emit`` from every block of each split's analysis rows, or of its held-out rows."""
+        ship_package(self.frame.sparkSession)
+        rows, reader = self._select(SplitRows(self.held_out())) if held_out else self._selection
+        splits = self._splits
+
+        def emitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in chunks(batches):
+                for split, columns in reader.read(table, splits):
+                    yield from emit(split, columns)
+
+        return rows.mapInArrow(emitted, schema)
+
+    @cached_property
+    def _selection(self) -> tuple[DataFrame, Reader]:
+        return self._select(self._rows)
+
+    def _select(self, rows: SplitRows) -> tuple[DataFrame, Reader]:
         coded = [Feature(self.outcome, self.classes), *self.features.values()]
-        return frame.selectExpr(SPLIT, *[f"{feature.sql()} AS _{index}" for index, feature in enumerate(coded)])
+        return rows.select({feature.name: feature.sql() for feature in coded})
 
     @cached_property
-    def _tasks(self) -> int:
-        return tasks_for(self.frame.sparkSession, sum(self.outcome_moments(split).count for split in self._splits))
+    def _n_rows(self) -> int:
+        return sum(self.outcome_moments(split).count for split in self._splits)
 
     @cached_property
     def _is_small(self) -> bool:
-        """Whether one task per core can hold the rows of all splits."""
-        return self._tasks <= self.frame.sparkSession.sparkContext.defaultParallelism
+        """Whether one task per core is enough for the rows of all splits."""
+        spark = self.frame.sparkSession
+        return tasks_for(spark, self._n_rows) <= spark.sparkContext.defaultParallelism
 
     def _packed(self, shuffled: bool = False) -> Blocks:
-        """Cached blocks. Few rows are first spread over the cores, a split's rows together; many stay in place."""
-        rows, partitions = self.matrix(self.frame), None
+        """Cached blocks. A small table is first spread over the cores in a random order; a large one stays in place."""
+        (rows, reader), spark, tasks = self._selection, self.frame.sparkSession, None
         if self._is_small or shuffled:
-            rows, partitions = rows.withColumn("_lot", uniform(0, "blocks", F.expr("struct(*)"))), self._tasks
-            by_split = F.expr(f"int(({SPLIT} + _lot) * {partitions} / {len(self._splits)})")
-            rows = rows.repartitionById(partitions, by_split) if self._is_small else rows.repartition(partitions)
-            rows = rows.sortWithinPartitions(SPLIT, "_lot").drop("_lot")
-        return self.cleanup.enter_context(closing(Blocks.pack(rows, _to_blocks, partitions)))
+            tasks, lot = tasks_for(spark, self._n_rows), uniform(0, "blocks", F.expr("struct(*)"))
+            if self._n_rows <= 2 * size_bound(spark, GROUP_ROWS):
+                # Here the statistics outweigh the rows, so each task should serve as few splits as possible.
+                rows = (one_row_per_copy(rows) if self.shared else rows).withColumn("_lot", lot)
+                rows = rows.repartitionById(tasks, F.expr(f"int(({SPLIT} + _lot) * {tasks} / {len(self._splits)})"))
+            else:
+                rows = rows.withColumn("_lot", lot).repartition(tasks)
+            rows = rows.sortWithinPartitions("_lot").drop("_lot")
+        return self.cleanup.enter_context(closing(Blocks.pack(rows, reader.pack, tasks)))
 
     @cached_property
     def _summary(self) -> list[Row]:
@@ -295,13 +315,6 @@ def grouped(keys: Iterable[Hashable]) -> dict[Hashable, list[int]]:
     return dict(positions)
 
 
-def _to_blocks(table: pa.Table) -> Iterator[tuple[int, _Block]]:
-    matrix = as_matrix(table)
-    for split, rows in rows_by_label(matrix[:, 0], BLOCK_ROWS):
-        values = matrix.T[2:].take(rows, axis=1).T
-        yield split, _Block(split, values, matrix[rows, 1], bool(np.isnan(values).any()))
-
-
 def _joint_moments(matrix: np.ndarray, outcome: np.ndarray, _: None) -> Moments:
     return Moments.of(np.vstack([matrix.T, outcome]).T)
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from modelframe.models.base import Encoder, Feature
 from modelframe.models.training import MULTICLASS, REGRESSION, Request, TrainingData
 from modelframe.operators.joins import MeasuredTable
-from modelframe.operators.passes import Blocks, as_matrix, chunks, rows_by_label, tasks_for
-from modelframe.runtime import BROADCAST_BYTES, ship_package, size_bound
+from modelframe.operators.passes import Blocks, as_matrix, rows_by_label, tasks_for
+from modelframe.operators.split_rows import Arrays
+from modelframe.runtime import BROADCAST_BYTES, size_bound, union_all
 
 _MOST_BINS = 255
 _BLOCK_CELLS = 1 << 16
@@ -101,7 +102,6 @@ class CellTable:
     def __init__(self, data: TrainingData, bins: int) -> None:
         self.data = data
         self.spark = data.frame.sparkSession
-        ship_package(self.spark)
         cuts = data.quantiles(data.numbers, np.linspace(0, 1, min(bins, _MOST_BINS - 2) + 1))
 
         def table(split: int, name: str) -> np.ndarray:
@@ -162,33 +162,27 @@ class CellTable:
         return blocks
 
     def _aggregate(self) -> MeasuredTable:
-        data, totals = self.data, self._totals
-        rows = data.matrix(data.frame).withColumn("_held", F.lit(0))
-        if data.held_out is not None:
-            rows = rows.union(data.matrix(data.held_out()).withColumn("_held", F.lit(1)))
-        numeric = data.mode == REGRESSION
-        sources = [
-            (split, binning, [2 + data.columns.index(name) for name in predictors], self.center(split))
-            for (split, predictors), binning in zip(data.sources, self.binnings)
-        ]
-        names = [f"total_{index}" for index in range(2 * totals)]
-
-        def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for matrix in map(as_matrix, chunks(batches)):
-                for source, (split, binning, columns, center) in enumerate(sources):
-                    own = matrix[matrix[:, 0] == split]
-                    if not len(own):
-                        continue
-                    keys, cell = np.unique(cell_keys(binning.encode(own[:, columns])), return_inverse=True)
-                    outcome = [own[:, 1] - center] if numeric else [own[:, 1] == code for code in range(totals - 1)]
-                    parts = (1 - own[:, -1], own[:, -1])
-                    sums = [np.bincount(cell, part * amount) for part in parts for amount in (1, *outcome)]
+        data, width = self.data, self._totals
+        outcome, numeric = data.outcome, data.mode == REGRESSION
+        sources = [(split, binning, self.center(split)) for (split, _), binning in zip(data.sources, self.binnings)]
+        names = [f"total_{index}" for index in range(2 * width)]
+
+        def binned(split: int, columns: Arrays, held_out: bool) -> Iterator[pa.RecordBatch]:
+            truth = columns[outcome]
+            for source, (own_split, binning, center) in enumerate(sources):
+                if own_split == split:
+                    keys, cell = np.unique(cell_keys(binning.encode(binning.inputs(columns))), return_inverse=True)
+                    amounts = [truth - center] if numeric else [truth == code for code in range(width - 1)]
+                    sums = [np.bincount(cell, amount) for amount in (np.ones(len(cell)), *amounts)]
+                    zeros = [np.zeros(len(keys))] * width
                     labels = [np.full(len(keys), source, dtype=np.int32), pa.array(keys.tolist(), pa.binary())]
-                    yield pa.record_batch(labels + sums, ["source", "cell", *names])
+                    totals = zeros + sums if held_out else sums + zeros
+                    yield pa.record_batch(labels + totals, ["source", "cell", *names])
 
         schema = ", ".join(["source int", "cell binary", *[f"{name} double" for name in names]])
-        sums = [F.expr(f"sum({name}) AS {name}") for name in names]
-        return MeasuredTable.of(rows.mapInArrow(binned, schema).groupBy("source", "cell").agg(*sums))
+        parts = (False, True) if data.held_out else (False,)
+        rows = union_all(data.derive(partial(binned, held_out=held_out), schema, held_out) for held_out in parts)
+        return MeasuredTable.of(rows.groupBy("source", "cell").agg(*[F.expr(f"sum({c}) AS {c}") for c in names]))
 
 
 def _to_cells(table: pa.Table, most_cells: int) -> Iterator[tuple[int, Cells]]:

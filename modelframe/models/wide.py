@@ -1,7 +1,11 @@
 """Unpenalized logistic regression with an effect for every level of categories that grow with the data.
 
-Those effects are tables that are joined to the rows. The fit takes turns between one Newton step for the ordinary
-predictors and one for each wide category, whose levels do not interact and so are all updated by one aggregation.
+Those effects are tables that are joined to the rows. A sweep takes one Newton step for the ordinary predictors and
+one for each wide category, whose levels do not interact and so are all updated by a single aggregation.
+
+A few sweeps settle almost everything. What remains are *islands*: small levels of different categories that mostly
+meet each other and would go on pushing each other for dozens of sweeps. The sweeps label them on the way, and each
+island's few rows are then brought together and settled inside a task.
 """
 
 from __future__ import annotations
@@ -18,49 +22,53 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from modelframe.functions import sqltext
+from modelframe.functions.distributions import sigmoid
 from modelframe.functions.solvers import independent_columns
+from modelframe.functions.sqltext import quote
 from modelframe.models.base import SCORES, Feature, Model
 from modelframe.models.design import Standardized
 from modelframe.models.linear import LinearModel, log_loss_derivatives
 from modelframe.models.training import BINARY, Learner, Request, TrainingData
 from modelframe.operators.joins import MeasuredTable, lookup
-from modelframe.operators.passes import as_matrix, total_over_rows
+from modelframe.operators.passes import as_matrix, chunks, total_over_rows
 from modelframe.operators.resamples import SPLIT
 from modelframe.operators.wrangle import complete_rows
-from modelframe.runtime import concurrently
+from modelframe.runtime import concurrently, materialize
 
 _log = logging.getLogger(__name__)
 
 # A level with one outcome only has no finite effect; these log-odds stand in for it.
 _CERTAIN = 20
 _LONGEST_STEP = 2
+_ISLAND_LEVEL_ROWS = 100
+_SWEEPS_BEFORE_ISLANDS = 3
+_MOST_SWEEPS_IN_TASK = 1000
 
 
 @dataclass(frozen=True, eq=False)
 class WideLogisticModel(Model):
-    """A linear predictor plus, for each wide category, a table of ``_level`` and ``_effect``."""
+    """A linear predictor plus, for each wide category, a table of its levels' ``effect``, ``size`` and ``island``."""
 
     narrow: LinearModel
-    effects: Mapping[str, MeasuredTable]
+    levels: Mapping[str, MeasuredTable]
 
-    def with_effects(self, frame: DataFrame) -> DataFrame:
-        """Add ``_effect_<category>`` for each wide category; null if the row's level is unknown."""
-        for name, table in self.effects.items():
-            joined = lookup(frame.selectExpr("*", f"string({sqltext.quote(name)}) AS _level"), table, ["_level"])
-            frame = joined.withColumnRenamed("_effect", f"_effect_{name}").drop("_level")
+    def with_levels(self, frame: DataFrame) -> DataFrame:
+        """Join what is known about each row's levels; null where a level is unknown."""
+        for name, table in self.levels.items():
+            frame = lookup(frame, table, [name])
         return frame
 
     def offset_sql(self) -> str:
-        """The sum of the effects that ``with_effects`` added."""
-        return sqltext.add_up([sqltext.quote(f"_effect_{name}") for name in self.effects])
+        """The sum of the effects that ``with_levels`` joined."""
+        return sqltext.add_up([f"{_state(name)}.effect" for name in self.levels])
 
-    def chance_sql(self) -> str:
-        """The event's probability, for rows that have been through ``with_effects``."""
-        return f"1 / (1 + exp(-({self.offset_sql()} + {self.narrow.linear_sql()})))"
+    def log_odds_sql(self) -> str:
+        """The event's log-odds, for rows that have been through ``with_levels``."""
+        return f"({self.offset_sql()} + {self.narrow.linear_sql()})"
 
     def score(self, frame: DataFrame) -> DataFrame:
-        scores = f"array({self.chance_sql()}, 1 - {self.chance_sql()}) AS {SCORES}"
-        return self.with_effects(frame).selectExpr(*map(sqltext.quote, frame.columns), scores)
+        chance = self.with_levels(frame).selectExpr("*", f"1 / (1 + exp(-{self.log_odds_sql()})) AS _chance")
+        return chance.selectExpr(*map(quote, frame.columns), f"array(_chance, 1 - _chance) AS {SCORES}")
 
 
 @dataclass(frozen=True)
@@ -82,27 +90,36 @@ class WideLogisticRegression(Learner):
     @classmethod
     def fit_all(cls, data: TrainingData, requests: Sequence[Request]) -> list[WideLogisticModel]:
         designs = data.designs(requests)
+        event = f"int({Feature(data.outcome, data.classes).sql()} = 0) AS _event"
         fits = []
         for request, design, moments in zip(requests, designs, data.moments(requests, designs, again=False)):
             basis = Standardized.of(design, moments, independent_columns(moments.scatter[:-1, :-1]))
             rows = complete_rows(data.frame.where(F.col(SPLIT) == request.split), request.predictors)
+            rows = rows.selectExpr(*map(quote, request.predictors), event).persist()
+            data.cleanup.callback(rows.unpersist)
             start = WideLogisticModel(LinearModel(basis, np.zeros(basis.width), None, moments.count, np.nan), {})
-            fits.append(partial(request.learner._fit, rows, Feature(data.outcome, data.classes), start))
+            fits.append(partial(request.learner._fit, rows, start))
         return concurrently(data.frame.sparkSession, fits)
 
-    def _fit(self, rows: DataFrame, outcome: Feature, model: WideLogisticModel) -> WideLogisticModel:
-        for _ in range(self.max_sweeps):
-            model, gap = _step_narrow(rows, outcome, model)
+    def _fit(self, rows: DataFrame, model: WideLogisticModel) -> WideLogisticModel:
+        for sweep in range(1, self.max_sweeps + 1):
+            model, gap = _step_narrow(rows, model)
             for name in self.wide:
-                model, level_gap = _step_levels(rows, outcome, model, name)
+                model, level_gap = _step_levels(rows, model, name, self.tolerance / 5)
                 gap = max(gap, level_gap)
             if gap <= self.tolerance:
                 return model
+            if sweep >= _SWEEPS_BEFORE_ISLANDS and len(self.wide) > 1:
+                model = _settle_islands(rows, model, self.tolerance / 5)
         _log.warning("A level's mean probability was still off by %.3g after %d sweeps.", gap, self.max_sweeps)
         return model
 
 
-def _step_narrow(rows: DataFrame, outcome: Feature, model: WideLogisticModel) -> tuple[WideLogisticModel, float]:
+def _state(name: str) -> str:
+    return quote(f"_of_{name}")
+
+
+def _step_narrow(rows: DataFrame, model: WideLogisticModel) -> tuple[WideLogisticModel, float]:
     """One Newton step for the ordinary predictors, and their largest mean gradient before it."""
     basis, point = model.narrow.basis, model.narrow.estimates
 
@@ -111,8 +128,8 @@ def _step_narrow(rows: DataFrame, outcome: Feature, model: WideLogisticModel) ->
         found = log_loss_derivatives(basis.encode(values[:, 2:]), values[:, 0], point[None], offset=values[:, 1])
         yield 0, (len(values), *found)
 
-    inputs = [outcome.sql(), model.offset_sql(), *[feature.sql() for feature in basis.features]]
-    selected = model.with_effects(rows).selectExpr(*[f"{sql} AS _{index}" for index, sql in enumerate(inputs)])
+    inputs = ["1 - _event", model.offset_sql(), *[feature.sql() for feature in basis.features]]
+    selected = model.with_levels(rows).selectExpr(*[f"{sql} AS _{index}" for index, sql in enumerate(inputs)])
     count, _, (gradient,), (hessian,) = total_over_rows(selected, derivatives)[0]
     step = -np.linalg.solve(hessian + 1e-9 * count * np.eye(basis.width), gradient)
     step *= _LONGEST_STEP / max(np.abs(step).max(), _LONGEST_STEP)
@@ -120,29 +137,86 @@ def _step_narrow(rows: DataFrame, outcome: Feature, model: WideLogisticModel) ->
 
 
 def _step_levels(
-    rows: DataFrame, outcome: Feature, model: WideLogisticModel, name: str
+    rows: DataFrame, model: WideLogisticModel, name: str, settled_gap: float
 ) -> tuple[WideLogisticModel, float]:
-    """One Newton step for every level of a category, and the largest gap between share and probability before it."""
-    current = sqltext.quote(f"_effect_{name}") if name in model.effects else "0D"
+    """One Newton step for every level of a category, and the largest gap between share and probability before it.
+
+    A small level that has not settled takes the least island label among itself and the levels it meets.
+    """
+    met = [f"xxhash64({quote(name)})", "NULL", *[f"{_state(other)}.island" for other in model.levels]]
     step = f"greatest(least(slope / (curvature + 1e-12), {_LONGEST_STEP}), -{_LONGEST_STEP})"
-    updated = f"CASE events WHEN 0 THEN -{_CERTAIN} WHEN n THEN {_CERTAIN} ELSE effect + {step} END AS _effect"
+    state = f"""struct(
+        CASE events WHEN 0 THEN -{_CERTAIN} WHEN size THEN {_CERTAIN} ELSE effect + {step} END AS effect,
+        size,
+        IF(size <= {_ISLAND_LEVEL_ROWS} AND abs(slope) > size * {sqltext.literal(settled_gap)}, island, NULL) AS island
+    )"""
     progress = Observation()
     levels = (
-        model.with_effects(rows)
+        model.with_levels(rows)
         .selectExpr(
-            f"string({sqltext.quote(name)}) AS _level",
-            f"int({outcome.sql()} = 0) AS event",
-            f"{model.chance_sql()} AS p",
-            f"{current} AS effect",
+            f"{quote(name)} AS level",
+            f"{_state(name)}.effect AS effect" if name in model.levels else "0D AS effect",
+            f"least({', '.join(met)}) AS island",
+            f"1 / (1 + exp(-{model.log_odds_sql()})) AS p",
+            "_event",
         )
-        .groupBy("_level", "effect")
+        .groupBy("level", "effect")
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("sum(event) AS events"),
-            F.expr("sum(event - p) AS slope"),
+            F.expr("count(*) AS size"),
+            F.expr("sum(_event) AS events"),
+            F.expr("sum(_event - p) AS slope"),
             F.expr("sum(p * (1 - p)) AS curvature"),
+            F.expr("min(island) AS island"),
         )
-        .observe(progress, F.expr("max(abs(slope) / n) AS gap"))
-        .selectExpr("_level", updated)
+        .observe(progress, F.expr("max(abs(slope) / size) AS gap"))
+        .selectExpr(f"level AS {quote(name)}", f"{state} AS {_state(name)}")
     )
-    return replace(model, effects={**model.effects, name: MeasuredTable.of(levels)}), progress.get["gap"]
+    return replace(model, levels={**model.levels, name: MeasuredTable.of(levels)}), progress.get["gap"]
+
+
+def _settle_islands(rows: DataFrame, model: WideLogisticModel, settled_gap: float) -> WideLogisticModel:
+    """Move the levels of all islands to their best effects, given those of all other levels."""
+    inputs = [f"least({', '.join(f'{_state(name)}.island' for name in model.levels)}) AS island"]
+    for at, name in enumerate(model.levels):
+        inputs.append(f"string({quote(name)}) AS level_{at}")
+        inputs.append(f"IF({_state(name)}.island IS NULL, 0, {_state(name)}.size) AS size_{at}")
+    islands = model.with_levels(rows).selectExpr("_event", f"{model.log_odds_sql()} AS log_odds", *inputs)
+    together = islands.where("island IS NOT NULL").repartition("island").sortWithinPartitions("island")
+    categories = len(model.levels)
+
+    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch for table in chunks(batches) for batch in _shifts(table, categories, settled_gap))
+
+    shifts = materialize(together.mapInArrow(settled, "_category bigint, _level string, _shift double"))
+
+    def shifted(at: int, name: str) -> MeasuredTable:
+        table = model.levels[name].frame.selectExpr("*", f"string({quote(name)}) AS _level")
+        state = F.expr(_state(name)).withField("effect", F.expr(f"{_state(name)}.effect + coalesce(_shift, 0)"))
+        joined = table.join(shifts.where(f"_category = {at}"), "_level", "left")
+        return MeasuredTable.of(joined.select(quote(name), state.alias(table.columns[1])))
+
+    tables = concurrently(rows.sparkSession, [partial(shifted, at, name) for at, name in enumerate(model.levels)])
+    return replace(model, levels=dict(zip(model.levels, tables)))
+
+
+def _shifts(table: pa.Table, categories: int, settled_gap: float) -> Iterator[pa.RecordBatch]:
+    """Sweep over a bounded chunk of rows, moving only the island levels that have all their rows in it."""
+    event, log_odds = table["_event"].to_numpy(), table["log_odds"].to_numpy().copy()
+    levels = [table[f"level_{at}"].combine_chunks().dictionary_encode() for at in range(categories)]
+    codes = [each.indices.to_numpy() for each in levels]
+    sizes = [np.bincount(each) for each in codes]
+    free = [np.bincount(codes[at], table[f"size_{at}"].to_numpy()) == sizes[at] ** 2 for at in range(categories)]
+    shifts = [np.zeros(len(each)) for each in sizes]
+    for _ in range(_MOST_SWEEPS_IN_TASK):
+        gap = 0.0
+        for at, own in enumerate(codes):
+            chance = sigmoid(log_odds)
+            slope = np.bincount(own, event - chance) * free[at]
+            step = (slope / (np.bincount(own, chance * (1 - chance)) + 1e-12)).clip(-_LONGEST_STEP, _LONGEST_STEP)
+            shifts[at] += step
+            log_odds += step[own]
+            gap = max(gap, np.abs(slope / sizes[at]).max())
+        if gap <= settled_gap:
+            break
+    for at, shift in enumerate(shifts):
+        yield pa.record_batch({"_category": np.full(len(shift), at), "_level": levels[at].dictionary, "_shift": shift})

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from modelframe.functions import sqltext
 from modelframe.functions.scalar import column
@@ -30,7 +30,7 @@ class MeasuredTable:
     def of(cls, frame: DataFrame) -> MeasuredTable:
         """Compute the table, measuring it on the way."""
         size = Observation()
-        row_bytes = sqltext.add_up([_field_bytes(field) for field in frame.schema])
+        row_bytes = _bytes_sql("", frame.schema)
         stored = materialize(frame.observe(size, F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")))
         return cls(stored, size.get["n_rows"], size.get["n_bytes"] or 0)
 
@@ -50,8 +50,7 @@ def lookup(rows: DataFrame, table: DataFrame | MeasuredTable, keys: Sequence[str
     a broadcast of just their matches and stay where they are, and only the evenly spread rest is shuffled.
     """
     table = table if isinstance(table, MeasuredTable) else MeasuredTable.of(table)
-    keyed = rows.withColumn("_key", _key(keys))
-    matches = table.frame.withColumn("_key", _key(keys)).drop(*keys)
+    keyed, matches = _keyed(rows, keys, keep_keys=True), _keyed(table.frame, keys, keep_keys=False)
     if table.fits_broadcast:
         return keyed.join(F.broadcast(matches), "_key", "left").drop("_key")
     if rows.isStreaming:
@@ -75,18 +74,21 @@ def with_mapped(rows: DataFrame, mapping: DataFrame, key: str, name: str) -> Dat
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join of any kind in which a null key matches a null key, with the keys given once."""
-    sides = [side.withColumn("_key", _key(keys)).drop(*keys) for side in (left, right)]
-    return sides[0].join(sides[1], "_key", how).select("_key.*", "*").drop("_key")
+    left, right = (_keyed(side, keys, keep_keys=False) for side in (left, right))
+    return left.join(right, "_key", how).select("_key.*", "*").drop("_key")
 
 
-def _key(keys: Sequence[str]) -> Column:
-    return F.struct(*map(column, keys))
+def _keyed(frame: DataFrame, keys: Sequence[str], keep_keys: bool) -> DataFrame:
+    """Add ``_key``. Unlike plain columns, two structs are equal where both hold null."""
+    others = ["*"] if keep_keys else [sqltext.quote(name) for name in frame.columns if name not in keys]
+    return frame.selectExpr(f"struct({', '.join(map(sqltext.quote, keys))}) AS _key", *others)
 
 
-def _field_bytes(field: StructField) -> str:
-    name = sqltext.quote(field.name)
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"{_BYTES_PER_FIELD} + coalesce(octet_length({name}), 0)"
-    if isinstance(field.dataType, AtomicType):
-        return str(_BYTES_PER_FIELD)
-    return f"{_BYTES_PER_FIELD} + coalesce(octet_length(string({name})), 0)"
+def _bytes_sql(value: str, data_type: DataType) -> str:
+    """A generous estimate of the memory that a value takes."""
+    if isinstance(data_type, StructType):
+        prefix = f"{value}." if value else ""
+        return sqltext.add_up([_bytes_sql(prefix + sqltext.quote(field.name), field.dataType) for field in data_type])
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"({_BYTES_PER_FIELD} + coalesce(octet_length({value}), 0))"
+    return str(_BYTES_PER_FIELD) if isinstance(data_type, AtomicType) else _bytes_sql(f"string({value})", StringType())

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from modelframe.operators.passes import as_matrix, rows_by_label, total_over_rows
-
-_BLOCK_ROWS = 1 << 15
+from modelframe.functions import sqltext
+from modelframe.operators.passes import total_over_rows
+from modelframe.operators.resamples import SPLIT
+from modelframe.operators.split_rows import SplitRows, side_by_side
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,13 +67,20 @@ class Moments:
         return self.scatter / max(self.count, 1) / np.outer(self.scale(), self.scale())
 
 
-def group_moments(frame: DataFrame, group: str, expressions: Sequence[str]) -> dict[int, Moments]:
-    """Moments of SQL expressions per value of a small integer ``group``, over the rows where all are finite."""
+def split_moments(rows: SplitRows, columns: Sequence[Sequence[str]]) -> list[Moments]:
+    """For each split, the moments of its listed columns over the rows in which all of them are finite."""
+    wanted = {name: sqltext.finite(sqltext.quote(name)) for names in columns for name in names}
+    selected, reader = rows.select(wanted)
 
     def summarize(table: pa.Table) -> Iterator[tuple[int, Moments]]:
-        matrix = as_matrix(table)
-        matrix = matrix[np.isfinite(matrix).all(axis=1)]
-        return ((label, Moments.of(matrix[rows, 1:])) for label, rows in rows_by_label(matrix[:, 0], _BLOCK_ROWS))
+        for split, found in reader.read(table, range(len(columns))):
+            matrix = side_by_side(found, columns[split])
+            yield split, Moments.of(matrix[~np.isnan(matrix).any(axis=1)])
+
+    totals = total_over_rows(selected, summarize) if wanted else {}
+    return [totals.get(split, Moments.empty(len(names))) for split, names in enumerate(columns)]
+
 
-    values = [f"double({expression}) AS _{index}" for index, expression in enumerate([group, *expressions])]
-    return total_over_rows(frame.selectExpr(*values), summarize)
+def table_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
+    """The moments of some columns over the rows in which all of them are finite."""
+    return split_moments(SplitRows(frame.selectExpr("*", f"0 AS {SPLIT}")), [columns])[0]

@@ -21,6 +21,11 @@ from modelframe.functions import sqltext
 from modelframe.runtime import GROUP_ROWS, materialize, ship_package, size_bound
 
 Totals = dict[Hashable, Any]
+# Reduces a key's total on an executor, so that only the outcome comes back.
+Finish = Callable[[Hashable, Any], Any]
+
+BLOCK_ROWS = 1 << 14
+ANY_LABEL = -1
 
 _CHUNK_VALUES = 1 << 22
 _LEAST_TASK_ROWS = 2000
@@ -50,6 +55,13 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), pa.float64(), from_pandas=True))
 
 
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long lists of numbers as a matrix."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+
+
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup a partition's Arrow batches into tables of a few million values."""
     held, size = [], 0
@@ -71,7 +83,9 @@ def rows_by_label(labels: np.ndarray, most_rows: int) -> Iterator[tuple[int, np.
             yield int(labels[run[0]]), positions
 
 
-def total_over_rows(rows: DataFrame, kernel: Callable[[pa.Table], Iterable[tuple[Hashable, Any]]]) -> Totals:
+def total_over_rows(
+    rows: DataFrame, kernel: Callable[[pa.Table], Iterable[tuple[Hashable, Any]]], finish: Finish | None = None
+) -> Totals:
     """A single pass: add up by key what the kernel yields for every chunk of rows."""
     ship_package(rows.sparkSession)
 
@@ -79,7 +93,7 @@ def total_over_rows(rows: DataFrame, kernel: Callable[[pa.Table], Iterable[tuple
         _keep_freed_memory()
         return _partial_rows(_add_by_key(item for table in chunks(batches) for item in kernel(table)))
 
-    return _combine(rows.mapInArrow(summed, _PARTIAL_SCHEMA))
+    return _combine(rows.mapInArrow(summed, _PARTIAL_SCHEMA), None, finish)
 
 
 @dataclass(frozen=True, eq=False)
@@ -113,9 +127,10 @@ class Blocks:
         return replace(self, frame=self.frame.mapInArrow(changed, _BLOCK_SCHEMA))
 
     def labeled(self, labels: Iterable[int]) -> Blocks:
-        """Only the blocks with one of the labels."""
+        """Only the blocks with one of the labels, or with ``ANY_LABEL``."""
         # Unlike a list after IN, an array is not part of the generated code, so all passes share that code.
-        return replace(self, frame=self.frame.where(f"array_contains({sqltext.array([-1, *set(labels)])}, label)"))
+        wanted = sqltext.array({ANY_LABEL, *labels})
+        return replace(self, frame=self.frame.where(f"array_contains({wanted}, label)"))
 
     def cached(self) -> Blocks:
         """Keep the blocks on the executors until ``close``; lost ones are rebuilt from their rows."""
@@ -128,8 +143,8 @@ class Blocks:
     def close(self) -> None:
         self.frame.unpersist()
 
-    def total(self, kernel: Callable[[Any], Totals], finish: Callable[[Hashable, Any], Any] | None = None) -> Totals:
-        """Add up the kernel's results by key. ``finish`` shrinks each total on an executor before it is returned."""
+    def total(self, kernel: Callable[[Any], Totals], finish: Finish | None = None) -> Totals:
+        """Add up the kernel's results by key."""
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _keep_freed_memory()
@@ -152,9 +167,7 @@ def run_each(spark: SparkSession, work: Callable[[Any], Any], items: Sequence[An
     return list(_payloads(results.to_batches()))
 
 
-def _combine(
-    partials: DataFrame, partitions: int | None = None, finish: Callable[[Hashable, Any], Any] | None = None
-) -> Totals:
+def _combine(partials: DataFrame, partitions: int | None, finish: Finish | None) -> Totals:
     """Add up the tasks' results. Unless the tasks are known to be few, executors first merge them into a few lanes."""
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

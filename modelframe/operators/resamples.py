@@ -21,7 +21,7 @@ from modelframe.operators.ordering import with_random_positions
 from modelframe.operators.splits import PART, TRAIN, VALIDATION, assign_folds
 from modelframe.runtime import materialize
 
-SPLIT = "_split"
+SPLIT, COPIES = "_split", "_copies_by_split"
 ANALYSIS, ASSESSMENT = "analysis", "assessment"
 
 _EPOCH = datetime.date(1970, 1, 1)
@@ -63,13 +63,28 @@ class Resamples:
         """Every split's assessment rows from one scan, with the split's position from 0 in ``SPLIT``."""
         return self._stacked([split.assessment for split in self.splits])
 
+    def shared_analysis(self) -> DataFrame:
+        """Every analysis row once, with the number of times that each split has it in ``COPIES``."""
+        return self._with_copies([split.analysis for split in self.splits])
+
+    def _with_copies(self, memberships: list[str]) -> DataFrame:
+        copies = ", ".join(f"coalesce(smallint({sql}), 0S)" for sql in memberships)
+        in_any_split = " OR ".join(f"boolean({sql})" for sql in memberships)
+        return self.frame.where(in_any_split).selectExpr("*", f"array({copies}) AS {COPIES}")
+
     def _stacked(self, memberships: list[str]) -> DataFrame:
         if not memberships:
             return self.frame.where("FALSE").withColumn(SPLIT, F.lit(0))
         if len(memberships) == 1 and self.frame.selectExpr(*memberships).dtypes[0][1] == "boolean":
             return self.frame.where(memberships[0]).withColumn(SPLIT, F.lit(0))
-        copies = ", ".join(f"array_repeat({at}, coalesce(int({sql}), 0))" for at, sql in enumerate(memberships))
-        return self.frame.selectExpr("*", f"explode(concat({copies})) AS {SPLIT}")
+        return one_row_per_copy(self._with_copies(memberships))
+
+
+def one_row_per_copy(shared: DataFrame) -> DataFrame:
+    """Repeat rows as ``COPIES`` says, with ``SPLIT`` as the first column in its place."""
+    others = [sqltext.quote(name) for name in shared.columns if name != COPIES]
+    per_split = shared.selectExpr(f"posexplode_outer({COPIES}) AS (_position, _times)", *others)
+    return per_split.selectExpr(f"explode(array_repeat(_position, int(_times))) AS {SPLIT}", *others)
 
 
 def cross_validation(frame: DataFrame, key: str, folds: int = 10, *, seed: int, strata: str | None = None) -> Resamples:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from modelframe.functions import sqltext
 from modelframe.operators.joins import MeasuredTable, lookup
-from modelframe.operators.moments import Moments, group_moments
+from modelframe.operators.moments import Moments, table_moments
 from modelframe.operators.wrangle import complete_rows
 from modelframe.runtime import materialize, small_table, union_all
 
@@ -34,11 +34,11 @@ def screen_indicators(
     """
     spark, names = frame.sparkSession, [*numbers, *categories]
     rows = complete_rows(frame, names)
-    moments = group_moments(rows, "0", [sqltext.quote(name) for name in numbers]).get(0)
-    if moments is None:
+    moments = table_moments(rows, numbers)
+    if (n := moments.count if numbers else rows.count()) == 0:
         empty = [(name, None, None, None, CONSTANT) for name in numbers]
         return small_table(spark, empty, "variable string, level string, mean double, sd double, status string")
-    n, scale = moments.count, moments.scale()
+    scale = moments.scale()
     indicators = [
         f"struct({position} AS position, string({sqltext.quote(name)}) AS level)"
         for position, name in enumerate(categories, len(numbers))

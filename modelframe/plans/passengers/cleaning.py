@@ -17,7 +17,7 @@ from modelframe.operators.wrangle import (
 )
 from modelframe.plans.outputs import deliver
 from modelframe.plans.passengers.ingest import PASSENGER_COLUMNS
-from modelframe.runtime import concurrently, materialize
+from modelframe.runtime import concurrently, store_columns
 from modelframe.sources.tables import read_table
 from modelframe.steps import ImputeMedian, Indicators, Normalize
 from modelframe.workflow import Preprocessor
@@ -108,7 +108,7 @@ def model_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes the medians, means, deviations and levels of the fitting rows as ``learned``.
     """
-    passengers = materialize(cleaned(spark, data_dir))
+    passengers = store_columns(cleaned(spark, data_dir))
     fitted = STANDARDIZED.fit(fitting_rows(passengers))
     wide = fitted.transform(passengers)
     features = to_long(wide, ["source", KEY], fitted.predictor_labels, "feature", "value", "double")

@@ -20,7 +20,7 @@ from modelframe.plans.passengers.cleaning import (
     read_labeled,
     with_known_outcome,
 )
-from modelframe.runtime import materialize, union_all
+from modelframe.runtime import materialize, store_columns, union_all
 
 _BREAKDOWNS = {"overall": [], "class_gender": ["travel_class", "gender"], "gender": ["gender"], "title": ["title"]}
 _AGE_BREAKS = (0, 20, 40, 60, 80)
@@ -45,7 +45,7 @@ def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, moments, exact quartiles and commonest levels of every cleaned column."""
-    return profile.column_profile(materialize(clean(read_labeled(spark, data_dir)).select(OUTCOME, *PREDICTORS)))
+    return profile.column_profile(store_columns(clean(read_labeled(spark, data_dir)).select(OUTCOME, *PREDICTORS)))
 
 
 def survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:

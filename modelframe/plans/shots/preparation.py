@@ -22,7 +22,7 @@ from modelframe.operators.splits import (
 )
 from modelframe.operators.wrangle import complete_rows, level_dictionary, to_long, with_finite_numbers
 from modelframe.plans.outputs import deliver
-from modelframe.runtime import materialize
+from modelframe.runtime import store_columns
 from modelframe.sources.tables import read_table
 from modelframe.steps import Derive, EncodeEffects, MarkNovel, MarkUnknown, PoolRare
 from modelframe.steps.categories import hash_bucket_sql
@@ -60,7 +60,7 @@ def is_reviewed() -> Column:
 def complete_shots(spark: SparkSession, data_dir: str, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
     """The reviewed shots that have all the predictors, stored for repeated use."""
     shots = distinct_shots(spark, data_dir, [*predictors, OUTCOME])
-    return materialize(complete_rows(shots.where(is_reviewed()), predictors))
+    return store_columns(complete_rows(shots.where(is_reviewed()), predictors))
 
 
 def split_three_ways(shots: DataFrame) -> DataFrame:
@@ -71,10 +71,10 @@ def split_three_ways(shots: DataFrame) -> DataFrame:
 def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The part of every complete shot. Writes ``train``, ``validation`` and ``test`` with all input columns."""
     usable = complete_rows(read_table(spark, data_dir, "shots").where(is_reviewed()), PREDICTORS)
-    parts = split_three_ways(materialize(usable.select(KEY).distinct()))
+    parts = split_three_ways(store_columns(usable.select(KEY).distinct()))
 
     def tables() -> dict[str, DataFrame]:
-        shots = materialize(usable.distinct().join(parts, KEY))
+        shots = store_columns(usable.distinct().join(parts, KEY))
         return {part: rows_of(shots, part).drop(PART) for part in (TRAIN, VALIDATION, TEST)}
 
     return deliver(parts, output_dir, tables)
@@ -92,7 +92,7 @@ def class_rebalance(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes the balanced training tables ``downsampled`` and ``upsampled``. Inside a workflow the steps ``Downsample``
     and ``Upsample`` do the same, and are skipped when scoring.
     """
-    shots, label = materialize(distinct_shots(spark, data_dir, [OUTCOME])), F.when(is_reviewed(), F.col(OUTCOME))
+    shots, label = store_columns(distinct_shots(spark, data_dir, [OUTCOME])), F.when(is_reviewed(), F.col(OUTCOME))
     counted = with_downsample_counts(shots, KEY, label, "n_down", seed=seed)
     counted = with_upsample_counts(counted, KEY, label, "n_up", seed=seed)
 
@@ -109,14 +109,14 @@ def class_rebalance(spark: SparkSession, data_dir: str, output_dir: str | None =
 def level_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dictionary of every category's levels, with counts, shares and integer codes under three orders."""
     categories = [*PLAYERS, *SITUATION, OUTCOME]
-    shots = materialize(distinct_shots(spark, data_dir, [*categories, "coord_x"]))
+    shots = store_columns(distinct_shots(spark, data_dir, [*categories, "coord_x"]))
     dictionary = level_dictionary(shots, categories, seen_by=KEY, median_of="coord_x", first={OUTCOME: EVENT})
     return dictionary.withColumnRenamed("n_rows", "n_shots")
 
 
 def rare_shooter_pooling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every shot's shooter, or ``other`` for one with under 0.1% of the reviewed shots. Writes ``kept_shooters``."""
-    shots = materialize(distinct_shots(spark, data_dir, ["shooter", OUTCOME]))
+    shots = store_columns(distinct_shots(spark, data_dir, ["shooter", OUTCOME]))
     fitted = Preprocessor(predictors=["shooter"], steps=[POOL_SHOOTERS]).fit(shots.where(is_reviewed()))
     kept = [entry.level for entry in fitted.steps[0].learned]
     flagged = shots.withColumn("pooled", F.col("shooter").isNotNull() & ~F.col("shooter").isin(kept))
@@ -139,7 +139,7 @@ def player_effects(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def encoded() -> dict[str, DataFrame]:
         encoder = Preprocessor(outcome=OUTCOME, event=EVENT, predictors=PLAYERS, steps=[EncodeEffects(PLAYERS)])
-        whole = materialize(read_table(spark, data_dir, "shots").distinct())
+        whole = store_columns(read_table(spark, data_dir, "shots").distinct())
         return {"encoded": encoder.fit(whole.where(is_reviewed())).transform(whole)}
 
     columns = ["variable", "player", "n_rows AS n_shots", "n_events AS n_on_goal", "effect", "mu", "tau2"]

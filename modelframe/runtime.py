@@ -76,6 +76,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store_columns(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet: slower to start, but much cheaper for a large table that is scanned often."""
+    path = new_work_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few partitions. Larger scans are left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.functions import sqltext
+from modelframe.functions.formula import Formula
 from modelframe.functions.selectors import ID, OUTCOME, PREDICTOR, Columns, resolve
 from modelframe.operators.joins import MeasuredTable, lookup
-from modelframe.operators.moments import Moments, group_moments
+from modelframe.operators.moments import Moments, split_moments
 from modelframe.operators.quantiles import group_quantiles
-from modelframe.operators.resamples import SPLIT
+from modelframe.operators.resamples import SPLIT, one_row_per_copy
+from modelframe.operators.split_rows import SplitRows
 from modelframe.operators.wrangle import to_long, with_finite_numbers
 from modelframe.runtime import union_all
 
@@ -67,6 +69,7 @@ class FittedStep:
     """A step's work on any rows: join ``levels``, evaluate ``helpers``, set ``computed`` and remove ``dropped``.
 
     ``labels`` holds the exact spelling of computed columns whose names had to be changed to stay distinct.
+    ``formulas`` repeats those computed columns that tasks can also work out for themselves.
     """
 
     computed: Mapping[str, str] = field(default_factory=dict)
@@ -75,6 +78,17 @@ class FittedStep:
     helpers: Mapping[str, str] = field(default_factory=dict)
     labels: Mapping[str, str] = field(default_factory=dict)
     levels: LevelTable | None = None
+    formulas: Mapping[str, Formula] = field(default_factory=dict)
+
+    @classmethod
+    def of_formulas(
+        cls, formulas: Mapping[str, Formula], learned: Sequence[Learned], dropped: Sequence[str] = ()
+    ) -> FittedStep:
+        return cls({name: formula.sql() for name, formula in formulas.items()}, dropped, learned, formulas=formulas)
+
+    def acts_like(self, other: FittedStep) -> bool:
+        same = (self.computed, self.dropped, self.helpers) == (other.computed, other.dropped, other.helpers)
+        return same and self.levels is other.levels
 
 
 def apply_step(frame: DataFrame, per_split: Sequence[FittedStep]) -> DataFrame:
@@ -105,7 +119,8 @@ def _by_split(per_split: Sequence[Mapping[str, str]], existing: Sequence[str]) -
 class TrainingRows:
     """The analysis rows of all splits as a step finds them, with the predictors that each split has at that point.
 
-    The aggregating methods return one entry per split, limited to the columns that exist for that split.
+    ``frame`` has a row for every split that uses it. ``shared`` holds the same rows once each, for as long as the
+    steps so far allow that. The aggregating methods return one entry per split, with the columns of that split.
     """
 
     frame: DataFrame
@@ -113,6 +128,7 @@ class TrainingRows:
     outcome: str | None
     event: str | None
     carried: frozenset[str]
+    shared: SplitRows | None = None
     labels: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -151,14 +167,7 @@ class TrainingRows:
     def moments(self, columns: Columns) -> list[tuple[list[str], Moments]]:
         """The columns' names and joint moments over the rows that have them all."""
         selected = self.select(columns)
-        names = every(selected)
-        lacking = [{split: "0" for split, own in enumerate(selected) if name not in own} for name in names]
-        values = [sqltext.case(SPLIT, zeros, sqltext.quote(name)) for name, zeros in zip(names, lacking)]
-        found = group_moments(self.frame, SPLIT, values)
-        return [
-            (own, found.get(split, Moments.empty(len(names))).take([names.index(name) for name in own]))
-            for split, own in enumerate(selected)
-        ]
+        return list(zip(selected, split_moments(self.shared or SplitRows(self.frame), selected)))
 
     def levels(self, names: Sequence[str], *keep: str) -> DataFrame:
         """One row per row and non-null category value: the split, ``variable`` and ``level``."""
@@ -176,7 +185,18 @@ class TrainingRows:
             for own, step in zip(self.predictors, per_split)
         ]
         labels = {**self.labels, **{name: label for step in per_split for name, label in step.labels.items()}}
-        return replace(self, frame=apply_step(self.frame, per_split), predictors=predictors, labels=labels)
+        frame, shared = self._advance(per_split)
+        return replace(self, frame=frame, shared=shared, predictors=predictors, labels=labels)
+
+    def _advance(self, per_split: Sequence[FittedStep]) -> tuple[DataFrame, SplitRows | None]:
+        shared = self.shared
+        if shared and not shared.pending and all(step.acts_like(per_split[0]) for step in per_split):
+            once = apply_step(shared.frame, per_split[:1])
+            return one_row_per_copy(once), SplitRows(once)
+        frame = apply_step(self.frame, per_split)
+        if shared and all(step.computed.keys() == step.formulas.keys() for step in per_split):
+            return frame, replace(shared, pending=[*shared.pending, [step.formulas for step in per_split]])
+        return frame, None
 
 
 def every(per_split: Sequence[Sequence[str]]) -> list[str]:
@@ -219,9 +239,11 @@ class RowStep(Step):
 
     def train(self, rows: TrainingRows) -> tuple[list[FittedStep], TrainingRows]:
         if self.judges_rows_alone and len(set(map(tuple, rows.predictors))) == 1:
-            return self.learn(rows), replace(rows, frame=self.change(rows.frame, rows.outcome, rows.predictors[0]))
-        changed = union_all(
-            self.change(rows.frame.where(F.col(SPLIT) == split), rows.outcome, own).withColumn(SPLIT, F.lit(split))
-            for split, own in enumerate(rows.predictors)
-        )
-        return self.learn(rows), replace(rows, frame=changed)
+            changed = self.change(rows.frame, rows.outcome, rows.predictors[0])
+        else:
+            parts = [rows.frame.where(F.col(SPLIT) == split) for split in rows.splits]
+            changed = union_all(
+                self.change(parts[split], rows.outcome, own).withColumn(SPLIT, F.lit(split))
+                for split, own in enumerate(rows.predictors)
+            )
+        return self.learn(rows), replace(rows, frame=changed, shared=None)

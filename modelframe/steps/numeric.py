@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.errors import AnalysisException
 
 from modelframe.functions import sqltext
+from modelframe.functions.formula import Formula
 from modelframe.functions.selectors import NUMERIC_PREDICTORS, Columns
 from modelframe.functions.splines import SplineBasis, knot_probabilities
 from modelframe.functions.sqltext import literal, quote
@@ -29,9 +30,9 @@ class ImputeMedian(Step):
 
     def learn(self, rows: TrainingRows) -> list[FittedStep]:
         return [
-            FittedStep(
-                {name: f"coalesce({_value(name)}, {literal(found[0])})" for name, found in medians.items() if found},
-                learned=[Learned(name, "median", None, found[0] if found else None) for name, found in medians.items()],
+            FittedStep.of_formulas(
+                {name: Formula([name], fill=found[0]) for name, found in medians.items() if found},
+                [Learned(name, "median", None, found[0] if found else None) for name, found in medians.items()],
             )
             for medians in rows.quantiles(self.columns, [0.5])
         ]
@@ -50,16 +51,15 @@ class Normalize(Step):
         return [self._fitted(found) for found in rows.aggregate(self.columns, "avg(double({0}))", deviation)]
 
     def _fitted(self, statistics: dict[str, tuple]) -> FittedStep:
-        computed, learned = {}, []
+        formulas, learned = {}, []
         for name, (mean, deviation) in statistics.items():
-            computed[name] = _value(name)
+            weight = 1 / deviation if self.scales and deviation else 1.0
+            formulas[name] = Formula([name], [mean if self.centers else 0.0], [weight])
             if self.centers:
-                computed[name] = f"({computed[name]} - {literal(mean)})"
                 learned.append(Learned(name, "mean", None, mean))
             if self.scales:
-                computed[name] = f"{computed[name]} / {literal(deviation or 1.0)}"
                 learned.append(Learned(name, "sd", None, deviation))
-        return FittedStep(computed, learned=learned)
+        return FittedStep.of_formulas(formulas, learned)
 
 
 @dataclass(frozen=True)
@@ -183,16 +183,13 @@ class PrincipalComponents(Step):
     def _fitted(self, names: list[str], moments: Moments) -> FittedStep:
         scale = moments.scale(sample=True) if self.standardize else np.ones(len(names))
         variances, axes = np.linalg.eigh(moments.scatter / max(moments.count - 1, 1) / np.outer(scale, scale))
-        weights, computed, learned = {}, {}, []
+        means = moments.mean.tolist() if moments.count else [None] * len(names)
+        formulas, learned = {}, []
         for number in range(1, min(self.num_comp, len(names)) + 1):
             component, variance, loadings = f"{self.prefix}{number}", float(variances[-number]), axes[:, -number]
             loadings = loadings * np.sign(loadings[np.abs(loadings).round(12).argmax()])
-            weights[f"_weights_{number}"] = sqltext.array(loadings / scale)
-            terms = [f"_gap_{at} * get(_weights_{number}, {at})" for at in range(len(names))]
-            computed[component] = sqltext.add_up(terms)
+            formulas[component] = Formula(names, means, (loadings / scale).tolist())
             learned += [Learned(name, "loading", component, float(value)) for name, value in zip(names, loadings)]
             learned.append(Learned(component, "variance", None, variance))
             learned.append(Learned(component, "variance_share", None, variance / (float(variances.sum()) or 1.0)))
-        means = moments.mean if moments.count else [None] * len(names)
-        gaps = {f"_gap_{at}": f"{_value(name)} - {literal(means[at])}" for at, name in enumerate(names)}
-        return FittedStep(computed, () if self.keep_original else names, learned, helpers=gaps | weights)
+        return FittedStep.of_formulas(formulas, learned, dropped=() if self.keep_original else names)

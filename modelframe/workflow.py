@@ -19,7 +19,8 @@ from modelframe.functions import sqltext
 from modelframe.functions.selectors import EVERYTHING, PREDICTORS, Columns, resolve
 from modelframe.models.base import MODEL_NO, SCORES, Model
 from modelframe.models.training import Learner, Request, TrainingData, grouped
-from modelframe.operators.resamples import SPLIT, Resamples, Split
+from modelframe.operators.resamples import SPLIT, Resamples, Split, one_row_per_copy
+from modelframe.operators.split_rows import SplitRows
 from modelframe.operators.wrangle import complete_rows
 from modelframe.runtime import concurrently, materialize, small_table, union_all
 from modelframe.sources.model_store import Saveable
@@ -57,7 +58,9 @@ class Preprocessor(ml.Estimator):
         reserved = resolve([*filter(None, [self.outcome]), *self.ids], schema)
         predictors = [name for name in resolve(self.predictors, schema) if name not in reserved]
         carried = frozenset(schema.names).union([SPLIT]).difference(predictors)
-        rows = TrainingRows(resamples.all_analysis(), [predictors] * len(resamples), self.outcome, self.event, carried)
+        shared = SplitRows(resamples.shared_analysis()) if len(resamples) > 1 else None
+        frame = one_row_per_copy(shared.frame) if shared else resamples.all_analysis()
+        rows = TrainingRows(frame, [predictors] * len(resamples), self.outcome, self.event, carried, shared)
         by_step = []
         for step in self.steps:
             fitted, rows = step.train(rows)
@@ -236,7 +239,9 @@ class Trainer:
         sources = list(dict.fromkeys(request.source for request in self._requests.values()))
         holds_out = any(split.assessment != Split.assessment for split in resamples.splits)
         held_out = (lambda: self._held_out) if holds_out else None
-        self.data = TrainingData(rows.frame, roles.outcome, roles.event, sources, held_out, assessment_only, reused)
+        self.data = TrainingData(
+            rows.frame, roles.outcome, roles.event, sources, rows.shared, held_out, assessment_only, reused
+        )
 
     @classmethod
     def for_each_preprocessor(
@@ -288,11 +293,13 @@ class Trainer:
 
     @cached_property
     def _held_out(self) -> DataFrame:
-        frame = self._resamples.all_assessment()
-        for per_split in zip(*(fitted.steps for fitted in self.preprocessors)):
+        frame, steps = self._resamples.all_assessment(), list(zip(*(each.steps for each in self.preprocessors)))
+        for per_split in steps:
             frame = apply_step(frame, per_split)
         frame = complete_rows(frame, [self.data.outcome])
-        return materialize(frame) if self.data.reused else frame
+        # Steps that differ between the splits make a large plan, which is better run only once.
+        differs = any(not step.acts_like(per_split[0]) for per_split in steps for step in per_split)
+        return materialize(frame) if differs or self.data.reused else frame
 
 
 def fit_together(workflows: Sequence[Workflow], resamples: Resamples) -> list[list[FittedWorkflow]]:

@@ -29,7 +29,9 @@ def expected_prices(training, rows):
         return table.neighborhood.where(table.neighborhood.map(shares) >= 0.01, "other")
 
     def matrix(table):
-        types, size = indicators(table.bldg_type, sorted(set(training.bldg_type))), np.log10(table[["gr_liv_area"]].values)
+        types, size = indicators(
+            table.bldg_type, sorted(set(training.bldg_type))
+        ), np.log10(table[["gr_liv_area"]].values)
         curves = [natural_spline(table[name], training[name].quantile(np.linspace(0, 1, 21))) for name in COORDINATES]
         pooled = indicators(areas(table), sorted(set(areas(training))))
         return with_intercept(table.year_built, size, types, types * size, pooled, *curves)
@@ -137,7 +139,9 @@ def test_size_components_are_the_leading_axes_of_the_sales(tables, every_home):
     found = tables.run(homes.size_components).set_index("home_id")
     areas = every_home.query("sale_price > 0").filter(regex="_sf$|gr_liv").dropna()
     assert len(found) == len(every_home)
-    np.testing.assert_allclose(found.loc[areas.index].cov(), np.diag(np.linalg.eigvalsh(areas.corr())[:2:-1]), atol=1e-9)
+    np.testing.assert_allclose(
+        found.loc[areas.index].cov(), np.diag(np.linalg.eigvalsh(areas.corr())[:2:-1]), atol=1e-9
+    )
 
 
 def test_spline_features_span_the_natural_splines(tables, every_home):

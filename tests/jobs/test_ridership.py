@@ -56,7 +56,9 @@ def calendar(rows):
     date = pd.to_datetime(rows.ride_date).dt
     labor_day = (date.month == 9) & (date.day <= 7) & (date.weekday == 0)
     flags = [date.dayofyear == 1, labor_day, (date.month == 12) & (date.day == 25)]
-    return np.column_stack([date.year, indicators((date.weekday + 1) % 7, range(7)), indicators(date.month, range(1, 13)), *flags])
+    return np.column_stack(
+        [date.year, indicators((date.weekday + 1) % 7, range(7)), indicators(date.month, range(1, 13)), *flags]
+    )
 
 
 def components(training, rows):
@@ -68,7 +70,9 @@ def components(training, rows):
 def penalized_forecast(training, rows, penalty, mixture):
     outcome = training.ridership.to_numpy()
     l1, l2 = penalty * mixture, penalty * (1 - mixture) / outcome.std()
-    return elastic_net(np.c_[training[MEASURES], calendar(training)], outcome, l1, l2)(np.c_[rows[MEASURES], calendar(rows)])
+    return elastic_net(
+        np.c_[training[MEASURES], calendar(training)], outcome, l1, l2
+    )(np.c_[rows[MEASURES], calendar(rows)])
 
 
 def check_forecast(found, days):
@@ -140,7 +144,9 @@ def test_blend_weights_meet_the_optimality_conditions(tables, held_out):
     assert sorted(found.penalty_exp) == list(range(-6, 0))
     assert found[found.chosen].resampled_rmse.tolist() == [found.resampled_rmse.min()]
     for row, weights in zip(found.itertuples(), found.filter(like="w_").to_numpy()):
-        errors, price = row.intercept + columns @ weights - held_out.ridership, 10.0**row.penalty_exp * columns.std(axis=0)
+        errors, price = row.intercept + columns @ weights - held_out.ridership, 10.0**row.penalty_exp * columns.std(
+            axis=0
+        )
         slope = errors @ columns / len(errors) + price
         assert abs(errors.mean()) < 1e-9 and weights.min() >= 0 and row.n_members == np.count_nonzero(weights)
         assert slope.min() > -1e-8 and np.abs(slope[weights > 0]).max() < 1e-8

@@ -53,7 +53,9 @@ def test_job_matches_its_sql(tables, job, query):
 
 def test_pooling_lists_the_kept_shooters(tables, tmp_path):
     tables.assert_matches(shots.rare_shooter_pooling, sql.RARE_SHOOTER_POOLING_SQL, tmp_path)
-    assert set(output(tmp_path, "kept_shooters").level) == set(output(tmp_path, "result").shooter_level) - {"other", None}
+    assert set(output(tmp_path, "kept_shooters").level) == set(
+        output(tmp_path, "result").shooter_level
+    ) - {"other", None}
 
 
 def test_three_way_split_has_exact_sizes(tables, complete, tmp_path):
@@ -101,7 +103,9 @@ def test_player_effects_are_posterior_modes_under_the_most_likely_prior(tables,
     for name, found in every.set_index("player").sort_index().groupby("variable"):
         (mu,), (tau2,) = found.mu.unique(), found.tau2.unique()
         assert found.n_shots.equals(distinct.groupby(name).on_goal.count())
-        np.testing.assert_allclose(found.n_on_goal - found.n_shots * expit(found.effect), (found.effect - mu) / tau2, atol=1e-7)
+        np.testing.assert_allclose(
+            found.n_on_goal - found.n_shots * expit(found.effect), (found.effect - mu) / tau2, atol=1e-7
+        )
         nearby = [(mu + 0.002, tau2), (mu - 0.002, tau2), (mu, tau2 * 1.01), (mu, tau2 / 1.01)]
         assert marginal(found, mu, tau2) > max(marginal(found, *prior) for prior in nearby)
         np.testing.assert_allclose(encoded[name], distinct[name].map(found.effect).fillna(mu), atol=1e-5)
@@ -109,7 +113,9 @@ def test_player_effects_are_posterior_modes_under_the_most_likely_prior(tables,
 
 def test_screening_matches_the_full_correlation_matrix(tables, complete):
     found = tables.run(shots.indicator_screening)
-    columns = [complete[name] if level is None else complete[name] == level for name, level in zip(found.variable, found.level)]
+    columns = [
+        complete[name] if level is None else complete[name] == level for name, level in zip(found.variable, found.level)
+    ]
     matrix, kept = np.array(columns, dtype=float), (found.status == "kept").to_numpy()
     assert len(found) == 2 + (complete[PLAYERS + SITUATION].nunique() - 1).sum()
     np.testing.assert_allclose(found[["mean", "sd"]].T, [matrix.mean(axis=1), matrix.std(axis=1, ddof=1)])

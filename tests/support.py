@@ -98,7 +98,9 @@ def assert_same_rows(actual, expected):
     assert list(actual.columns) == list(expected.columns)
     exact = [name for name in actual if actual[name].dtype.kind != "f"]
     order = exact + [name for name in actual if name not in exact]
-    ordered = [table.loc[table.round(9).sort_values(order).index].reset_index(drop=True) for table in (actual, expected)]
+    ordered = [
+        table.loc[table.round(9).sort_values(order).index].reset_index(drop=True) for table in (actual, expected)
+    ]
     pd.testing.assert_frame_equal(*ordered, rtol=1e-7, atol=1e-10)
 
 

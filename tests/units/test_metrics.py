@@ -11,7 +11,9 @@ def estimates(table):
 
 
 def test_the_outcome_type_picks_the_default_metrics(spark):
-    rows = to_spark(spark, y=[1.0, 2.0, 4.0, np.nan], f=[2.0, 2.0, 2.0, 1.0], a=list("xxyy"), b=list("xyyy"), p=[1, 0.4, 0.4, 0])
+    rows = to_spark(
+        spark, y=[1.0, 2.0, 4.0, np.nan], f=[2.0, 2.0, 2.0, 1.0], a=list("xxyy"), b=list("xyyy"), p=[1, 0.4, 0.4, 0]
+    )
     assert estimates(evaluate(rows, "y", "f")) == {"rmse": pytest.approx(np.sqrt(5 / 3)), "mae": 1, "rsq": None}
     assert estimates(evaluate(rows, "a", "b", {"x": "p"})) == pytest.approx(
         {"accuracy": 0.75, "kap": 0.5, "roc_auc": 0.875, "log_loss": -np.log(0.4 * 0.6) / 4}
@@ -44,7 +46,11 @@ def test_roc_areas_per_group_count_ties_half(spark, any_size):
 def test_approximate_roc_resolves_scores_in_a_tiny_range_and_keeps_ties(spark):
     random = np.random.default_rng(6)
     event = random.random(5000) < 0.02
-    rows = to_spark(spark, truth=np.where(event, "x", "y"), p=0.5 + 1e-9 * (event + random.normal(size=5000)), tied=[0.5] * 5000)
-    assert curves.approximate_roc(rows, "truth", "x", "p").first().roc_auc == pytest.approx(roc_area(event, to_pandas(rows, "id").p), abs=1e-3)
+    rows = to_spark(
+        spark, truth=np.where(event, "x", "y"), p=0.5 + 1e-9 * (event + random.normal(size=5000)), tied=[0.5] * 5000
+    )
+    assert curves.approximate_roc(rows, "truth", "x", "p").first().roc_auc == pytest.approx(
+        roc_area(event, to_pandas(rows, "id").p), abs=1e-3
+    )
     diagonal = to_pandas(curves.approximate_roc(rows, "truth", "x", "tied"), "fpr_pct")
     np.testing.assert_allclose(diagonal.sensitivity, np.arange(101) / 100, atol=1e-12)

@@ -63,7 +63,9 @@ def test_learners_find_the_planted_shape_and_survive_saving(rows, tmp_path, prep
     truth = found[preprocessor.outcome]
     assert (rmse(truth, found.pred) if "pred" in found else (truth != found.pred_class).mean()) < worst_error
 
-    searched = tune(workflow, Resamples(rows, [Split(TRAINING, NEW)]), ["rmse" if "pred" in found else "accuracy"], ["id"])
+    searched = tune(
+        workflow, Resamples(rows, [Split(TRAINING, NEW)]), ["rmse" if "pred" in found else "accuracy"], ["id"]
+    )
     held_out = to_pandas(searched.predictions, "id").filter(regex="^pred$|^prob_")
     np.testing.assert_allclose(held_out, found[held_out.columns], atol=1e-7)
 
@@ -76,7 +78,9 @@ def test_learners_find_the_planted_shape_and_survive_saving(rows, tmp_path, prep
         (TWO_CLASSES, models.BoostedTrees(trees=11, tree_depth=2, mtry=2)),
     ],
 )
-def test_trees_grown_over_partitions_equal_trees_grown_from_a_broadcast(spark, rows, monkeypatch, preprocessor, learner):
+def test_trees_grown_over_partitions_equal_trees_grown_from_a_broadcast(
+    spark, rows, monkeypatch, preprocessor, learner
+):
     expected = predictions(preprocessor, learner, rows).filter(regex="^pred$|^prob_")
     monkeypatch.setattr("modelframe.operators.passes._LEAST_TASK_ROWS", 300)
     with settings(spark, {BROADCAST_BYTES: "0"}):
@@ -93,7 +97,9 @@ def test_the_large_data_paths_learn_as_well(rows, as_if_huge):
 
 
 def test_early_stopping_keeps_the_same_history_over_partitions(spark, rows):
-    workflow = Workflow(TWO_CLASSES, models.BoostedTrees(tree_depth=1, learn_rate=1.0, stop_iter=2, stop_tolerance=0.05))
+    workflow = Workflow(
+        TWO_CLASSES, models.BoostedTrees(tree_depth=1, learn_rate=1.0, stop_iter=2, stop_tolerance=0.05)
+    )
     split = Resamples(rows, [Split(TRAINING, NEW)])
     (whole,) = workflow.fit_each(split)
     with settings(spark, {BROADCAST_BYTES: "0"}):
@@ -139,6 +145,20 @@ def test_the_wide_logistic_fit_agrees_with_newtons_method(spark, any_size):
     np.testing.assert_allclose(found.prob_true, expit(matrix @ logistic_fit(matrix, event)[0]), atol=0.005)
 
 
+def test_levels_that_only_meet_each_other_settle_in_a_few_sweeps(spark, caplog):
+    # Shooter s always scores on h, so s and g drift apart for ever while their shared rows stay at one half.
+    island = [("s", "g", True), ("s", "g", False), ("s", "h", True), ("t", "h", True), ("t", "h", False)]
+    mainland = [(f"a{at % 3}", f"b{at % 2}", at % 5 < 2) for at in range(900)]
+    shooter, keeper, event = map(list, zip(*island, *mainland))
+    table = to_spark(spark, shooter=shooter, keeper=keeper, event=event)
+    learner = models.WideLogisticRegression(["shooter", "keeper"], max_sweeps=5)
+    found = to_pandas(
+        Workflow(Preprocessor(outcome="event", event="true", ids=["id"]), learner).fit(table).transform(table), "id"
+    )
+    np.testing.assert_allclose(found.prob_true[:5], [0.5, 0.5, 1, 0.5, 0.5], atol=0.01)
+    assert "still off" not in caplog.text
+
+
 def test_a_learner_refuses_an_outcome_that_it_cannot_fit(rows):
     with pytest.raises(ValueError, match="cannot fit a multiclass outcome"):
         Workflow(THREE_CLASSES, models.LogisticRegression()).fit(rows)
@@ -148,10 +168,14 @@ def test_mixed_model_recovers_planted_variances_beside_one_huge_subject(spark):
     random = np.random.default_rng(10)
     subject, time = np.r_[np.zeros(1500, dtype=int), np.repeat(np.arange(1, 601), 5)], random.uniform(0, 4, 4500)
     own = random.normal(size=(601, 2)) * [2, 0.5]
-    table = to_spark(spark, subject=subject, t=time, y=7 + own[subject, 0] + own[subject, 1] * time + random.normal(0, 0.3, 4500))
+    table = to_spark(
+        spark, subject=subject, t=time, y=7 + own[subject, 0] + own[subject, 1] * time + random.normal(0, 0.3, 4500)
+    )
     model = fit_mixed_model(table, "y", [], "t", "subject")
     found = dict(model.term_table(spark).collect())
-    assert found == pytest.approx({"intercept": 7, "sd_intercept": 2, "sd_t": 0.5, "correlation": 0, "sd_residual": 0.3}, abs=0.2)
+    assert found == pytest.approx(
+        {"intercept": 7, "sd_intercept": 2, "sd_t": 0.5, "correlation": 0, "sd_residual": 0.3}, abs=0.2
+    )
     scored = to_pandas(model.transform(table))
     assert rmse(scored.y, scored.pred) < 0.3
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from modelframe.operators import profile, wrangle
 from modelframe.operators.joins import join_on, lookup
-from modelframe.operators.moments import group_moments
+from modelframe.operators.moments import table_moments
 from modelframe.operators.neighbors import nearest_neighbors
 from modelframe.operators.ordering import rows_at, with_random_positions, with_ranks, with_running_totals
 from modelframe.operators.quantiles import group_quantiles
@@ -38,7 +38,9 @@ def test_rows_are_picked_by_position(skewed):
 
 
 def test_random_positions_are_a_permutation_that_ignores_the_layout(skewed):
-    first, second = (to_pandas(with_random_positions(each, ["id"], 1, "at", ["g"]), "id") for each in (skewed, skewed.repartition(5)))
+    first, second = (
+        to_pandas(with_random_positions(each, ["id"], 1, "at", ["g"]), "id") for each in (skewed, skewed.repartition(5))
+    )
     assert first.equals(second) and abs(first[first.g == "hot"][["id", "at"]].corr().iloc[0, 1]) < 0.2
     assert all(sorted(places) == list(range(len(places))) for _, places in first.groupby("g", dropna=False)["at"])
 
@@ -62,7 +64,9 @@ def test_lookup_keeps_every_row_and_matches_null_keys(spark, skewed, any_size, m
 
 def test_full_join_matches_missing_keys(spark):
     left, right = to_spark(spark, k=["a", None]), to_spark(spark, k=[None, "b"]).withColumnRenamed("id", "other")
-    assert set(map(tuple, join_on(left, right, ["k"], "full").collect())) == {("a", 0, None), (None, 1, 0), ("b", None, 1)}
+    assert set(
+        map(tuple, join_on(left, right, ["k"], "full").collect())
+    ) == {("a", 0, None), (None, 1, 0), ("b", None, 1)}
 
 
 def test_a_summary_that_is_too_large_is_refused_not_cut(skewed):
@@ -73,7 +77,7 @@ def test_a_summary_that_is_too_large_is_refused_not_cut(skewed):
 def test_moments_stay_precise_far_from_zero(spark):
     noise = np.random.default_rng(2).normal(size=500)
     rows = to_spark(spark, x=[*(1e8 + noise), np.inf], constant=[0.1] * 501).repartition(40)
-    found = group_moments(rows, "0", ["x", "constant"])[0]
+    found = table_moments(rows, ["x", "constant"])
     assert found.count == 500 and found.deviation().tolist() == [pytest.approx(noise.std(), rel=1e-7), 0]
 
 
@@ -107,7 +111,9 @@ def test_histograms_and_boxes_of_degenerate_groups(spark):
 def test_profiles_of_an_empty_table(skewed):
     empty = skewed.where("FALSE")
     assert {(row.n_rows, row.pct_missing) for row in profile.missing_summary(empty).collect()} == {(0, None)}
-    assert {row.column_name: row.n_levels for row in profile.column_profile(empty).collect()} == {"id": None, "x": None, "g": 0}
+    assert {
+        row.column_name: row.n_levels for row in profile.column_profile(empty).collect()
+    } == {"id": None, "x": None, "g": 0}
     assert tuple(profile.approximate_profile(empty, ["x"]).first()) == ("x", 0, *[None] * 6, 0)
 
 
@@ -115,7 +121,9 @@ def test_profiles_of_an_empty_table(skewed):
 def test_neighbors_are_exact_despite_copies_ties_and_outliers(spark, any_size, monkeypatch, regions):
     monkeypatch.setattr("modelframe.operators.neighbors._MOST_REGIONS", regions)
     random = np.random.default_rng(3)
-    points = np.vstack([np.zeros((150, 3)), random.integers(0, 3, (100, 3)), random.normal(size=(198, 3)), np.eye(3)[:2] * 1e4])
+    points = np.vstack(
+        [np.zeros((150, 3)), random.integers(0, 3, (100, 3)), random.normal(size=(198, 3)), np.eye(3)[:2] * 1e4]
+    )
     points, groups = random.permutation(points), np.r_[np.zeros(447, dtype=int), 1, 1, 2]
     rows = to_spark(spark, group=groups, point=points.tolist())
     found = to_pandas(nearest_neighbors(rows, rows, 4, exclude_self=True).select("id", "neighbors"), "id")
@@ -141,6 +149,8 @@ def test_screening_sees_pairs_that_never_meet_and_numbers_that_mirror_a_level(sp
         found = to_pandas(screen_indicators(to_spark(spark, **columns), numbers, ["a", "b", "c", "d"]))
         assert found[found.status == "constant"].variable.tolist() == ["flat"]
         found = found[found.status != "constant"]
-        matrix = pd.DataFrame([columns[c] if v is None else columns[c] == v for c, v in zip(found.variable, found.level)])
+        matrix = pd.DataFrame(
+            [columns[c] if v is None else columns[c] == v for c, v in zip(found.variable, found.level)]
+        )
         strong = np.abs(np.corrcoef(matrix.astype(float)) - np.eye(len(found))) > 0.9
         assert strong[:, found.status == "kept"].any(axis=1).tolist() == (found.status == "correlated").tolist()

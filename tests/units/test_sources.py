@@ -31,7 +31,9 @@ LINES = {
 
 def test_each_line_is_judged_on_its_own(spark):
     texts = ['key,"name",size', *LINES, "", "13,a,1"]
-    lines = to_spark(spark, file_name=["f"] * (len(texts) - 1) + ["headless"], line_no=range(1, len(texts) + 1), raw_line=texts)
+    lines = to_spark(
+        spark, file_name=["f"] * (len(texts) - 1) + ["headless"], line_no=range(1, len(texts) + 1), raw_line=texts
+    )
     parsed = parse_lines(lines, StructType.fromDDL("key int, name string, size double, absent int"), ["key"])
     found = {row[0]: row[1:] for row in parsed.select("raw_line", "status", "key", "name", "size", "absent").collect()}
     expected = LINES | {"13,a,1": ("bad_shape",)}
@@ -50,7 +52,21 @@ def test_a_folder_of_files_is_ingested_with_true_line_numbers(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
-    texts = ['say "hi", ok', "two\nlines", "cr\r\nlf", "lone\rcr", " padded ", "007", "back\\slash\\", '"', "#x", "\\\"", "é", " ", None]
+    texts = [
+        'say "hi", ok',
+        "two\nlines",
+        "cr\r\nlf",
+        "lone\rcr",
+        " padded ",
+        "007",
+        "back\\slash\\",
+        '"',
+        "#x",
+        "\\\"",
+        "é",
+        " ",
+        None,
+    ]
     numbers = [0.1 + 0.2, 1e-310, -1.7976931348623157e308, *[1.0] * 10]
     rows = to_spark(spark, text=[*texts, "", "NA"], number=[*numbers, np.nan, np.inf]).select("text", "number", "id")
     write_csv(rows, str(tmp_path / "out"))

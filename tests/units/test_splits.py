@@ -19,7 +19,9 @@ def rows(spark):
 def test_split_sizes_are_exact_in_every_stratum(rows, monkeypatch, listed):
     monkeypatch.setattr(splits, "_MOST_HASHES_LISTED", listed)
     found = to_pandas(splits.random_split(rows, "id", 0.7, seed=1, strata="label")).fillna("null")
-    assert (found.part == "train").groupby(found.label).sum().to_dict() == {"big": 630, "small": 9, "null": 3, "lone": 0}
+    assert (found.part == "train").groupby(found.label).sum().to_dict() == {
+        "big": 630, "small": 9, "null": 3, "lone": 0
+    }
 
 
 def test_a_seed_fixes_the_split_whatever_the_layout(rows):
@@ -62,14 +64,18 @@ def test_ordered_split_trains_on_the_earliest_rows(rows):
 
 
 def test_the_two_parts_of_a_resample_never_share_a_row(rows):
-    for resamples, analysis_rows in [(cross_validation(rows, "id", 4, seed=1), 689), (bootstraps(rows, "id", 3, seed=1), 919)]:
+    for resamples, analysis_rows in [
+        (cross_validation(rows, "id", 4, seed=1), 689), (bootstraps(rows, "id", 3, seed=1), 919)
+    ]:
         analysis, assessment = to_pandas(resamples.analysis(2)).id, to_pandas(resamples.assessment(2)).id
         assert len(analysis) == analysis_rows
         assert sorted([*analysis.unique(), *assessment]) == list(range(919))
 
 
 def test_sliding_windows_count_empty_periods(spark):
-    dates = [datetime.date(1969, 11, 30), datetime.date(1969, 12, 1), datetime.date(1970, 2, 28), datetime.date(1970, 3, 1)]
+    dates = [
+        datetime.date(1969, 11, 30), datetime.date(1969, 12, 1), datetime.date(1970, 2, 28), datetime.date(1970, 3, 1)
+    ]
     days, windows = to_spark(spark, day=dates), SlidingWindows("day", "month", lookback=1)
     assert to_pandas(windows.summary(days), ["window_no", "part"]).n_rows.tolist() == [2, 0, 1, 1, 1, 1]
     resamples = windows.resamples(days)

@@ -63,7 +63,9 @@ def test_a_saved_preprocessor_treats_a_row_the_same_in_any_company(spark, rows,
     fitted = prepared(rows, *CHAIN)
     fitted.save(str(tmp_path / "steps"))
     loaded = FittedPreprocessor.load(str(tmp_path / "steps"))
-    assert_same_rows(to_pandas(loaded.transform(rows.where("id < 3"))), to_pandas(fitted.transform(rows).where("id < 3")))
+    assert_same_rows(
+        to_pandas(loaded.transform(rows.where("id < 3"))), to_pandas(fitted.transform(rows).where("id < 3"))
+    )
     assert loaded.learned(spark).count() == fitted.learned(spark).count()
     with pytest.raises(SchemaError, match="z is missing"):
         loaded.transform(rows.drop("z", "y"))
@@ -86,7 +88,9 @@ def test_indicators_keep_levels_that_differ_in_case_and_mark_unseen_ones(spark,
 
 def test_spline_terms_span_the_natural_splines_and_continue_as_lines(spark, rows):
     new = np.linspace(-5, 80, 40)
-    terms = to_pandas(prepared(rows, steps.NaturalSpline("z", 4), predictors=["z"]).transform(to_spark(spark, z=new)), "id")
+    terms = to_pandas(
+        prepared(rows, steps.NaturalSpline("z", 4), predictors=["z"]).transform(to_spark(spark, z=new)), "id"
+    )
     curve = natural_spline(new, to_pandas(rows).z.quantile(np.linspace(0, 1, 5))) @ [1, 2, -3, 4]
     matrix = with_intercept(terms.drop(columns="id"))
     np.testing.assert_allclose(matrix @ least_squares(matrix, curve), curve, atol=1e-9)
@@ -109,7 +113,9 @@ def test_hashing_and_tokens_make_fixed_columns(spark):
 
 
 def test_holidays_and_date_parts(spark):
-    days = to_spark(spark, day=[datetime.date(2019, 9, 2), datetime.date(2019, 9, 9), datetime.date(2016, 12, 25), None])
+    days = to_spark(
+        spark, day=[datetime.date(2019, 9, 2), datetime.date(2019, 9, 9), datetime.date(2016, 12, 25), None]
+    )
     found = Preprocessor(steps=[steps.DateParts("day"), steps.HolidayFlags("day")]).fit(days).transform(days)
     assert [row[2:] for row in found.orderBy("id").collect()] == [
         ("Mon", "Sep", 2019, 0, 1, 0),

@@ -7,7 +7,17 @@ from modelframe import explain
 from modelframe.models import DecisionTree, LinearRegression
 from modelframe.operators.resamples import Resamples, Split, cross_validation
 from modelframe.steps import NaturalSpline
-from modelframe.tuning import DataStack, Range, candidates, cross_workflows, crossing, race, regular_grid, spread_grid, tune
+from modelframe.tuning import (
+    DataStack,
+    Range,
+    candidates,
+    cross_workflows,
+    crossing,
+    race,
+    regular_grid,
+    spread_grid,
+    tune,
+)
 from modelframe.workflow import Preprocessor, Workflow
 from tests.support import rmse, to_pandas, to_spark
 
@@ -65,7 +75,9 @@ def test_models_that_do_not_fit_in_memory_together_are_fitted_in_turns(folds, mo
 
 
 def test_a_stack_beats_members_that_each_know_half(folds):
-    members = {"curve": Workflow(on("a"), LinearRegression(splines={"a": 7})), "line": Workflow(on("b"), LinearRegression())}
+    members = {
+        "curve": Workflow(on("a"), LinearRegression(splines={"a": 7})), "line": Workflow(on("b"), LinearRegression())
+    }
     blend = DataStack.of(tune(members, folds, ["rmse"], keep=["id"]), "id").blend(times=5, seed=1)
     assert blend.weights == pytest.approx({"pred_curve": 1, "pred_line": 1}, abs=0.1)
     found = to_pandas(blend.fit_members(folds.frame).transform(folds.frame))

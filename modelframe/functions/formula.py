@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from modelframe.functions import sqltext
+from modelframe.functions.sqltext import add_up, literal, quote
 
 
 class Formula(NamedTuple):
@@ -19,13 +19,13 @@ class Formula(NamedTuple):
     fill: float | None = None
 
     def sql(self) -> str:
+        # Zero times infinity is NaN, so one test at the end covers all inputs. Using sqltext.finite on each would
+        # match the aliases of later projections, and Spark doubles its inferred constraints with every such match.
         terms = []
-        for name, center, weight in zip(self.inputs, self.centers, self.weights):
-            value = sqltext.finite(sqltext.quote(name))
-            centered = value if center == 0 else f"({value} - {sqltext.literal(center)})"
-            terms.append(centered if weight == 1 else f"{centered} * {sqltext.literal(weight)}")
-        total = sqltext.add_up(terms)
-        return total if self.fill is None else f"coalesce({total}, {sqltext.literal(self.fill)})"
+        for name, center, weight in zip(map(quote, self.inputs), self.centers, self.weights):
+            centered = f"({name} + 0D * {name} - {literal(center)})"
+            terms.append(centered if weight == 1 else f"{centered} * {literal(weight)}")
+        return f"coalesce(nanvl({add_up(terms)}, NULL), {literal(self.fill)})"
 
     def of(self, columns: Mapping[str, np.ndarray]) -> np.ndarray:
         """The values for columns that hold NaN where they are missing."""

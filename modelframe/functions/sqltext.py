@@ -110,6 +110,11 @@ def finite(subject: str) -> str:
     return f"IF(abs(double({subject})) < double('inf'), double({subject}), NULL)"
 
 
+def opaque(subject: str) -> str:
+    """The same value, which the optimizer neither copies into later expressions nor draws conclusions from."""
+    return f"IF(spark_partition_id() >= 0, {subject}, NULL)"
+
+
 def column_names(labels: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Column names for the labels. Spark ignores case in names, so a label that would clash gets a number."""
     used = {name.casefold() for name in taken}

@@ -36,6 +36,8 @@ from modelframe.steps.categories import MOST_LEVELS, TOO_MANY_LEVELS
 
 REGRESSION, BINARY, MULTICLASS = "regression", "binary", "multiclass"
 
+NO_COMPLETE_ROWS = "No row has the outcome and all predictors; fill or drop the empty columns."
+
 Statistic = Callable[[np.ndarray, np.ndarray, Any], Any]
 
 
@@ -141,13 +143,10 @@ class TrainingData:
 
     @cached_property
     def features(self) -> dict[str, Feature]:
-        levels = defaultdict(set)
-        for row in self._summary:
-            levels[row["variable"]].add(row["level"])
-        return {
-            name: Feature(name, None if name in self.numbers else tuple(sorted(levels[name] - {None})))
-            for name in self.columns
-        }
+        def levels(name: str) -> tuple[str, ...]:
+            return tuple(sorted({row["level"] for row in self._summary if row["variable"] == name} - {None}))
+
+        return {name: Feature(name, None if name in self.numbers else levels(name)) for name in self.columns}
 
     def outcome_moments(self, split: int) -> Moments:
         """Count, mean and scatter of the outcome, or of the indicators of its classes."""
@@ -198,6 +197,8 @@ class TrainingData:
         distinct = list(dict.fromkeys(Work(request.split, design) for request, design in zip(requests, designs)))
         found = self.total(_event_moments if self._classifies else _joint_moments, dict(enumerate(distinct)), again)
         by_design = {work.encoder: found.get(index) for index, work in enumerate(distinct)}
+        if len(found) < len(distinct) and requests[0].learner.needs_rows:
+            raise ValueError(NO_COMPLETE_ROWS)
         return [by_design[design] or Moments.empty(len(design.terms) + 1) for design in designs]
 
     def total(

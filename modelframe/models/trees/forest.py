@@ -86,6 +86,8 @@ class _Stand:
             by_mode = {REGRESSION: totals[:1], BINARY: [totals[1], totals[0] - totals[1]], MULTICLASS: totals[1:]}
             counts = by_mode[self.mode]
             draws = random.poisson(counts, (len(counts), len(self.numbers), cells.n_fitted)).astype(float)
+            # With a handful of rows a sample can come out empty; that tree takes the rows as they are.
+            draws[:, ~draws.any(axis=(0, 2))] = counts
             sums = draws * (totals[1] / totals[0]) if self.mode == REGRESSION else draws[: len(totals) - 1]
             totals = np.concatenate([draws.sum(axis=0, keepdims=True), sums])
         drawn = np.flatnonzero(totals[0] > 0)

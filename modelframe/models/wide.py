@@ -52,10 +52,10 @@ class WideLogisticModel(Model):
     narrow: LinearModel
     levels: Mapping[str, MeasuredTable]
 
-    def with_levels(self, frame: DataFrame) -> DataFrame:
+    def with_levels(self, frame: DataFrame, are_training_rows: bool = True) -> DataFrame:
         """Join what is known about each row's levels; null where a level is unknown."""
         for name, table in self.levels.items():
-            frame = lookup(frame, table, [name])
+            frame = lookup(frame, table, [name], frequency=f"{_state(name)}.size" if are_training_rows else None)
         return frame
 
     def offset_sql(self) -> str:
@@ -67,7 +67,8 @@ class WideLogisticModel(Model):
         return f"({self.offset_sql()} + {self.narrow.linear_sql()})"
 
     def score(self, frame: DataFrame) -> DataFrame:
-        chance = self.with_levels(frame).selectExpr("*", f"1 / (1 + exp(-{self.log_odds_sql()})) AS _chance")
+        joined = self.with_levels(frame, are_training_rows=False)
+        chance = joined.selectExpr("*", f"1 / (1 + exp(-{self.log_odds_sql()})) AS _chance")
         return chance.selectExpr(*map(quote, frame.columns), f"array(_chance, 1 - _chance) AS {SCORES}")
 
 
@@ -143,7 +144,7 @@ def _step_levels(
 
     A small level that has not settled takes the least island label among itself and the levels it meets.
     """
-    met = [f"xxhash64({quote(name)})", "NULL", *[f"{_state(other)}.island" for other in model.levels]]
+    met = [f"xxhash64({quote(name)})", *[f"{_state(other)}.island" for other in model.levels]]
     step = f"greatest(least(slope / (curvature + 1e-12), {_LONGEST_STEP}), -{_LONGEST_STEP})"
     state = f"""struct(
         CASE events WHEN 0 THEN -{_CERTAIN} WHEN size THEN {_CERTAIN} ELSE effect + {step} END AS effect,
@@ -156,7 +157,7 @@ def _step_levels(
         .selectExpr(
             f"{quote(name)} AS level",
             f"{_state(name)}.effect AS effect" if name in model.levels else "0D AS effect",
-            f"least({', '.join(met)}) AS island",
+            f"array_min(array({', '.join(met)})) AS island",
             f"1 / (1 + exp(-{model.log_odds_sql()})) AS p",
             "_event",
         )

@@ -43,11 +43,14 @@ class MeasuredTable:
         return self.n_bytes <= size_bound(self.frame.sparkSession, BROADCAST_BYTES)
 
 
-def lookup(rows: DataFrame, table: DataFrame | MeasuredTable, keys: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame | MeasuredTable, keys: Sequence[str], frequency: str | None = None
+) -> DataFrame:
     """Add to every row the other columns of its match in ``table``, which has one row per key; null without one.
 
     A table of a measured, small size is broadcast. For a larger one, the rows of the few most frequent keys meet
-    a broadcast of just their matches and stay where they are, and only the evenly spread rest is shuffled.
+    a broadcast of just their matches and stay where they are, and only the evenly spread rest is shuffled. If the
+    table knows how many of the rows have each key, ``frequency`` gives that as SQL and saves counting them.
     """
     table = table if isinstance(table, MeasuredTable) else MeasuredTable.of(table)
     keyed, matches = _keyed(rows, keys, keep_keys=True), _keyed(table.frame, keys, keep_keys=False)
@@ -55,7 +58,8 @@ def lookup(rows: DataFrame, table: DataFrame | MeasuredTable, keys: Sequence[str
         return keyed.join(F.broadcast(matches), "_key", "left").drop("_key")
     if rows.isStreaming:
         return keyed.join(matches, "_key", "left").drop("_key")
-    hot_keys = materialize(keyed.groupBy("_key").count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).select("_key"))
+    counts = matches.selectExpr("_key", f"{frequency} AS count") if frequency else keyed.groupBy("_key").count()
+    hot_keys = materialize(counts.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).select("_key"))
     hot_matches = matches.join(F.broadcast(hot_keys), "_key", "left_semi")
     hot = keyed.join(F.broadcast(hot_keys), "_key", "left_semi").join(F.broadcast(hot_matches), "_key", "left")
     rest = keyed.join(F.broadcast(hot_keys), "_key", "left_anti").join(matches.hint("merge"), "_key", "left")

@@ -54,14 +54,14 @@ def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_records(days: DataFrame) -> DataFrame:
     """The records that have the outcome and every measure."""
-    return spread(complete_rows(days, [OUTCOME, *MEASURES]).drop("station_id", "reported_at"))
+    return complete_rows(days, [OUTCOME, *MEASURES]).select(KEY, DATE, OUTCOME, *MEASURES)
 
 
 def backtest(spark: SparkSession, data_dir: str) -> Backtest:
     """The test days and the windows follow from the dates of all records, complete or not."""
     days = splits.time_split(read_days(spark, data_dir), DATE, TEST_DAYS)
     train, test = (complete_records(rows_of(days, part)) for part in (TRAIN, TEST))
-    return Backtest(train, test, WEEKLY.resamples(train, history=rows_of(days, TRAIN)))
+    return Backtest(train, test, WEEKLY.resamples(spread(train), history=rows_of(days, TRAIN)))
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Steps that tidy category levels and turn categories and text into numbers."""
+"""Steps that clean up category levels and turn categories and text into numbers."""
 
 from __future__ import annotations
 

@@ -159,6 +159,20 @@ def test_levels_that_only_meet_each_other_settle_in_a_few_sweeps(spark, caplog):
     assert "still off" not in caplog.text
 
 
+def test_a_forest_on_two_rows_still_gives_probabilities(spark):
+    two = to_spark(spark, a=[0.0, 1.0], b=[1.0, 0.0], sector=["west", "north"])
+    found = to_pandas(Workflow(THREE_CLASSES, models.RandomForest(trees=50)).fit(two).transform(two))
+    np.testing.assert_allclose(found.prob_north + found.prob_west, 1)
+
+
+@pytest.mark.parametrize(
+    "workflow", [Workflow(TWO_CLASSES, models.LogisticRegression()), Workflow(NUMBER, models.HingeRegression())]
+)
+def test_a_predictor_without_values_is_reported(rows, workflow):
+    with pytest.raises(ValueError, match="No row has the outcome and all predictors"):
+        workflow.fit(rows.drop("a").selectExpr("*", "double(NULL) AS a"))
+
+
 def test_a_learner_refuses_an_outcome_that_it_cannot_fit(rows):
     with pytest.raises(ValueError, match="cannot fit a multiclass outcome"):
         Workflow(THREE_CLASSES, models.LogisticRegression()).fit(rows)

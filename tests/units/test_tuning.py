@@ -5,8 +5,8 @@ import pytest
 
 from modelframe import explain
 from modelframe.models import DecisionTree, LinearRegression
-from modelframe.operators.resamples import Resamples, Split, cross_validation
-from modelframe.steps import NaturalSpline
+from modelframe.operators.resamples import Resamples, Split, bootstraps, cross_validation
+from modelframe.steps import ImputeMedian, NaturalSpline, PrincipalComponents
 from modelframe.tuning import (
     DataStack,
     Range,
@@ -60,6 +60,16 @@ def test_a_race_stops_fitting_a_loser_and_logs_it(folds, caplog):
     assert "Dropped bad_lm config 1 after 3 resamples." in caplog.messages
 
 
+@pytest.mark.parametrize("learner", [LinearRegression(penalty=0.01), DecisionTree(tree_depth=3)])
+def test_rows_shared_between_bootstraps_give_the_same_fits_as_separate_copies(folds, any_size, learner):
+    gappy = folds.frame.selectExpr("id", "IF(id % 9 = 0, NULL, a) AS a", "b", "noise", "y")
+    resamples = bootstraps(gappy, "id", 2, seed=1)
+    workflow = Workflow(on("a", "b", "noise").then(ImputeMedian(), PrincipalComponents(["a", "noise"], 1)), learner)
+    together = to_pandas(tune(workflow, resamples, metrics=(), keep=["id"]).predictions.where("resample = 2"), "id")
+    alone = to_pandas(workflow.fit(resamples.analysis(2)).transform(resamples.assessment(2)), "id")
+    np.testing.assert_allclose(together.pred, alone.pred)
+
+
 def test_splits_without_rows_are_left_out_of_the_summary(folds):
     workflow = Workflow(on("b"), DecisionTree())
     splits = [Split("FALSE", "TRUE"), Split("TRUE", "id < 0"), Split("id < 500", "id >= 500")]

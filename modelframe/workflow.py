@@ -22,11 +22,12 @@ from modelframe.models.training import Learner, Request, TrainingData, grouped
 from modelframe.operators.resamples import SPLIT, Resamples, Split, one_row_per_copy
 from modelframe.operators.split_rows import SplitRows
 from modelframe.operators.wrangle import complete_rows
-from modelframe.runtime import concurrently, materialize, small_table, union_all
+from modelframe.runtime import concurrently, materialize, small_table, spread, union_all
 from modelframe.sources.model_store import Saveable
 from modelframe.sources.tables import require_columns
 from modelframe.steps.base import FittedStep, Step, TrainingRows, apply_step
 
+_MANY_WORKFLOWS = 20
 _LEARNED_SCHEMA = "step_no int, step string, column_name string, statistic string, level string, value double"
 
 
@@ -297,9 +298,11 @@ class Trainer:
         for per_split in steps:
             frame = apply_step(frame, per_split)
         frame = complete_rows(frame, [self.data.outcome])
+        if self.data.reused or len(self.workflows) >= _MANY_WORKFLOWS:
+            return spread(materialize(frame))
         # Steps that differ between the splits make a large plan, which is better run only once.
         differs = any(not step.acts_like(per_split[0]) for per_split in steps for step in per_split)
-        return materialize(frame) if differs or self.data.reused else frame
+        return materialize(frame) if differs else frame
 
 
 def fit_together(workflows: Sequence[Workflow], resamples: Resamples) -> list[list[FittedWorkflow]]:

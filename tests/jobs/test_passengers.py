@@ -34,9 +34,10 @@ def majority_share(outcomes):
 
 
 def check_submission(folder, holdout):
-    written = pd.concat(map(pd.read_csv, (folder / "submission.csv").glob("*.csv"))).sort_values("passenger_id")
+    files = (folder / "submission.csv").glob("*.csv")
+    written = pd.concat(pd.read_csv(file, dtype=float) for file in files).sort_values("passenger_id")
     assert list(written.columns) == ["passenger_id", "survived"]
-    np.testing.assert_array_equal(written.astype(float), holdout.sort_index().predicted.reset_index())
+    np.testing.assert_array_equal(written, holdout.sort_index().predicted.reset_index())
 
 
 @pytest.mark.parametrize(

@@ -25,6 +25,7 @@ _DEFAULT_BOUNDS = {BROADCAST_BYTES: 32 << 20, GROUP_ROWS: 500_000}
 
 SUMMARY_ROWS = 1_000_000
 _CONCURRENT_JOBS = 8
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
 _shipped_to: set[str] = set()
@@ -76,6 +77,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, and let Spark free the query's shuffle files at once instead of at a later collection."""
+    conf = frame.sparkSession.conf
+    # A query takes the setting when it is created, so the session needs it only for that moment.
+    with _setup_lock:
+        before = conf.get(_RELEASE_SHUFFLES)
+        conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            releasing = frame.select("*")
+        finally:
+            conf.set(_RELEASE_SHUFFLES, before)
+    return materialize(releasing)
+
+
 def store_columns(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, as Parquet: slower to start, but much cheaper for a large table that is scanned often."""
     path = new_work_folder(frame.sparkSession, "table")

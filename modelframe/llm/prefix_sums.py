@@ -13,11 +13,11 @@ from modelframe.runtime import materialize
 def with_prefix_sums(frame: DataFrame, order: Sequence[str | Column], amounts: Mapping[str, Column]) -> DataFrame:
     """Add, for each named amount, ``<name>_before`` (its sum over the earlier rows) and ``<name>_total``.
 
-    Rows that tie in ``order`` follow their input position, so even a huge tie is spread over the partitions. These
-    are frozen before use, because a second sample would cut them differently.
+    Rows that tie in ``order`` must be interchangeable. They follow their input partition, so even a huge tie is spread
+    out. The partitions are frozen before use, because a second sample would cut them differently.
     """
-    order = [*order, "_arrival"]
-    ranged = frame.withColumn("_arrival", F.monotonically_increasing_id()).repartitionByRange(*order)
+    order = [*order, "_origin"]
+    ranged = frame.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order)
     ranged = materialize(ranged.withColumn("_part", F.spark_partition_id()))
     earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -35,5 +35,5 @@ def with_prefix_sums(frame: DataFrame, order: Sequence[str | Column], amounts: M
     return (
         ranged.join(F.broadcast(bases), "_part")
         .withColumns({f"{name}_before": F.col(f"{name}_before") + within[name] for name in amounts})
-        .drop("_part", "_arrival")
+        .drop("_part", "_origin")
     )

@@ -20,6 +20,19 @@ from modelframe.llm.tokenizer import Tokenizer
 from modelframe.runtime import new_work_folder
 from modelframe.sources.tables import read_table
 
+__all__ = [
+    "bpe_round_trip",
+    "byte_balanced_shards",
+    "exact_dedup",
+    "line_dedup",
+    "quality_rules",
+    "sequence_packing",
+    "simhash_near_dedup",
+    "substring_dedup",
+    "suffix_array_dedup",
+    "token_records",
+]
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 LINE_EDITS = 2

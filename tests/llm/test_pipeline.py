@@ -6,22 +6,11 @@ import pytest
 
 import corpus_pipeline
 from modelframe.llm import jobs
+from modelframe.llm.__main__ import main
 from tests.llm.brute_force import components, fingerprint, quality_counts, rank, removed_marks, token_ids, words
 from tests.llm.corpus import CLASHING_COLUMNS
 
-JOBS = [
-    jobs.line_dedup,
-    jobs.simhash_near_dedup,
-    jobs.bpe_round_trip,
-    jobs.exact_dedup,
-    jobs.quality_rules,
-    jobs.suffix_array_dedup,
-    jobs.substring_dedup,
-    jobs.byte_balanced_shards,
-    jobs.sequence_packing,
-    jobs.token_records,
-    corpus_pipeline.run,
-]
+JOBS = [*(getattr(jobs, name) for name in jobs.__all__), corpus_pipeline.run]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +27,13 @@ def test_an_empty_table_gives_no_rows(empty, job):
     assert result.columns[0] == "doc_id" and result.collect() == []
 
 
+def test_the_command_line_writes_records_and_their_report(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("modelframe.llm.__main__.build_session", lambda: spark)
+    main(["token_records", "--input", odd.folder, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "result.parquet")).count() == len(odd.rows)
+    assert list((tmp_path / "records").glob("*.bin"))
+
+
 def test_filters_return_their_input_columns_untouched(odd, outputs):
     for name, _ in corpus_pipeline.STAGES[:-1]:
         for row in outputs[name]:

@@ -7,6 +7,7 @@ They do not depend on row order, partitioning or task retries, so a recomputed p
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column
@@ -42,3 +43,35 @@ def scramble(keys: np.ndarray, salt: int = 0) -> np.ndarray:
     mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> np.uint64(31))
+
+
+def row_keys(values: np.ndarray) -> np.ndarray:
+    """Inside a task, a 64-bit hash of each row of a matrix of doubles."""
+    keys = np.zeros(len(values), dtype=np.uint64)
+    for numbers in values.T:
+        keys = scramble(keys ^ (numbers + 0.0).view(np.uint64))
+    return keys
+
+
+def uniform_draws(keys: np.ndarray, streams: np.ndarray) -> np.ndarray:
+    """Inside a task, a number from [0, 1) for each stream (a result row) and key (a column), both 64-bit hashes."""
+    return (scramble(keys ^ streams[:, None]) >> np.uint64(11)).view(np.int64) * 2.0**-53
+
+
+def poisson_draws(means: np.ndarray, keys: np.ndarray, streams: np.ndarray) -> np.ndarray:
+    """Like ``uniform_draws``, for Poisson counts with a whole-number mean per key."""
+    draws = uniform_draws(keys, streams)
+    for mean in np.unique(means).tolist():
+        own, (least, chances) = np.flatnonzero(means == mean), _poisson_table(mean)
+        draws[:, own] = least + np.searchsorted(chances, draws.take(own, axis=1))
+    return draws
+
+
+@lru_cache(maxsize=1024)
+def _poisson_table(mean: float) -> tuple[int, np.ndarray]:
+    """The least count that has any chance to speak of, and the cumulative chances from there on."""
+    reach = 9 * math.sqrt(mean) + 9
+    counts = np.arange(max(int(mean - reach), 0), int(mean + reach))
+    log_chances = np.cumsum(np.log(mean / np.maximum(counts, 1)))
+    cumulative = np.cumsum(np.exp(log_chances - log_chances.max()))
+    return int(counts[0]), cumulative / cumulative[-1]

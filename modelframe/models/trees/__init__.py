@@ -1,9 +1,9 @@
 """Decision trees, bagged trees, random forests and gradient boosting.
 
 Spark first bins the predictors and aggregates the rows to *cells*: distinct combinations of bins with their outcome
-totals. Trees are then grown from histograms over those cells, many trees at a time. A cell table that is measured
-to be small is broadcast, and tasks share out the trees. A larger one stays partitioned, and each tree level is one
-pass in which tasks add up their histograms. Both ways use every row and the same split search.
+totals. The cells stay partitioned. Many trees are grown together, from histograms that are added up over the
+partitions until their branches are small enough to be finished in a task. Random draws follow from a seed, the tree
+and the row, so the trees do not depend on partitions, cores or size bounds.
 """
 
 from modelframe.models.trees.boosting import BoostedTrees

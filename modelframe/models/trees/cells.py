@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelframe.functions.randomness import random_index
 from modelframe.models.base import Encoder, Feature
 from modelframe.models.training import MULTICLASS, REGRESSION, Request, TrainingData
-from modelframe.operators.joins import MeasuredTable
-from modelframe.operators.passes import Blocks, as_matrix, rows_by_label, tasks_for
+from modelframe.models.trees.growth import MOST_BINS
+from modelframe.operators.passes import Blocks, rows_by_label, tasks_for
 from modelframe.operators.split_rows import Arrays
-from modelframe.runtime import BROADCAST_BYTES, size_bound, union_all
+from modelframe.runtime import materialize, union_all
 
-_MOST_BINS = 255
 _BLOCK_CELLS = 1 << 16
+_LEAST_PARTS_PER_SOURCE = 2
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,8 +42,21 @@ class Binning(Encoder):
         pairs = zip(self.features, self.tables)
         return np.array([len(table) + 2 if feature.levels is None else table.max() + 1 for feature, table in pairs])
 
+    @property
+    def bin_type(self) -> np.dtype:
+        return np.min_scalar_type(self.widths.max() - 1)
+
+    def cell_column(self) -> Column:
+        """Each row's cell, as bytes."""
+
+        @F.arrow_udf("binary")
+        def cell(*columns: pa.Array) -> pa.Array:
+            return _as_bytes(self.encode(np.column_stack([each.to_numpy(zero_copy_only=False) for each in columns])))
+
+        return cell(*[F.expr(feature.sql()) for feature in self.features])
+
     def encode(self, values: np.ndarray) -> np.ndarray:
-        bins = np.empty(values.shape, dtype=np.uint8)
+        bins = np.empty(values.shape, dtype=self.bin_type)
         for index, (feature, table, source) in enumerate(zip(self.features, self.tables, values.T)):
             if feature.levels is None:
                 bins[:, index] = np.where(np.isnan(source), 0, 1 + np.searchsorted(table, source))
@@ -52,57 +65,70 @@ class Binning(Encoder):
         return bins
 
 
+class FittedRows(NamedTuple):
+    """The rows behind some cells, cell by cell. Those of a cell with the same outcome are listed once."""
+
+    firsts: np.ndarray
+    """Where each cell's rows begin."""
+    totals: np.ndarray
+    """What one such row adds to its cell's totals."""
+    copies: np.ndarray
+    keys: np.ndarray
+    """A hash of the row's bins and outcome, for random draws."""
+
+
 class Cells(NamedTuple):
-    """Cells of one source. The rows of ``fitted`` and ``held_out`` are the row count and then the outcome totals.
+    """Cells of one source: ``n_fitted`` of the rows that are fitted, and then those of the held-out rows.
 
-    Totals are of the centered outcome, of the event, or of each class. The ``n_fitted`` cells with fitted rows come
-    first.
+    The rows of ``totals`` are the row count and then the sums of the centered outcome, of the event, or of each
+    class. Held-out cells have only the first sum.
     """
 
     source: int
     n_fitted: int
     bins: np.ndarray
-    fitted: np.ndarray
-    held_out: np.ndarray
+    totals: np.ndarray
+    rows: FittedRows | None = None
 
-    @property
-    def held_out_cells(self) -> np.ndarray:
-        return np.flatnonzero(self.held_out[0])
+    @classmethod
+    def joined(cls, parts: Sequence[Cells]) -> Cells:
+        """The cells of several blocks, without their ``rows``."""
+        held_out = np.concatenate([np.arange(len(part.bins)) >= part.n_fitted for part in parts])
+        order = np.argsort(held_out, kind="stable")
+        bins, totals = np.vstack([part.bins for part in parts]), np.hstack([part.totals for part in parts])
+        return cls(parts[0].source, int((~held_out).sum()), bins[order], totals.take(order, axis=1))
 
     @property
-    def fingerprint(self) -> int:
-        """Seeds random draws, so that a block draws the same whenever it is visited."""
-        return zlib.crc32(self.bins[: self.n_fitted].tobytes())
+    def held_out_bins(self) -> np.ndarray:
+        return self.bins[self.n_fitted :]
 
 
 def cell_keys(bins: np.ndarray) -> np.ndarray:
     """Each row of bins as one sortable value."""
-    return np.ascontiguousarray(bins).view(f"V{bins.shape[1]}").ravel()
+    return np.ascontiguousarray(bins).view(f"V{bins.shape[1] * bins.itemsize}").ravel()
 
 
-@dataclass(frozen=True, eq=False)
-class CellLookup(Encoder):
-    """Maps rows to their position in a known list of cells."""
+def cell_sums(fit: int, bins: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """Rows that give a numbered model one or more sums for each cell."""
+    columns = {f"_sum_{index}": values.astype(float) for index, values in enumerate(sums.T)}
+    return pa.record_batch({"_fit": np.full(len(bins), fit, dtype=np.int32), "_cell": _as_bytes(bins)} | columns)
 
-    binning: Binning
-    bins: np.ndarray
 
-    @property
-    def features(self) -> Sequence[Feature]:
-        return self.binning.features
-
-    def encode(self, values: np.ndarray) -> np.ndarray:
-        order = np.argsort(cell_keys(self.bins))
-        return order[np.searchsorted(cell_keys(self.bins)[order], cell_keys(self.binning.encode(values)))]
+def cell_sums_schema(n_sums: int) -> str:
+    """The columns of ``cell_sums``."""
+    return ", ".join(["_fit int", "_cell binary", *[f"_sum_{index} double" for index in range(n_sums)]])
 
 
 class CellTable:
-    """The cells of every source (a split with a set of predictors) of some training data, from one aggregation."""
+    """The cells of every source (a split with a set of predictors) of some training data, in cached ``blocks``.
+
+    ``sizes`` bounds the number of each source's cells, and ``least_keys`` has the least key among its fitted rows.
+    """
 
     def __init__(self, data: TrainingData, bins: int) -> None:
         self.data = data
         self.spark = data.frame.sparkSession
-        cuts = data.quantiles(data.numbers, np.linspace(0, 1, min(bins, _MOST_BINS - 2) + 1))
+        cuts = data.quantiles(data.numbers, np.linspace(0, 1, bins + 1))
 
         def table(split: int, name: str) -> np.ndarray:
             return _edges(cuts[split, name]) if name in data.numbers else _level_bins(data, split, name)
@@ -111,8 +137,14 @@ class CellTable:
             Binning([data.features[name] for name in predictors], [table(split, name) for name in predictors])
             for split, predictors in data.sources
         ]
-        self._totals = 1 + (len(data.classes) if data.mode == MULTICLASS else 1)
-        self._table = self._aggregate()
+        if max(binning.widths.max() for binning in self.binnings) > MOST_BINS:
+            raise ValueError(f"A tree takes up to {MOST_BINS:,} bins or levels; effect-encode wider categories.")
+        rows = self._aggregate()
+        found = rows.groupBy("source").agg(F.count("*"), F.expr("min(key) FILTER (WHERE NOT held_out)")).collect()
+        self.sizes = {source: size for source, size, _ in found}
+        self.least_keys = {source: key for source, _, key in found}
+        self.blocks = self._pack(rows)
+        data.cleanup.callback(self.blocks.close)
 
     @classmethod
     def of(cls, data: TrainingData, requests: Sequence[Request]) -> CellTable:
@@ -129,69 +161,63 @@ class CellTable:
         """What was subtracted from a numeric outcome."""
         return float(self.data.outcome_moments(split).mean[0]) if self.data.mode == REGRESSION else 0.0
 
-    @cached_property
-    def is_small(self) -> bool:
-        """Whether the cells, as arrays, are within the broadcast bound."""
-        cell_bytes = len(self.data.columns) + 16 * self._totals
-        return self._table.n_rows * cell_bytes <= size_bound(self.spark, BROADCAST_BYTES)
-
-    @cached_property
-    def whole(self) -> dict[int, Cells]:
-        """All cells by source, in an order that does not depend on the input's layout. Only for a small table."""
-        table = self._table.frame.toArrow().sort_by("cell")
-        return dict(_to_cells(table, most_cells=max(table.num_rows, 1)))
-
-    @cached_property
-    def broadcast(self) -> Broadcast:
-        shared = self.spark.sparkContext.broadcast(self.whole)
-        self.data.cleanup.callback(shared.destroy)
-        return shared
-
-    @cached_property
-    def lookups(self) -> dict[int, CellLookup]:
-        """For each source of a small table, the way from an assessment row to its cell."""
-        return {at: CellLookup(self.binnings[at], cells.bins[cells.held_out_cells]) for at, cells in self.whole.items()}
-
-    @cached_property
-    def blocks(self) -> Blocks:
-        """The cells in cached blocks. Hash partitioning and sorting rebuild a lost block exactly."""
-        tasks = tasks_for(self.spark, self._table.n_rows)
-        arranged = self._table.frame.repartition(tasks, "cell").sortWithinPartitions("source", "cell")
-        blocks = Blocks.pack(arranged, partial(_to_cells, most_cells=_BLOCK_CELLS), tasks)
-        self.data.cleanup.callback(blocks.close)
-        return blocks
-
-    def _aggregate(self) -> MeasuredTable:
-        data, width = self.data, self._totals
+    def _aggregate(self) -> DataFrame:
+        """One row per fitted cell and outcome, and one per held-out cell, with their ``copies`` and ``amount``."""
+        data = self.data
         outcome, numeric = data.outcome, data.mode == REGRESSION
         sources = [(split, binning, self.center(split)) for (split, _), binning in zip(data.sources, self.binnings)]
-        names = [f"total_{index}" for index in range(2 * width)]
 
-        def binned(split: int, columns: Arrays, held_out: bool) -> Iterator[pa.RecordBatch]:
+        def binned(split: int, columns: Arrays) -> Iterator[pa.RecordBatch]:
             truth = columns[outcome]
             for source, (own_split, binning, center) in enumerate(sources):
                 if own_split == split:
-                    keys, cell = np.unique(cell_keys(binning.encode(binning.inputs(columns))), return_inverse=True)
-                    amounts = [truth - center] if numeric else [truth == code for code in range(width - 1)]
-                    sums = [np.bincount(cell, amount) for amount in (np.ones(len(cell)), *amounts)]
-                    zeros = [np.zeros(len(keys))] * width
-                    labels = [np.full(len(keys), source, dtype=np.int32), pa.array(keys.tolist(), pa.binary())]
-                    totals = zeros + sums if held_out else sums + zeros
-                    yield pa.record_batch(labels + totals, ["source", "cell", *names])
-
-        schema = ", ".join(["source int", "cell binary", *[f"{name} double" for name in names]])
-        parts = (False, True) if data.held_out else (False,)
-        rows = union_all(data.derive(partial(binned, held_out=held_out), schema, held_out) for held_out in parts)
-        return MeasuredTable.of(rows.groupBy("source", "cell").agg(*[F.expr(f"sum({c}) AS {c}") for c in names]))
-
-
-def _to_cells(table: pa.Table, most_cells: int) -> Iterator[tuple[int, Cells]]:
-    totals = as_matrix(table.drop_columns(["source", "cell"]))
-    for source, rows in rows_by_label(table["source"].to_numpy(), most_cells):
-        unfitted = totals[rows, 0] == 0
-        rows = rows[np.argsort(unfitted, kind="stable")]
-        bins = np.frombuffer(b"".join(table["cell"].take(rows).to_pylist()), dtype=np.uint8).reshape(len(rows), -1)
-        yield source, Cells(source, int((~unfitted).sum()), bins, *np.split(totals.T.take(rows, axis=1), 2))
+                    cell = _as_bytes(binning.encode(binning.inputs(columns)))
+                    amount = truth - center if numeric else (truth == 0).astype(float)
+                    label = np.full(len(cell), source, dtype=np.int32)
+                    yield pa.record_batch({"source": label, "cell": cell, "outcome": truth, "amount": amount})
+
+        schema = "source int, cell binary, outcome double, amount double"
+        parts = [data.derive(binned, schema).withColumn("held_out", F.lit(False))]
+        if data.held_out:
+            held_out = data.derive(binned, schema, held_out=True)
+            parts.append(held_out.withColumns({"outcome": F.lit(0.0), "held_out": F.lit(True)}))
+        groups = union_all(parts).groupBy("source", "held_out", "cell", "outcome")
+        totals = groups.agg(F.count("*").alias("copies"), F.sum("amount").alias("amount"))
+        return materialize(totals.withColumn("key", F.xxhash64("cell", "outcome")))
+
+    def _pack(self, rows: DataFrame) -> Blocks:
+        """Deal every source to several tasks of its own, and sort, so that a lost block is rebuilt exactly."""
+        data = self.data
+        parts = max(tasks_for(self.spark, sum(self.sizes.values())) // len(data.sources), _LEAST_PARTS_PER_SOURCE)
+        # A cell has as many rows here as distinct outcomes, so those of a numeric outcome are spread out.
+        part = random_index(F.lit(parts), 0, "cells", "key" if data.mode == REGRESSION else "cell")
+        dealt = rows.repartitionById(parts * len(data.sources), (F.col("source") * parts + part).cast("int"))
+        n_classes = {REGRESSION: 0, MULTICLASS: data.n_scores}.get(data.mode, 1)
+        layouts = [(binning.bin_type, self.center(split)) for binning, (split, _) in zip(self.binnings, data.sources)]
+
+        def to_cells(table: pa.Table) -> Iterator[tuple[int, Cells]]:
+            for source, own in rows_by_label(table["source"].to_numpy(), _BLOCK_CELLS):
+                yield source, _to_cells(source, table.take(own), *layouts[source], n_classes)
+
+        ordered = dealt.sortWithinPartitions("held_out", "cell", "outcome")
+        return Blocks.pack(ordered, to_cells, parts * len(data.sources))
+
+
+def _as_bytes(bins: np.ndarray) -> pa.Array:
+    return pa.array(cell_keys(bins).tolist(), pa.binary())
+
+
+def _to_cells(source: int, table: pa.Table, bin_type: np.dtype, center: float, n_classes: int) -> Cells:
+    bins = np.frombuffer(b"".join(table["cell"].to_pylist()), bin_type).reshape(table.num_rows, -1)
+    held_out, outcome, copies = (table[name].to_numpy() for name in ("held_out", "outcome", "copies"))
+    sums = [outcome == code for code in range(n_classes)] or [outcome - center]
+    per_row = np.array([np.ones(len(bins)), *sums])
+    totals = per_row * copies
+    totals[1, held_out] = table["amount"].to_numpy()[held_out]
+    firsts = np.flatnonzero(np.append(True, (bins[1:] != bins[:-1]).any(axis=1)) | held_out)
+    fitted = slice(int((~held_out).sum()))
+    rows = FittedRows(firsts[~held_out[firsts]], per_row[:, fitted], copies[fitted], table["key"].to_numpy()[fitted])
+    return Cells(source, len(rows.firsts), bins[firsts], np.add.reduceat(totals, firsts, axis=1), rows)
 
 
 def _edges(quantiles: np.ndarray) -> np.ndarray:
@@ -208,6 +234,6 @@ def _level_bins(data: TrainingData, split: int, name: str) -> np.ndarray:
     """Bins in order of mean outcome. What training never saw goes with null, or else with the most frequent level."""
     found = data.by_level(split, name)
     ordered = sorted(found, key=lambda level: tuple(float(f"{mean:.12g}") for mean in found[level].mean))
-    bins = {level: rank * min(len(ordered), _MOST_BINS) // len(ordered) for rank, level in enumerate(ordered)}
+    bins = {level: rank for rank, level in enumerate(ordered)}
     usual = bins.get(None, bins[max(found, key=lambda level: found[level].count)]) if found else 0
     return np.array([bins.get(level, usual) for level in (*data.features[name].levels, None)])

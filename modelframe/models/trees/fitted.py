@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelframe.functions import sqltext
 from modelframe.functions.distributions import sigmoid
-from modelframe.models.base import SCORES, MatrixModel, with_complement
-from modelframe.models.training import BINARY
-from modelframe.models.trees.cells import Binning, CellLookup, cell_keys
+from modelframe.models.base import MODEL_NO, SCORES, MatrixModel, Model, NumberedModels, with_complement
+from modelframe.models.training import BINARY, REGRESSION
+from modelframe.models.trees.cells import Binning, cell_keys
 from modelframe.models.trees.growth import Trees
-from modelframe.runtime import small_table
+from modelframe.operators.joins import MeasuredTable, lookup
+from modelframe.operators.resamples import SPLIT
+from modelframe.runtime import small_table, union_all
 
 _MOST_NODES_AS_SQL = 512
 
@@ -130,14 +134,46 @@ class SingleTree(TreeEnsemble):
 
 
 @dataclass(frozen=True, eq=False)
-class CellScores(MatrixModel):
-    """The scores of a model for its assessment cells. Tuning keeps these instead of thousands of large trees."""
+class CellScores(Model):
+    """A model as its values for the held-out cells. Tuning keeps these, in a table, instead of many large trees.
 
-    encoder: CellLookup
-    scores: np.ndarray
+    ``table`` has ``cell_sums`` for all models that were fitted together. This one's values are ``offset`` plus the
+    sums of ``fit`` over ``n_trees``.
+    """
 
-    def predict(self, encoded: np.ndarray) -> np.ndarray:
-        return self.scores[encoded]
+    binning: Binning
+    table: MeasuredTable
+    fit: int
+    mode: str
+    offset: float = 0.0
+    n_trees: int = 1
+
+    def score(self, frame: DataFrame) -> DataFrame:
+        rows = frame.selectExpr("struct(*) AS _row", *[sqltext.quote(each.name) for each in self.binning.features])
+        return self.score_many(rows.withColumn(SPLIT, F.lit(0)), {0: (0, self)}, ["_row"]).select("_row.*", SCORES)
+
+    @classmethod
+    def score_many(cls, frame: DataFrame, fits: NumberedModels, keep: Sequence[str]) -> DataFrame:
+        listed = defaultdict(list)
+        for number, (split, model) in fits.items():
+            constants = {MODEL_NO: number, "_fit": model.fit, "_offset": model.offset, "_n_trees": model.n_trees}
+            fields = ", ".join(f"{sqltext.literal(value)} AS {name}" for name, value in constants.items())
+            listed[split, model.binning].append(f"struct({fields})")
+        kept = [sqltext.quote(name) for name in keep]
+        rows = union_all(
+            frame.where(F.col(SPLIT) == split)
+            .select(*kept, binning.cell_column().alias("_cell"))
+            .selectExpr("*", f"inline(array({', '.join(models)}))")
+            for (split, binning), models in listed.items()
+        )
+        _, first = next(iter(fits.values()))
+        values = [f"_offset + {name} / _n_trees" for name in first.table.frame.columns[2:]]
+        if first.mode != REGRESSION:
+            # The last digits depend on the order of summation, and must not decide between equally likely classes.
+            values = [f"rint(({value}) * 1e12) / 1e12" for value in values]
+        scores = [values[0], f"1 - {values[0]}"] if first.mode == BINARY else values
+        scored = lookup(rows, first.table, ["_fit", "_cell"])
+        return scored.selectExpr(*kept, MODEL_NO, f"array({', '.join(scores)}) AS {SCORES}")
 
 
 def _standard_name(name: str) -> str:

@@ -5,55 +5,52 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import batched
 from typing import ClassVar
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from modelframe.functions.randomness import scramble
+from modelframe.functions.randomness import poisson_draws, scramble
 from modelframe.models.base import Model
 from modelframe.models.training import BINARY, MULTICLASS, REGRESSION, Learner, Request, TrainingData, grouped
 from modelframe.models.trees.cells import Cells, CellTable
-from modelframe.models.trees.fitted import CellScores, SingleTree, TreeEnsemble, as_scores
-from modelframe.models.trees.growth import (
-    ENTRIES_PER_BATCH,
-    Entries,
-    Growth,
-    Limits,
-    Trees,
-    grow_across_blocks,
-    grow_in_task,
-)
-from modelframe.operators.passes import run_each
+from modelframe.models.trees.fitted import CellScores, SingleTree, TreeEnsemble
+from modelframe.models.trees.growth import Entries, Growth, Limits, Trees
+from modelframe.models.trees.partitioned import Trunks
+from modelframe.operators.joins import MeasuredTable
+from modelframe.runtime import GROUP_ROWS, materialize_and_release, size_bound, union_all
 
 _MODEL_BYTES = 1 << 29
 _BYTES_PER_NODE = 32
-_TREES_PER_ITEM = 25
-_SLOTS_PER_BATCH = 1 << 19
-_BATCHES_PER_PASS = 64
+_TREES_PER_STAND = 25
+_SLOTS_PER_PASS = 1 << 23
 
 
 class TreeLearner(Learner):
     """What all tree learners share. ``bins`` is the number of quantile bins of a numeric predictor."""
 
     trees: int
+    min_n: int
     tree_depth: int
     bins: int
 
     @classmethod
     def batch_size(cls, data: TrainingData, requests: Sequence[Request]) -> int:
-        table = CellTable.of(data, requests)
-        if data.assessment_only and table.is_small:
-            size = 8 * data.n_scores * max(len(each.bins) for each in table.lookups.values())
-        else:
-            leaves = [min(2**each.tree_depth, data.outcome_moments(split).count) for split, _, each in requests]
-            size = 2 * _BYTES_PER_NODE * max(count * each.learner.trees for count, each in zip(leaves, requests))
-        return max(_MODEL_BYTES // max(size, 1), 1)
+        if data.assessment_only:
+            return len(requests)
+        leaves = max(
+            each.trees * min(2**each.tree_depth, data.outcome_moments(split).count // max(each.min_n // 2, 1) + 1)
+            for split, _, each in requests
+        )
+        return max(_MODEL_BYTES // (2 * _BYTES_PER_NODE * leaves), 1)
 
 
 @dataclass(frozen=True, eq=False)
 class _Stand:
-    """Some of the trees of one forest."""
+    """Some of the trees of one forest. With ``least_key`` they are grown on bootstrap samples."""
 
     forest: int
     source: int
@@ -61,35 +58,26 @@ class _Stand:
     widths: np.ndarray
     mtry: int
     limits: Limits
-    mode: str
-    bootstrap: bool
+    least_key: int | None
     seed: int
 
-    @property
-    def slots_per_tree(self) -> int:
-        """The most histogram slots that one tree can need."""
-        return 2 ** (self.limits.depth - 1) * self.mtry * int(self.widths.max())
-
-    def parts(self, size: int) -> Iterator[_Stand]:
-        size = min(max(size, 1), _TREES_PER_ITEM)
-        return (replace(self, numbers=self.numbers[at : at + size]) for at in range(0, len(self.numbers), size))
+    def parts(self) -> Iterator[_Stand]:
+        return (replace(self, numbers=self.numbers[at:][:_TREES_PER_STAND]) for at in self.numbers[::_TREES_PER_STAND])
 
     def growth(self) -> Growth:
         limits = Limits(*(np.full(len(self.numbers), limit) for limit in self.limits))
         return Growth(self.widths, self.mtry, limits, scramble(np.array(self.numbers), self.seed))
 
     def entries(self, cells: Cells) -> Entries:
-        """The cells in each tree's bootstrap sample. A cell of n rows is drawn Poisson(n) times, class by class."""
-        totals = cells.fitted[:, None, : cells.n_fitted]
-        if self.bootstrap:
-            random = np.random.default_rng([self.seed, self.numbers.start, cells.fingerprint])
-            by_mode = {REGRESSION: totals[:1], BINARY: [totals[1], totals[0] - totals[1]], MULTICLASS: totals[1:]}
-            counts = by_mode[self.mode]
-            draws = random.poisson(counts, (len(counts), len(self.numbers), cells.n_fitted)).astype(float)
-            # With a handful of rows a sample can come out empty; that tree takes the rows as they are.
-            draws[:, ~draws.any(axis=(0, 2))] = counts
-            sums = draws * (totals[1] / totals[0]) if self.mode == REGRESSION else draws[: len(totals) - 1]
-            totals = np.concatenate([draws.sum(axis=0, keepdims=True), sums])
+        """The cells in each tree's sample, in which every row is drawn a Poisson number of times."""
+        totals = cells.totals[:, None, : cells.n_fitted]
+        if self.least_key is not None:
+            rows, streams = cells.rows, scramble(scramble(np.array(self.numbers), self.seed), 1)
+            draws = poisson_draws(rows.copies, rows.keys.view(np.uint64), streams)
+            # One row of the table is in every sample, so that none is empty however few rows there are.
+            sure = np.flatnonzero(rows.keys == self.least_key)
+            draws[:, sure] = np.maximum(draws[:, sure], 1)
+            totals = np.add.reduceat(draws * rows.totals[:, None], rows.firsts, axis=2)
         drawn = np.flatnonzero(totals[0] > 0)
         tree, cell = np.divmod(drawn, max(cells.n_fitted, 1))
         return Entries(cell * len(self.widths), tree, totals.reshape(len(totals), -1).take(drawn, axis=1))
@@ -101,12 +89,15 @@ class RandomForest(TreeLearner):
 
     ``mtry`` defaults to the square root of their number. A node needs ``min_n`` rows to be split, and a split must
     remove the share ``cost_complexity`` of the outcome's total squared error or Gini impurity.
+
+    Tuning never gathers the trees. A forest that is kept is held in memory, and it grows with the rows unless
+    ``min_n`` does too.
     """
 
     trees: int = 500
     mtry: int | None = None
     min_n: int = 5
-    tree_depth: int = 10
+    tree_depth: int = 30
     cost_complexity: float = 0.0
     bins: int = 32
     seed: int = 0
@@ -117,22 +108,23 @@ class RandomForest(TreeLearner):
     def fit_all(cls, data: TrainingData, requests: Sequence[Request]) -> list[Model]:
         table = CellTable.of(data, requests)
         forests = [request.learner._stand(table, request, index) for index, request in enumerate(requests)]
-        tabulate = table.is_small and data.assessment_only
-        if table.is_small:
-            stands, results = _share_out_trees(table, forests, tabulate)
-        else:
-            stands, results = _share_out_cells(table, forests)
-        places = grouped(stand.forest for stand in stands)
-        models = []
-        for request, forest in zip(requests, forests):
-            own, offset = [results[at] for at in places[forest.forest]], table.center(request.split)
-            if tabulate:
-                scores = as_scores(offset + sum(own) / len(forest.numbers), data.mode)
-                models.append(CellScores(table.lookups[forest.source], scores))
-            else:
-                fitted = TreeEnsemble if cls.bootstrap else SingleTree
-                models.append(fitted(table.binnings[forest.source], Trees.joined(own), offset, data.mode))
-        return models
+        stands = [stand for forest in forests for stand in forest.parts()]
+        binnings = [table.binnings[forest.source] for forest in forests]
+        offsets = [table.center(request.split) for request in requests]
+        if data.assessment_only:
+            owners = [(stand.source, stand.forest) for stand in stands]
+            parts = [materialize_and_release(_added(wave.held_out_sums(owners))) for wave in _waves(table, stands)]
+            sums = MeasuredTable.of(_added(union_all(parts)))
+            return [
+                CellScores(binnings[at], sums, at, data.mode, offsets[at], request.learner.trees)
+                for at, request in enumerate(requests)
+            ]
+        grown = {at: trees for wave in _waves(table, stands) for at, trees in wave.whole_trees().items()}
+        fitted = TreeEnsemble if cls.bootstrap else SingleTree
+        return [
+            fitted(binnings[forest], Trees.joined([grown.pop(at) for at in own]), offsets[forest], data.mode)
+            for forest, own in grouped(stand.forest for stand in stands).items()
+        ]
 
     def _predictors_per_split(self, predictors: int) -> int:
         return self.mtry or max(math.isqrt(predictors), 1)
@@ -144,10 +136,11 @@ class RandomForest(TreeLearner):
         source, mode = table.source_of(request), table.data.mode
         scatter = np.diag(table.data.outcome_moments(request.split).scatter)
         total_error = scatter.sum() if mode == MULTICLASS else scatter[0]
-        limits = Limits(self.tree_depth, self.min_n, self._leaf_rows(), self.cost_complexity * total_error)
+        limits = Limits(self.tree_depth, self.min_n, self._leaf_rows(), self.cost_complexity * total_error, 0)
         widths = table.binnings[source].widths
         mtry = self._predictors_per_split(len(widths))
-        return _Stand(index, source, range(self.trees), widths, mtry, limits, mode, self.bootstrap, self.seed)
+        least_key = table.least_keys[source] if self.bootstrap else None
+        return _Stand(index, source, range(self.trees), widths, mtry, limits, least_key, self.seed)
 
 
 @dataclass(frozen=True)
@@ -175,29 +168,19 @@ class DecisionTree(BaggedTrees):
     bootstrap: ClassVar[bool] = False
 
 
-def _share_out_trees(table: CellTable, forests: list[_Stand], tabulate: bool) -> tuple[list[_Stand], list]:
-    """Grow whole trees in tasks that all see the broadcast cells; return them, or their sums for held-out cells."""
-    shared = table.broadcast
-
-    def grow(stand: _Stand) -> Trees | np.ndarray:
-        cells = shared.value[stand.source]
-        batches = stand.parts(ENTRIES_PER_BATCH // cells.n_fitted)
-        trees = Trees.joined([grow_in_task(batch.growth(), cells.bins, batch.entries(cells)) for batch in batches])
-        return trees.total(cells.bins[cells.held_out_cells]) if tabulate else trees
-
-    stands = [part for forest in forests for part in forest.parts(_TREES_PER_ITEM)]
-    return stands, run_each(table.spark, grow, stands)
+def _waves(table: CellTable, stands: list[_Stand]) -> Iterator[Trunks]:
+    """Grow the trunks of the stands, as many at a time as keep a pass's histograms bounded."""
+    rows = max(table.data.outcome_moments(split).count for split, _ in table.data.sources)
+    open_nodes = rows // size_bound(table.spark, GROUP_ROWS) + 1
+    slots = max(min(open_nodes, 2**each.limits.depth) * int(each.widths.sum()) * len(each.numbers) for each in stands)
+    for wave in map(dict, batched(enumerate(stands), max(_SLOTS_PER_PASS // slots, 1))):
+        blocks = table.blocks.labeled(stand.source for stand in wave.values())
+        yield Trunks({at: stand.growth() for at, stand in wave.items()}, blocks, partial(_at_roots, wave))
 
 
-def _share_out_cells(table: CellTable, forests: list[_Stand]) -> tuple[list[_Stand], list[Trees]]:
-    """Grow trees level by level over partitioned cells, as many per pass as keep the histograms bounded."""
-    stands = [part for forest in forests for part in forest.parts(_SLOTS_PER_BATCH // forest.slots_per_tree)]
+def _at_roots(stands: dict[int, _Stand], at: int, cells: Cells) -> tuple[Cells, Entries] | None:
+    return (cells, stands[at].entries(cells)) if stands[at].source == cells.source else None
 
-    def at_roots(index: int, cells: Cells) -> tuple[np.ndarray, Entries] | None:
-        return (cells.bins, stands[index].entries(cells)) if stands[index].source == cells.source else None
 
-    grown = {}
-    for wave in batched(range(len(stands)), _BATCHES_PER_PASS):
-        blocks = table.blocks.labeled(stands[index].source for index in wave)
-        grown |= grow_across_blocks({index: stands[index].growth() for index in wave}, blocks, at_roots)
-    return stands, [grown[index] for index in range(len(stands))]
+def _added(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*sums.columns[:2]).agg(*[F.sum(name).alias(name) for name in sums.columns[2:]])

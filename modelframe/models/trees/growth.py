@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 
 from modelframe.functions.randomness import scramble
-from modelframe.operators.passes import Blocks
+from modelframe.operators.passes import rows_by_label
 
 ENTRIES_PER_BATCH = 1 << 16
-_NO_SPLIT = 255
+MOST_BINS = _NO_SPLIT = np.iinfo(np.uint16).max
 _FEATURE_ORDERS = 4096
 
 
@@ -58,20 +58,38 @@ class Trees:
             self.gain[nodes],
         )
 
-    def leaves(self, bins: np.ndarray, trees: slice = slice(None)) -> np.ndarray:
-        """The leaf of every row in each of the trees, one tree per result row."""
-        roots = self.roots[trees].astype(np.intp)
-        found = np.repeat(roots, len(bins))
-        node, moving = found, np.arange(len(found))
-        start = np.tile(np.arange(len(bins)) * bins.shape[1], len(roots))
+    def grafted(self, grafts: Sequence[tuple[np.ndarray, Trees]]) -> Trees:
+        """These trees with some leaves replaced by other trees, and the nodes numbered level by level."""
+        whole = Trees.joined([self, *(trees for _, trees in grafts)])
+        stand_in = np.arange(len(whole.left))
+        stand_in[[leaf for leaves, _ in grafts for leaf in leaves]] = whole.roots[len(self.roots) :]
+        levels, trees = [self.roots], [np.arange(len(self.roots), dtype=np.int32)]
+        while (inner := whole.threshold[levels[-1]] != _NO_SPLIT).any():
+            levels.append(stand_in[(whole.left[levels[-1][inner], None] + [0, 1]).ravel()])
+            trees.append(np.repeat(trees[-1][inner], 2))
+        order = np.concatenate(levels)
+        inner = whole.threshold[order] != _NO_SPLIT
+        left = np.where(inner, len(self.roots) + 2 * (np.cumsum(inner) - 1), np.arange(len(order))).astype(np.int32)
+        kept = {name: getattr(whole, name)[order] for name in ("feature", "threshold", "value", "gain")}
+        return Trees(roots=trees[0], tree=np.concatenate(trees), left=left, **kept)
+
+    def descend(self, bins: np.ndarray, start: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The leaf below each node for the row that begins at ``start`` in the flattened bin matrix."""
+        found, moving = node.astype(np.intp), np.arange(len(node))
         while len(node):
-            for _ in range(3):
+            for _ in range(2):
                 goes_right = _pick(bins, start + _pick(self.feature, node)) > _pick(self.threshold, node)
                 node = np.add(_pick(self.left, node), goes_right, dtype=np.intp)
             found[moving] = node
             inner = np.flatnonzero(self.threshold.take(node) != _NO_SPLIT)
             node, moving, start = node.take(inner), moving.take(inner), start.take(inner)
-        return found.reshape(len(roots), len(bins))
+        return found
+
+    def leaves(self, bins: np.ndarray, trees: slice = slice(None)) -> np.ndarray:
+        """The leaf of every row in each of the trees, one tree per result row."""
+        roots = self.roots[trees].astype(np.intp)
+        start = np.tile(np.arange(len(bins)) * bins.shape[1], len(roots))
+        return self.descend(bins, start, np.repeat(roots, len(bins))).reshape(len(roots), len(bins))
 
     def total(self, bins: np.ndarray) -> np.ndarray:
         """The sum of every row's leaf values over all trees."""
@@ -81,18 +99,22 @@ class Trees:
 
 
 class Limits(NamedTuple):
-    """Per tree: the deepest level, the least size of a node that is split and of a leaf, and the least gain."""
+    """Per tree: the deepest level, the least rows of a node that is split and of a leaf, and the least gain.
+
+    ``leaf_weight`` is the least weight of a leaf.
+    """
 
     depth: np.ndarray
     split_size: np.ndarray
     leaf_size: np.ndarray
     gain: np.ndarray
+    leaf_weight: np.ndarray
 
 
 class Entries(NamedTuple):
     """Cells as members of open nodes. ``start`` is the position of the cell's bins in the flattened bin matrix.
 
-    The rows of ``totals`` are the size and the sums that leaves average.
+    The rows of ``totals`` are the row count, the sums that leaves average and, for boosting, the curvature.
     """
 
     start: np.ndarray
@@ -111,11 +133,19 @@ class Choice(NamedTuple):
     totals: np.ndarray
 
 
+class Branches(NamedTuple):
+    """Nodes that are to be grown on as trees of their own, and a way to start that."""
+
+    nodes: np.ndarray
+    growth: Callable[[], Growth]
+
+
 class Growth:
     """A batch of trees in the making. Each level is ``histogram``, then ``choose``, then ``extend``.
 
-    A node's value is its sums over its size plus ``ridge``, and a split's gain is the rise in squared sums over the
-    same. Row counts as sizes give squared error or Gini impurity; curvatures give the Newton steps of boosting.
+    A node's value is its sums over its weight, and a split's gain is the rise in squared sums over the same. Row
+    counts as weights give squared error or Gini impurity. With a ``ridge``, the weight is that plus the curvature,
+    which gives the Newton steps of boosting.
     """
 
     def __init__(self, widths: np.ndarray, mtry: int, limits: Limits, seeds: np.ndarray, ridge: float = 0.0) -> None:
@@ -123,7 +153,7 @@ class Growth:
         self.tree = self.node = np.arange(len(seeds), dtype=np.int32)
         self.key = seeds
         self.routes: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        self._trees, self._values, self._splits = [self.tree], [], []
+        self._trees, self._values, self._splits, self._branches = [self.tree], [], [], []
 
     @property
     def is_open(self) -> bool:
@@ -131,19 +161,15 @@ class Growth:
 
     def histogram(self, bins: np.ndarray, entries: Entries) -> np.ndarray:
         """The entries' totals by candidate predictor, open node and bin. Histograms of different cells add up."""
-        # Pairs of totals travel as complex numbers, which halves the scattered additions.
-        padded = np.zeros((len(entries.node), len(entries.totals) + len(entries.totals) % 2))
-        padded[:, : len(entries.totals)] = entries.totals.T
-        pairs = padded.view(complex).T
         features = self._candidates()
         ends = np.cumsum(self.widths[features]).reshape(features.shape)
-        sums = np.zeros((len(pairs), ends[-1, -1]), dtype=complex)
+        sums = np.zeros((len(entries.totals), ends[-1, -1]))
         for own, first_slots in zip(features, ends - self.widths[features]):
             slots = _pick(first_slots, entries.node)
             slots += _pick(bins, entries.start + (_pick(own, entries.node) if self._samples else own[0]))
-            for row, pair in zip(sums, pairs):
-                np.add.at(row, slots, pair)
-        return np.stack([sums.real, sums.imag], axis=1).reshape(2 * len(sums), -1)[: len(entries.totals)]
+            for row, amounts in zip(sums, entries.totals):
+                np.add.at(row, slots, amounts)
+        return sums
 
     def choose(self, histogram: np.ndarray) -> Choice:
         """Find the splits with the highest gain; of nearly equal ones, the first."""
@@ -164,6 +190,8 @@ class Growth:
         unsplit = self._score(totals)
         gain = self._score(left) + self._score(right) - unsplit.take(node)
         gain *= np.minimum(left[0], right[0]) >= self.limits.leaf_size[self.tree].take(node)
+        if self.limits.leaf_weight.any():
+            gain *= np.minimum(self._weight(left), self._weight(right)) >= self.limits.leaf_weight[self.tree].take(node)
 
         floor = np.maximum(self.limits.gain[self.tree], 1e-9 * unsplit + 1e-18)
         best = np.zeros(count)
@@ -175,8 +203,8 @@ class Growth:
         threshold = middle - (slot_ends[segment[winner]] - self.widths[feature])
         return Choice(node[winner], feature, threshold, gain[winner], left[:, winner], totals)
 
-    def extend(self, choice: Choice) -> None:
-        """Make the chosen splits; the children that may be split further are the new open nodes."""
+    def extend(self, choice: Choice, branch_rows: int = 0) -> None:
+        """Make the chosen splits. Children that may be split are open or, with up to ``branch_rows``, ``branches``."""
         if not self.routes:
             self._values.append(self._value(choice.totals))
         sides = [choice.left, choice.totals[:, choice.node] - choice.left]
@@ -189,12 +217,17 @@ class Growth:
 
         fewest = np.maximum(self.limits.split_size, 2 * self.limits.leaf_size)
         stays_open = (self.limits.depth[tree] > len(self.routes) + 1) & (children[0] >= fewest[tree])
-        feature, threshold = np.zeros(len(self.node), dtype=np.intp), np.zeros(len(self.node), dtype=np.uint8)
+        keys = scramble((self.key[choice.node, None] + np.arange(2, dtype=np.uint64)).ravel())
+        if branch_rows:
+            small = stays_open & (children[0] <= branch_rows)
+            depth_left = self.limits.depth[tree] - len(self.routes) - 1
+            self._branches.append([each[small] for each in (node, tree, keys, depth_left, children[0])])
+            stays_open &= ~small
+        feature, threshold = np.zeros(len(self.node), dtype=np.intp), np.zeros(len(self.node), dtype=np.uint16)
         onward = np.full((len(self.node), 2), -1)
         feature[choice.node], threshold[choice.node] = choice.feature, choice.threshold
         onward[choice.node] = np.where(stays_open, np.cumsum(stays_open) - 1, -1).reshape(-1, 2)
         self.routes.append((feature, threshold, onward))
-        keys = scramble((self.key[choice.node, None] + np.arange(2, dtype=np.uint64)).ravel())
         self.tree, self.node, self.key = tree[stays_open], node[stays_open], keys[stays_open]
 
     def descend(self, bins: np.ndarray, entries: Entries, level: int) -> Entries:
@@ -207,10 +240,22 @@ class Growth:
         moving = np.flatnonzero(node >= 0)
         return Entries(_pick(entries.start, moving), _pick(node, moving), entries.totals.take(moving, axis=1))
 
+    def branches(self, group_rows: int) -> list[Branches]:
+        """The nodes that ``extend`` set aside, in groups of about ``group_rows`` rows."""
+        node, tree, keys, depth_left, rows = map(np.concatenate, zip(*self._branches))
+        limits = Limits(*(limit[tree] for limit in self.limits))._replace(depth=depth_left)
+        group = (np.cumsum(rows) - rows) // group_rows
+
+        def start(own: np.ndarray) -> Callable[[], Growth]:
+            own_limits = Limits(*(limit[own] for limit in limits))
+            return partial(Growth, self.widths, self.mtry, own_limits, keys[own], self.ridge)
+
+        return [Branches(node[own], start(own)) for _, own in rows_by_label(group, max(len(group), 1))]
+
     def finish(self) -> Trees:
         """The trees as grown so far."""
         tree = np.concatenate(self._trees)
-        feature, threshold = np.zeros(len(tree), dtype=np.int16), np.full(len(tree), _NO_SPLIT, dtype=np.uint8)
+        feature, threshold = np.zeros(len(tree), dtype=np.int16), np.full(len(tree), _NO_SPLIT, dtype=np.uint16)
         left, gain = np.arange(len(tree), dtype=np.int32), np.zeros(len(tree), dtype=np.float32)
         split, *details = map(np.concatenate, zip(*self._splits))
         feature[split], threshold[split], left[split], gain[split] = details
@@ -226,11 +271,17 @@ class Growth:
             return np.broadcast_to(np.arange(self.mtry)[:, None], (self.mtry, len(self.node)))
         return _feature_orders(len(self.widths))[: self.mtry].take((self.key % _FEATURE_ORDERS).astype(np.intp), axis=1)
 
+    def _weight(self, totals: np.ndarray) -> np.ndarray:
+        return totals[-1] + self.ridge if self.ridge else totals[0]
+
+    def _sums(self, totals: np.ndarray) -> np.ndarray:
+        return totals[1:-1] if self.ridge else totals[1:]
+
     def _score(self, totals: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->j", totals[1:], totals[1:]) / (totals[0] + self.ridge)
+        return np.einsum("ij,ij->j", self._sums(totals), self._sums(totals)) / self._weight(totals)
 
     def _value(self, totals: np.ndarray) -> np.ndarray:
-        return (totals[1:] / (totals[0] + self.ridge)).T
+        return (self._sums(totals) / self._weight(totals)).T
 
 
 def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -250,31 +301,3 @@ def grow_in_task(growth: Growth, bins: np.ndarray, entries: Entries) -> Trees:
         if not growth.is_open:
             return growth.finish()
         entries = growth.descend(bins, entries, -1)
-
-
-def grow_across_blocks(
-    growths: Mapping[Hashable, Growth],
-    blocks: Blocks,
-    at_roots: Callable[[Hashable, Any], tuple[np.ndarray, Entries] | None],
-) -> dict[Hashable, Trees]:
-    """Grow batches of trees on partitioned cells, with one pass per level for all of them.
-
-    ``at_roots`` gives a block's bins and entries for a batch, or None if the block belongs to another source.
-    Executors add up the histograms and choose the splits, so only the choices come back.
-    """
-
-    def histograms(growing: Mapping[Hashable, Growth], block: Any) -> dict[Hashable, np.ndarray]:
-        found = {}
-        for key, growth in growing.items():
-            if (start := at_roots(key, block)) is not None:
-                bins, entries = start
-                for level in range(len(growth.routes)):
-                    entries = growth.descend(bins, entries, level)
-                found[key] = growth.histogram(bins, entries)
-        return found
-
-    while growing := {key: growth for key, growth in growths.items() if growth.is_open}:
-        choices = blocks.total(partial(histograms, growing), lambda key, total: growing[key].choose(total))
-        for key, choice in choices.items():
-            growing[key].extend(choice)
-    return {key: growth.finish() for key, growth in growths.items()}

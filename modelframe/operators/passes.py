@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain, groupby, starmap
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -30,6 +32,8 @@ ANY_LABEL = -1
 _CHUNK_VALUES = 1 << 22
 _LEAST_TASK_ROWS = 2000
 _GROUPS_PER_TASK = 2
+_TASKS_PER_CORE = 6
+_MERGES_PER_TASK = 16
 _MERGE_LANES = 32
 _BLOCK_SCHEMA = "label int, payload binary"
 _PARTIAL_SCHEMA = "key string, lane int, payload binary"
@@ -90,7 +94,6 @@ def total_over_rows(
     ship_package(rows.sparkSession)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _keep_freed_memory()
         return _partial_rows(_add_by_key(item for table in chunks(batches) for item in kernel(table)))
 
     return _combine(rows.mapInArrow(summed, _PARTIAL_SCHEMA), None, finish)
@@ -102,29 +105,27 @@ class Blocks:
 
     frame: DataFrame
     partitions: int | None = None
+    changes: tuple[Callable[[Any], Any], ...] = ()
 
     @classmethod
     def pack(
         cls, rows: DataFrame, build: Callable[[pa.Table], Iterable[tuple[int, Any]]], partitions: int | None = None
     ) -> Blocks:
-        """Let ``build`` turn each chunk of rows into labeled blocks, which are cached by the first pass."""
+        """Let ``build`` turn each chunk of rows into labeled blocks.
+
+        The first pass caches them on the executors until ``close``; lost ones are rebuilt from their rows.
+        """
         ship_package(rows.sparkSession)
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in chunks(batches):
                 yield from (_block_row(label, block) for label, block in build(table))
 
-        return cls(rows.mapInArrow(packed, _BLOCK_SCHEMA), partitions).cached()
+        return cls(rows.mapInArrow(packed, _BLOCK_SCHEMA).persist(), partitions)
 
     def map(self, change: Callable[[Any], Any]) -> Blocks:
-        """Replace every block."""
-
-        def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for label, block in zip(batch.column("label").to_pylist(), _payloads([batch])):
-                    yield _block_row(label, change(block))
-
-        return replace(self, frame=self.frame.mapInArrow(changed, _BLOCK_SCHEMA))
+        """Replace every block, whenever it is read."""
+        return replace(self, changes=(*self.changes, change))
 
     def labeled(self, labels: Iterable[int]) -> Blocks:
         """Only the blocks with one of the labels, or with ``ANY_LABEL``."""
@@ -132,39 +133,53 @@ class Blocks:
         wanted = sqltext.array({ANY_LABEL, *labels})
         return replace(self, frame=self.frame.where(f"array_contains({wanted}, label)"))
 
-    def cached(self) -> Blocks:
-        """Keep the blocks on the executors until ``close``; lost ones are rebuilt from their rows."""
-        return replace(self, frame=self.frame.persist())
-
     def stored(self) -> Blocks:
-        """Write the blocks to the shared folder, which ends a long chain of ``map`` calls."""
-        return replace(self, frame=materialize(self.frame))
+        """Write the blocks to the shared folder, which ends a chain of ``map`` calls."""
+        changes = self.changes
+
+        def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from map(_block_row, batch.column("label").to_pylist(), _payloads([batch], changes))
+
+        return Blocks(materialize(self.frame.mapInArrow(changed, _BLOCK_SCHEMA)), self.partitions)
 
     def close(self) -> None:
         self.frame.unpersist()
 
     def total(self, kernel: Callable[[Any], Totals], finish: Finish | None = None) -> Totals:
         """Add up the kernel's results by key."""
+        changes = self.changes
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _keep_freed_memory()
-            return _partial_rows(_add_by_key(item for block in _payloads(batches) for item in kernel(block).items()))
+            results = map(kernel, _payloads(batches, changes))
+            return _partial_rows(_add_by_key(item for result in results for item in result.items()))
 
         return _combine(self.frame.mapInArrow(summed, _PARTIAL_SCHEMA), self.partitions, finish)
 
+    def regroup(
+        self, send: Callable[[Any], Iterable[tuple[int, Any]]], merge: Callable[[int, list], Any], n_groups: int
+    ) -> Blocks:
+        """Let blocks send parts to numbered groups of bounded size, and make one block of each group's parts."""
 
-def run_each(spark: SparkSession, work: Callable[[Any], Any], items: Sequence[Any]) -> list[Any]:
-    """Apply ``work`` to every item on the executors. Items are dealt out in turn, so list the longest first."""
-    ship_package(spark)
-    tasks = max(min(len(items), 3 * spark.sparkContext.defaultParallelism), 1)
+        def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (part for batch in batches for part in zip(*batch.to_pydict().values()))
+            for group, own in groupby(parts, key=itemgetter(0)):
+                yield _block_row(group, merge(group, [pickle.loads(payload) for _, payload in sorted(own)]))
 
-    def done(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _keep_freed_memory()
-        for task in (task for batch in batches for task in batch.column("id").to_pylist()):
-            yield from (_block_row(index, work(items[index])) for index in range(task, len(items), tasks))
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(n_groups, _TASKS_PER_CORE * cores), n_groups // _MERGES_PER_TASK, 1)
+        sent = self.rows(lambda block: starmap(_block_row, send(block)), _BLOCK_SCHEMA)
+        arrived = sent.repartitionById(tasks, "label").sortWithinPartitions("label")
+        return Blocks(arrived.mapInArrow(merged, _BLOCK_SCHEMA), tasks)
 
-    results = spark.range(tasks, numPartitions=tasks).mapInArrow(done, _BLOCK_SCHEMA).toArrow().sort_by("label")
-    return list(_payloads(results.to_batches()))
+    def rows(self, emit: Callable[[Any], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """A table of what ``emit`` makes of every block."""
+        steps = (*self.changes, emit)
+        return self.frame.mapInArrow(lambda batches: chain.from_iterable(_payloads(batches, steps)), schema)
+
+    def collect(self) -> dict[int, Any]:
+        """The blocks that ``regroup`` made, by group. This is for blocks that hold fitted models, not rows."""
+        return {label: pickle.loads(payload) for label, payload in self.frame.collect()}
 
 
 def _combine(partials: DataFrame, partitions: int | None, finish: Finish | None) -> Totals:
@@ -180,17 +195,15 @@ def _combine(partials: DataFrame, partitions: int | None, finish: Finish | None)
     return _add_by_key(pickle.loads(row["payload"]) for row in partials.collect())
 
 
-def _keep_freed_memory() -> None:
-    """Freeing one large array makes the C allocator reuse the pages of temporary arrays instead of returning them."""
-    np.empty(30 << 20, dtype=np.uint8)
-
-
 def _block_row(label: int, block: Any) -> pa.RecordBatch:
     return pa.record_batch({"label": pa.array([label], pa.int32()), "payload": pa.array([pickle.dumps(block)])})
 
 
-def _payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch.column("payload"))
+def _payloads(batches: Iterable[pa.RecordBatch], changes: Iterable[Callable[[Any], Any]] = ()) -> Iterator[Any]:
+    found = (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch.column("payload"))
+    for change in changes:
+        found = map(change, found)
+    return found
 
 
 def _partial_rows(totals: Mapping[Hashable, Any]) -> Iterator[pa.RecordBatch]:

@@ -178,6 +178,8 @@ class TrainingData:
             return SplineBasis.on(found[np.searchsorted(grid, knot_probabilities(deg_free))] if len(found) else [])
 
         def seen(split: int, name: str) -> list[int]:
+            if len(self.by_level(split, name).keys() - {None}) > MOST_LEVELS:
+                raise ValueError(f"{name} has more than {MOST_LEVELS:,} {TOO_MANY_LEVELS}.")
             return [at for at, level in enumerate(self.features[name].levels) if level in self.by_level(split, name)]
 
         designs = []
@@ -232,11 +234,6 @@ class TrainingData:
             return blocks.total(lambda block: dict(statistics(reader.unpack(block, plan))), finish)
         return total_over_rows(rows, lambda table: statistics(reader.read(table, plan)), finish)
 
-    def shuffle(self) -> None:
-        """Make every block of later passes a random sample of its split, for learners that take steps within blocks."""
-        if not self._is_small:
-            self._memo["blocks"] = self.once("shuffled blocks", lambda: self._packed(shuffled=True))
-
     def derive(
         self, emit: Callable[[int, Arrays], Iterable[pa.RecordBatch]], schema: str, held_out: bool = False
     ) -> DataFrame:
@@ -270,18 +267,18 @@ class TrainingData:
         spark = self.frame.sparkSession
         return tasks_for(spark, self._n_rows) <= spark.sparkContext.defaultParallelism
 
-    def _packed(self, shuffled: bool = False) -> Blocks:
-        """Cached blocks. A small table is first spread over the cores in a random order; a large one stays in place."""
+    def _packed(self) -> Blocks:
+        """Cached blocks. A small table is first spread over the cores; a large one stays in place."""
         (rows, reader), spark, tasks = self._selection, self.frame.sparkSession, None
-        if self._is_small or shuffled:
+        if self._is_small:
             tasks, lot = tasks_for(spark, self._n_rows), uniform(0, "blocks", F.expr("struct(*)"))
             if self._n_rows <= 2 * size_bound(spark, GROUP_ROWS):
                 # Here the statistics outweigh the rows, so each task should serve as few splits as possible.
                 rows = (one_row_per_copy(rows) if self.shared else rows).withColumn("_lot", lot)
-                rows = rows.repartitionById(tasks, F.expr(f"int(({SPLIT} + _lot) * {tasks} / {len(self._splits)})"))
+                task = F.expr(f"int(({SPLIT} + _lot) * {tasks} / {len(self._splits)})")
+                rows = rows.repartitionById(tasks, task).drop("_lot")
             else:
-                rows = rows.withColumn("_lot", lot).repartition(tasks)
-            rows = rows.sortWithinPartitions("_lot").drop("_lot")
+                rows = rows.repartition(tasks)
         return self.cleanup.enter_context(closing(Blocks.pack(rows, reader.pack, tasks)))
 
     @cached_property
@@ -296,7 +293,7 @@ class TrainingData:
             .groupBy(SPLIT, "variable", "level", F.col("_label").alias("label"))
             .agg(*map(F.expr, ["count(*) AS n", "avg(_number) AS mean", "var_pop(_number) AS variance"]))
         )
-        return sorted(collect_summary(summary, TOO_MANY_LEVELS, 2 * MOST_LEVELS * len(self._splits)), key=repr)
+        return sorted(collect_summary(summary, f"combinations of splits, classes and {TOO_MANY_LEVELS}"), key=repr)
 
     @cached_property
     def _outcome_by_level(self) -> dict[tuple[int, str], dict[str | None, Moments]]:

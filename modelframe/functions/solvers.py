@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Hashable, Mapping
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
-_log = logging.getLogger(__name__)
-
 _DIFFERENCE_STEP = 1e-4
 
 
+class ConvergenceError(RuntimeError):
+    """A search ran out of steps, so there is no fit to return."""
+
+
 def independent_columns(scatter: np.ndarray, tolerance: float = 1e-9) -> np.ndarray:
     """Mark, in order, the columns of which the earlier marked ones leave at least ``tolerance`` unexplained."""
     scale = np.sqrt(np.diag(scatter))
@@ -68,8 +69,13 @@ def penalized_quadratic(
         excess = np.where(active, -np.inf, np.where(non_negative, force, np.abs(force)) - l1)
         entering = excess.argmax()
         if excess[entering] <= tolerance:
-            break
+            return point
         signs[entering], active[entering] = np.sign(force[entering]), True
+    # Rounding can make the search circle among equally good points, any of which will do.
+    force = pull - curvature @ point
+    excess = np.where(active, np.abs(force - l1 * signs), np.where(non_negative, force, np.abs(force)) - l1)
+    if excess.max(initial=0.0) > 1e6 * tolerance:
+        raise ConvergenceError("The search for penalized coefficients did not settle.")
     return point
 
 
@@ -95,7 +101,7 @@ def minimize_together(
     expand: Callable[[dict[Hashable, np.ndarray]], Mapping[Hashable, Expansion]],
     target: Callable[[Hashable, Expansion], np.ndarray] = newton_target,
     tolerance: float = 1e-13,
-    max_passes: int = 50,
+    max_passes: int = 100,
 ) -> dict[Hashable, Expansion]:
     """Run damped Newton searches for many problems in lockstep, so that they share every pass over the data.
 
@@ -116,7 +122,7 @@ def minimize_together(
             if abs(step @ best[key].hessian @ step) < tolerance:
                 best[key] = best[key]._replace(point=trials.pop(key))
     if trials:
-        _log.warning("%d of %d fits had not converged after %d passes.", len(trials), len(starts), max_passes)
+        raise ConvergenceError(f"{len(trials)} of {len(starts)} fits had not converged after {max_passes} passes.")
     return best
 
 

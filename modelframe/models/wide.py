@@ -5,12 +5,12 @@ one for each wide category, whose levels do not interact and so are all updated
 
 A few sweeps settle almost everything. What remains are *islands*: small levels of different categories that mostly
 meet each other and would go on pushing each other for dozens of sweeps. The sweeps label them on the way, and each
-island's few rows are then brought together and settled inside a task.
+island's few rows are then brought together and settled inside a task. An island with more rows than a group may hold
+is left to the sweeps.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from modelframe.functions import sqltext
 from modelframe.functions.distributions import sigmoid
-from modelframe.functions.solvers import independent_columns
+from modelframe.functions.solvers import ConvergenceError, independent_columns
 from modelframe.functions.sqltext import quote
 from modelframe.models.base import SCORES, Feature, Model
 from modelframe.models.design import Standardized
@@ -33,9 +33,7 @@ from modelframe.operators.joins import MeasuredTable, lookup
 from modelframe.operators.passes import as_matrix, chunks, total_over_rows
 from modelframe.operators.resamples import SPLIT
 from modelframe.operators.wrangle import complete_rows
-from modelframe.runtime import concurrently, materialize
-
-_log = logging.getLogger(__name__)
+from modelframe.runtime import GROUP_ROWS, concurrently, materialize, size_bound
 
 # A level with one outcome only has no finite effect; these log-odds stand in for it.
 _CERTAIN = 20
@@ -112,8 +110,7 @@ class WideLogisticRegression(Learner):
                 return model
             if sweep >= _SWEEPS_BEFORE_ISLANDS and len(self.wide) > 1:
                 model = _settle_islands(rows, model, self.tolerance / 5)
-        _log.warning("A level's mean probability was still off by %.3g after %d sweeps.", gap, self.max_sweeps)
-        return model
+        raise ConvergenceError(f"A level's mean probability was still off by {gap:.3g} after {self.max_sweeps} sweeps.")
 
 
 def _state(name: str) -> str:
@@ -182,7 +179,10 @@ def _settle_islands(rows: DataFrame, model: WideLogisticModel, settled_gap: floa
         inputs.append(f"string({quote(name)}) AS level_{at}")
         inputs.append(f"IF({_state(name)}.island IS NULL, 0, {_state(name)}.size) AS size_{at}")
     islands = model.with_levels(rows).selectExpr("_event", f"{model.log_odds_sql()} AS log_odds", *inputs)
-    together = islands.where("island IS NOT NULL").repartition("island").sortWithinPartitions("island")
+    islands = materialize(islands.where("island IS NOT NULL"))
+    giants = islands.groupBy("island").count().where(F.col("count") > size_bound(rows.sparkSession, GROUP_ROWS))
+    small = lookup(islands, giants, ["island"], frequency="count").where("count IS NULL").drop("count")
+    together = small.repartition("island").sortWithinPartitions("island")
     categories = len(model.levels)
 
     def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from modelframe.functions import sqltext
+from modelframe.functions.randomness import random_index
 from modelframe.functions.scalar import column
 from modelframe.runtime import BROADCAST_BYTES, materialize, size_bound
 
 _MOST_HOT_KEYS = 10_000
 _MOST_INLINED_KEYS = 64
+_STREAM_SALTS = 16
 _BYTES_PER_FIELD = 16
 
 
@@ -51,13 +53,16 @@ def lookup(
     A table of a measured, small size is broadcast. For a larger one, the rows of the few most frequent keys meet
     a broadcast of just their matches and stay where they are, and only the evenly spread rest is shuffled. If the
     table knows how many of the rows have each key, ``frequency`` gives that as SQL and saves counting them.
+    A stream's frequent keys cannot be counted in advance, so all its keys are split several ways.
     """
     table = table if isinstance(table, MeasuredTable) else MeasuredTable.of(table)
     keyed, matches = _keyed(rows, keys, keep_keys=True), _keyed(table.frame, keys, keep_keys=False)
     if table.fits_broadcast:
         return keyed.join(F.broadcast(matches), "_key", "left").drop("_key")
     if rows.isStreaming:
-        return keyed.join(matches, "_key", "left").drop("_key")
+        salted = keyed.withColumn("_salt", random_index(F.lit(_STREAM_SALTS), 0, "salt", F.expr("string(struct(*))")))
+        copies = matches.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+        return salted.join(copies, ["_key", "_salt"], "left").drop("_key", "_salt")
     counts = matches.selectExpr("_key", f"{frequency} AS count") if frequency else keyed.groupBy("_key").count()
     hot_keys = materialize(counts.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).select("_key"))
     hot_matches = matches.join(F.broadcast(hot_keys), "_key", "left_semi")

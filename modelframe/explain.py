@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from modelframe.functions import sqltext
 from modelframe.functions.scalar import column, equal_width_bin
 from modelframe.operators.metrics import LOWER_IS_BETTER
 from modelframe.operators.ordering import with_random_positions
-from modelframe.operators.wrangle import complete_rows, with_group_aggregates
+from modelframe.operators.wrangle import complete_rows, to_long, with_group_aggregates
 from modelframe.runtime import materialize
 from modelframe.tuning.search import evaluate_predictions
 from modelframe.workflow import FittedWorkflow
@@ -66,6 +67,41 @@ def dependence_profiles(
     return with_group_aggregates(materialize(fitted.transform(varied)), mean, [*by, "grid_no"])
 
 
+def shapley_values(
+    fitted: FittedWorkflow, rows: DataFrame, background: DataFrame, key: str, factors: Mapping[str, Mapping[str, str]]
+) -> DataFrame:
+    """Each raw ``predictor``'s exact ``contribution`` to a linear model's ``pred``, for the rows that it can score.
+
+    Predictors that have not joined yet keep the values of the ``background`` rows, whose mean prediction is the
+    ``baseline``. ``factors`` maps every model input to the raw predictor behind it, or to the two behind a product,
+    each with the processed column that it gives to the input.
+    """
+    model, literal = fitted.model, sqltext.literal
+    weights = dict(zip(model.terms, model.coefficients))
+    effects = model.encoder.effects_sql(model.coefficients[1:])
+    columns = {name: [sqltext.quote(each) for each in factors[name].values()] for name in effects}
+    products = [name for name in effects if len(factors[name]) == 2]
+    averaged = list({model.linear_sql(), *effects.values(), *(each for name in products for each in columns[name])})
+    found = fitted.preprocessor.transform(background).agg(*[F.avg(F.expr(sql)) for sql in averaged]).first()
+    mean = {sql: f"double({literal(value)})" for sql, value in zip(averaged, found)}
+
+    shares = defaultdict(list)
+    for name, effect in effects.items():
+        gap = f"({effect} - {mean[effect]})"
+        for predictor, own, other in zip(factors[name], columns[name], reversed(columns[name])):
+            if name in products:
+                lead = f"{literal(weights[name])} * ({own} * {mean[other]} - {other} * {mean[own]})"
+                shares[predictor].append(f"({gap} + {lead}) / 2")
+            else:
+                shares[predictor].append(gap)
+    predictors = dict.fromkeys(predictor for own in factors.values() for predictor in own)
+    labels = {f"_share_{at}": predictor for at, predictor in enumerate(predictors)}
+    sums = {name: sqltext.add_up(shares[predictor]) for name, predictor in labels.items()}
+    scored = fitted.predict(rows, baseline=mean[model.linear_sql()], **sums)
+    scored = materialize(scored.select(column(key), "baseline", "pred", *labels)).where("pred IS NOT NULL")
+    return to_long(scored, [key, "baseline", "pred"], labels, "predictor", "contribution", "double")
+
+
 def calibration_table(frame: DataFrame, truth: str, estimate: str, bins: int) -> DataFrame:
     """Row count, mean prediction and mean truth in each occupied one of ``bins`` equal ranges of the predictions."""
     pairs = complete_rows(frame, [truth, estimate]).select(column(truth), column(estimate)).toDF("observed", "pred")

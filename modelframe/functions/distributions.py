@@ -1,4 +1,4 @@
-"""Tail areas and quantiles of the normal and Student distributions, for tests and intervals on fitted models."""
+"""Tail areas and quantiles of the normal, Student and F distributions, for tests and intervals on fitted models."""
 
 from __future__ import annotations
 
@@ -41,6 +41,26 @@ def student_quantile(probability: float, degrees: float) -> float:
     return math.copysign(low, probability - 0.5)
 
 
+def f_upper_tail(statistic: float, numerator: float, denominator: float) -> float:
+    """The chance that a value of the F distribution with these degrees of freedom exceeds ``statistic``."""
+    total = denominator + numerator * statistic
+    return _incomplete_beta(denominator / 2, numerator / 2, denominator / total, numerator * statistic / total)
+
+
+def _incomplete_beta(a: float, b: float, x: float, rest: float) -> float:
+    """The regularized incomplete beta function at x, by its continued fraction. ``rest`` is 1 - x."""
+    if x == 0 or rest == 0:
+        return float(rest == 0)
+    if x > (a + 1) / (a + b + 2) and rest < (b + 1) / (a + b + 2):
+        return 1 - _incomplete_beta(b, a, rest, x)
+    fraction = 1.0
+    for m in reversed(range(200 + 10 * math.isqrt(int(min(a, b))))):
+        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
+        fraction = 1 - (a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)) / (1 + even / fraction)
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return math.exp(a * math.log(x) + b * math.log(rest) - log_beta) / (a * fraction)
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probability with the given log-odds, without overflow."""
     return 1 / (1 + np.exp(np.minimum(-log_odds, 80)))

@@ -1,13 +1,12 @@
-"""Learners. Each fits any number of candidates on any number of splits in shared passes over the rows.
-
-Mixed and survival models, which need more than an outcome and predictors, are in ``mixed`` and ``survival``.
-"""
+"""Learners. Each fits any number of candidates on any number of splits in shared passes over the rows."""
 
 from modelframe.models.hinge import HingeRegression
 from modelframe.models.kernel import RadialSVM
 from modelframe.models.linear import LinearRegression, LogisticRegression
+from modelframe.models.mixed import MixedRegression
 from modelframe.models.neural import NeuralNetwork
 from modelframe.models.rules import RuleCommittees
+from modelframe.models.survival import WeibullRegression
 from modelframe.models.training import Learner
 from modelframe.models.trees import BaggedTrees, BoostedTrees, DecisionTree, RandomForest
 from modelframe.models.wide import WideLogisticRegression
@@ -20,9 +19,11 @@ __all__ = [
     "Learner",
     "LinearRegression",
     "LogisticRegression",
+    "MixedRegression",
     "NeuralNetwork",
     "RadialSVM",
     "RandomForest",
     "RuleCommittees",
+    "WeibullRegression",
     "WideLogisticRegression",
 ]

@@ -49,19 +49,23 @@ class Design(Encoder):
 
     def weighted_sum_sql(self, weights: np.ndarray, constant: float) -> str:
         """``constant`` plus the weighted terms, as SQL; null for a row that ``encode`` cannot use."""
-        parts = [sqltext.literal(constant)]
+        return sqltext.add_up([sqltext.literal(constant), *self.effects_sql(weights).values()])
+
+    def effects_sql(self, weights: np.ndarray) -> dict[str, str]:
+        """The sum of each feature's weighted terms, as SQL."""
+        parts = {}
         ends = np.cumsum([len(self._terms_of(feature)) for feature in self.features], dtype=int)
         for feature, own in zip(self.features, np.split(weights, ends)):
             if feature.name in self.seen:
                 effects = dict(zip(self.seen[feature.name], [0.0, *own]))
                 table = sqltext.array(effects.get(code) for code in range(len(feature.levels)))
-                parts.append(f"get(CAST({table} AS array<double>), int({feature.sql()}))")
+                parts[feature.name] = f"get(CAST({table} AS array<double>), int({feature.sql()}))"
             elif feature.name in self.splines:
                 curve = self.splines[feature.name].curve_sql(sqltext.quote(feature.name), own)
-                parts.append(f"IF({feature.sql()} IS NULL, NULL, {curve})")
+                parts[feature.name] = f"IF({feature.sql()} IS NULL, NULL, {curve})"
             else:
-                parts.append(f"{feature.sql()} * {sqltext.literal(own[0])}")
-        return sqltext.add_up(parts)
+                parts[feature.name] = f"{feature.sql()} * {sqltext.literal(own[0])}"
+        return parts
 
     def _terms_of(self, feature: Feature) -> list[str]:
         if feature.name in self.seen:

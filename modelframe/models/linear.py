@@ -15,7 +15,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from modelframe.functions import sqltext
-from modelframe.functions.distributions import normal_two_sided, sigmoid, softplus, student_quantile, student_two_sided
+from modelframe.functions.distributions import (
+    f_upper_tail,
+    normal_two_sided,
+    sigmoid,
+    softplus,
+    student_quantile,
+    student_two_sided,
+)
 from modelframe.functions.solvers import (
     Expansion,
     independent_columns,
@@ -112,6 +119,14 @@ class LinearModel(MatrixModel):
         rows = [(a, b, matrix[i, j]) for i, a in enumerate(self.terms) for j, b in enumerate(self.terms)]
         return small_table(spark, rows, "term_a string, term_b string, covariance double")
 
+    def f_test(self, reduced: LinearModel) -> tuple[int, float | None, float | None]:
+        """Against a least-squares fit of fewer terms to the same rows: the terms lost, F, and its p-value."""
+        lost, spare = len(self.estimates) - len(reduced.estimates), self.degrees_of_freedom
+        if not (lost and spare and self.residual_squares):
+            return lost, None, None
+        statistic = max(reduced.residual_squares / self.residual_squares - 1, 0.0) * spare / lost
+        return lost, statistic, max(f_upper_tail(statistic, lost, spare), _LEAST_P_VALUE)
+
     def interval_half_width_sql(self, level: float = 0.95) -> str:
         """SQL for half the width of a least-squares prediction interval; null if it cannot be estimated."""
         if self.is_logistic:

@@ -11,6 +11,8 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +23,18 @@ from modelframe.functions import sqltext
 from modelframe.functions.scalar import column
 from modelframe.functions.solvers import Expansion, expansion_from_stencil, minimize_together, stencil
 from modelframe.functions.sqltext import literal, quote
+from modelframe.models.base import SCORES, Model
 from modelframe.models.linear import LinearModel, LinearRegression
-from modelframe.models.training import Request, TrainingData
+from modelframe.models.training import REGRESSION, Learner, Request, TrainingData
 from modelframe.operators.joins import MeasuredTable, lookup
 from modelframe.operators.passes import BLOCK_ROWS, Blocks, as_matrix, tasks_for
 from modelframe.operators.resamples import SPLIT
 from modelframe.operators.wrangle import complete_rows
-from modelframe.runtime import small_table
+from modelframe.runtime import concurrently, small_table
 
 
 @dataclass(frozen=True, eq=False)
-class MixedModel:
+class MixedModel(Model):
     """The fixed part, the covariance of a subject's intercept and slope, and those two for each of the ``subjects``."""
 
     fixed: LinearModel
@@ -54,15 +57,40 @@ class MixedModel:
         fixed = self.fixed.coefficient_table(spark).select("term", "estimate")
         return fixed.union(small_table(spark, rows, "term string, estimate double"))
 
-    def transform(self, frame: DataFrame) -> DataFrame:
-        """Add ``pred``. A subject that the fit has not seen gets the fixed part alone."""
+    def score(self, frame: DataFrame) -> DataFrame:
         own = f"coalesce(random_intercept, 0) + coalesce(random_slope, 0) * {sqltext.finite(quote(self.slope))}"
         joined = lookup(frame, self.subjects, [self.subject])
-        return joined.selectExpr(*map(quote, frame.columns), f"{self.fixed.linear_sql()} + {own} AS pred")
+        return joined.selectExpr(*map(quote, frame.columns), f"array({self.fixed.linear_sql()} + {own}) AS {SCORES}")
 
+    def details(self) -> dict[str, str]:
+        return {"pred_population": f"IF({SCORES}[0] IS NULL, NULL, {self.fixed.linear_sql()})"}
 
-def fit_mixed_model(frame: DataFrame, outcome: str, fixed: Sequence[str], slope: str, subject: str) -> MixedModel:
-    """Fit ``outcome = fixed effects + a + b * slope + error`` on the complete rows, with one (a, b) per subject."""
+
+@dataclass(frozen=True)
+class MixedRegression(Learner):
+    """``outcome = fixed effects + a + b * slope + error``, with one (a, b) per subject, fitted on the complete rows.
+
+    ``slope`` and ``subject`` name two of the predictors, and the others are the fixed effects. A subject that the fit
+    has not seen is scored by those alone.
+    """
+
+    slope: str
+    subject: str
+    modes: ClassVar[frozenset[str]] = frozenset({REGRESSION})
+
+    def matrix_columns(self, predictors: Sequence[str]) -> Sequence[str]:
+        return [name for name in predictors if name not in (self.slope, self.subject)]
+
+    @classmethod
+    def fit_all(cls, data: TrainingData, requests: Sequence[Request]) -> list[MixedModel]:
+        def fit(request: Request) -> MixedModel:
+            (split, fixed), learner = request.source, request.learner
+            return _fit(data.frame.where(F.col(SPLIT) == split), data.outcome, fixed, learner.slope, learner.subject)
+
+        return concurrently(data.frame.sparkSession, [partial(fit, request) for request in requests])
+
+
+def _fit(frame: DataFrame, outcome: str, fixed: Sequence[str], slope: str, subject: str) -> MixedModel:
     rows = complete_rows(frame, [outcome, *fixed, slope, subject])
     request = Request(0, tuple(fixed), LinearRegression())
     with closing(TrainingData(rows.withColumn(SPLIT, F.lit(0)), outcome, None, [request.source])) as data:

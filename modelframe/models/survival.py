@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -14,18 +14,21 @@ from modelframe.functions import sqltext
 from modelframe.functions.scalar import column, is_positive
 from modelframe.functions.solvers import Expansion, independent_columns, minimize_together, scaled_inverse
 from modelframe.functions.sqltext import quote
-from modelframe.models.base import Encoder, Feature
+from modelframe.models.base import SCORES, Encoder, Feature, Model
 from modelframe.models.design import Standardized
-from modelframe.models.linear import LinearModel, LinearRegression
-from modelframe.models.training import Request, TrainingData, Work
+from modelframe.models.linear import LinearModel
+from modelframe.models.training import REGRESSION, Learner, Request, TrainingData, Work, grouped
 from modelframe.operators.resamples import SPLIT
 from modelframe.operators.wrangle import complete_rows
 from modelframe.runtime import small_table
 
 
 @dataclass(frozen=True, eq=False)
-class WeibullModel:
-    """The chance of no event by time t is ``exp(-exp((ln t - location) / scale))``, with the stratum's scale."""
+class WeibullModel(Model):
+    """The chance of no event by time t is ``exp(-exp((ln t - location) / scale))``, with the stratum's scale.
+
+    It predicts the expected time to the event. All results are null for a missing predictor or an unknown stratum.
+    """
 
     location: LinearModel
     strata: str | None
@@ -39,11 +42,29 @@ class WeibullModel:
         location = self.location.coefficient_table(spark).select("term", "estimate")
         return location.union(small_table(spark, rows, "term string, estimate double"))
 
-    def transform(self, frame: DataFrame) -> DataFrame:
-        """Add ``pred``, the expected time to the event; null for a missing predictor or an unknown stratum."""
-        factors = {level: sqltext.literal(math.gamma(1 + scale)) for level, scale in self.scales.items()}
-        factor = sqltext.case(_stratum_sql(self.strata), factors)
-        return frame.selectExpr("*", f"exp({self.location.linear_sql()}) * {factor} AS pred")
+    def score(self, frame: DataFrame) -> DataFrame:
+        factor = self._by_stratum(lambda scale: math.gamma(1 + scale))
+        return frame.selectExpr("*", f"array(exp({self.location.linear_sql()}) * {factor}) AS {SCORES}")
+
+    def details(self) -> dict[str, str]:
+        factor = self._by_stratum(lambda scale: math.log(2) ** scale)
+        return {"pred_median": f"exp({self.location.linear_sql()}) * {factor}"}
+
+    def survival_sql(self, time: str) -> str:
+        """SQL for the chance of no event by a time, which is given as SQL."""
+        return f"exp(-exp({self._standardized(time)}))"
+
+    def log_likelihood_sql(self, time: str, status: str) -> str:
+        """SQL for the log of the density at a time if the status is 1, else of the chance of no event by then."""
+        z = self._standardized(time)
+        return f"{status} * ({z} - {self._by_stratum(math.log)} - ln({time})) - exp({z})"
+
+    def _standardized(self, time: str) -> str:
+        return f"((ln({time}) - {self.location.linear_sql()}) / {self._by_stratum(float)})"
+
+    def _by_stratum(self, of_scale: Callable[[float], float]) -> str:
+        values = {level: sqltext.literal(of_scale(scale)) for level, scale in self.scales.items()}
+        return sqltext.case(_stratum_sql(self.strata), values)
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,42 +78,67 @@ class _WithStatus(Encoder):
         return np.hstack([values[:, :2], self.basis.encode(values[:, 2:])])
 
 
-def fit_weibull(
-    frame: DataFrame, time: str, status: str, predictors: Sequence[str], strata: str | None = None
-) -> WeibullModel:
-    """Maximize the likelihood by Newton passes over the complete rows with a positive ``time``.
+@dataclass(frozen=True)
+class WeibullRegression(Learner):
+    """Maximizes the likelihood by Newton passes over the complete rows whose outcome, a time, is positive.
 
-    ``status`` is 1 if the event happened at that time and 0 if it had not happened by then.
+    The column ``status`` is 1 if the event happened at that time and 0 if it had not happened by then; scoring does
+    not need it. ``strata`` names a predictor whose levels each get a scale instead of a coefficient.
     """
-    complete = complete_rows(frame, [*predictors, *filter(None, [strata])])
-    rows = complete.where(is_positive(time) & column(status).isin(0, 1)).selectExpr(
-        *map(quote, predictors),
-        f"ln({quote(time)}) AS _log_time",
-        f"{quote(status)} AS _event",
-        f"{_stratum_sql(strata)} AS _stratum",
-        f"0 AS {SPLIT}",
-    )
-    n_events = 0
-
-    def expand(points: dict[int, np.ndarray]) -> dict[int, Expansion]:
-        nonlocal n_events
-        n_events, *parts = data.total(_negative_log_likelihood, {0: Work(0, encoder, points[0])})[0]
-        return {0: Expansion(points[0], *(part / moments.count for part in parts))}
-
-    with closing(TrainingData(rows, "_log_time", None, [(0, ("_event", "_stratum", *predictors))])) as data:
-        requests = [Request(0, tuple(predictors), LinearRegression())]
-        (design,) = data.designs(requests)
-        (moments,) = data.moments(requests, [design])
-        if moments.count == 0:
-            raise ValueError("There is no complete row with a positive time to fit.")
-        basis = Standardized.of(design, moments, independent_columns(moments.scatter[:-1, :-1]))
-        encoder, levels = _WithStatus(basis, list(data.features.values())), data.features["_stratum"].levels
-        log_scales = np.full(len(levels), math.log(moments.scale()[-1]))
-        best = minimize_together({0: np.r_[moments.mean[-1], np.zeros(basis.width - 1), log_scales]}, expand)[0]
-    covariance = scaled_inverse(best.hessian)[: basis.width, : basis.width] / moments.count
-    location = LinearModel(basis, best.point[: basis.width], covariance, moments.count, float(best.value), math.nan)
-    scales = dict(zip(levels, np.exp(best.point[basis.width :]).tolist()))
-    return WeibullModel(location, strata, scales, int(n_events), -float(best.value) * moments.count)
+
+    status: str
+    strata: str | None = None
+    modes: ClassVar[frozenset[str]] = frozenset({REGRESSION})
+
+    def matrix_columns(self, predictors: Sequence[str]) -> Sequence[str]:
+        return [name for name in predictors if name not in (self.status, self.strata)]
+
+    @classmethod
+    def fit_all(cls, data: TrainingData, requests: Sequence[Request]) -> list[WeibullModel]:
+        models = {}
+        for learner, own in grouped(request.learner for request in requests).items():
+            with closing(learner._log_times(data, [requests[at] for at in own])) as times:
+                models |= zip(own, learner._fit(times, [requests[at] for at in own]))
+        return [models[at] for at in range(len(requests))]
+
+    def _log_times(self, data: TrainingData, requests: Sequence[Request]) -> TrainingData:
+        complete = complete_rows(data.frame, [*data.columns, *filter(None, [self.strata])])
+        rows = complete.where(is_positive(data.outcome) & column(self.status).isin(0, 1)).selectExpr(
+            *map(quote, data.columns),
+            f"ln({quote(data.outcome)}) AS _log_time",
+            f"{quote(self.status)} AS _event",
+            f"{_stratum_sql(self.strata)} AS _stratum",
+            SPLIT,
+        )
+        sources = [(split, ("_event", "_stratum", *names)) for split, names in (each.source for each in requests)]
+        return TrainingData(rows, "_log_time", None, sources)
+
+    def _fit(self, data: TrainingData, requests: Sequence[Request]) -> list[WeibullModel]:
+        designs = data.designs(requests)
+        moments = data.moments(requests, designs)
+        leading = [data.features["_event"], data.features["_stratum"]]
+        levels, n_events, encoders, starts = leading[1].levels, {}, [], {}
+        for at, (design, own) in enumerate(zip(designs, moments)):
+            basis = Standardized.of(design, own, independent_columns(own.scatter[:-1, :-1]))
+            encoders.append(_WithStatus(basis, [*leading, *design.features]))
+            starts[at] = np.r_[own.mean[-1], np.zeros(basis.width - 1), np.full(len(levels), math.log(own.scale()[-1]))]
+
+        def expand(points: dict[int, np.ndarray]) -> dict[int, Expansion]:
+            work = {at: Work(requests[at].split, encoders[at], point) for at, point in points.items()}
+            found = {}
+            for at, (events, *parts) in data.total(_negative_log_likelihood, work).items():
+                n_events[at] = int(events)
+                found[at] = Expansion(points[at], *(part / moments[at].count for part in parts))
+            return found
+
+        def model(at: int, best: Expansion) -> WeibullModel:
+            basis, count, seen = encoders[at].basis, moments[at].count, data.by_level(requests[at].split, "_stratum")
+            covariance = scaled_inverse(best.hessian)[: basis.width, : basis.width] / count
+            location = LinearModel(basis, best.point[: basis.width], covariance, count, float(best.value), math.nan)
+            scales = {level: math.exp(log) for level, log in zip(levels, best.point[basis.width :]) if level in seen}
+            return WeibullModel(location, self.strata, scales, n_events[at], -float(best.value) * count)
+
+        return [model(at, best) for at, best in sorted(minimize_together(starts, expand).items())]
 
 
 def _stratum_sql(strata: str | None) -> str:

@@ -66,8 +66,14 @@ def with_random_positions(
 
 
 def rows_at(frame: DataFrame, order: Sequence[str | Column], positions: Sequence[int]) -> DataFrame:
-    """The rows at the given positions of a sort order, counted from 1."""
-    return with_row_numbers(frame, order, "_position").where(F.col("_position").isin(*positions)).drop("_position")
+    """The rows at the given positions of a sort order, counted from 1. A ``range`` may be of any length."""
+    position = F.col("_position")
+    if isinstance(positions, range) and positions:
+        first, last = sorted([positions[0], positions[-1]])
+        wanted = position.between(first, last) & ((position - first) % positions.step == 0)
+    else:
+        wanted = position.isin(*positions)
+    return with_row_numbers(frame, order, "_position").where(wanted).drop("_position")
 
 
 def _accumulate(frame: DataFrame, order: list[Column], amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:

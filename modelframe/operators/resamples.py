@@ -10,7 +10,7 @@ import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.functions import sqltext
@@ -87,7 +87,9 @@ def one_row_per_copy(shared: DataFrame) -> DataFrame:
     return per_split.selectExpr(f"explode(array_repeat(_position, int(_times))) AS {SPLIT}", *others)
 
 
-def cross_validation(frame: DataFrame, key: str, folds: int = 10, *, seed: int, strata: str | None = None) -> Resamples:
+def cross_validation(
+    frame: DataFrame, key: str, folds: int = 10, *, seed: int, strata: str | Column | None = None
+) -> Resamples:
     """Deal the rows into folds, kept in the column ``fold``, and hold out each fold once."""
     dealt = assign_folds(frame, key, folds, seed=seed, strata=strata)
     return Resamples(dealt, [Split(f"fold != {fold}", f"fold = {fold}") for fold in range(1, folds + 1)])

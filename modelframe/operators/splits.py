@@ -147,12 +147,18 @@ def time_split(frame: DataFrame, date: str, test_days: int) -> DataFrame:
     return frame.withColumn(PART, F.when(column(date).cast("date") > F.lit(last_day), TEST).otherwise(TRAIN))
 
 
-def ordered_split(frame: DataFrame, order: Sequence[str], proportion: float = 0.75) -> DataFrame:
-    """Add ``part``: the first ``floor(proportion * n)`` rows of a sort order are ``train``, the rest ``test``."""
+def ordered_split(
+    frame: DataFrame, order: Sequence[str], proportion: float = 0.75, position: str | None = None
+) -> DataFrame:
+    """Add ``part``: the first ``floor(proportion * n)`` rows of a sort order are ``train``, the rest ``test``.
+
+    ``position`` names a further column for each row's place in that order, from 1.
+    """
     ratio = Fraction(str(proportion))
     early = F.expr(f"_at * {ratio.denominator}BD <= _at_total * {ratio.numerator}BD")
     numbered = with_running_totals(frame, order, {"_at": F.lit(1)})
-    return numbered.withColumn(PART, F.when(early, TRAIN).otherwise(TEST)).drop("_at", "_at_total")
+    split = numbered.withColumn(PART, F.when(early, TRAIN).otherwise(TEST)).drop("_at_total")
+    return split.withColumnRenamed("_at", position) if position else split.drop("_at")
 
 
 def rows_of(split: DataFrame, *parts: str) -> DataFrame:

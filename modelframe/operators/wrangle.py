@@ -135,5 +135,18 @@ def level_dictionary(
     return coded.groupBy(*keys, "n_rows", "share").agg(*codes)
 
 
+def storable_names(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column (``variable``) and non-null ``level``, with a ``column_name`` that no other row has.
+
+    The ``stem`` joins the two in lower case, with an underscore for each run of characters other than ASCII letters
+    and digits. Later levels with the same stem add two underscores, which no stem holds, and their number.
+    """
+    levels = to_long(frame, [], columns, "variable", "level", "string").where("level IS NOT NULL").distinct()
+    stem = F.lower(F.regexp_replace(F.concat_ws("_", "variable", "level"), "[^A-Za-z0-9]+", "_"))
+    numbered = with_row_numbers(levels.withColumn("stem", stem), ["variable", "level"], "_number", ["stem"])
+    name = F.concat_ws("__", "stem", F.when(F.col("_number") > 1, F.col("_number")))
+    return numbered.select("variable", "level", "stem", name.alias("column_name"))
+
+
 def _is_float(field: StructField) -> bool:
     return isinstance(field.dataType, (DoubleType, FloatType))

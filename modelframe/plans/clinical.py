@@ -5,12 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelframe.models.mixed import fit_mixed_model
-from modelframe.models.survival import fit_weibull
-from modelframe.plans.outputs import deliver
+from modelframe.functions.scalar import is_positive
+from modelframe.models import MixedRegression, WeibullRegression
+from modelframe.operators.metrics import regression_metrics, summarize_resamples
+from modelframe.operators.resamples import cross_validation
+from modelframe.operators.splits import PART, TEST, TRAIN, rows_of
+from modelframe.operators.wrangle import complete_rows, present_sql, to_long, with_group_aggregates
+from modelframe.plans.outputs import deliver, reloaded
+from modelframe.runtime import new_work_folder, store_columns, union_all
 from modelframe.sources.tables import read_table
+from modelframe.workflow import Preprocessor, Workflow
 
-__all__ = ["growth_mixed_model", "trial_weibull_survival"]
+__all__ = ["growth_mixed_model", "growth_visit_forecast", "trial_survival_cross_validation", "trial_weibull_survival"]
+
+_VISIT_INPUTS = ("sex", "age", "subject_id")
+_GROWTH = Workflow(Preprocessor(outcome="distance", predictors=_VISIT_INPUTS), MixedRegression("age", "subject_id"))
+_SURVIVAL = Workflow(Preprocessor(outcome="futime", predictors=["age", "rx"]), WeibullRegression("fustat", strata="rx"))
+_DAYS_PER_YEAR = 365
 
 
 def growth_mixed_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,16 +29,39 @@ def growth_mixed_model(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes those two for each child as ``subjects``.
     """
-    visits = read_table(spark, data_dir, "growth_visits")
-    model = fit_mixed_model(visits, "distance", fixed=["sex"], slope="age", subject="subject_id")
+    model = _GROWTH.fit(read_table(spark, data_dir, "growth_visits")).model
     counts = {"n_visits": model.fixed.n_rows, "n_subjects": model.n_subjects}
     terms = model.term_table(spark).withColumns({name: F.lit(count).cast("long") for name, count in counts.items()})
     return deliver(terms, output_dir, lambda: {"subjects": model.subjects})
 
 
+def growth_visit_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict every visit, with and without the child's own effects, from a saved model of the earlier visits.
+
+    Each child's latest complete visits are ``test``, and incomplete ones are ``new``. Writes the ``model`` and the
+    ``test_metrics`` of both predictions.
+    """
+    output_dir = output_dir or new_work_folder(spark, "growth-forecast")
+    visits = read_table(spark, data_dir, "growth_visits")
+    complete = F.expr(" AND ".join(present_sql(visits.schema[name]) for name in ("distance", *_VISIT_INPUTS)))
+    visits = with_group_aggregates(visits, {"last_age": F.max(F.when(complete, F.col("age")))}, ["subject_id"])
+    part = F.when(complete, F.when(F.col("age") == F.col("last_age"), TEST).otherwise(TRAIN)).otherwise("new")
+    split = store_columns(visits.withColumn(PART, part))
+    fitted = reloaded(_GROWTH.fit(rows_of(split, TRAIN)), output_dir)
+
+    scored = fitted.augment(split.withColumnRenamed("distance", "measured"))
+    kinds = {"pred_population": "population", "pred": "subject"}
+    tested = to_long(rows_of(scored, TEST), ["measured"], kinds, "effects", "forecast", "double")
+    return deliver(
+        scored.select("visit_id", PART, *kinds),
+        output_dir,
+        lambda: {"test_metrics": regression_metrics(tested, "measured", "forecast", ["rmse"], ["effects"])},
+    )
+
+
 def trial_weibull_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Weibull regression of time to event on age, with a separate scale for each trial arm."""
-    model = fit_weibull(read_table(spark, data_dir, "trial_patients"), "futime", "fustat", ["age"], strata="rx")
+    model = _SURVIVAL.fit(read_table(spark, data_dir, "trial_patients")).model
     return model.term_table(spark).withColumns(
         {
             "n_patients": F.lit(model.location.n_rows).cast("long"),
@@ -35,3 +69,29 @@ def trial_weibull_survival(spark: SparkSession, data_dir: str) -> DataFrame:
             "log_likelihood": F.lit(model.log_likelihood),
         }
     )
+
+
+def trial_survival_cross_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_folds: int = 10, seed: int = 0
+) -> DataFrame:
+    """Every patient's median time, one-year survival and log-likelihood under the Weibull model of the other folds.
+
+    Writes the mean log-likelihood as ``fold_metrics`` and ``resampled_metrics``, and the ``model`` of all patients.
+    """
+    patients = complete_rows(read_table(spark, data_dir, "trial_patients"), ["age", "rx"])
+    patients = patients.where(is_positive("futime") & F.col("fustat").isin(0, 1))
+    folds = cross_validation(patients, "patient_id", n_folds, seed=seed, strata=F.col("fustat"))
+    scored = union_all(
+        fitted.predict(
+            folds.assessment(number),
+            **fitted.model.details(),
+            prob_one_year=fitted.model.survival_sql(str(_DAYS_PER_YEAR)),
+            log_likelihood=fitted.model.log_likelihood_sql("futime", "fustat"),
+        )
+        for number, fitted in enumerate(_SURVIVAL.fit_each(folds), 1)
+    )
+    predictions = ("pred_median", "prob_one_year", "log_likelihood")
+    scored = store_columns(scored.select("patient_id", "fold", "futime", "fustat", *predictions))
+    per_fold = scored.groupBy("fold").agg(F.avg("log_likelihood").alias("estimate"))
+    reports = {"fold_metrics": per_fold, "resampled_metrics": summarize_resamples(per_fold, [])}
+    return deliver(scored, output_dir, lambda: reports | {"model": _SURVIVAL.fit(patients)})

@@ -1,6 +1,7 @@
 """Frog embryos: resampling, trees and forests for hatching latency, and a deployed model."""
 
 from modelframe.plans.hatching.modeling import (
+    balanced_classifier,
     cross_validated_final_fit,
     deployed_stream_scoring,
     errors_by_reflex,
@@ -17,6 +18,7 @@ from modelframe.plans.hatching.preparation import (
 )
 
 __all__ = [
+    "balanced_classifier",
     "bootstrap_resamples",
     "cross_validated_final_fit",
     "deployed_stream_scoring",

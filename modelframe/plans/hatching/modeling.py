@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelframe.functions import sqltext
-from modelframe.models import DecisionTree, LinearRegression, RandomForest
+from modelframe.models import DecisionTree, LinearRegression, LogisticRegression, RandomForest
+from modelframe.operators.balance import with_downsample_counts, with_upsample_counts
 from modelframe.operators.metrics import regression_metrics
 from modelframe.operators.resamples import cross_validation
 from modelframe.operators.splits import PART, TEST, TRAIN, random_split, rows_of
+from modelframe.operators.wrangle import complete_rows
 from modelframe.plans.hatching.preparation import CATEGORIES, KEY, OUTCOME, TABLE, timed_embryos
 from modelframe.plans.outputs import deliver
 from modelframe.runtime import concurrently, new_work_folder, spread, union_all
-from modelframe.steps import Derive, Drop
+from modelframe.sources.tables import read_table
+from modelframe.steps import Derive, Downsample, Drop, Upsample
 from modelframe.streaming.scoring import score_stream
-from modelframe.tuning import DataStack, final_fit, tune
-from modelframe.workflow import Preprocessor, Workflow
+from modelframe.tuning import DataStack, evaluate_predictions, final_fit, tune
+from modelframe.workflow import Preprocessor, Workflow, fit_together, whole_table
 
 _SEED = 123
 _TRAINING_SHARE = 0.8
@@ -94,6 +97,34 @@ def cross_validated_final_fit(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
+def balanced_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every embryo's chance to hatch under logistic models of the training rows as they are, drawn down and drawn up.
+
+    ``n_down`` and ``n_up`` say how often the latter two saw it. Writes the three models' ``test_metrics``.
+    """
+    label, predictors = "hatched", ["treatment", "reflex", "age"]
+    embryos = complete_rows(read_table(spark, data_dir, TABLE).where(F.col(label).isin("yes", "no")), predictors)
+    split = random_split(embryos.select(KEY, label, *predictors), KEY, _TRAINING_SHARE, seed=_SEED, strata=label)
+    train, test = rows_of(split, TRAIN), rows_of(split, TEST)
+    roles = Preprocessor(outcome=label, event="yes", predictors=predictors)
+    balancing = {"plain": [], "down": [Downsample(KEY, _SEED)], "up": [Upsample(KEY, _SEED)]}
+    workflows = [Workflow(roles.then(*steps), LogisticRegression()) for steps in balancing.values()]
+    models = {name: fitted for name, (fitted,) in zip(balancing, fit_together(workflows, whole_table(train)))}
+
+    counted = with_downsample_counts(train, KEY, label, "n_down", seed=_SEED)
+    scored = union_all([with_upsample_counts(counted, KEY, label, "n_up", seed=_SEED), test])
+    tested = []
+    for name, fitted in models.items():
+        scored = fitted.transform(scored).select(*scored.columns, F.col("prob_yes").alias(f"prob_{name}"))
+        tested.append(fitted.transform(test).withColumn("model", F.lit(name)))
+    metrics = ["sensitivity", "specificity", "roc_auc"]
+    return deliver(
+        scored.select(KEY, PART, label, "n_down", "n_up", *[f"prob_{name}" for name in models]),
+        output_dir,
+        lambda: {"test_metrics": evaluate_predictions(union_all(tested), label, ["yes", "no"], metrics, ["model"])},
+    )
+
+
 def errors_by_reflex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a straight line of latency on age goes wrong: its RMSE, MAE, mean signed error and fit per reflex."""
     embryos = timed_embryos(spark, data_dir)

@@ -4,17 +4,20 @@ from modelframe.plans.homes.modeling import (
     coefficient_covariance,
     coefficient_table,
     design_matrix,
+    drop_one_predictor,
     location_model_set,
     location_tree,
     observed_vs_predicted,
     overfit_report,
     prediction_intervals,
+    price_explanations,
     price_model,
     saved_model_scoring,
 )
 from modelframe.plans.homes.preparation import (
     approximate_profile,
     column_roles,
+    correlation_matrix,
     latitude_smoother,
     price_histogram,
     redundant_columns,
@@ -30,13 +33,16 @@ __all__ = [
     "coefficient_covariance",
     "coefficient_table",
     "column_roles",
+    "correlation_matrix",
     "design_matrix",
+    "drop_one_predictor",
     "latitude_smoother",
     "location_model_set",
     "location_tree",
     "observed_vs_predicted",
     "overfit_report",
     "prediction_intervals",
+    "price_explanations",
     "price_histogram",
     "price_model",
     "redundant_columns",

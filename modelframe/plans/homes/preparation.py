@@ -79,6 +79,13 @@ def approximate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approximate_profile(homes, [PRICE, *_measures(homes)])
 
 
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly log price and the numeric predictors correlate, each pair over the homes that have both."""
+    homes = read_homes(spark, data_dir)
+    numbers = selectors.resolve(selectors.NUMERIC_PREDICTORS, homes.schema, _ROLES)
+    return profile.pairwise_correlations(with_log_price(homes), [LOG_PRICE, *numbers])
+
+
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale prices in 50 equal bins, on the plain scale and on the log scale that removes their skew."""
     scales = {PRICE: "linear", LOG_PRICE: "log10"}

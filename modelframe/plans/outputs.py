@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from modelframe.runtime import concurrently
+from modelframe.runtime import concurrently, new_work_folder
 from modelframe.sources.csv_files import write_csv
 from modelframe.sources.model_store import Saveable
 from modelframe.sources.tables import read_table, write_table
 
 RESULT = "result"
 
+_log = logging.getLogger(__name__)
+
 
 class Csv(NamedTuple):
     """A table to be written as CSV files instead of Parquet."""
@@ -26,15 +29,24 @@ Output = DataFrame | Csv | Saveable
 
 
 def deliver(result: DataFrame, output_dir: str | None, reports: Callable[[], Mapping[str, Output]] = dict) -> DataFrame:
-    """Return a job's main result. Given an output folder, write it there with the job's reports and models.
+    """Write a job's reports and models, and return its main result.
 
-    ``reports`` is called only then, so a caller who wants just the result pays for nothing else.
+    Given an output folder, the result is written there too. Without one, the rest goes to a new folder inside the
+    shared folder, whose name is logged.
     """
-    if output_dir is None:
-        return result
-    outputs = {RESULT: result, **reports()}
-    concurrently(result.sparkSession, [partial(_write, each, output_dir, name) for name, each in outputs.items()])
-    return read_table(result.sparkSession, output_dir, RESULT)
+    spark, outputs = result.sparkSession, dict(reports())
+    folder = output_dir or new_work_folder(spark, "reports")
+    if output_dir:
+        outputs[RESULT] = result
+    concurrently(spark, [partial(_write, each, folder, name) for name, each in outputs.items()])
+    _log.info("Wrote %s to %s.", ", ".join(outputs), folder)
+    return read_table(spark, folder, RESULT) if output_dir else result
+
+
+def reloaded[Fitted: Saveable](model: Fitted, output_dir: str) -> Fitted:
+    """Save a job's ``model`` and load it again, so that the job scores with exactly what it hands over."""
+    model.save(f"{output_dir}/model")
+    return type(model).load(f"{output_dir}/model")
 
 
 def _write(output: Output, folder: str, name: str) -> None:

@@ -4,16 +4,24 @@ from modelframe.plans.passengers.cleaning import cleaned, model_features
 from modelframe.plans.passengers.exploration import (
     age_band_survival,
     column_profile,
+    level_coverage,
     missing_summary,
     outcome_histograms,
     survival_rates,
 )
-from modelframe.plans.passengers.inference import gain_importance, odds_ratios, penalty_path, permutation_importance
+from modelframe.plans.passengers.inference import (
+    gain_importance,
+    name_token_model,
+    odds_ratios,
+    penalty_path,
+    permutation_importance,
+)
 from modelframe.plans.passengers.ingest import csv_round_trip, ingest_manifest_files, ingest_manifest_lines
 from modelframe.plans.passengers.submissions import (
     bagged_submission,
     boosted_grid_search,
     boosted_submission,
+    default_range_search,
     elastic_net_submission,
     forest_submission,
     logistic_submission,
@@ -30,14 +38,17 @@ __all__ = [
     "cleaned",
     "column_profile",
     "csv_round_trip",
+    "default_range_search",
     "elastic_net_submission",
     "forest_submission",
     "gain_importance",
     "ingest_manifest_files",
     "ingest_manifest_lines",
+    "level_coverage",
     "logistic_submission",
     "missing_summary",
     "model_features",
+    "name_token_model",
     "neural_submission",
     "odds_ratios",
     "outcome_histograms",

@@ -34,7 +34,7 @@ STANDARDIZED = FILLED.then(Normalize(), Indicators())
 ALL_NUMERIC = _ROLES.then(Indicators(), ImputeMedian())
 
 # A title is the first run of letters that ends in a full stop, such as "Mrs.".
-_TITLE = r"(?<![A-Za-z])[A-Za-z]++\."
+TITLE = r"(?<![A-Za-z])[A-Za-z]++\."
 _TITLES_KEPT = 4
 _TRAVEL_CLASSES = {1: "first", 2: "second", 3: "third"}
 # The age that weighs as much as one more family member.
@@ -64,7 +64,7 @@ def clean(labeled: DataFrame, holdout: DataFrame | None = None) -> DataFrame:
     shared_tickets = rows.where("ticket IS NOT NULL").groupBy("source", "ticket").count().where("count > 1")
 
     def with_titles_and_ages() -> DataFrame:
-        titled = with_finite_numbers(rows).withColumn("title", first_match("full_name", _TITLE))
+        titled = with_finite_numbers(rows).withColumn("title", first_match("full_name", TITLE))
         lumped = lump_levels(titled, "title", _TITLES_KEPT, titled.where(is_labeled))
         return fill_with_group_median(lumped, "age", "title", lumped.where(is_labeled))
 

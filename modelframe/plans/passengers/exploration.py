@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelframe.functions.scalar import cut, interval_labels
+from modelframe.functions.scalar import cut, first_match, interval_labels
 from modelframe.operators import profile
 from modelframe.operators.joins import lookup
 from modelframe.operators.ordering import with_ranks
@@ -15,6 +15,7 @@ from modelframe.plans.passengers.cleaning import (
     LABELED,
     OUTCOME,
     PREDICTORS,
+    TITLE,
     clean,
     read_holdout,
     read_labeled,
@@ -43,6 +44,13 @@ def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def level_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each raw category level occurs among labeled and holdout passengers, to find new and shifted ones."""
+    tables = {LABELED: read_labeled(spark, data_dir), HOLDOUT: read_holdout(spark, data_dir)}
+    titled = {name: table.withColumn("title", first_match("full_name", TITLE)) for name, table in tables.items()}
+    return profile.compare_levels(titled, ["pclass", "sex", "ticket", "cabin", "embarked", "title"])
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, moments, exact quartiles and commonest levels of every cleaned column."""
     return profile.column_profile(store_columns(clean(read_labeled(spark, data_dir)).select(OUTCOME, *PREDICTORS)))

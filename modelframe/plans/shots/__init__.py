@@ -4,14 +4,17 @@ from modelframe.plans.shots.modeling import (
     boosted_early_stopping,
     boosted_search,
     feature_set_comparison,
+    hashed_player_model,
     indicator_logistic,
     partial_dependence,
+    pooling_grid_search,
     spline_search_final_fit,
     stream_scoring,
 )
 from modelframe.plans.shots.preparation import (
     class_rebalance,
     geometry_features,
+    indicator_names,
     indicator_screening,
     level_codes,
     player_effects,
@@ -28,12 +31,15 @@ __all__ = [
     "class_rebalance",
     "feature_set_comparison",
     "geometry_features",
+    "hashed_player_model",
     "indicator_logistic",
+    "indicator_names",
     "indicator_screening",
     "level_codes",
     "partial_dependence",
     "player_effects",
     "player_hashing",
+    "pooling_grid_search",
     "random_sample",
     "rare_shooter_pooling",
     "spline_search_final_fit",

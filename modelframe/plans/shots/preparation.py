@@ -20,7 +20,7 @@ from modelframe.operators.splits import (
     sample_rows,
     validation_split,
 )
-from modelframe.operators.wrangle import complete_rows, level_dictionary, to_long, with_finite_numbers
+from modelframe.operators.wrangle import complete_rows, level_dictionary, storable_names, to_long, with_finite_numbers
 from modelframe.plans.outputs import deliver
 from modelframe.runtime import store_columns
 from modelframe.sources.tables import read_table
@@ -44,7 +44,7 @@ GEOMETRY = Derive(
 )
 POOL_SHOOTERS = PoolRare("shooter", threshold=0.001)
 
-_HASH_BUCKETS = 64
+HASH_BUCKETS = 64
 
 
 def distinct_shots(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -114,6 +114,11 @@ def level_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.withColumnRenamed("n_rows", "n_shots")
 
 
+def indicator_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable and unique column name, safe in any storage, for the indicator of every level of the categories."""
+    return storable_names(read_table(spark, data_dir, "shots"), [*PLAYERS, *SITUATION])
+
+
 def rare_shooter_pooling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every shot's shooter, or ``other`` for one with under 0.1% of the reviewed shots. Writes ``kept_shooters``."""
     shots = store_columns(distinct_shots(spark, data_dir, ["shooter", OUTCOME]))
@@ -148,7 +153,7 @@ def player_effects(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def player_hashing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For both players of every shot, which of 64 indicators the name switches on. No dictionary is needed."""
-    buckets = [f"{hash_bucket_sql(name, _HASH_BUCKETS)} AS {name}_bucket" for name in PLAYERS]
+    buckets = [f"{hash_bucket_sql(name, HASH_BUCKETS)} AS {name}_bucket" for name in PLAYERS]
     return distinct_shots(spark, data_dir, PLAYERS).selectExpr("*", *buckets)
 
 

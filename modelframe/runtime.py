@@ -55,15 +55,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup_lock:
-        active = context.getCheckpointDir()
-        folder = spark.conf.get("spark.checkpoint.dir", None) or active
-        if folder is None:
-            if context.master.partition("[")[0] != "local":
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if context.getCheckpointDir() is None:
+            if configured is None and context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="modelframe-")
-        if active is None:
-            context.setCheckpointDir(folder)
-    return folder
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="modelframe-"))
+    return configured or context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:

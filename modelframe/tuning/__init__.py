@@ -7,6 +7,8 @@ from modelframe.tuning.grids import (
     candidates,
     cross_workflows,
     crossing,
+    default_ranges,
+    range_table,
     regular_grid,
     spread_grid,
 )
@@ -25,9 +27,11 @@ __all__ = [
     "candidates",
     "cross_workflows",
     "crossing",
+    "default_ranges",
     "evaluate_predictions",
     "final_fit",
     "race",
+    "range_table",
     "regular_grid",
     "spread_grid",
     "tune",

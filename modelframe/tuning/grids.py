@@ -9,8 +9,10 @@ from itertools import product
 from typing import Any
 
 import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
 from modelframe.models.training import Learner
+from modelframe.runtime import small_table
 from modelframe.workflow import Preprocessor, Workflow
 
 Grid = Sequence[Mapping[str, Any]]
@@ -39,6 +41,47 @@ class Range:
         return min(math.floor(value), self.high) if whole else float(min(value, self.high))
 
 
+# The usual search range of each setting. That of ``mtry`` depends on the table.
+DEFAULT_RANGES = {
+    "trees": Range(1, 2000),
+    "tree_depth": Range(1, 15),
+    "min_n": Range(2, 40),
+    "learn_rate": Range(1e-3, 10**-0.5, log=True),
+    "loss_reduction": Range(1e-10, 10**1.5, log=True),
+    "cost_complexity": Range(1e-10, 0.1, log=True),
+    "penalty": Range(1e-10, 1.0, log=True),
+    "mixture": Range(0.0, 1.0),
+    "hidden_units": Range(1, 10),
+    "epochs": Range(10, 1000),
+    "dropout": Range(0.0, 0.9),
+    "cost": Range(2.0**-10, 2.0**5, log=True),
+    "rbf_sigma": Range(1e-10, 1.0, log=True),
+    "prod_degree": Range(1, 2),
+    "neighbors": Range(0, 9),
+    "deg_free": Range(1, 15),
+    "num_comp": Range(1, 4),
+}
+
+
+def default_ranges(
+    settings: Iterable[str], n_columns: int | None = None, overrides: Mapping[str, Range] | None = None
+) -> dict[str, Range]:
+    """The range of each setting: the one in ``overrides``, or its default. ``mtry`` reaches up to ``n_columns``."""
+    settings, overrides = list(settings), dict(overrides or {})
+    known = DEFAULT_RANGES | ({"mtry": Range(1, n_columns)} if n_columns else {}) | overrides
+    if unknown := [name for name in settings if name not in known]:
+        raise ValueError(f"There is no default range for {', '.join(unknown)}.")
+    if unused := [name for name in overrides if name not in settings]:
+        raise ValueError(f"A range was given for {', '.join(unused)}, which is not tuned.")
+    return {name: known[name] for name in settings}
+
+
+def range_table(spark: SparkSession, ranges: Mapping[str, Range]) -> DataFrame:
+    """One row per setting with the ends and the scale of its range."""
+    rows = [(name, float(span.low), float(span.high), span.log) for name, span in ranges.items()]
+    return small_table(spark, rows, "setting string, low double, high double, log_scale boolean")
+
+
 def crossing(**values: Iterable[Any]) -> Grid:
     """Every combination of the distinct values of each setting."""
     return [dict(zip(values, combination)) for combination in product(*map(dict.fromkeys, values.values()))]

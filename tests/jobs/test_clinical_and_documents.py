@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from modelframe.plans import clinical, documents
-from tests.support import indicators, output, with_intercept
+from modelframe.workflow import FittedWorkflow
+from tests.support import indicators, least_squares, output, to_pandas, to_spark, with_intercept
 
 
 def assert_local_maximum(function, point, step):
@@ -55,3 +56,45 @@ def test_weibull_model_maximizes_the_likelihood(tables):
 def test_token_features_match_their_sql(tables, tmp_path):
     tables.assert_matches(documents.token_features, documents.TOKEN_FEATURES_SQL, tmp_path)
     assert len(output(tmp_path, "vocabulary")) == 100
+
+
+def test_visit_forecasts_use_each_childs_earlier_visits(spark, tables, tmp_path):
+    visits = tables["growth_visits"].set_index("visit_id").sort_index()
+    found = tables.run(clinical.growth_visit_forecast, tmp_path).set_index("visit_id").sort_index()
+    used = visits.dropna()
+    latest = used.age == used.groupby("subject_id").age.transform("max")
+    parts = latest.map({True: "test", False: "train"}).reindex(visits.index).fillna("new")
+    assert found.part.tolist() == parts.tolist()
+
+    model = FittedWorkflow.load(str(tmp_path / "model")).model
+    own = to_pandas(model.subjects).set_index("subject_id").reindex(visits.subject_id).fillna(0).to_numpy()
+    population = visits.sex.map(dict(zip(["female", "male"], np.cumsum(model.fixed.coefficients)))) + 0 * visits.age
+    assert model.fixed.n_rows == (~latest).sum()
+    np.testing.assert_allclose(found.pred_population, population)
+    np.testing.assert_allclose(found.pred, population + own[:, 0] + own[:, 1] * visits.age)
+    errors = output(tmp_path, "test_metrics").set_index("effects").estimate
+    assert errors["subject"] < errors["population"]
+
+
+def test_held_out_survival_comes_from_the_other_folds(spark, tables, tmp_path):
+    patients = tables["trial_patients"].dropna().query("futime > 0").set_index("patient_id").sort_index()
+    found = tables.run(clinical.trial_survival_cross_validation, tmp_path).set_index("patient_id").sort_index()
+    assert found.index.equals(patients.index)
+    assert np.ptp(found.fold.value_counts()) <= 1
+    assert all(np.ptp(folds.value_counts()) <= 1 for _, folds in found.groupby("fustat").fold)
+
+    def predicted(rows, parameters):
+        location, scale = parameters[0] + parameters[1] * rows.age, np.where(rows.rx == 1, *parameters[2:])
+        z = (np.log(rows.futime) - location) / scale
+        likelihood = rows.fustat * (z - np.log(scale * rows.futime)) - np.exp(z)
+        return np.exp(location) * np.log(2) ** scale, np.exp(-np.exp((np.log(365) - location) / scale)), likelihood
+
+    # The predictions for one fold give away the four parameters of the model that scored it.
+    held_out, scored = patients[found.fold == 3], found[found.fold == 3]
+    scale = np.log(365 / scored.pred_median) / np.log(-np.log2(scored.prob_one_year))
+    location = np.log(scored.pred_median / np.log(2) ** scale)
+    point = np.r_[least_squares(with_intercept(held_out.age), location), scale.groupby(held_out.rx).median()]
+    assert_local_maximum(lambda parameters: predicted(patients[found.fold != 3], parameters)[2].sum(), point, 1e-5)
+    np.testing.assert_allclose(scored.iloc[:, -3:].T, predicted(held_out, point), rtol=1e-6)
+    assert output(tmp_path, "resampled_metrics").n.tolist() == [10]
+    assert FittedWorkflow.load(str(tmp_path / "model")).transform(to_spark(spark, age=[60.0], rx=[1])).first().pred > 0

@@ -4,7 +4,7 @@ import pytest
 
 from modelframe.plans import hatching
 from modelframe.plans.hatching import sql
-from tests.support import output, rmse
+from tests.support import expit, indicators, logistic_fit, output, rmse, with_intercept
 
 CATEGORIES = ["treatment", "reflex", "t_o_d"]
 
@@ -103,3 +103,18 @@ def test_mixed_type_oversampling_evens_out_hatching(tables, embryos, tmp_path):
     assert (base.hatched == found.hatched).all() and (neighbor.hatched == found.hatched).all()
     np.testing.assert_allclose(found.age, base.age + found.gap * (neighbor.age - base.age))
     assert (found[CATEGORIES] == base[CATEGORIES]).to_numpy().mean() > 0.9
+
+
+def test_each_balanced_model_is_fitted_on_the_rows_it_reports(tables, embryos, tmp_path):
+    found = tables.run(hatching.balanced_classifier, tmp_path).set_index("embryo_id").sort_index()
+    used = embryos.dropna(subset=["hatched", "treatment", "reflex", "age"])
+    assert found.index.equals(used.index) and found.n_down.isna().equals(found.part == "test")
+    sizes = found[found.part == "train"].groupby("hatched").agg({"part": "size", "n_down": "sum", "n_up": "sum"})
+    assert sizes.part.to_dict() == (used.hatched.value_counts() * 4 // 5).to_dict()
+    assert set(sizes.n_down) == {sizes.part.min()} and set(sizes.n_up) == {sizes.part.max()}
+    matrix = with_intercept(indicators(used.treatment), indicators(used.reflex), used.age / 86400)
+    for name, copies in {"plain": found.part == "train", "down": found.n_down, "up": found.n_up}.items():
+        rows = np.repeat(np.arange(len(used)), copies.fillna(0).astype(int))
+        coefficients = logistic_fit(matrix[rows], used.hatched.iloc[rows] == "yes")[0]
+        np.testing.assert_allclose(found[f"prob_{name}"], expit(matrix @ coefficients), rtol=1e-7)
+    assert len(output(tmp_path, "test_metrics")) == 9

@@ -1,3 +1,6 @@
+from itertools import combinations
+from math import comb
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -22,21 +25,26 @@ def complete(every_home):
     return every_home.dropna(subset=HOUSE + COORDINATES).query("gr_liv_area > 0")
 
 
-def expected_prices(training, rows):
+def price_terms(training, rows, without=None):
     shares = training.neighborhood.value_counts(normalize=True)
 
     def areas(table):
         return table.neighborhood.where(table.neighborhood.map(shares) >= 0.01, "other")
 
-    def matrix(table):
-        types, size = indicators(
-            table.bldg_type, sorted(set(training.bldg_type))
-        ), np.log10(table[["gr_liv_area"]].values)
-        curves = [natural_spline(table[name], training[name].quantile(np.linspace(0, 1, 21))) for name in COORDINATES]
-        pooled = indicators(areas(table), sorted(set(areas(training))))
-        return with_intercept(table.year_built, size, types, types * size, pooled, *curves)
+    types, size = indicators(rows.bldg_type, sorted(set(training.bldg_type))), np.log10(rows[["gr_liv_area"]].values)
+    terms = {
+        "year_built": rows.year_built,
+        "gr_liv_area": size,
+        "bldg_type": types,
+        "bldg_type gr_liv_area": types * size,
+        "neighborhood": indicators(areas(rows), sorted(set(areas(training)))),
+        **{name: natural_spline(rows[name], training[name].quantile(np.linspace(0, 1, 21))) for name in COORDINATES},
+    }
+    return with_intercept(*(values for names, values in terms.items() if without not in names.split()))
 
-    return matrix(rows) @ least_squares(matrix(training), training.log_price)
+
+def expected_prices(training, rows):
+    return price_terms(training, rows) @ least_squares(price_terms(training, training), training.log_price)
 
 
 @pytest.mark.parametrize(
@@ -91,7 +99,48 @@ def test_overfit_report_shows_the_forest_flattered_by_its_training_rows(tables,
     found = tables.run(homes.overfit_report).set_index(["model", "part"])
     assert found.n_rows["linear"].sum() == found.n_rows["forest"].sum() == complete.log_price.count()
     assert (found.rmse < 0.7 * complete.log_price.std()).all() and (found.rsq > 0.55).all()
-    assert found.rmse["forest", "train"] < found.rmse["forest", "test"]
+    assert found.rmse["forest", "train"] < 0.7 * min(found.rmse["forest", "test"], found.rmse["linear", "train"])
+
+
+def test_each_predictor_is_tested_by_refitting_without_it(tables, complete):
+    found, sold = tables.run(homes.drop_one_predictor).set_index("predictor"), complete.dropna(subset="log_price")
+    matrices = [price_terms(sold, sold, without) for without in [None, *found.index]]
+    full, *reduced = (rmse(sold.log_price, each @ least_squares(each, sold.log_price)) for each in matrices)
+    lost, spare = [matrices[0].shape[1] - each.shape[1] for each in matrices[1:]], len(sold) - matrices[0].shape[1]
+    assert sorted(found.index) == sorted(HOUSE + COORDINATES) and found.df.tolist() == lost
+    np.testing.assert_allclose(found[["rmse_full", "rmse_reduced"]], [(full, each) for each in reduced], rtol=1e-8)
+    np.testing.assert_allclose(found.f_statistic, (np.square(reduced) / full**2 - 1) * spare / lost, rtol=1e-5)
+    assert found.index[found.is_weakest].tolist() == [found.rmse_reduced.idxmin()]
+
+
+def test_contributions_are_shapley_values_over_all_coalitions(tables, complete):
+    found, sold = tables.run(homes.price_explanations), complete.dropna(subset="log_price")
+    coefficients, names = least_squares(price_terms(sold, sold), sold.log_price), HOUSE + COORDINATES
+    home = complete[complete.bldg_type == complete.bldg_type.max()].iloc[0]
+    worth = {
+        frozenset(joined): np.mean(price_terms(sold, sold.assign(**home[list(joined)])) @ coefficients)
+        for size in range(7)
+        for joined in combinations(names, size)
+    }
+    expected = [
+        sum((worth[own | {name}] - worth[own]) / (6 * comb(5, len(own))) for own in worth if name not in own)
+        for name in names
+    ]
+    own = found[found.home_id == home.name].set_index("predictor")
+    np.testing.assert_allclose(own.contribution[names], expected, atol=1e-7)
+    assert len(found) == 6 * len(complete) and found.baseline.unique() == pytest.approx([worth[frozenset()]])
+    totals = found.groupby("home_id").contribution.transform("sum")
+    np.testing.assert_allclose(totals, found.pred - found.baseline, atol=1e-9)
+    np.testing.assert_allclose(found.importance, found.contribution.abs().groupby(found.predictor).transform("mean"))
+
+
+def test_correlations_use_all_homes_that_have_both_values(tables, every_home):
+    found = tables.run(homes.correlation_matrix)
+    numbers = every_home[["log_price", *every_home.loc[:, "year_built":"longitude"]]]
+    pairs, expected = list(combinations(numbers, 2)), numbers.corr()
+    assert list(zip(found.variable_a, found.variable_b)) == pairs and len(pairs) == 78
+    assert found.n_rows.tolist() == [len(numbers[list(pair)].dropna()) for pair in pairs]
+    np.testing.assert_allclose(found.correlation, [expected.loc[pair] for pair in pairs], atol=1e-9)
 
 
 def test_coefficient_table_matches_the_textbook_formulas(tables, every_home):

@@ -1,13 +1,15 @@
 import csv
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from modelframe.plans import passengers
+from modelframe.plans.documents import STOP_WORDS
 from modelframe.plans.passengers import sql
-from modelframe.tuning import FittedStack, crossing
+from modelframe.tuning import FittedStack, Range, crossing
 from tests.support import expit, logistic_fit, output, to_pandas, with_intercept
 
 INTEGERS, REALS = ["passenger_id", "survived", "pclass", "sib_sp", "parch"], ["age", "fare"]
@@ -111,12 +113,13 @@ def test_penalty_path_meets_the_optimality_conditions(tables, problem):
         assert rows.objective.unique() == pytest.approx([expected], rel=1e-9)
 
 
-def test_logistic_submission_is_the_maximum_likelihood_fit(tables, problem, features, tmp_path):
-    found = tables.run(passengers.logistic_submission, tmp_path).set_index("passenger_id").sort_index()
+def test_logistic_submission_is_the_maximum_likelihood_fit(tables, problem, features):
+    found, folder = tables.run_with_reports(passengers.logistic_submission)
+    found = found.set_index("passenger_id").sort_index()
     expected = expit(with_intercept(features.loc["holdout"]) @ logistic_fit(*problem[:2])[0])
     np.testing.assert_allclose(found.prob_yes, expected, rtol=1e-8)
-    check_submission(tmp_path, found)
-    assert output(tmp_path, "test_confusion").n_rows.sum() == output(tmp_path, "test_metrics").n_rows[0]
+    check_submission(folder, found)
+    assert output(folder, "test_confusion").n_rows.sum() == output(folder, "test_metrics").n_rows[0]
 
 
 def test_gain_importance_finds_gender_and_title(tables, features):
@@ -156,20 +159,21 @@ def check_scores(found, clean, folder):
         (passengers.elastic_net_submission, 160, False),
     ],
 )
-def test_the_winner_of_a_search_beats_the_majority(tables, clean, tmp_path, job, candidates, races):
-    check_scores(tables.run(job, tmp_path), clean, tmp_path)
-    ranking = output(tmp_path, "candidates").sort_values("rank")
+def test_the_winner_of_a_search_beats_the_majority(tables, clean, job, candidates, races):
+    found, folder = tables.run_with_reports(job)
+    check_scores(found, clean, folder)
+    ranking = output(folder, "candidates").sort_values("rank")
     assert len(ranking) == candidates and ranking.n.iloc[0] == 5 and (ranking.n < 5).any() == races
 
 
-def test_the_stack_beats_the_majority_and_can_be_reloaded(spark, tables, clean, tmp_path):
-    found = tables.run(passengers.stacked_submission, tmp_path)
-    check_scores(found, clean, tmp_path)
-    assert output(tmp_path, "held_out_probabilities").columns.str.startswith("pred_").sum() == 6
-    chosen = output(tmp_path, "blend_penalties").query("chosen")
-    assert chosen.n_members.tolist() == [(output(tmp_path, "member_weights").weight > 0).sum()]
+def test_the_stack_beats_the_majority_and_can_be_reloaded(spark, tables, clean):
+    found, folder = tables.run_with_reports(passengers.stacked_submission)
+    check_scores(found, clean, folder)
+    assert output(folder, "held_out_probabilities").columns.str.startswith("pred_").sum() == 6
+    chosen = output(folder, "blend_penalties").query("chosen")
+    assert chosen.n_members.tolist() == [(output(folder, "member_weights").weight > 0).sum()]
     holdout = passengers.cleaned(spark, str(tables.folder)).where("source = 'holdout'")
-    reloaded = to_pandas(FittedStack.load(str(tmp_path / "model")).transform(holdout), "passenger_id")
+    reloaded = to_pandas(FittedStack.load(str(folder / "model")).transform(holdout), "passenger_id")
     np.testing.assert_allclose(reloaded.prob_yes, found[found.part == "holdout"].sort_values("passenger_id").prob_yes)
 
 
@@ -182,3 +186,31 @@ def test_grid_search_takes_any_grid(tables, clean, tmp_path):
     held_out = output(tmp_path, "held_out_predictions")
     accuracy = (held_out.survived == held_out.pred_class).groupby([held_out.config, held_out["resample"]]).mean()
     np.testing.assert_allclose(sorted(accuracy.groupby("config").mean()), sorted(found.mean_accuracy))
+
+
+def test_default_ranges_are_covered_evenly_and_can_be_overridden(tables, clean, tmp_path):
+    found = tables.run(passengers.default_range_search, tmp_path, ranges={"trees": Range(1, 60)}).sort_values("rank")
+    assert sorted(found.config) == list(range(1, 31)) == sorted((found.trees + 1) // 2)
+    assert (found.min_n.min(), found.min_n.max(), set(found.mtry), set(found.mtry_max)) == (2, 40, {*range(1, 10)}, {9})
+    assert set(found.n_rows) == {(clean.survived.value_counts() * 3 // 4).sum()}
+    assert found.mean_roc_auc.is_monotonic_decreasing and found.mean_roc_auc.iloc[0] > 0.78
+    assert output(tmp_path, "ranges").set_index("setting").high.to_dict() == {"trees": 60, "min_n": 40, "mtry": 9}
+    assert len(output(tmp_path, "fold_scores")) == 150
+    assert len(output(tmp_path, "held_out_predictions")) == 30 * found.n_rows.iloc[0]
+
+
+def test_the_name_model_is_a_ridge_fit_on_training_tokens(tables, tmp_path):
+    found = tables.run(passengers.name_token_model, tmp_path).sort_values("passenger_id")
+    labeled = tables["passengers"].dropna(subset=["survived", "full_name"])
+    names = [*labeled.full_name, *tables["holdout_passengers"].sort_values("passenger_id").full_name.fillna("")]
+    tokens = [Counter(re.findall(r"[^\W_]+", name.lower())) for name in names]
+    uses = Counter(token for own in tokens[: len(labeled)] for token in own.elements() if token not in STOP_WORDS)
+    vocabulary = sorted(uses, key=lambda token: (-uses[token], token))[:100]
+    counts = np.array([[own[token] for token in vocabulary] for own in tokens])
+    idf = np.log1p(len(labeled) / (counts[: len(labeled)] > 0).sum(axis=0))
+    weights = with_intercept(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) * idf)
+    coefficients = logistic_fit(weights[: len(labeled)], labeled.survived == 1, ridge=0.01)[0]
+    assert found.n_tokens.tolist() == counts[len(labeled) :].sum(axis=1).tolist()
+    np.testing.assert_allclose(found.prob_yes, expit(weights[len(labeled) :] @ coefficients), rtol=1e-7)
+    reported = output(tmp_path, "tokens").set_index("token").loc[vocabulary]
+    np.testing.assert_allclose(reported, np.c_[idf, coefficients[1:]], rtol=1e-6)

@@ -193,3 +193,22 @@ def test_the_stack_forecasts_with_its_weighted_members(tables, days, tmp_path):
     assert reported["stack"] == pytest.approx(check_forecast(found, days)) and "rules" in reported
     assert set(found.n_members) == {len(output(tmp_path, "member_weights"))}
     assert output(tmp_path, "held_out_predictions").columns.str.startswith("pred_").sum() == 35
+
+
+def test_reduced_forecasts_are_fitted_on_the_rows_they_mark(tables, days, tmp_path):
+    found = tables.run(ridership.reduced_training_forecast, tmp_path).set_index("record_id").sort_values("position")
+    used = days.dropna().sort_values("ride_date", kind="stable")
+    n_train = len(used) * 4 // 5
+    assert found.index.equals(used.index) and (found.part == "train").equals(found.position <= n_train)
+    assert found.position[found.in_slice].tolist() == list(range(n_train - n_train // 4 + 1, n_train + 1))
+    assert found.part[found.in_sample].tolist() == ["train"] * (n_train // 4)
+    for name, seen in {"all": found.part == "train", "slice": found.in_slice, "sample": found.in_sample}.items():
+        np.testing.assert_allclose(found[f"pred_{name}"], penalized_forecast(used[seen], used, 0.1, 0.5), rtol=1e-6)
+    assert len(output(tmp_path, "test_metrics")) == 3
+
+
+def test_a_race_without_windows_has_no_winner(spark, tables, tmp_path):
+    recent = spark.read.parquet(str(tables.folder / "station_days.parquet")).where("year(ride_date) = 2019")
+    recent.write.parquet(str(tmp_path / "station_days.parquet"))
+    found = ridership.candidate_race(spark, str(tmp_path)).collect()
+    assert len(found) == 5 and not any(row.is_best or row.n_windows for row in found)

@@ -186,3 +186,34 @@ def test_stream_scoring_gives_one_prediction_per_shot(tables, distinct, player_f
     found = tables.run(shots.stream_scoring, tmp_path).sort_values("shot_id")
     np.testing.assert_allclose(found.prob_yes, player_free_chance(distinct), rtol=1e-8)
     assert found.pred_class.tolist() == [None if np.isnan(p) else "yes" if p >= 0.5 else "no" for p in found.prob_yes]
+
+
+def test_pooling_thresholds_are_tuned_on_a_regular_grid(tables, complete, tmp_path):
+    found = tables.run(shots.pooling_grid_search, tmp_path).set_index(["shooter_per_mille", "goaltender_per_mille"])
+    assert sorted(found.index) == [(a, b) for a in (1, 6, 11, 16, 21) for b in (1, 6, 11, 16, 21)]
+    best = max(found.index, key=lambda pair: (found.roc_auc[pair], pair))
+    assert found.index[found.is_best].tolist() == found.test_roc_auc.dropna().index.tolist() == [best]
+
+    parts = tables.run(shots.three_way_split).set_index("shot_id").part.sort_index()
+    train, pooled = parts == "train", []
+    for name, per_mille in zip(PLAYERS, (6, 16)):
+        kept = complete[name].map(complete[name][train].value_counts()) * 1000 >= per_mille * train.sum()
+        pooled.append(complete[name].where(kept, "rare"))
+        assert found[f"n_{name}s"][6, 16] == complete[name][kept].nunique()
+    matrix = with_intercept(complete[COORDINATES], *map(indicators, [*pooled, *(complete[name] for name in SITUATION)]))
+    event, validation = complete.on_goal == "yes", parts == "validation"
+    scores = matrix[validation] @ logistic_fit(matrix[train], event[train])[0]
+    assert found.roc_auc[6, 16] == pytest.approx(roc_area(event[validation], scores), abs=1e-5)
+    assert found.n_scored[6, 16] == validation.sum()
+
+
+def test_the_hashed_model_is_the_ridge_fit_and_scores_new_shots(tables, distinct, complete):
+    found = tables.run(shots.hashed_player_model).set_index("shot_id").sort_index()
+    assert found.index.equals(distinct.index) and found.index[found.part != "new"].equals(complete.index)
+    rows = distinct.drop(columns="on_goal").dropna().join(found)
+    flags = pd.get_dummies(rows[[*SITUATION, "shooter_bucket", "goaltender_bucket"]].astype(str), dtype=float)
+    train = rows.part == "train"
+    matrix = with_intercept(rows[COORDINATES], flags.loc[:, flags[train].any()])
+    coefficients = logistic_fit(matrix[train], distinct.on_goal[rows.index[train]] == "yes", ridge=0.01)[0]
+    expected = pd.Series(expit(matrix @ coefficients), rows.index).reindex(found.index)
+    np.testing.assert_allclose(found.prob_yes, expected, rtol=1e-7)

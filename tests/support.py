@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -11,6 +12,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from modelframe.runtime import shared_folder
+
 # The columns of each table that are never null, apart from its id, which comes first.
 ALWAYS_FILLED = {
     "shots": ["game_id", "received_at", "shot_time"],
@@ -42,6 +45,14 @@ class Tables:
     def run(self, job, *arguments, **options):
         return to_pandas(job(self.spark, str(self.folder), *map(str, arguments), **options))
 
+    def run_with_reports(self, job, **options):
+        """Run a job without an output folder; also return the folder that it chose for its reports."""
+        shared = Path(urlparse(shared_folder(self.spark)).path)
+        before = set(shared.glob("reports-*"))
+        result = self.run(job, **options)
+        (folder,) = set(shared.glob("reports-*")) - before
+        return result, folder
+
     def assert_matches(self, job, query, *arguments):
         assert_same_rows(self.run(job, *arguments), self.sql(query))
 
@@ -119,13 +130,13 @@ def least_squares(matrix, outcome):
     return np.linalg.lstsq(matrix / scale, outcome, rcond=1e-13)[0] / scale
 
 
-def logistic_fit(matrix, event):
-    """Coefficients and their covariance by plain Newton steps."""
-    coefficients = np.zeros(matrix.shape[1])
+def logistic_fit(matrix, event, ridge=0.0):
+    """Coefficients and their covariance by plain Newton steps, with a penalty on the standardized slopes."""
+    coefficients, penalty = np.zeros(matrix.shape[1]), ridge * len(matrix) * matrix.var(axis=0)
     for _ in range(30):
         chance = expit(matrix @ coefficients)
-        covariance = np.linalg.inv((matrix.T * (chance * (1 - chance))) @ matrix)
-        coefficients += covariance @ matrix.T @ (np.asarray(event) - chance)
+        covariance = np.linalg.inv((matrix.T * (chance * (1 - chance))) @ matrix + np.diag(penalty))
+        coefficients += covariance @ (matrix.T @ (np.asarray(event) - chance) - penalty * coefficients)
     return coefficients, covariance
 
 

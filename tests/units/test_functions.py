@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelframe.functions import randomness, scalar, selectors, sqltext
-from modelframe.functions.distributions import student_quantile, student_two_sided
+from modelframe.functions.distributions import f_upper_tail, student_quantile, student_two_sided
 from modelframe.functions.solvers import (
+    ConvergenceError,
+    Expansion,
     expansion_from_stencil,
     independent_columns,
     minimize_together,
@@ -129,3 +131,25 @@ def test_newton_searches_cross_a_curved_valley_together():
 
     found = minimize_together({"far": np.array([-1.2, 1.0]), "near": np.array([1.1, 1.1])}, expand)
     np.testing.assert_allclose([each.point for each in found.values()], 1, atol=1e-5)
+
+
+@pytest.mark.parametrize("spare", [3, 40, 70_000])
+@pytest.mark.parametrize("statistic", [0.0, 0.3, 1.0, 9.0, 50.0])
+def test_the_f_distribution_matches_its_special_cases(statistic, spare):
+    assert f_upper_tail(statistic, 1, spare) == pytest.approx(student_two_sided(statistic**0.5, spare), rel=1e-7)
+    assert f_upper_tail(statistic, 2, spare) == pytest.approx((1 + 2 * statistic / spare) ** (-spare / 2), rel=1e-7)
+    assert f_upper_tail(1.0, spare, spare) == pytest.approx(0.5)
+
+
+def test_a_search_that_runs_out_of_passes_raises():
+    def endless_slope(points):
+        return {0: Expansion(points[0], -points[0][0], -np.ones(1), np.eye(1))}
+
+    with pytest.raises(ConvergenceError):
+        minimize_together({0: np.zeros(1)}, endless_slope)
+
+
+def test_keyed_poisson_draws_have_the_right_mean_and_variance():
+    means = np.array([1, 3, 5000])
+    draws = randomness.poisson_draws(means, randomness.scramble(means), randomness.scramble(np.arange(40_000), 7))
+    np.testing.assert_allclose([draws.mean(axis=0), draws.var(axis=0)], [means, means], rtol=0.03)

@@ -1,11 +1,12 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from modelframe import models
-from modelframe.models.mixed import fit_mixed_model
-from modelframe.models.survival import fit_weibull
+from modelframe.functions.solvers import ConvergenceError
 from modelframe.operators.resamples import Resamples, Split
-from modelframe.runtime import BROADCAST_BYTES
+from modelframe.runtime import BROADCAST_BYTES, GROUP_ROWS
 from modelframe.tuning import tune
 from modelframe.workflow import FittedWorkflow, Preprocessor, Workflow
 from tests.support import expit, indicators, logistic_fit, rmse, settings, to_pandas, to_spark, with_intercept
@@ -75,16 +76,74 @@ def test_learners_find_the_planted_shape_and_survive_saving(rows, tmp_path, prep
     [
         (NUMBER, models.DecisionTree(tree_depth=5, cost_complexity=0.001)),
         (THREE_CLASSES, models.DecisionTree(tree_depth=3)),
-        (TWO_CLASSES, models.BoostedTrees(trees=11, tree_depth=2, mtry=2)),
+        (NUMBER, models.RandomForest(trees=30)),
+        (TWO_CLASSES, models.BaggedTrees(trees=5)),
+        (TWO_CLASSES, models.BoostedTrees(trees=11, tree_depth=2, mtry=2, gather_small=True)),
+        (TWO_CLASSES, models.NeuralNetwork(epochs=12, dropout=0.3)),
+        (NUMBER, models.HingeRegression(prod_degree=2)),
+        (NUMBER, models.RuleCommittees(committees=3)),
     ],
+    ids=lambda value: type(value).__name__,
 )
-def test_trees_grown_over_partitions_equal_trees_grown_from_a_broadcast(
-    spark, rows, monkeypatch, preprocessor, learner
-):
-    expected = predictions(preprocessor, learner, rows).filter(regex="^pred$|^prob_")
-    monkeypatch.setattr("modelframe.operators.passes._LEAST_TASK_ROWS", 300)
-    with settings(spark, {BROADCAST_BYTES: "0"}):
-        np.testing.assert_allclose(predictions(preprocessor, learner, rows)[expected.columns], expected, atol=1e-9)
+def test_a_model_does_not_depend_on_size_bounds_partitions_or_order(spark, rows, preprocessor, learner):
+    def scored(table):
+        fitted = Workflow(preprocessor, learner).fit(table.where(TRAINING))
+        return to_pandas(fitted.augment(table.where(NEW)), "id").filter(regex="^pred$|^prob_|^leaf$")
+
+    expected, in_order = scored(rows), rows.repartitionByRange(5, "a").sortWithinPartitions("a")
+    with settings(spark, {BROADCAST_BYTES: "0", GROUP_ROWS: "100"}):
+        np.testing.assert_allclose(scored(in_order), expected, atol=1e-9)
+
+
+def test_a_hinge_is_found_near_the_end_of_sorted_rows(spark, as_if_huge):
+    x = np.linspace(0, 1, 2000)
+    table = to_spark(spark, x=x, y=10 * np.maximum(x - 0.9, 0)).repartitionByRange(8, "x")
+    model = Workflow(Preprocessor(outcome="y", predictors=["x"]), models.HingeRegression()).fit(table).model
+    assert [hinge.knot for (hinge,) in model.terms] == pytest.approx([0.9])
+
+
+def test_boosting_counts_the_size_of_a_leaf_in_rows(rows):
+    model = Workflow(TWO_CLASSES, models.BoostedTrees(trees=4, tree_depth=8, min_n=25)).fit(rows).model
+    table = to_pandas(rows)
+    bins = model.encoder.encode(np.column_stack([table.a, table.b, table.kind.map("pqr".index)]))
+    assert 25 <= np.unique(model.trees.leaves(bins), return_counts=True)[1].min() < 30
+
+
+def test_a_forest_resamples_the_rows_within_one_cell(spark):
+    outcomes = np.repeat(np.arange(10.0), 10)
+    table = to_spark(spark, x=np.ones(100), y=outcomes)
+    model = Workflow(Preprocessor(outcome="y", predictors=["x"]), models.RandomForest(trees=400)).fit(table).model
+    assert model.trees.value.std() == pytest.approx(outcomes.std() / 10, rel=0.15)
+
+
+def test_a_tree_tells_thousands_of_levels_apart(spark):
+    level = np.arange(2500)
+    table = to_spark(spark, level=level.astype(str), y=(level == 1234) * 1.0)
+    roles = Preprocessor(outcome="y", predictors=["level"])
+    found = to_pandas(Workflow(roles, models.DecisionTree(min_n=2)).fit(table).transform(table))
+    np.testing.assert_allclose(found.pred, found.y, atol=1e-12)
+    with pytest.raises(ValueError, match="more than 2,000 category levels"):
+        Workflow(roles, models.LinearRegression()).fit(table)
+
+
+def test_the_neighbor_correction_matches_brute_force(rows):
+    # Some rows come twice, and must then count twice as neighbors.
+    training, new = rows.where("id < 600").union(rows.where("id < 200")), rows.where("id >= 2500")
+    fitted = Workflow(NUMBER, models.RuleCommittees(neighbors=5)).fit(training)
+    committees = fitted.model.committees
+
+    def scores(table):
+        values = np.column_stack([table.a, table.b, table.kind.map("pqr".index)])
+        return np.split(committees.predict(committees.encoder.encode(values)), [1], axis=1)
+
+    cases, found = to_pandas(training), to_pandas(fitted.transform(new))
+    (own, places), (plain, points) = scores(cases), scores(found)
+    distances = np.linalg.norm(points[:, None] - places, axis=2)
+    nearest = np.argsort(distances, axis=1)[:, :5]
+    weights = 1 / (np.take_along_axis(distances, nearest, axis=1) + 0.5)
+    correction = np.average((cases.y.to_numpy() - own[:, 0])[nearest], axis=1, weights=weights)
+    np.testing.assert_allclose(found.pred, plain[:, 0] + correction, atol=1e-9)
+    assert rmse(found.y, found.pred) < rmse(found.y, plain[:, 0])
 
 
 def test_the_large_data_paths_learn_as_well(rows, as_if_huge):
@@ -102,8 +161,8 @@ def test_early_stopping_keeps_the_same_history_over_partitions(spark, rows):
     )
     split = Resamples(rows, [Split(TRAINING, NEW)])
     (whole,) = workflow.fit_each(split)
-    with settings(spark, {BROADCAST_BYTES: "0"}):
-        np.testing.assert_allclose(workflow.fit_each(split)[0].model.history, whole.model.history)
+    (gathered,) = workflow.with_settings(gather_small=True).fit_each(split)
+    np.testing.assert_allclose(gathered.model.history, whole.model.history)
     found = to_pandas(whole.transform(rows.where(NEW)))
     loss = -np.log(np.where(found.ring == "inside", found.prob_inside, found.prob_outside)).mean()
     assert loss == pytest.approx(min(held_out for _, held_out in whole.model.history))
@@ -145,7 +204,7 @@ def test_the_wide_logistic_fit_agrees_with_newtons_method(spark, any_size):
     np.testing.assert_allclose(found.prob_true, expit(matrix @ logistic_fit(matrix, event)[0]), atol=0.005)
 
 
-def test_levels_that_only_meet_each_other_settle_in_a_few_sweeps(spark, caplog):
+def test_levels_that_only_meet_each_other_settle_in_a_few_sweeps(spark):
     # Shooter s always scores on h, so s and g drift apart for ever while their shared rows stay at one half.
     island = [("s", "g", True), ("s", "g", False), ("s", "h", True), ("t", "h", True), ("t", "h", False)]
     mainland = [(f"a{at % 3}", f"b{at % 2}", at % 5 < 2) for at in range(900)]
@@ -156,7 +215,19 @@ def test_levels_that_only_meet_each_other_settle_in_a_few_sweeps(spark, caplog):
         Workflow(Preprocessor(outcome="event", event="true", ids=["id"]), learner).fit(table).transform(table), "id"
     )
     np.testing.assert_allclose(found.prob_true[:5], [0.5, 0.5, 1, 0.5, 0.5], atol=0.01)
-    assert "still off" not in caplog.text
+    with pytest.raises(ConvergenceError):
+        Workflow(Preprocessor(outcome="event", event="true", ids=["id"]), replace(learner, max_sweeps=1)).fit(table)
+
+
+def test_an_island_too_large_for_a_task_is_left_to_the_sweeps(spark, as_if_huge):
+    ring = [(a, (a + step) % 6, at <= (a + 2 * step) % 5) for a in range(6) for step in (0, 1) for at in range(6)]
+    shooter, keeper, event = map(np.array, zip(*ring))
+    table = to_spark(spark, shooter=shooter.astype(str), keeper=keeper.astype(str), event=event)
+    learner = models.WideLogisticRegression(["shooter", "keeper"], tolerance=0.02)
+    fitted = Workflow(Preprocessor(outcome="event", event="true", ids=["id"]), learner).fit(table)
+    found = to_pandas(fitted.transform(table))
+    for name in ("shooter", "keeper"):
+        assert (found.event - found.prob_true).groupby(found[name]).mean().abs().max() < 0.02
 
 
 def test_a_forest_on_two_rows_still_gives_probabilities(spark):
@@ -185,12 +256,13 @@ def test_mixed_model_recovers_planted_variances_beside_one_huge_subject(spark):
     table = to_spark(
         spark, subject=subject, t=time, y=7 + own[subject, 0] + own[subject, 1] * time + random.normal(0, 0.3, 4500)
     )
-    model = fit_mixed_model(table, "y", [], "t", "subject")
-    found = dict(model.term_table(spark).collect())
+    roles = Preprocessor(outcome="y", predictors=["t", "subject"])
+    fitted = Workflow(roles, models.MixedRegression("t", "subject")).fit(table)
+    found = dict(fitted.model.term_table(spark).collect())
     assert found == pytest.approx(
         {"intercept": 7, "sd_intercept": 2, "sd_t": 0.5, "correlation": 0, "sd_residual": 0.3}, abs=0.2
     )
-    scored = to_pandas(model.transform(table))
+    scored = to_pandas(fitted.transform(table))
     assert rmse(scored.y, scored.pred) < 0.3
 
 
@@ -199,6 +271,7 @@ def test_weibull_model_recovers_planted_values_from_censored_times(spark):
     x = random.normal(size=4000)
     time = np.exp(2 + 0.5 * x) * random.weibull(2, 4000)
     table = to_spark(spark, x=x, time=np.minimum(time, 8), seen=(time < 8).astype(int))
-    model = fit_weibull(table, "time", "seen", ["x"])
-    assert dict(model.term_table(spark).collect()) == pytest.approx({"intercept": 2, "x": 0.5, "scale": 0.5}, abs=0.03)
-    assert to_pandas(model.transform(table)).pred.mean() == pytest.approx(time.mean(), rel=0.03)
+    fitted = Workflow(Preprocessor(outcome="time", predictors=["x"]), models.WeibullRegression("seen")).fit(table)
+    found = dict(fitted.model.term_table(spark).collect())
+    assert found == pytest.approx({"intercept": 2, "x": 0.5, "scale": 0.5}, abs=0.03)
+    assert to_pandas(fitted.transform(table)).pred.mean() == pytest.approx(time.mean(), rel=0.03)

@@ -6,9 +6,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from modelframe.models import RandomForest
+from modelframe.operators.joins import lookup
 from modelframe.plans import score_logs
 from modelframe.sources.tables import SchemaError
 from modelframe.steps import EncodeEffects
+from modelframe.streaming.files import append_to_table, read_stream
 from modelframe.streaming.scoring import score_stream
 from modelframe.workflow import FittedWorkflow, Preprocessor, Workflow
 from tests.support import assert_same_rows, to_pandas, to_spark
@@ -89,3 +91,11 @@ def test_running_recall_counts_every_row_once_across_a_crash(spark, tmp_path, mo
         ("f", "L", 0, 1, 0, None, 0.0),
         (None, "M", 1, 1, 1, 1.0, 1.0),
     }
+
+
+def test_a_hot_key_of_a_stream_is_spread_over_tasks(spark, tmp_path, as_if_huge):
+    deliver(tmp_path, "feed", "first", {"id": np.arange(400), "who": ["hot"] * 399 + [None]})
+    stream = read_stream(spark, str(tmp_path), "feed", to_spark(spark, who=[""]).schema)
+    joined = lookup(stream, to_spark(spark, who=["hot", "cold"], effect=[1.0, 2.0]).drop("id"), ["who"])
+    found = to_pandas(append_to_table(joined.selectExpr("*", "spark_partition_id() AS task"), str(tmp_path), "out"))
+    assert (len(found), found.effect.sum()) == (400, 399) and found.task.value_counts().max() < 200

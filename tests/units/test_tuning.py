@@ -13,6 +13,7 @@ from modelframe.tuning import (
     candidates,
     cross_workflows,
     crossing,
+    default_ranges,
     race,
     regular_grid,
     spread_grid,
@@ -99,3 +100,12 @@ def test_shuffling_a_useless_predictor_costs_nothing(folds):
     found = explain.permutation_importance(fitted, folds.frame, "id", ["b", "noise"], "rmse", seed=1)
     importance = {row.predictor: row.importance for row in found.collect()}
     assert importance["b"] > 0.5 and abs(importance["noise"]) < 0.01
+
+
+def test_default_ranges_follow_the_table_and_the_caller():
+    found = default_ranges(["trees", "mtry", "min_n"], n_columns=9, overrides={"min_n": Range(5, 6)})
+    assert found == {"trees": Range(1, 2000), "mtry": Range(1, 9), "min_n": Range(5, 6)}
+    with pytest.raises(ValueError, match="no default range for mtry"):
+        default_ranges(["mtry"])
+    with pytest.raises(ValueError, match="not tuned"):
+        default_ranges(["trees"], overrides={"tree": Range(1, 2)})

@@ -17,9 +17,11 @@ from modelframe.llm.blocks import Block, Blocks
 from modelframe.llm.ragged import from_binary, hashes, to_binary
 from modelframe.llm.rows import readable
 from modelframe.llm.tokenizer import Tokenizer, split_words
-from modelframe.runtime import ship_package, small_table
+from modelframe.runtime import materialize, ship_package, small_table
 
 _TOPIC = "words"
+# A row costs far more than a lookup, so each row of the decoding join takes several ids.
+_IDS_PER_ROW = 8
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 16 << 20) -> DataFrame:
@@ -61,14 +63,18 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     ship_package(spark)
     others = [column(name) for name in encoded.columns if name.lower() not in ("ids", "text")]
     rows = encoded.select(F.struct(*others, F.lit("").alias("text")).alias("row"), "ids")
-    is_last = F.col("position").isNull() | (F.col("position") == F.col("n_ids") - 1)
     schema = StructType().add("row", rows.schema["row"].dataType.toNullable()).add("utf8", BinaryType())
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    runs = F.posexplode_outer(F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_ROW)))
+    rows = rows.withColumn("n_runs", F.size(starts)).select("row", "n_runs", runs.alias("run_no", "run"))
     # The vocabulary bounds the broadcast. Joining to it moves no row, so a text's pieces stay together and in order.
+    pieces = materialize(piece_table(spark, tokenizer))
+    for place in range(_IDS_PER_ROW):
+        named = F.broadcast(pieces.toDF("id", f"piece_{place}"))
+        rows = rows.withColumn("id", F.get("run", place)).join(named, "id", "left")
+    run_bytes = F.concat(*[F.coalesce(f"piece_{place}", F.lit(b"")) for place in range(_IDS_PER_ROW)])
     return (
-        rows.select("row", F.size("ids").alias("n_ids"), "ids")
-        .select("row", "n_ids", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(piece_table(spark, tokenizer)), "id", "left")
-        .select(F.when(is_last, F.col("row")).alias("row"), F.coalesce("piece", F.lit(b"")).alias("piece"))
+        rows.select(F.when(F.col("run_no") == F.col("n_runs") - 1, F.col("row")).alias("row"), run_bytes.alias("piece"))
         .mapInArrow(_concatenate, schema)
         .select(F.col("row").withField("text", readable(F.col("utf8"))).alias("row"))
         .select("row.*")

@@ -18,14 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from modelframe.llm.ragged import bounds_of, from_binary, run_heads, text_batches, to_binary
 from modelframe.llm.rows import keyed_texts
 from modelframe.runtime import ship_package, union_all
 
-_PARCELS = "block long, bucket long, lengths binary, entries binary"
+_PARCELS = "block int, bucket int, lengths binary, entries binary"
 _BATCH_BYTES = 4 << 20
 _OUTPUT_ROWS = 512
 _BLOCKS_PER_CORE = 2
@@ -72,7 +72,7 @@ class Blocks:
         n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 32)).first()[0] or 0
         count = max(-(-n_bytes // block_bytes), _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
         rows = keyed_texts(docs).select(F.xxhash64("key").alias("key_hash"), "key.*", "doc_id", "text")
-        schema = "rank long, text_hash long, doc_id long, block long, packed binary"
+        schema = "rank long, text_hash long, doc_id long, block int, packed binary"
         return cls(rows.mapInArrow(lambda batches: _deal(batches, count), schema), count)
 
     def map(self, task: Callable[[Block], pa.Table], schema: str) -> DataFrame:
@@ -83,10 +83,10 @@ class Blocks:
             result = task(Block(rows, parcels, count))
             return pa.Table.from_batches(result.to_batches(_OUTPUT_ROWS), result.schema)
 
-        grouped = self.rows.groupBy("block")
+        grouped = self._one_per_task(self.rows, "block")
         if not self.parcels:
             return grouped.applyInArrow(lambda rows: run(rows, None), schema)
-        return grouped.cogroup(union_all(self.parcels).groupBy("block")).applyInArrow(run, schema)
+        return grouped.cogroup(self._one_per_task(union_all(self.parcels), "block")).applyInArrow(run, schema)
 
     def join(
         self, topic: str, pose: Callable[[Block], tuple[np.ndarray, pa.Array]], answer: Callable[[pa.Array], pa.Array]
@@ -102,16 +102,19 @@ class Blocks:
             keys, questions = pose(block)
             order, buckets = _by_bucket(keys, count)
             firsts = np.flatnonzero(run_heads(buckets))
-            address = {"block": np.full(len(firsts), block.number), "bucket": buckets[firsts].astype(np.int64)}
+            address = {"block": np.full(len(firsts), block.number, np.int32), "bucket": np.int32(buckets[firsts])}
             return pa.table(address | _wrap(questions.take(order), np.append(firsts, len(order))))
 
         def reply(parcels):
             questions, bounds = _unwrap(parcels)
             return pa.table({"block": parcels["block"], "bucket": parcels["bucket"]} | _wrap(answer(questions), bounds))
 
-        replies = self.map(send, _PARCELS).groupBy("bucket").applyInArrow(reply, _PARCELS)
+        replies = self._one_per_task(self.map(send, _PARCELS), "bucket").applyInArrow(reply, _PARCELS)
         return replace(self, parcels=(*self.parcels, replies.withColumn("topic", F.lit(topic))))
 
+    def _one_per_task(self, frame: DataFrame, number: str) -> GroupedData:
+        return frame.repartitionById(self.count, number).groupBy(number)
+
 
 def _deal(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     """Choose each row's block by its key. Each repeat of a key moves on by one block, so repeats cannot pile up."""
@@ -125,7 +128,7 @@ def _deal(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBa
         packed = [compress(text) for text in batch["text"].cast(pa.binary()).to_numpy(zero_copy_only=False)]
         kept = batch.select(["rank", "text_hash", "doc_id"]).columns
         yield pa.record_batch(
-            [*kept, pa.array(blocks, pa.int64()), pa.array(packed, pa.binary())],
+            [*kept, pa.array(blocks, pa.int32()), pa.array(packed, pa.binary())],
             names=["rank", "text_hash", "doc_id", "block", "packed"],
         )
 

@@ -102,7 +102,20 @@ def _answers(questions: pa.Array, window: int, folder: str) -> pa.Array:
     first_rank = np.full(len(collection.dictionary), np.iinfo(_RANK).max)
     np.minimum.at(first_rank, code, ranks)
 
+    # A piece that has its anchor to itself shares no window with any other, so sorting it would show nothing.
     data, bounds = from_binary(collection.dictionary)
+    runs = anchors.anchor_runs(data, bounds, window)
+    _, anchor, n_runs = np.unique(runs.anchor, return_inverse=True, return_counts=True)
+    related = np.unique(owners(bounds, runs.start[n_runs[anchor] > 1]))
+    masks = np.zeros(len(first_rank), _MASK)
+    if len(related):
+        masks[related] = _later_windows(collection.dictionary.take(related), first_rank[related], window, folder)
+    return to_binary(np.where(ranks > first_rank[code], _ALL_WINDOWS, masks[code]))
+
+
+def _later_windows(pieces: pa.Array, first_rank: np.ndarray, window: int, folder: str) -> np.ndarray:
+    """Sort the suffixes of distinct pieces, and mark the windows that a piece of a lower rank has too."""
+    data, bounds = from_binary(pieces)
     starts_window = np.zeros(len(data) + 1, bool)
     starts_window[ranges(bounds[:-1], np.diff(bounds) - window + 1)] = True
     positions, opens = [], []
@@ -119,7 +132,7 @@ def _answers(questions: pa.Array, window: int, folder: str) -> pa.Array:
     later = first_rank[piece] > earliest
     masks = np.zeros(len(first_rank), _MASK)
     np.bitwise_or.at(masks, piece[later], (1 << (position - bounds[piece])[later]).astype(_MASK))
-    return to_binary(np.where(ranks > first_rank[code], _ALL_WINDOWS, masks[code]))
+    return masks
 
 
 def _cut_out(block: Block, pieces: _Pieces, window: int) -> pa.Table:

@@ -101,7 +101,9 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 def _links(lines: DataFrame, max_edits: int, min_chars: int, bucket_lines: int) -> DataFrame:
     n_edits = banded_edit_distance(F.col("a.line"), F.col("b.line"), max_edits)
     lines = lines.where(F.col("n_chars") >= min_chars)
-    probes = lines.select("line_id", F.inline(_probes(F.col("line"), F.col("n_chars"), max_edits)))
+    # Cutting UTF-8 at a character takes a scan of the line; cutting characters of one width does not.
+    probes = lines.withColumn("utf32", F.encode("line", "UTF-32"))
+    probes = probes.select("line_id", F.inline(_probes(F.col("utf32"), F.col("n_chars"), max_edits)))
     shared = (
         probes.groupBy("bucket")
         .agg(F.count("*").alias("n_probes"), F.expr("any(indexed) AND min(line_id) < max(line_id)").alias("shared"))
@@ -126,7 +128,7 @@ def _links(lines: DataFrame, max_edits: int, min_chars: int, bucket_lines: int)
     )
 
 
-def _probes(line: Column, n_chars: Column, max_edits: int) -> Column:
+def _probes(utf32: Column, n_chars: Column, max_edits: int) -> Column:
     """The index ``bucket`` of each substring that can be a segment of a close line that is no longer than this one.
 
     Lines of similar length share a segment width, so a line probes one or two length classes. Some unchanged segment
@@ -145,7 +147,7 @@ def _probes(line: Column, n_chars: Column, max_edits: int) -> Column:
             start = segment * width if segment <= from_end else n_chars - (from_end + 1) * width
             reach = min(segment, from_end)
             for shift in range(-reach, reach + 1):
-                bucket = F.xxhash64(width, F.lit(segment), F.substring(line, start + shift + 1, width))
+                bucket = F.xxhash64(width, F.lit(segment), F.substring(utf32, 4 * (start + shift) + 1, 4 * width))
                 found.append(F.struct(bucket.alias("bucket"), F.lit(own_class and shift == 0).alias("indexed")))
         return F.array(*found)
 

@@ -104,7 +104,7 @@ def _links(lines: DataFrame, max_edits: int, min_chars: int, bucket_lines: int)
     # Cutting UTF-8 at a character takes a scan of the line; cutting characters of one width does not.
     probes = lines.withColumn("utf32", F.encode("line", "UTF-32"))
     probes = probes.select("line_id", F.inline(_probes(F.col("utf32"), F.col("n_chars"), max_edits)))
-    shared = (
+    shared = materialize_and_release(
         probes.groupBy("bucket")
         .agg(F.count("*").alias("n_probes"), F.expr("any(indexed) AND min(line_id) < max(line_id)").alias("shared"))
         .where("shared")
@@ -112,6 +112,7 @@ def _links(lines: DataFrame, max_edits: int, min_chars: int, bucket_lines: int)
     )
     hits = lookup(probes, shared, ["bucket"], frequency="n_probes").where(F.col("n_probes").isNotNull())
     hits = hits.groupBy("line_id").agg(F.collect_set(F.struct("bucket", "indexed")).alias("hits"))
+    hits = materialize_and_release(hits)
     suspects = materialize_and_release(
         lines.join(hits, "line_id").select("*", F.inline(F.array(_sketch(F.col("line"), max_edits))))
     )

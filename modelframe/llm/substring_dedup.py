@@ -33,7 +33,7 @@ from modelframe.llm.ragged import (
 )
 from modelframe.llm.rows import SPACE, WORD, id_of, keyed_rows, let, readable
 from modelframe.operators.joins import lookup
-from modelframe.runtime import materialize
+from modelframe.runtime import materialize_and_release
 
 _TOPIC = "junctions"
 _EDGE = np.dtype([("hash", "<u8"), ("before", "<u8"), ("after", "<u8"), ("repeated", "?")])
@@ -60,7 +60,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, block_bytes: int = 8 << 20
     """
     if window < 1:
         raise ValueError("A window holds at least one word.")
-    spans = materialize(
+    spans = materialize_and_release(
         Blocks.of(docs, block_bytes)
         .join(anchors.TOPIC, lambda block: anchors.sightings(_walks(block, window).runs), anchors.add_up_sightings)
         .join(_TOPIC, lambda block: _questions(block, window), _junctions)

@@ -46,15 +46,6 @@ class Binning(Encoder):
     def bin_type(self) -> np.dtype:
         return np.min_scalar_type(self.widths.max() - 1)
 
-    def cell_column(self) -> Column:
-        """Each row's cell, as bytes."""
-
-        @F.arrow_udf("binary")
-        def cell(*columns: pa.Array) -> pa.Array:
-            return _as_bytes(self.encode(np.column_stack([each.to_numpy(zero_copy_only=False) for each in columns])))
-
-        return cell(*[F.expr(feature.sql()) for feature in self.features])
-
     def encode(self, values: np.ndarray) -> np.ndarray:
         bins = np.empty(values.shape, dtype=self.bin_type)
         for index, (feature, table, source) in enumerate(zip(self.features, self.tables, values.T)):
@@ -108,6 +99,22 @@ def cell_keys(bins: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(bins).view(f"V{bins.shape[1] * bins.itemsize}").ravel()
 
 
+def cell_column(binnings: Sequence[Binning], position: Column) -> Column:
+    """Each row's cell, as bytes, under the binning at the given position."""
+    features = list(dict.fromkeys(feature for binning in binnings for feature in binning.features))
+
+    @F.arrow_udf("binary")
+    def cell(*columns: pa.Array) -> pa.Array:
+        chosen, *values = (each.to_numpy(zero_copy_only=False) for each in columns)
+        found = np.empty(len(chosen), dtype=object)
+        for at, rows in rows_by_label(chosen, len(chosen)):
+            own = np.column_stack([values[features.index(feature)][rows] for feature in binnings[at].features])
+            found[rows] = np.array(cell_keys(binnings[at].encode(own)).tolist(), dtype=object)
+        return pa.array(found, pa.binary())
+
+    return cell.asNondeterministic()(position, *[F.expr(feature.sql()) for feature in features])
+
+
 def cell_sums(fit: int, bins: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
     """Rows that give a numbered model one or more sums for each cell."""
     columns = {f"_sum_{index}": values.astype(float) for index, values in enumerate(sums.T)}

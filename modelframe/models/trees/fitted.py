@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from modelframe.functions import sqltext
 from modelframe.functions.distributions import sigmoid
 from modelframe.models.base import MODEL_NO, SCORES, MatrixModel, Model, NumberedModels, with_complement
-from modelframe.models.training import BINARY, REGRESSION
-from modelframe.models.trees.cells import Binning, cell_keys
+from modelframe.models.training import BINARY, REGRESSION, grouped
+from modelframe.models.trees.cells import Binning, cell_column, cell_keys
 from modelframe.models.trees.growth import Trees
 from modelframe.operators.joins import MeasuredTable, lookup
 from modelframe.operators.resamples import SPLIT
-from modelframe.runtime import small_table, union_all
+from modelframe.runtime import small_table
 
 _MOST_NODES_AS_SQL = 512
 
@@ -160,11 +160,13 @@ class CellScores(Model):
             fields = ", ".join(f"{sqltext.literal(value)} AS {name}" for name, value in constants.items())
             listed[split, model.binning].append(f"struct({fields})")
         kept = [sqltext.quote(name) for name in keep]
-        rows = union_all(
-            frame.where(F.col(SPLIT) == split)
-            .select(*kept, binning.cell_column().alias("_cell"))
-            .selectExpr("*", f"inline(array({', '.join(models)}))")
-            for (split, binning), models in listed.items()
+        places = grouped(split for split, _ in listed)
+        of_split = ", ".join(f"{split}, {sqltext.array(own)}" for split, own in places.items())
+        models = ", ".join(f"array({', '.join(own)})" for own in listed.values())
+        rows = (
+            frame.selectExpr("*", f"explode(map({of_split})[{SPLIT}]) AS _place")
+            .select(*kept, "_place", cell_column([binning for _, binning in listed], F.col("_place")).alias("_cell"))
+            .selectExpr("*", f"inline(array({models})[_place])")
         )
         _, first = next(iter(fits.values()))
         values = [f"_offset + {name} / _n_trees" for name in first.table.frame.columns[2:]]

@@ -161,15 +161,18 @@ class Growth:
 
     def histogram(self, bins: np.ndarray, entries: Entries) -> np.ndarray:
         """The entries' totals by candidate predictor, open node and bin. Histograms of different cells add up."""
-        features = self._candidates()
+        # Pairs of totals travel as complex numbers, which halves the scattered additions.
+        totals, features = entries.totals, self._candidates()
+        amounts = [np.column_stack(pair).view(complex).ravel() for pair in zip(totals[::2], totals[1::2])]
+        amounts += list(totals[2 * len(amounts) :])
         ends = np.cumsum(self.widths[features]).reshape(features.shape)
-        sums = np.zeros((len(entries.totals), ends[-1, -1]))
+        sums = [np.zeros(ends[-1, -1], dtype=each.dtype) for each in amounts]
         for own, first_slots in zip(features, ends - self.widths[features]):
             slots = _pick(first_slots, entries.node)
             slots += _pick(bins, entries.start + (_pick(own, entries.node) if self._samples else own[0]))
-            for row, amounts in zip(sums, entries.totals):
-                np.add.at(row, slots, amounts)
-        return sums
+            for row, each in zip(sums, amounts):
+                np.add.at(row, slots, each)
+        return np.array([part for row in sums for part in (row.real, row.imag)][: len(totals)])
 
     def choose(self, histogram: np.ndarray) -> Choice:
         """Find the splits with the highest gain; of nearly equal ones, the first."""

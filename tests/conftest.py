@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from modelframe.runtime import BROADCAST_BYTES, GROUP_ROWS
+from modelframe.tuning.grids import DEFAULT_RANGES, Range
 from tests.support import Tables, roughen, settings
 
 
@@ -46,6 +47,12 @@ def tables(request, spark, tmp_path_factory):
     return Tables(spark, roughen(root / "sf0.01", tmp_path_factory.mktemp("tables")))
 
 
+@pytest.fixture
+def fewer_trees(monkeypatch):
+    """Searches with all their candidates and folds, but up to 200 trees instead of 2,000."""
+    monkeypatch.setitem(DEFAULT_RANGES, "trees", Range(20, 200))
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Size bounds so low that small rows take the paths meant for very large ones."""

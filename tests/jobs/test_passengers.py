@@ -159,14 +159,14 @@ def check_scores(found, clean, folder):
         (passengers.elastic_net_submission, 160, False),
     ],
 )
-def test_the_winner_of_a_search_beats_the_majority(tables, clean, job, candidates, races):
+def test_the_winner_of_a_search_beats_the_majority(tables, clean, fewer_trees, job, candidates, races):
     found, folder = tables.run_with_reports(job)
     check_scores(found, clean, folder)
     ranking = output(folder, "candidates").sort_values("rank")
     assert len(ranking) == candidates and ranking.n.iloc[0] == 5 and (ranking.n < 5).any() == races
 
 
-def test_the_stack_beats_the_majority_and_can_be_reloaded(spark, tables, clean):
+def test_the_stack_beats_the_majority_and_can_be_reloaded(spark, tables, clean, fewer_trees):
     found, folder = tables.run_with_reports(passengers.stacked_submission)
     check_scores(found, clean, folder)
     assert output(folder, "held_out_probabilities").columns.str.startswith("pred_").sum() == 6

@@ -154,7 +154,7 @@ def test_spline_search_tests_only_its_winner(tables, tmp_path):
     assert roc_area(tested.on_goal == "yes", tested.prob_yes) == pytest.approx(best.test_roc_auc)
 
 
-def test_boosted_search_ranks_within_each_feature_set(tables, tmp_path):
+def test_boosted_search_ranks_within_each_feature_set(tables, tmp_path, fewer_trees):
     found = tables.run(shots.boosted_search, tmp_path).sort_values("rank")
     assert found.feature_set.value_counts().to_dict() == {"plain": 30, "location": 30}
     for _, areas in found.groupby("feature_set").roc_auc:

@@ -50,8 +50,10 @@ def keyed_rows(docs: DataFrame, *more: Column) -> DataFrame:
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each given key. Among rows with the same id and text, the other columns decide."""
     others = F.to_json(F.col("document").withField("text", F.lit("")))
-    numbered = keyed_rows(docs).withColumn("copy_no", F.row_number().over(Window.partitionBy("key").orderBy(others)))
-    return numbered.where("copy_no = 1").join(keys.select("key"), "key", "left_semi").select("document.*")
+    # Given as plain columns, the key lets the window and the join share one shuffle of the texts.
+    rows, wanted = keyed_rows(docs).select("key.*", "document"), keys.select("key.*")
+    numbered = rows.withColumn("copy_no", F.row_number().over(Window.partitionBy(*wanted.columns).orderBy(others)))
+    return numbered.where("copy_no = 1").join(wanted, wanted.columns, "left_semi").select("document.*")
 
 
 def _key() -> Column:

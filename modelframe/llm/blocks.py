@@ -26,6 +26,7 @@ from modelframe.llm.rows import keyed_texts
 from modelframe.runtime import ship_package, union_all
 
 _PARCELS = "block int, bucket int, lengths binary, entries binary"
+_LEAST_SPLIT_BYTES = 16 << 20
 _BATCH_BYTES = 4 << 20
 _OUTPUT_ROWS = 512
 _BLOCKS_PER_CORE = 2
@@ -65,9 +66,14 @@ class Blocks:
     parcels: tuple[DataFrame, ...] = ()
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int) -> Blocks:
-        """Deal the documents into blocks that hold ``block_bytes`` of text on average, or less."""
+    def of(cls, docs: DataFrame, block_bytes: int | None, split_share: float = 0.5) -> Blocks:
+        """Deal the documents into blocks that hold ``block_bytes`` of text on average, or less.
+
+        By default that is ``split_share`` of the session's file split size, which says how much its tasks can hold.
+        """
         spark = docs.sparkSession
+        split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        block_bytes = block_bytes or int(split_share * max(split_bytes, _LEAST_SPLIT_BYTES))
         ship_package(spark)
         n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 32)).first()[0] or 0
         count = max(-(-n_bytes // block_bytes), _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)

@@ -24,7 +24,7 @@ _TOPIC = "words"
 _IDS_PER_ROW = 8
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 16 << 20) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int | None = None) -> DataFrame:
     """Encode every text as the tokenizer does without added special tokens, truncation or padding.
 
     Returns per row ``doc_id``, ``ids``, and ``id_bytes``: the same ids as little-endian unsigned 32-bit integers.
@@ -50,7 +50,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 16 << 20) -
         lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))
         return pa.table({"doc_id": block.doc_ids, "ids": lists, "id_bytes": to_binary(ids, bounds)})
 
-    blocks = Blocks.of(docs, block_bytes).join(_TOPIC, distinct_words, encode_once)
+    blocks = Blocks.of(docs, block_bytes, split_share=1.0).join(_TOPIC, distinct_words, encode_once)
     return blocks.map(assemble, "doc_id long, ids array<int>, id_bytes binary")
 
 

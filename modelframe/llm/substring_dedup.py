@@ -51,7 +51,7 @@ class _Walks(NamedTuple):
     runs: anchors.Runs
 
 
-def repeated_spans(docs: DataFrame, window: int = 13, block_bytes: int = 8 << 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 13, block_bytes: int | None = None) -> DataFrame:
     """Every occurrence of a compacted path that a document with a smaller id holds too.
 
     Returns the row's ``key`` and ``doc_id``, the span's ``start`` (words before it) and ``n_words``, and
@@ -80,7 +80,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, block_bytes: int = 8 << 20
     )
 
 
-def remove_repeated_spans(docs: DataFrame, window: int = 13, block_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, window: int = 13, block_bytes: int | None = None) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also occur in a document with a smaller id.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_words`` before and ``n_removed``, and as ``document`` the

@@ -42,7 +42,7 @@ class _Pieces(NamedTuple):
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = 50, block_bytes: int = 8 << 20, crowded_runs: int = anchors.MOST_COUNTED
+    docs: DataFrame, window: int = 50, block_bytes: int | None = None, crowded_runs: int = anchors.MOST_COUNTED
 ) -> DataFrame:
     """Remove each byte covered by ``window`` bytes of UTF-8 that also occur in a document with a smaller id.
 

@@ -101,9 +101,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 def _links(lines: DataFrame, max_edits: int, min_chars: int, bucket_lines: int) -> DataFrame:
     n_edits = banded_edit_distance(F.col("a.line"), F.col("b.line"), max_edits)
     lines = lines.where(F.col("n_chars") >= min_chars)
-    # Cutting UTF-8 at a character takes a scan of the line; cutting characters of one width does not.
-    probes = lines.withColumn("utf32", F.encode("line", "UTF-32"))
-    probes = probes.select("line_id", F.inline(_probes(F.col("utf32"), F.col("n_chars"), max_edits)))
+    probes = _probes(lines, max_edits)
     shared = materialize_and_release(
         probes.groupBy("bucket")
         .agg(F.count("*").alias("n_probes"), F.expr("any(indexed) AND min(line_id) < max(line_id)").alias("shared"))
@@ -129,31 +127,36 @@ def _links(lines: DataFrame, max_edits: int, min_chars: int, bucket_lines: int)
     )
 
 
-def _probes(utf32: Column, n_chars: Column, max_edits: int) -> Column:
-    """The index ``bucket`` of each substring that can be a segment of a close line that is no longer than this one.
+def _probes(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Per line, the index ``bucket`` of each substring that can be a segment of a close line that is no longer.
 
     Lines of similar length share a segment width, so a line probes one or two length classes. Some unchanged segment
     has at most as many edits before it, and after it, as it has segments there. So each segment is measured from the
     nearer end of the line and moves by at most that many characters. A line's own segments are ``indexed``.
     """
-    n_segments = max_edits + 1
-
-    def width_for(length: Column) -> Column:
-        return F.floor(F.greatest(length, F.lit(0)) / (n_segments * _WIDTH_STEP)).cast("int") * _WIDTH_STEP
-
-    def probes_of(width: Column, own_class: bool) -> Column:
-        found = []
-        for segment in range(n_segments):
-            from_end = max_edits - segment
-            start = segment * width if segment <= from_end else n_chars - (from_end + 1) * width
-            reach = min(segment, from_end)
-            for shift in range(-reach, reach + 1):
-                bucket = F.xxhash64(width, F.lit(segment), F.substring(utf32, 4 * (start + shift) + 1, 4 * width))
-                found.append(F.struct(bucket.alias("bucket"), F.lit(own_class and shift == 0).alias("indexed")))
-        return F.array(*found)
-
-    own, shorter = width_for(n_chars), width_for(n_chars - max_edits)
-    return F.concat(probes_of(own, True), F.when(shorter < own, probes_of(shorter, False)).otherwise(F.array()))
+    n_segments, n_chars, width = max_edits + 1, F.col("n_chars"), F.col("width")
+    lengths = n_chars, F.greatest(n_chars - max_edits, F.lit(0))
+    widths = [F.floor(length / (n_segments * _WIDTH_STEP)).cast("int") * _WIDTH_STEP for length in lengths]
+    reaches = [min(segment, max_edits - segment) for segment in range(n_segments)]
+    places = [
+        F.struct(F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
+        for segment, reach in enumerate(reaches)
+        for shift in range(-reach, reach + 1)
+    ]
+    segment = F.col("segment")
+    start = F.when(2 * segment <= max_edits, segment * width).otherwise(n_chars - (n_segments - segment) * width)
+    # Cutting UTF-8 at a character takes a scan of the line; cutting characters of four bytes each does not.
+    substring = F.substring("utf32", 4 * (start + F.col("shift")) + 1, 4 * width)
+    return (
+        lines.select("line_id", "n_chars", F.explode(F.array(F.encode("line", "UTF-32"))).alias("utf32"))
+        .select("*", F.posexplode(F.array_distinct(F.array(*widths))).alias("class_no", "width"))
+        .select("*", F.inline(F.array(*places)))
+        .select(
+            "line_id",
+            F.xxhash64(width, segment, substring).alias("bucket"),
+            F.expr("class_no = 0 AND shift = 0").alias("indexed"),
+        )
+    )
 
 
 def _sketch(line: Column, max_edits: int) -> Column:

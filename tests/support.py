@@ -79,13 +79,17 @@ def roughen(source, target):
 @contextmanager
 def settings(spark, values):
     """Session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def to_pandas(frame, sort=None):

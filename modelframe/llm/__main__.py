@@ -1,4 +1,4 @@
-"""The command line for the corpus jobs: read ``documents`` from one folder and write ``result.parquet`` to another."""
+"""The command line for the corpus operators: read ``documents`` from one folder and write to another."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ import argparse
 from collections.abc import Sequence
 
 from modelframe.llm import jobs
+from modelframe.llm.outputs import WRITERS
 from modelframe.runtime import build_session
-from modelframe.sources.tables import write_table
+from modelframe.sources.tables import read_table, write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -15,10 +16,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs.__all__)
     parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="folder for the result")
+    parser.add_argument("--apply", action="store_true", help="write the texts or ids themselves instead of a report")
     options = parser.parse_args(arguments)
+    spark = build_session()
+    if options.apply:
+        WRITERS[options.job](read_table(spark, options.input, "documents"), options.output)
+        return
     job = getattr(jobs, options.job)
     folders = [options.input, options.output] if job is jobs.token_records else [options.input]
-    write_table(job(build_session(), *folders), options.output, "result")
+    write_table(job(spark, *folders), options.output, "result")
 
 
 if __name__ == "__main__":

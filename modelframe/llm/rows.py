@@ -56,6 +56,15 @@ def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return numbered.where("copy_no = 1").join(wanted, wanted.columns, "left_semi").select("document.*")
 
 
+def rewritten_documents(cleaned: DataFrame) -> DataFrame:
+    """The ``document`` of each row that an operator has cut text from, with any ``n_chars`` brought up to date."""
+    document, fields = F.col("document"), cleaned.schema["document"].dataType
+    if "n_chars" in fields.names:
+        recounted = F.when(F.col("n_removed") > 0, F.length("text").cast(fields["n_chars"].dataType))
+        document = document.withField("n_chars", recounted.otherwise(document["n_chars"]))
+    return cleaned.select(document.alias("document")).select("document.*")
+
+
 def _key() -> Column:
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_RANK_WITHOUT_ID))
     text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))

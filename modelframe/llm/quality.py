@@ -57,7 +57,7 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     """The rows that ``judge_documents`` keeps, unchanged and with their repeats."""
     rejected = judge_documents(docs, rules).where(~F.col("kept")).select(F.struct("key", "host").alias("case"))
     rows = keyed_rows(docs, _host(rules)).select(F.struct("key", "host").alias("case"), "document")
-    return rows.join(rejected, "case", "left_anti").select("document.*")
+    return rows.join(rejected.distinct(), "case", "left_anti").select("document.*")
 
 
 def host_verdicts(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -7,18 +7,23 @@ null texts, null ids and repeated rows are read.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframe.llm import jobs
 from modelframe.llm.exact_dedup import drop_exact_duplicates
+from modelframe.llm.files import is_committed
 from modelframe.llm.packing import pack_documents
 from modelframe.llm.quality import drop_low_quality
+from modelframe.llm.rows import rewritten_documents
 from modelframe.llm.simhash import drop_near_duplicates
 from modelframe.llm.substring_dedup import remove_repeated_spans
 from modelframe.llm.tokenizer import Tokenizer
-from modelframe.runtime import new_work_folder
-from modelframe.sources.tables import read_table, write_table
+from modelframe.runtime import build_session, new_work_folder
+from modelframe.sources.tables import read_table, table_path, write_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,11 +46,7 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     No row is dropped, even if nothing of its text is left.
     """
-    document = F.col("document")
-    if "n_chars" in docs.columns:
-        recounted = F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
-        document = document.withField("n_chars", recounted.otherwise(document["n_chars"]))
-    return remove_repeated_spans(docs, jobs.REPEAT_WORDS).select(document.alias("document")).select("document.*")
+    return rewritten_documents(remove_repeated_spans(docs, jobs.REPEAT_WORDS))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,14 +64,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as ``<stage>.parquet`` and read by the next stage.
 
-    The tables go to ``output_dir``, or to a new folder in the shared one.
+    The tables go to ``output_dir``, or to a new folder in the shared one. With ``resume``, the leading stages that an
+    earlier run on the same input completed there are not repeated. Nothing is ever replaced, so whatever that run left
+    of its unfinished stage raises an error until it is cleared away.
     """
     folder = output_dir or new_work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        write_table(stage(spark, docs, sf_dir), folder, name)
+        resume = resume and is_committed(spark, table_path(folder, name))
+        if not resume:
+            write_table(stage(spark, docs, sf_dir), folder, name)
         docs = read_table(spark, folder, name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the tables of the stages")
+    parser.add_argument("--resume", action="store_true", help="go on after the last stage completed in that folder")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.input, options.output, options.resume)
+
+
+if __name__ == "__main__":
+    main()

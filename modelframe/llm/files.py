@@ -1,11 +1,23 @@
-"""Letting tasks open files in a folder that Spark knows by a Hadoop path."""
+"""Folders that Spark knows by a Hadoop path."""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
     """The folder as a full URI for ``pyarrow.fs``, which would take a bare path for one on the task's own machine."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    files, path = _locate(spark, folder)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has marked a write to the folder as complete."""
+    files, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return files.exists(marker)
+
+
+def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

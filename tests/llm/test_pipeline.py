@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from modelframe.llm import jobs
@@ -34,6 +35,35 @@ def test_the_command_line_writes_records_and_their_report(spark, odd, tmp_path,
     assert list((tmp_path / "records").glob("*.bin"))
 
 
+def test_a_resumed_run_repeats_no_completed_stage(spark, odd, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name):
+        def apply(spark, docs, data_dir):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                raise RuntimeError("A failure made up for the test.")
+            return docs
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    arguments = ["--input", odd.folder, "--output", str(tmp_path)]
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main([*arguments, "--resume"])
+    assert calls == ["first", "second", "second"]
+    assert spark.read.parquet(str(tmp_path / "second.parquet")).count() == len(odd.rows)
+
+
+def test_an_unfinished_stage_is_neither_used_nor_replaced(odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, data_dir: docs)])
+    (tmp_path / "copy.parquet").mkdir()
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(odd.spark, odd.folder, str(tmp_path), resume=True)
+
+
 def test_filters_return_their_input_columns_untouched(odd, outputs):
     for name, _ in corpus_pipeline.STAGES[:-1]:
         for row in outputs[name]:

@@ -27,8 +27,8 @@ from modelframe.models.base import Encoder, Feature, Model
 from modelframe.models.design import Design
 from modelframe.operators.moments import Moments
 from modelframe.operators.passes import Blocks, Finish, Totals, chunks, tasks_for, total_over_rows
-from modelframe.operators.quantiles import group_quantiles
 from modelframe.operators.resamples import SPLIT, one_row_per_copy
+from modelframe.operators.split_counts import SplitCounts
 from modelframe.operators.split_rows import Arrays, Reader, SplitRows
 from modelframe.operators.wrangle import complete_rows, to_long
 from modelframe.runtime import GROUP_ROWS, collect_summary, ship_package, size_bound
@@ -160,10 +160,9 @@ class TrainingData:
         """Exact quantiles by split and column; empty where there is no value."""
         found = defaultdict(lambda: np.zeros(0))
         if names:
-            values = to_long(self.frame, [SPLIT], names, "variable", "value", "double")
             most_rows = max(self.outcome_moments(split).count for split in self._splits)
-            table = group_quantiles(values, "value", probabilities, [SPLIT, "variable"], most_rows)
-            found.update({(split, name): np.array(cuts) for split, name, cuts in table.collect()})
+            exact = SplitCounts(self.frame, self._rows, len(self._splits)).quantiles(names, probabilities, most_rows)
+            found.update({key: np.array(cuts) for key, cuts in exact.items()})
         return found
 
     def designs(self, requests: Sequence[Request], splines: Sequence[Mapping[str, int]] | None = None) -> list[Design]:

@@ -24,11 +24,15 @@ def group_quantiles(
     """
     values = frame.where(is_finite(value)).select(*map(column, by), column(value).cast("double").alias("_value"))
     counts = values.groupBy(*map(column, by), "_value").agg(F.count("*").alias("_copies"))
-    bound = size_bound(frame.sparkSession, GROUP_ROWS)
-    if (most_rows is None or most_rows > bound) and _most_distinct_values(values, by) > bound:
-        return _by_ranking(counts, probabilities, by)
-    exact = F.expr(f"percentile(_value, {sqltext.array(map(float, probabilities))}, _copies) AS quantiles")
-    return counts.groupBy(*map(column, by)).agg(exact).where(F.col("quantiles").isNotNull())
+    return _of_counts(counts, values, probabilities, by, most_rows)
+
+
+def counted_quantiles(
+    counts: DataFrame, probabilities: Sequence[float], by: Sequence[str], most_rows: int | None = None
+) -> DataFrame:
+    """``group_quantiles`` from a table with each group's distinct numbers as ``value``, and their ``count``."""
+    counts = counts.where(is_finite("value")).withColumnsRenamed({"value": "_value", "count": "_copies"})
+    return _of_counts(counts, counts, probabilities, by, most_rows)
 
 
 def quantiles(frame: DataFrame, value: str, probabilities: Sequence[float]) -> list[float]:
@@ -42,6 +46,16 @@ def group_medians(frame: DataFrame, value: str, by: Sequence[str], name: str = "
     return group_quantiles(frame, value, [0.5], by).select(*map(column, by), F.col("quantiles")[0].alias(name))
 
 
+def _of_counts(
+    counts: DataFrame, values: DataFrame, probabilities: Sequence[float], by: Sequence[str], most_rows: int | None
+) -> DataFrame:
+    bound = size_bound(counts.sparkSession, GROUP_ROWS)
+    if (most_rows is None or most_rows > bound) and _most_distinct_values(values, by) > bound:
+        return _by_ranking(counts, probabilities, by)
+    exact = F.expr(f"percentile(_value, {sqltext.array(map(float, probabilities))}, _copies) AS quantiles")
+    return counts.groupBy(*map(column, by)).agg(exact).where(F.col("quantiles").isNotNull())
+
+
 def _most_distinct_values(values: DataFrame, by: Sequence[str]) -> int:
     per_group = values.groupBy(*map(column, by)).agg(F.approx_count_distinct("_value", 0.2).alias("n"))
     return per_group.agg(F.max("n")).first()[0] or 0

@@ -20,8 +20,8 @@ from modelframe.functions.formula import Formula
 from modelframe.functions.selectors import ID, OUTCOME, PREDICTOR, Columns, resolve
 from modelframe.operators.joins import MeasuredTable, lookup
 from modelframe.operators.moments import Moments, split_moments
-from modelframe.operators.quantiles import group_quantiles
 from modelframe.operators.resamples import SPLIT, one_row_per_copy
+from modelframe.operators.split_counts import SplitCounts
 from modelframe.operators.split_rows import SplitRows
 from modelframe.operators.wrangle import to_long, with_finite_numbers
 from modelframe.runtime import union_all
@@ -157,11 +157,7 @@ class TrainingRows:
     def quantiles(self, columns: Columns, probabilities: Sequence[float]) -> list[dict[str, list[float]]]:
         """Exact quantiles of each column; an empty list for one without values."""
         selected = self.select(columns)
-        found = {}
-        if every(selected):
-            values = to_long(self.frame, [SPLIT], every(selected), "variable", "value", "double")
-            rows = group_quantiles(values, "value", probabilities, [SPLIT, "variable"]).collect()
-            found = {(split, name): quantiles for split, name, quantiles in rows}
+        found = SplitCounts(self.frame, self.shared, len(self.splits)).quantiles(every(selected), probabilities)
         return [{name: found.get((split, name), []) for name in own} for split, own in enumerate(selected)]
 
     def moments(self, columns: Columns) -> list[tuple[list[str], Moments]]:
@@ -173,6 +169,11 @@ class TrainingRows:
         """One row per row and non-null category value: the split, ``variable`` and ``level``."""
         return to_long(self.frame, [SPLIT, *keep], names, "variable", "level", "string").where("level IS NOT NULL")
 
+    def level_counts(self, names: Sequence[str]) -> DataFrame:
+        """One row per split and non-null category value: the split, ``variable``, ``level`` and ``count``."""
+        counts = SplitCounts(self.frame, self.shared, len(self.splits)).of(names, "string")
+        return counts.where("value IS NOT NULL").withColumnRenamed("value", "level")
+
     def new_names(self, labels: Sequence[str]) -> dict[str, str]:
         """A free column name for each label."""
         labels = list(dict.fromkeys(labels))

@@ -50,8 +50,8 @@ class Indicators(Step):
         selected = rows.select(self.columns)
         seen = defaultdict(list)
         if unknown := [name for name in every(selected) if name not in self.levels]:
-            found = collect_summary(rows.levels(unknown).distinct(), TOO_MANY_LEVELS, MOST_LEVELS * len(selected))
-            for split, name, level in sorted(found):
+            found = collect_summary(rows.level_counts(unknown), TOO_MANY_LEVELS, MOST_LEVELS * len(selected))
+            for split, name, level, _ in sorted(found):
                 seen[split, name].append(level)
         levels = [{name: self.levels.get(name, seen[at, name]) for name in own} for at, own in enumerate(selected)]
         pairs = list(dict.fromkeys((name, level) for own in levels for name in own for level in own[name]))
@@ -89,7 +89,7 @@ class PoolRare(Step):
         share = Fraction(str(self.threshold))
         least = [{name: str(math.ceil(share * (count or 0))) for name, (count,) in own.items()} for own in totals]
         needed = sqltext.by_position(SPLIT, [sqltext.case("variable", own) for own in least])
-        frequent = rows.levels(every(totals)).groupBy(SPLIT, "variable", "level").count().where(f"count >= {needed}")
+        frequent = rows.level_counts(every(totals)).where(f"count >= {needed}")
         kept = defaultdict(dict)
         for split, name, level, count in sorted(collect_summary(frequent, "frequent levels")):
             kept[split, name][level] = float(count)
@@ -129,7 +129,7 @@ class MarkNovel(Step):
     def learn(self, rows: TrainingRows) -> list[FittedStep]:
         selected = rows.select(self.columns)
         joined = {name: f"_seen_{at}" for at, name in enumerate(every(selected))}
-        counts = rows.levels(list(joined)).groupBy(SPLIT, "variable", "level").agg(F.expr("double(count(*)) AS value"))
+        counts = rows.level_counts(list(joined)).selectExpr(SPLIT, "variable", "level", "double(count) AS value")
         table = MeasuredTable.of(counts)
         return [
             FittedStep(

@@ -12,6 +12,7 @@ is left to the sweeps.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
@@ -51,9 +52,10 @@ class WideLogisticModel(Model):
     levels: Mapping[str, MeasuredTable]
 
     def with_levels(self, frame: DataFrame, are_training_rows: bool = True) -> DataFrame:
-        """Join what is known about each row's levels; null where a level is unknown."""
+        """Join what is known about each row's levels, unless the rows have it; null where a level is unknown."""
         for name, table in self.levels.items():
-            frame = lookup(frame, table, [name], frequency=f"{_state(name)}.size" if are_training_rows else None)
+            if _state_column(name) not in frame.columns:
+                frame = lookup(frame, table, [name], frequency=f"{_state(name)}.size" if are_training_rows else None)
         return frame
 
     def offset_sql(self) -> str:
@@ -102,19 +104,32 @@ class WideLogisticRegression(Learner):
 
     def _fit(self, rows: DataFrame, model: WideLogisticModel) -> WideLogisticModel:
         for sweep in range(1, self.max_sweeps + 1):
-            model, gap = _step_narrow(rows, model)
-            for name in self.wide:
-                model, level_gap = _step_levels(rows, model, name, self.tolerance / 5)
-                gap = max(gap, level_gap)
+            model, gap = self._sweep(rows, model)
             if gap <= self.tolerance:
                 return model
             if sweep >= _SWEEPS_BEFORE_ISLANDS and len(self.wide) > 1:
                 model = _settle_islands(rows, model, self.tolerance / 5)
         raise ConvergenceError(f"A level's mean probability was still off by {gap:.3g} after {self.max_sweeps} sweeps.")
 
+    def _sweep(self, rows: DataFrame, model: WideLogisticModel) -> tuple[WideLogisticModel, float]:
+        """Join the levels once for all steps. A later step joins again only the categories that have moved since."""
+        joined = model.with_levels(rows)
+        with ExitStack() as cleanup:
+            if not all(table.fits_broadcast for table in model.levels.values()):
+                cleanup.callback(joined.persist().unpersist)
+            model, gap = _step_narrow(joined, model)
+            for name in self.wide:
+                model, level_gap = _step_levels(joined, model, name, self.tolerance / 5)
+                joined, gap = joined.drop(_state_column(name)), max(gap, level_gap)
+        return model, gap
+
+
+def _state_column(name: str) -> str:
+    return f"_of_{name}"
+
 
 def _state(name: str) -> str:
-    return quote(f"_of_{name}")
+    return quote(_state_column(name))
 
 
 def _step_narrow(rows: DataFrame, model: WideLogisticModel) -> tuple[WideLogisticModel, float]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from modelframe.llm.prefix_sums import with_prefix_sums
 
 ROW_OVERHEAD_BYTES = 16
+FILE_BYTES = 512 << 20
 
 
 def stored_size(text: Column) -> Column:
@@ -22,7 +23,7 @@ def assign_shards(docs: DataFrame, n_shards: int, size: Column | None = None) ->
     middle lies. So a shard differs from the mean by less than the largest row, and is empty only next to a row larger
     than the mean. ``size`` defaults to the text's ``stored_size``; a size that is null or below one counts as one.
     Rows without an id come last, rows with the same id are ordered by a hash of their content, and every repeated row
-    has its own slot. No rows give no rows.
+    has its own slot. ``offset`` is the summed size of the slots before it. No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -33,18 +34,23 @@ def assign_shards(docs: DataFrame, n_shards: int, size: Column | None = None) ->
     placed = with_prefix_sums(rows, order, {"bytes": F.col("size"), "rows": F.lit(1)}).withColumn(
         "shard", F.expr(f"int(CAST(2 * bytes_before + size AS decimal(20)) * {n_shards:d} DIV (2 * bytes_total))")
     )
-    first_rows = placed.groupBy("shard").agg(F.min("rows_before").alias("first_row"))
-    # ``first_rows`` has one row per shard.
-    return placed.join(F.broadcast(first_rows), "shard").select(
-        "document", "size", "shard", (F.col("rows_before") - F.col("first_row")).alias("slot")
+    starts = placed.groupBy("shard").agg(F.min("rows_before").alias("row"), F.min("bytes_before").alias("byte"))
+    slot, offset = F.col("rows_before") - F.col("row"), F.col("bytes_before") - F.col("byte")
+    # ``starts`` has one row per shard.
+    return placed.join(F.broadcast(starts), "shard").select(
+        "document", "size", "shard", slot.alias("slot"), offset.alias("offset")
     )
 
 
-def write_shards(docs: DataFrame, folder: str, n_shards: int) -> None:
-    """Write ``slot`` and ``document`` of each shard, in order, as Parquet in ``<folder>/shard=<number>``.
+def write_shards(docs: DataFrame, folder: str, n_shards: int, file_bytes: int = FILE_BYTES) -> None:
+    """Write ``slot`` and ``document`` of each shard, in order, as Parquet in ``<folder>/shard=<n>/part=<m>``.
 
-    One task writes a shard, so choose their number by the file size wanted. An existing folder is never replaced.
+    A part is one file with the rows that start within one stretch of ``file_bytes``, so many tasks write a large
+    shard. The names of a shard's parts sort in the order of its slots. An existing folder is never replaced.
     """
-    shards = assign_shards(docs, n_shards).select("shard", "slot", "document")
-    ordered = shards.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    if file_bytes < 1:
+        raise ValueError("A file holds at least one byte.")
+    part = F.format_string("%09d", F.expr(f"`offset` DIV {file_bytes:d}"))
+    shards = assign_shards(docs, n_shards).select("shard", part.alias("part"), "slot", "document")
+    ordered = shards.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
+    ordered.write.partitionBy("shard", "part").parquet(folder)

@@ -38,7 +38,16 @@ def test_no_shard_is_off_by_a_whole_document(tables):
 def test_shards_are_written_in_order_with_all_columns(corpus_of, tmp_path):
     corpus = corpus_of((number, "x" * (number % 5)) for number in range(30))
     write_shards(corpus.docs, str(tmp_path / "shards"), 3)
-    files = sorted((tmp_path / "shards").glob("shard=*/*.parquet"))
+    files = sorted((tmp_path / "shards").glob("shard=*/part=*/*.parquet"))
     documents = [document for file in files for document in pq.read_table(file)["document"].to_pylist()]
     assert len(files) == 3
     assert documents == [row.asDict() for row in corpus.docs.orderBy("doc_id").collect()]
+
+
+def test_a_large_shard_is_written_as_ordered_files_of_bounded_size(corpus_of, tmp_path, any_size):
+    # Every row takes 20 bytes, so a shard has 960.
+    write_shards(corpus_of((number, "four") for number in range(96)).docs, str(tmp_path / "shards"), 2, file_bytes=80)
+    files = [pq.read_table(file).to_pylist() for file in sorted(tmp_path.glob("shards/shard=*/part=*/*.parquet"))]
+    assert [len(rows) for rows in files] == [4] * 24
+    found = [(row["document"]["doc_id"], row["slot"]) for rows in files for row in rows]
+    assert found == [(number, number % 48) for number in range(96)]

@@ -6,10 +6,12 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframe.functions import sqltext
@@ -22,6 +24,8 @@ SCORES, MODEL_NO = "_scores", "_model_no"
 
 NumberedModels = Mapping[int, tuple[int, "Model"]]
 
+_broadcasts: WeakKeyDictionary[MatrixModel, dict[str, Broadcast]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -82,13 +86,24 @@ class MatrixModel(Model):
     def predict(self, encoded: np.ndarray) -> np.ndarray:
         """One row of scores per encoded row."""
 
+    def broadcast(self, spark: SparkSession) -> Broadcast[MatrixModel]:
+        """The model as workers get it: sent once per application, however many tables it scores.
+
+        Spark frees it when neither the model nor a table scored by it is in use any more.
+        """
+        ship_package(spark)
+        context, sent = spark.sparkContext, _broadcasts.setdefault(self, {})
+        if context.applicationId not in sent:
+            sent[context.applicationId] = context.broadcast(self)
+        return sent[context.applicationId]
+
     def score(self, frame: DataFrame) -> DataFrame:
-        ship_package(frame.sparkSession)
+        model = self.broadcast(frame.sparkSession)
 
         @F.arrow_udf("array<double>")
         def scores(*columns: pa.Array) -> pa.Array:
             values = np.column_stack([each.to_numpy(zero_copy_only=False) for each in columns])
-            return as_lists(self.predict(self.encoder.encode(values[:, 1:])))
+            return as_lists(model.value.predict(model.value.encoder.encode(values[:, 1:])))
 
         # The constant tells a model without features how many rows there are. Marking the function
         # nondeterministic keeps the optimizer from evaluating it again for a filter.
@@ -102,13 +117,14 @@ class MatrixModel(Model):
         plan = defaultdict(lambda: defaultdict(list))
         for number, (split, model) in fits.items():
             plan[split][model.encoder].append((number, model))
+        sent = frame.sparkSession.sparkContext.broadcast(dict(plan))
 
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in chunks(batches):
                 values = as_matrix(table.select(range(len(keep), table.num_columns)))
                 for split, rows in rows_by_label(values[:, -1], BLOCK_ROWS):
                     kept = [table.column(index).take(rows).combine_chunks() for index in range(len(keep))]
-                    for encoder, models in plan[split].items():
+                    for encoder, models in sent.value[split].items():
                         encoded = encoder.encode(values[rows][:, [features.index(each) for each in encoder.features]])
                         for number, model in models:
                             added = [np.full(len(rows), number, dtype=np.int32), as_lists(model.predict(encoded))]

@@ -9,6 +9,7 @@ import pytest
 from modelframe.plans import passengers
 from modelframe.plans.documents import STOP_WORDS
 from modelframe.plans.passengers import sql
+from modelframe.plans.passengers.submissions import BOOSTING_GRID
 from modelframe.tuning import FittedStack, Range, crossing
 from tests.support import expit, logistic_fit, output, to_pandas, with_intercept
 
@@ -188,6 +189,18 @@ def test_grid_search_takes_any_grid(tables, clean, tmp_path):
     np.testing.assert_allclose(sorted(accuracy.groupby("config").mean()), sorted(found.mean_accuracy))
 
 
+def test_every_combination_of_the_default_grid_is_ranked(tables):
+    assert len(BOOSTING_GRID) == 162 and {row["trees"] for row in BOOSTING_GRID} == {1000}
+    # Four trees at 50 times the rate stand in for the thousand, which take minutes.
+    grid = [row | {"trees": 4, "learn_rate": 50 * row["learn_rate"]} for row in BOOSTING_GRID]
+    found = tables.run(passengers.boosted_grid_search, grid=grid)
+    varied = ["mtry", "tree_depth", "learn_rate", "loss_reduction", "min_n"]
+    assert list(found.columns) == [*varied, "mean_accuracy", "n_folds", "std_err", "rank"]
+    assert sorted(found[varied].itertuples(index=False)) == sorted(tuple(map(row.get, varied)) for row in grid)
+    assert (found.n_folds == 5).all() and found.mean_accuracy.nunique() > 10
+    assert found["rank"].tolist() == found.mean_accuracy.rank(method="min", ascending=False).tolist()
+
+
 def test_default_ranges_are_covered_evenly_and_can_be_overridden(tables, clean, tmp_path):
     found = tables.run(passengers.default_range_search, tmp_path, ranges={"trees": Range(1, 60)}).sort_values("rank")
     assert sorted(found.config) == list(range(1, 31)) == sorted((found.trees + 1) // 2)

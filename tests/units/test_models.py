@@ -1,3 +1,5 @@
+import gc
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -146,6 +148,32 @@ def test_the_neighbor_correction_matches_brute_force(rows):
     assert rmse(found.y, found.pred) < rmse(found.y, plain[:, 0])
 
 
+def test_each_committee_chooses_the_conditions_that_the_last_one_lacked(rows):
+    # A pool of one condition holds one of the two bends.
+    table = rows.selectExpr("id", "a", "b", "kind", "1.2 * abs(a) + abs(b) AS y")
+    learner = models.RuleCommittees(committees=7, conditions=1)
+    own, shared = (predictions(NUMBER, replace(learner, committees_per_pool=size), table) for size in (1, 7))
+    assert rmse(own.y, own.pred) < 0.2 and rmse(shared.y, shared.pred) > 0.5
+
+
+def test_committees_go_on_from_pool_to_pool_as_within_one(rows):
+    # With one knot for each of two predictors, every pool is the same.
+    roles, learner = Preprocessor(outcome="y", predictors=["a", "b"]), models.RuleCommittees(5, knots=1)
+    split, whole = (predictions(roles, replace(learner, committees_per_pool=size), rows) for size in (2, 5))
+    np.testing.assert_allclose(split.pred, whole.pred, atol=1e-9)
+
+
+def test_a_model_is_sent_once_and_its_scores_outlive_it(spark, rows):
+    fitted = Workflow(NUMBER, models.RandomForest(trees=3)).fit(rows)
+    scored, expected = fitted.transform(rows), to_pandas(fitted.transform(rows), "id").pred
+    assert fitted.model.broadcast(spark) is fitted.model.broadcast(spark)
+    model = weakref.ref(fitted.model)
+    del fitted
+    gc.collect()
+    assert model() is None
+    assert to_pandas(scored, "id").pred.equals(expected)
+
+
 def test_the_large_data_paths_learn_as_well(rows, as_if_huge):
     found = predictions(NUMBER, models.RandomForest(trees=30, mtry=2, tree_depth=6), rows)
     assert rmse(found.y, found.pred) < 0.6

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from modelframe.operators.joins import MeasuredTable, lookup
-from modelframe.runtime import GROUP_ROWS, size_bound
+from modelframe.operators.joins import lookup
+from modelframe.runtime import GROUP_ROWS, size_bound, store_columns
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -16,12 +16,22 @@ def component_roots(links: DataFrame) -> DataFrame:
     links, and they shorten a chain by half or more each time.
     """
     ordered = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    table = MeasuredTable.of(ordered.withColumn("moved", F.lit(True)))
-    while not table.frame.where("moved").isEmpty():
-        n_partitions = -(-table.n_rows // size_bound(links.sparkSession, GROUP_ROWS))
-        relinked = _small_star(_large_star(table.frame.coalesce(n_partitions)))
-        table = MeasuredTable.of(relinked.groupBy("high", "low").agg(F.max("moved").alias("moved")))
-    return table.frame.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    table, n_links, n_moved = _stored(ordered.withColumn("moved", F.lit(True)))
+    while n_moved:
+        n_partitions = -(-n_links // size_bound(links.sparkSession, GROUP_ROWS))
+        relinked = _small_star(_large_star(table.coalesce(n_partitions)))
+        table, n_links, n_moved = _stored(relinked.groupBy("high", "low").agg(F.max("moved").alias("moved")))
+    return table.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def _stored(links: DataFrame) -> tuple[DataFrame, int, int]:
+    """The links as a written table, their number, and how many have moved.
+
+    A checkpoint would hand on the optimizer's size estimate, whose digits multiply in every step until planning stalls.
+    """
+    counts = Observation()
+    table = store_columns(links.observe(counts, F.count("*").alias("all"), F.count_if("moved").alias("moved")))
+    return table, counts.get["all"], counts.get["moved"]
 
 
 def _least_neighbors(links: DataFrame) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import re
 import struct
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import xxhash
 
 
@@ -91,3 +94,73 @@ def quality_counts(text):
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(all_words) < 20 or 100 * n_repeat > 30 * len(all_words)
     return len(all_words), sum(map(len, all_words)), n_symbols, len(lines) - len(set(lines)), n_repeat, failed
+
+
+def periodic_runs(sequence, min_repeats=4, min_words=6):
+    """Every run as ``(start, length, period)``, found by sliding the sequence along itself."""
+    codes, found = np.unique(np.array(sequence, dtype=object), return_inverse=True)[1], {}
+    for period in range(1, len(codes) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(np.r_[False, codes[period:] == codes[:-period], False]))
+        for start, end in edges.reshape(-1, 2).tolist():
+            if end - start + period >= max(min_words, min_repeats * period):
+                found.setdefault((start, end - start + period), period)
+    return sorted(((*extent, period) for extent, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def outside_runs(sequence, runs):
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [each for place, each in enumerate(sequence) if place not in dropped]
+
+
+def merkle_leaf(*fields):
+    return sha256(utf8("".join("-" if each is None else f"{len(utf8(str(each)))}:{each}" for each in fields)))
+
+
+def merkle_tree(leaves, fan_out=8):
+    """The root, and for each leaf its siblings before and after it on every level."""
+    nodes, witnesses, width = list(leaves), [[] for _ in leaves], 1
+    while len(nodes) > 1:
+        runs = [nodes[start : start + fan_out] for start in range(0, len(nodes), fan_out)]
+        for number, witness in enumerate(witnesses):
+            run, place = divmod(number // width, fan_out)
+            witness.append(("".join(runs[run][:place]), "".join(runs[run][place + 1 :])))
+        nodes, width = [sha256("".join(run).encode()) for run in runs], width * fan_out
+    return nodes[0], witnesses
+
+
+def manifest(entries, fan_out=8):
+    """From ``(doc_id, group, leaf)``, rows of ``(doc_id, leaf, subroot, root, witness)``."""
+    names = sorted({group for _, group, _ in entries}, key=lambda name: (name is not None, utf8(name)))
+    groups = [sorted((rank(doc_id), leaf, doc_id) for doc_id, own, leaf in entries if own == name) for name in names]
+    trees = [merkle_tree([leaf for _, leaf, _ in group], fan_out) for group in groups]
+    root, above = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    return [
+        (doc_id, leaf, subroot, root, (*witness, *rest))
+        for group, (subroot, witnesses), rest in zip(groups, trees, above)
+        for (_, leaf, doc_id), witness in zip(group, witnesses)
+    ]
+
+
+def shingle_set(text, width):
+    lowered = tuple(words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")))
+    return set(windows(lowered, min(width, len(lowered)))) if lowered else set()
+
+
+def jaccard_groups(rows, width, percent):
+    """Per row ``(doc_id, n_shingles, component_id, group_size)``, from all pairs."""
+    sets, group_of = [shingle_set(text, width) for _, text in rows], [{at} for at in range(len(rows))]
+    for (i, a), (j, b) in combinations(enumerate(sets), 2):
+        if a and j not in group_of[i] and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b)):
+            merged = group_of[i] | group_of[j]
+            for member in merged:
+                group_of[member] = merged
+    firsts = [min((rows[member][0] for member in group), key=rank) for group in group_of]
+    return [(row[0], len(own), first, len(group)) for row, own, first, group in zip(rows, sets, firsts, group_of)]
+
+
+def within_edits(a, b, limit):
+    """Whether so many edits are enough, by trying all three at the first difference."""
+    if a == b or abs(len(a) - len(b)) > limit or limit == 0:
+        return a == b
+    shared = len(os.path.commonprefix([a, b]))
+    return any(within_edits(a[shared + i :], b[shared + j :], limit - 1) for i, j in ((1, 1), (1, 0), (0, 1)))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframe.llm import bpe
 from modelframe.llm.exact_dedup import duplicate_groups
+from modelframe.llm.jaccard_join import similar_groups
 from modelframe.llm.line_dedup import dedup_lines
+from modelframe.llm.manifest import build_manifest, verify_manifest, witness_digest
 from modelframe.llm.packing import pack_documents
+from modelframe.llm.periodic_runs import collapse_periodic_runs
 from modelframe.llm.quality import judge_documents
 from modelframe.llm.rows import readable, words_of
 from modelframe.llm.sharding import assign_shards, stored_size
@@ -25,6 +28,9 @@ __all__ = [
     "byte_balanced_shards",
     "exact_dedup",
     "line_dedup",
+    "merkle_manifest",
+    "ngram_jaccard_join",
+    "periodic_runs",
     "quality_rules",
     "sequence_packing",
     "simhash_near_dedup",
@@ -45,6 +51,10 @@ SHARDS = 40
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 0
 RECORD_END_ID = 1
+RUN_REPEATS = 4
+RUN_WORDS = 6
+JACCARD_WORDS = 4
+JACCARD_THRESHOLD = 0.85
 
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
@@ -94,9 +104,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each text lies in 13 words that an earlier document holds, and a digest of the other words."""
-    kept_words = F.array_join(words_of(readable(F.col("text"))), " ")
     cleaned = remove_repeated_spans(_documents(spark, data_dir), REPEAT_WORDS)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256"))
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +139,51 @@ def token_records(
     return read_records(spark, folder).withColumn("ids_crc32", F.crc32("id_bytes")).drop("id_bytes")
 
 
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``run_report`` of the documents."""
+    return run_report(_documents(spark, data_dir))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each text's number of runs, the one that repeats most often, and digests of all runs and of the kept words."""
+
+    def oftener(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    found = collapse_periodic_runs(docs, RUN_REPEATS, RUN_WORDS)
+    return found.withColumn("top", F.aggregate("runs", F.get("runs", 0), oftener)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _words_digest().alias("collapsed_sha256"),
+        "n_words",
+        "n_removed",
+    )
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str, copy_dir: str | None = None) -> DataFrame:
+    """The ``manifest_report`` on a copy of the documents in another folder, or else on a second reading of them."""
+    return manifest_report(*(read_table(spark, folder, "documents") for folder in (data_dir, copy_dir or data_dir)))
+
+
+def manifest_report(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's place in the corpus's Merkle tree, and whether its row in a copy still leads to the root."""
+    proof = witness_digest(F.col("witness")).alias("proof_sha256")
+    checked = verify_manifest(build_manifest(docs), copy)
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's number of distinct 4-word shingles, and the smallest id that it reaches by overlaps of 85%."""
+    return similar_groups(_documents(spark, data_dir), JACCARD_WORDS, JACCARD_THRESHOLD)
+
+
+def _words_digest() -> Column:
+    return F.sha2(F.array_join(words_of(readable(F.col("text"))), " "), 256)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 
 from modelframe.llm import bpe, jobs
 from modelframe.llm.exact_dedup import drop_exact_duplicates
+from modelframe.llm.jaccard_join import drop_similar
 from modelframe.llm.line_dedup import dedup_lines
+from modelframe.llm.manifest import build_manifest
 from modelframe.llm.packing import build_sequences, pack_documents
+from modelframe.llm.periodic_runs import collapse_periodic_runs
 from modelframe.llm.quality import drop_low_quality
 from modelframe.llm.rows import rewritten_documents
 from modelframe.llm.sharding import write_shards
@@ -43,6 +46,14 @@ def _without_repeated_passages(docs: DataFrame) -> DataFrame:
     return rewritten_documents(remove_repeated_spans(docs, jobs.REPEAT_WORDS))
 
 
+def _without_similar_texts(docs: DataFrame) -> DataFrame:
+    return drop_similar(docs, jobs.JACCARD_WORDS, jobs.JACCARD_THRESHOLD)
+
+
+def _without_runs(docs: DataFrame) -> DataFrame:
+    return rewritten_documents(collapse_periodic_runs(docs, jobs.RUN_REPEATS, jobs.RUN_WORDS))
+
+
 def _token_ids(docs: DataFrame) -> DataFrame:
     return bpe.encode(docs, Tokenizer.from_file(jobs.BYTE_TOKENIZER)).drop("id_bytes")
 
@@ -61,6 +72,9 @@ WRITERS: dict[str, Writer] = {
     "byte_balanced_shards": lambda docs, folder: write_shards(docs, f"{folder}/shards", jobs.SHARDS),
     "exact_dedup": _table("documents", lambda docs: drop_exact_duplicates(docs, jobs.KEPT_COPY)),
     "line_dedup": _table("documents", _without_repeated_lines),
+    "merkle_manifest": _table("manifest", build_manifest),
+    "ngram_jaccard_join": _table("documents", _without_similar_texts),
+    "periodic_runs": _table("documents", _without_runs),
     "quality_rules": _table("documents", drop_low_quality),
     "sequence_packing": _table("sequences", _sequences),
     "simhash_near_dedup": _table("documents", _without_near_copies),

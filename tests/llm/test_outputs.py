@@ -41,6 +41,8 @@ def test_every_job_can_be_applied():
         ("quality_rules", ROWS[:3]),
         ("exact_dedup", ROWS[1:]),
         ("simhash_near_dedup", [ROWS[0], *ROWS[2:]]),
+        ("ngram_jaccard_join", [ROWS[0], *ROWS[2:]]),
+        ("periodic_runs", ROWS),
         ("line_dedup", [(1, SHARED), (2, ""), (3, OWN), (4, "short")]),
         ("substring_dedup", [(1, SHARED), (2, ""), (3, OWN), (4, "short")]),
     ],

@@ -10,7 +10,7 @@ from modelframe.llm import jobs
 from tests.llm.corpus import assert_rows
 from tests.support import settings
 
-SHUFFLING_JOBS = [name for name in jobs.__all__ if name != "sequence_packing"]
+SHUFFLING_JOBS = [name for name in jobs.__all__ if name not in ("periodic_runs", "sequence_packing")]
 
 
 @contextmanager

@@ -40,9 +40,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _ingest(lines: DataFrame, keys: list[str], output_dir: str | None) -> DataFrame:
     schema = StructType.fromDDL(PASSENGER_COLUMNS)
-    parsed = parse_lines(lines, schema, required=["passenger_id"])
-    if output_dir is not None:
-        parsed = materialize(parsed)
+    parsed = materialize(parse_lines(lines, schema, required=["passenger_id"]))
     good = F.col("status") == OK
     return deliver(
         parsed.select(*keys, "status", *schema.names),

@@ -1,7 +1,7 @@
 """Saving and loading fitted models in Spark ML's folder layout, so that they also work as stages of a pipeline.
 
-A model is a tree of dataclasses. It is stored as JSON, with any tables it holds as Parquet beside it. Nothing is
-pickled, and loading builds only this package's own classes.
+A model is a tree of dataclasses. It is stored as JSON, with its tables and large arrays as Parquet beside it.
+Nothing is pickled, and loading builds only this package's own classes.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from modelframe.runtime import small_table
 
 _PACKAGE = __name__.partition(".")[0]
+_MOST_INLINE_BYTES = 1 << 16
+_PIECE_BYTES = 1 << 20
 
 
 class Saveable(MLReadable, MLWritable):
@@ -40,7 +42,7 @@ class _Writer(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         tables: list[DataFrame] = []
-        state = json.dumps(_encode(self._model, tables))
+        state = json.dumps(_encode(self._model, self.sparkSession, tables))
         for number, table in enumerate(tables):
             table.write.parquet(f"{path}/table-{number}")
         small_table(self.sparkSession, [(state,)], "state string").write.text(f"{path}/state")
@@ -60,21 +62,26 @@ class _Reader(MLReader):
         return model
 
 
-def _encode(value: Any, tables: list[DataFrame]) -> Any:
+def _encode(value: Any, spark: SparkSession, tables: list[DataFrame]) -> Any:
     if isinstance(value, DataFrame):
         if not any(value is table for table in tables):
             tables.append(value)
         return {"table": next(number for number, table in enumerate(tables) if table is value)}
+    if isinstance(value, np.ndarray) and value.nbytes > _MOST_INLINE_BYTES:
+        data = value.tobytes()
+        pieces = [(start, data[start : start + _PIECE_BYTES]) for start in range(0, len(data), _PIECE_BYTES)]
+        table = _encode(small_table(spark, pieces, "start bigint, piece binary"), spark, tables)
+        return {"pieces": table, "dtype": value.dtype.str, "shape": value.shape}
     if isinstance(value, np.ndarray):
         return {"array": base64.b64encode(value.tobytes()).decode(), "dtype": value.dtype.str, "shape": value.shape}
     if dataclasses.is_dataclass(value) or hasattr(value, "_fields"):
         names = value._fields if isinstance(value, tuple) else [field.name for field in dataclasses.fields(value)]
-        fields = {name: _encode(getattr(value, name), tables) for name in names}
+        fields = {name: _encode(getattr(value, name), spark, tables) for name in names}
         return {"module": type(value).__module__, "class": type(value).__name__, "fields": fields}
     if isinstance(value, Mapping):
-        return {"items": [_encode(item, tables) for item in value.items()]}
+        return {"items": [_encode(item, spark, tables) for item in value.items()]}
     if isinstance(value, (list, tuple)):
-        return [_encode(each, tables) for each in value]
+        return [_encode(each, spark, tables) for each in value]
     return value.item() if isinstance(value, np.generic) else value
 
 
@@ -84,6 +91,9 @@ def _decode(stored: Any, spark: SparkSession, path: str) -> Any:
             return spark.read.parquet(f"{path}/table-{int(number)}")
         case {"array": data, "dtype": dtype, "shape": shape}:
             return np.frombuffer(base64.b64decode(data), dtype).reshape(shape)
+        case {"pieces": table, "dtype": dtype, "shape": shape}:
+            pieces = _decode(table, spark, path).toArrow().sort_by("start")["piece"]
+            return np.frombuffer(b"".join(pieces.to_pylist()), dtype).reshape(shape)
         case {"module": module, "class": name, "fields": fields}:
             return _own_class(module, name)(**{key: _decode(value, spark, path) for key, value in fields.items()})
         case {"items": items}:

@@ -71,7 +71,7 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:
         held.append(batch)
-        size += batch.num_rows * batch.num_columns
+        size += max(batch.num_rows * batch.num_columns, batch.nbytes // 8 if batch.num_rows else 0)
         if size >= _CHUNK_VALUES:
             yield pa.Table.from_batches(held)
             held, size = [], 0
@@ -123,6 +123,17 @@ class Blocks:
 
         return cls(rows.mapInArrow(packed, _BLOCK_SCHEMA).persist(), partitions)
 
+    @classmethod
+    def of_groups(cls, rows: DataFrame, label: str, build: Callable[[pa.Table], Any], partitions: int) -> Blocks:
+        """Like ``pack``, with one block for all the rows of each integer ``label``. Their number must be bounded."""
+        ship_package(rows.sparkSession)
+
+        def packed(table: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([_block_row(table[label][0].as_py(), build(table))])
+
+        groups = rows.repartitionById(partitions, label).groupBy(label)
+        return cls(groups.applyInArrow(packed, _BLOCK_SCHEMA).persist(), partitions)
+
     def map(self, change: Callable[[Any], Any]) -> Blocks:
         """Replace every block, whenever it is read."""
         return replace(self, changes=(*self.changes, change))

@@ -17,12 +17,12 @@ from modelframe.functions.sqltext import literal, quote
 from modelframe.operators.effects import Prior, pooled_log_odds, pooled_means
 from modelframe.operators.joins import MeasuredTable
 from modelframe.operators.resamples import SPLIT
-from modelframe.operators.text import Vocabulary, tokens_sql
+from modelframe.operators.text import Vocabulary, token_buckets_sql, tokens_sql, unit_counts_sql
 from modelframe.runtime import collect_summary
 from modelframe.steps.base import FittedStep, Learned, LevelTable, Step, TrainingRows, every
 
 MOST_LEVELS = 2000
-TOO_MANY_LEVELS = "category levels; pool, hash or effect-encode the widest columns"
+TOO_MANY_LEVELS = "category levels; pool, hash or effect-encode the widest columns, or fit a SparseElasticNet"
 
 
 def _text(name: str) -> str:
@@ -216,3 +216,22 @@ class TokenWeights(Step):
             learned=[Learned(self.column, "idf", *entry) for entry in idf.items()],
             helpers={"_tokens": f"filter({tokens_sql(self.column)}, token -> {sqltext.is_in('token', list(idf))})"},
         )
+
+
+@dataclass(frozen=True)
+class HashTokens(Step):
+    """Replace a text column by a sparse vector of length 1: the counts of its tokens in ``2 ** bits`` buckets.
+
+    No token is dropped and nothing is learned. A null text, or one without tokens, gives an empty vector.
+    """
+
+    column: str
+    bits: int = 18
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.bits <= 30:
+            raise ValueError("bits must lie between 1 and 30.")
+
+    def learn(self, rows: TrainingRows) -> list[FittedStep]:
+        helpers = {"_buckets": token_buckets_sql(self.column, self.bits)}
+        return [FittedStep({self.column: unit_counts_sql("_buckets")}, helpers=helpers) for _ in rows.splits]

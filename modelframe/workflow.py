@@ -322,3 +322,12 @@ def fit_together(workflows: Sequence[Workflow], resamples: Resamples) -> list[li
     results = concurrently(resamples.frame.sparkSession, [partial(run, trainer) for trainer in trainers])
     fitted = {fit: workflow for result in results for fit, workflow in result.items()}
     return [[fitted[number, split] for split in splits] for number in range(len(workflows))]
+
+
+def predict_together(fits: Sequence[FittedWorkflow], frame: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep``, the position of the ``candidate`` and its predictions, for models of one kind and one preprocessor."""
+    first = fits[0]
+    rows = first.preprocessor.transform(frame).withColumn(SPLIT, F.lit(0))
+    scored = first.model.score_many(rows, {number: (0, fitted.model) for number, fitted in enumerate(fits)}, keep)
+    predictions = [f"{sql} AS {sqltext.quote(name)}" for name, sql in prediction_sql(first.classes).items()]
+    return scored.selectExpr(*map(sqltext.quote, keep), f"{MODEL_NO} AS candidate", *predictions)

@@ -27,6 +27,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def plain_name(text: str) -> str:
+    """A column name for SQL that people and other engines read: quoted only if it has to be."""
+    return text if re.fullmatch(r"[A-Za-z_]\w*", text, re.ASCII) else quote(text)
+
+
 def literal(value: Any) -> str:
     """A constant. Doubles keep every digit."""
     if value is None:

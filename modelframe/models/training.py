@@ -234,11 +234,19 @@ class TrainingData:
         return total_over_rows(rows, lambda table: statistics(reader.read(table, plan)), finish)
 
     def derive(
-        self, emit: Callable[[int, Arrays], Iterable[pa.RecordBatch]], schema: str, held_out: bool = False
+        self,
+        emit: Callable[[int, Arrays], Iterable[pa.RecordBatch]],
+        schema: str,
+        held_out: bool = False,
+        extra: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """A new table made by ``emit`` from every block of each split's analysis rows, or of its held-out rows."""
+        """A new table made by ``emit`` from every block of each split's analysis rows, or of its held-out rows.
+
+        ``extra`` adds carried columns to the blocks, each with SQL that makes a double of it.
+        """
         ship_package(self.frame.sparkSession)
-        rows, reader = self._select(SplitRows(self.held_out())) if held_out else self._selection
+        source = SplitRows(self.held_out()) if held_out else self._rows
+        rows, reader = self._select(source, extra) if held_out or extra else self._selection
         splits = self._splits
 
         def emitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,9 +260,9 @@ class TrainingData:
     def _selection(self) -> tuple[DataFrame, Reader]:
         return self._select(self._rows)
 
-    def _select(self, rows: SplitRows) -> tuple[DataFrame, Reader]:
+    def _select(self, rows: SplitRows, extra: Mapping[str, str] | None = None) -> tuple[DataFrame, Reader]:
         coded = [Feature(self.outcome, self.classes), *self.features.values()]
-        return rows.select({feature.name: feature.sql() for feature in coded})
+        return rows.select({feature.name: feature.sql() for feature in coded} | dict(extra or {}))
 
     @cached_property
     def _n_rows(self) -> int:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from modelframe.functions.randomness import random_index
 from modelframe.models.base import Encoder, Feature
 from modelframe.models.training import MULTICLASS, REGRESSION, Request, TrainingData
+from modelframe.models.trees.bagging import key_sql
 from modelframe.models.trees.growth import MOST_BINS
 from modelframe.operators.passes import Blocks, rows_by_label, tasks_for
 from modelframe.operators.split_rows import Arrays
@@ -57,7 +58,7 @@ class Binning(Encoder):
 
 
 class FittedRows(NamedTuple):
-    """The rows behind some cells, cell by cell. Those of a cell with the same outcome are listed once."""
+    """The rows behind some cells, cell by cell. Without a key, those with the same outcome are listed once."""
 
     firsts: np.ndarray
     """Where each cell's rows begin."""
@@ -65,7 +66,7 @@ class FittedRows(NamedTuple):
     """What one such row adds to its cell's totals."""
     copies: np.ndarray
     keys: np.ndarray
-    """A hash of the row's bins and outcome, for random draws."""
+    """A hash of the row's key, or of its bins and outcome, for random draws."""
 
 
 class Cells(NamedTuple):
@@ -132,8 +133,10 @@ class CellTable:
     ``sizes`` bounds the number of each source's cells, and ``least_keys`` has the least key among its fitted rows.
     """
 
-    def __init__(self, data: TrainingData, bins: int) -> None:
-        self.data = data
+    def __init__(self, data: TrainingData, bins: int, key: str | None) -> None:
+        if key in (data.outcome, *data.columns):
+            raise ValueError(f"The key {key} cannot be the outcome or a predictor.")
+        self.data, self.key = data, key
         self.spark = data.frame.sparkSession
         cuts = data.quantiles(data.numbers, np.linspace(0, 1, bins + 1))
 
@@ -156,10 +159,10 @@ class CellTable:
     @classmethod
     def of(cls, data: TrainingData, requests: Sequence[Request]) -> CellTable:
         """The table that all tree learners on these rows share."""
-        bins = {request.learner.bins for request in requests}
-        if len(bins) > 1:
-            raise ValueError("Trees that are fitted together must use the same number of bins.")
-        return data.once(("cells", *bins), partial(cls, data, *bins))
+        shared, *others = {(request.learner.bins, request.learner.key) for request in requests}
+        if others:
+            raise ValueError("Trees that are fitted together must use the same number of bins and the same key.")
+        return data.once(("cells", *shared), partial(cls, data, *shared))
 
     def source_of(self, request: Request) -> int:
         return self.data.sources.index(request.source)
@@ -171,7 +174,7 @@ class CellTable:
     def _aggregate(self) -> DataFrame:
         """One row per fitted cell and outcome, and one per held-out cell, with their ``copies`` and ``amount``."""
         data = self.data
-        outcome, numeric = data.outcome, data.mode == REGRESSION
+        outcome, numeric, key = data.outcome, data.mode == REGRESSION, self.key
         sources = [(split, binning, self.center(split)) for (split, _), binning in zip(data.sources, self.binnings)]
 
         def binned(split: int, columns: Arrays) -> Iterator[pa.RecordBatch]:
@@ -181,23 +184,24 @@ class CellTable:
                     cell = _as_bytes(binning.encode(binning.inputs(columns)))
                     amount = truth - center if numeric else (truth == 0).astype(float)
                     label = np.full(len(cell), source, dtype=np.int32)
-                    yield pa.record_batch({"source": label, "cell": cell, "outcome": truth, "amount": amount})
+                    found = {"source": label, "cell": cell, "outcome": truth, "amount": amount}
+                    yield pa.record_batch(found | {"key": columns.get(key, np.zeros(len(cell))).astype(np.int64)})
 
-        schema = "source int, cell binary, outcome double, amount double"
-        parts = [data.derive(binned, schema).withColumn("held_out", F.lit(False))]
+        schema = "source int, cell binary, outcome double, amount double, key bigint"
+        parts = [data.derive(binned, schema, extra=key and {key: key_sql(key)}).withColumn("held_out", F.lit(False))]
         if data.held_out:
             held_out = data.derive(binned, schema, held_out=True)
             parts.append(held_out.withColumns({"outcome": F.lit(0.0), "held_out": F.lit(True)}))
-        groups = union_all(parts).groupBy("source", "held_out", "cell", "outcome")
+        groups = union_all(parts).groupBy("source", "held_out", "cell", "outcome", "key")
         totals = groups.agg(F.count("*").alias("copies"), F.sum("amount").alias("amount"))
-        return materialize(totals.withColumn("key", F.xxhash64("cell", "outcome")))
+        return materialize(totals if key else totals.withColumn("key", F.xxhash64("cell", "outcome")))
 
     def _pack(self, rows: DataFrame) -> Blocks:
         """Deal every source to several tasks of its own, and sort, so that a lost block is rebuilt exactly."""
         data = self.data
         parts = max(tasks_for(self.spark, sum(self.sizes.values())) // len(data.sources), _LEAST_PARTS_PER_SOURCE)
-        # A cell has as many rows here as distinct outcomes, so those of a numeric outcome are spread out.
-        part = random_index(F.lit(parts), 0, "cells", "key" if data.mode == REGRESSION else "cell")
+        # A cell has as many rows here as distinct outcomes or keys, so these are spread out.
+        part = random_index(F.lit(parts), 0, "cells", "key" if self.key or data.mode == REGRESSION else "cell")
         dealt = rows.repartitionById(parts * len(data.sources), (F.col("source") * parts + part).cast("int"))
         n_classes = {REGRESSION: 0, MULTICLASS: data.n_scores}.get(data.mode, 1)
         layouts = [(binning.bin_type, self.center(split)) for binning, (split, _) in zip(self.binnings, data.sources)]
@@ -206,7 +210,7 @@ class CellTable:
             for source, own in rows_by_label(table["source"].to_numpy(), _BLOCK_CELLS):
                 yield source, _to_cells(source, table.take(own), *layouts[source], n_classes)
 
-        ordered = dealt.sortWithinPartitions("held_out", "cell", "outcome")
+        ordered = dealt.sortWithinPartitions("held_out", "cell", "outcome", "key")
         return Blocks.pack(ordered, to_cells, parts * len(data.sources))
 
 

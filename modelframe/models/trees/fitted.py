@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -31,6 +30,26 @@ def as_scores(totals: np.ndarray, mode: str, log_odds: bool = False) -> np.ndarr
     return with_complement(sigmoid(totals[:, 0]) if log_odds else totals[:, 0])
 
 
+def scores_sql(values: Sequence[str], mode: str) -> str:
+    """``as_scores`` for values that are given as SQL."""
+    if mode != REGRESSION:
+        # The last digits depend on the order of summation, and must not decide between equally likely classes.
+        values = [f"rint(({value}) * 1e12) / 1e12" for value in values]
+    scores = [values[0], f"1 - {values[0]}"] if mode == BINARY else values
+    return f"array({', '.join(scores)}) AS {SCORES}"
+
+
+def gain_shares(
+    spark: SparkSession, binning: Binning, feature: np.ndarray, gain: np.ndarray, labels: Mapping[str, str] | None
+) -> DataFrame:
+    """Each feature's share of the listed gains, ranked from 1; all 0 if there is no gain."""
+    names = [(labels or {}).get(each.name, each.name) for each in binning.features]
+    gains = np.bincount(feature, gain, len(names))
+    ranked = sorted(zip(names, gains / (gains.sum() or 1.0)), key=lambda pair: (-pair[1], pair[0]))
+    rows = [(*pair, rank) for rank, pair in enumerate(ranked, 1)]
+    return small_table(spark, rows, "feature string, gain double, rank int")
+
+
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble(MatrixModel):
     """``offset`` plus the mean of the trees' leaf values."""
@@ -46,11 +65,7 @@ class TreeEnsemble(MatrixModel):
 
     def gain_importance(self, spark: SparkSession, labels: Mapping[str, str] | None = None) -> DataFrame:
         """Each feature's share of the gain of all splits, ranked from 1; all 0 if no tree splits."""
-        names = [(labels or {}).get(feature.name, feature.name) for feature in self.encoder.features]
-        gains = np.bincount(self.trees.feature, self.trees.gain, len(names))
-        ranked = sorted(zip(names, gains / (gains.sum() or 1.0)), key=lambda pair: (-pair[1], pair[0]))
-        rows = [(*pair, rank) for rank, pair in enumerate(ranked, 1)]
-        return small_table(spark, rows, "feature string, gain double, rank int")
+        return gain_shares(spark, self.encoder, self.trees.feature, self.trees.gain, labels)
 
     def _scores(self, sums: np.ndarray) -> np.ndarray:
         return as_scores(self.offset + sums / len(self.trees.roots), self.mode)
@@ -95,15 +110,16 @@ class SingleTree(TreeEnsemble):
             return str(node)
         return f"IF({self._condition(feature, 0, threshold)}, {self.leaf_sql(left)}, {self.leaf_sql(left + 1)})"
 
-    def rules(self) -> dict[int, str]:
-        """For each leaf, a condition in standard SQL that is true for exactly its rows."""
+    def rules(self, leaves_only: bool = True) -> dict[int, str]:
+        """For each leaf, or each node, a condition in standard SQL that is true for exactly its rows."""
         rules, pending = {}, [(0, {})]
         while pending:
             node, ranges = pending.pop()
             left, feature, threshold = self._split_of(node)
-            if left == node:
+            if left == node or not leaves_only:
                 conditions = [self._condition(index, *bins, standard=True) for index, bins in ranges.items()]
                 rules[node] = " AND ".join(conditions) or "TRUE"
+            if left == node:
                 continue
             low, high = ranges.get(feature, (0, self.encoder.widths[feature] - 1))
             pending.append((left, ranges | {feature: (low, threshold)}))
@@ -118,13 +134,13 @@ class SingleTree(TreeEnsemble):
         feature, table = self.encoder.features[index], self.encoder.tables[index]
         constant = _standard_constant if standard else sqltext.literal
         if feature.levels is not None:
-            name = _standard_name(feature.name) if standard else f"string({sqltext.quote(feature.name)})"
+            name = sqltext.plain_name(feature.name) if standard else f"string({sqltext.quote(feature.name)})"
             *inside, with_null = (low <= table) & (table <= high)
             listed = ", ".join(constant(level) for level, flag in zip(feature.levels, inside) if flag != with_null)
             if not listed:
                 return str(with_null).upper()
             return f"({name} IS NULL OR {name} NOT IN ({listed}))" if with_null else f"{name} IN ({listed})"
-        name = _standard_name(feature.name) if standard else feature.sql()
+        name = sqltext.plain_name(feature.name) if standard else feature.sql()
         if high == 0:
             return f"{name} IS NULL"
         bounds = [f"{name} > {constant(table[low - 2])}"] if low >= 2 else []
@@ -170,16 +186,8 @@ class CellScores(Model):
         )
         _, first = next(iter(fits.values()))
         values = [f"_offset + {name} / _n_trees" for name in first.table.frame.columns[2:]]
-        if first.mode != REGRESSION:
-            # The last digits depend on the order of summation, and must not decide between equally likely classes.
-            values = [f"rint(({value}) * 1e12) / 1e12" for value in values]
-        scores = [values[0], f"1 - {values[0]}"] if first.mode == BINARY else values
         scored = lookup(rows, first.table, ["_fit", "_cell"])
-        return scored.selectExpr(*kept, MODEL_NO, f"array({', '.join(scores)}) AS {SCORES}")
-
-
-def _standard_name(name: str) -> str:
-    return name if re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII) else sqltext.quote(name)
+        return scored.selectExpr(*kept, MODEL_NO, scores_sql(values, first.mode))
 
 
 def _standard_constant(value: object) -> str:

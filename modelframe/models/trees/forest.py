@@ -13,17 +13,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframe.functions.randomness import poisson_draws, scramble
+from modelframe.functions.randomness import scramble
 from modelframe.models.base import Model
 from modelframe.models.training import BINARY, MULTICLASS, REGRESSION, Learner, Request, TrainingData, grouped
+from modelframe.models.trees.bagging import Bagging
 from modelframe.models.trees.cells import Cells, CellTable
 from modelframe.models.trees.fitted import CellScores, SingleTree, TreeEnsemble
 from modelframe.models.trees.growth import Entries, Growth, Limits, Trees
 from modelframe.models.trees.partitioned import Trunks
+from modelframe.models.trees.table import ForestTable
 from modelframe.operators.joins import MeasuredTable
-from modelframe.runtime import GROUP_ROWS, materialize_and_release, size_bound, union_all
+from modelframe.runtime import GROUP_ROWS, MODEL_BYTES, materialize_and_release, size_bound, store_columns, union_all
 
-_MODEL_BYTES = 1 << 29
+_BATCH_BYTES = 1 << 29
 _BYTES_PER_NODE = 32
 _TREES_PER_STAND = 25
 _SLOTS_PER_PASS = 1 << 23
@@ -36,6 +38,7 @@ class TreeLearner(Learner):
     min_n: int
     tree_depth: int
     bins: int
+    key: str | None = None
 
     @classmethod
     def batch_size(cls, data: TrainingData, requests: Sequence[Request]) -> int:
@@ -45,12 +48,12 @@ class TreeLearner(Learner):
             each.trees * min(2**each.tree_depth, data.outcome_moments(split).count // max(each.min_n // 2, 1) + 1)
             for split, _, each in requests
         )
-        return max(_MODEL_BYTES // (2 * _BYTES_PER_NODE * leaves), 1)
+        return max(_BATCH_BYTES // (2 * _BYTES_PER_NODE * leaves), 1)
 
 
 @dataclass(frozen=True, eq=False)
 class _Stand:
-    """Some of the trees of one forest. With ``least_key`` they are grown on bootstrap samples."""
+    """Some of the trees of one forest. ``price`` is what a split must gain to survive pruning."""
 
     forest: int
     source: int
@@ -58,7 +61,8 @@ class _Stand:
     widths: np.ndarray
     mtry: int
     limits: Limits
-    least_key: int | None
+    price: float
+    bagging: Bagging | None
     seed: int
 
     def parts(self) -> Iterator[_Stand]:
@@ -69,14 +73,11 @@ class _Stand:
         return Growth(self.widths, self.mtry, limits, scramble(np.array(self.numbers), self.seed))
 
     def entries(self, cells: Cells) -> Entries:
-        """The cells in each tree's sample, in which every row is drawn a Poisson number of times."""
+        """The cells in each tree's sample."""
         totals = cells.totals[:, None, : cells.n_fitted]
-        if self.least_key is not None:
-            rows, streams = cells.rows, scramble(scramble(np.array(self.numbers), self.seed), 1)
-            draws = poisson_draws(rows.copies, rows.keys.view(np.uint64), streams)
-            # One row of the table is in every sample, so that none is empty however few rows there are.
-            sure = np.flatnonzero(rows.keys == self.least_key)
-            draws[:, sure] = np.maximum(draws[:, sure], 1)
+        if self.bagging is not None:
+            rows = cells.rows
+            draws = self.bagging.draws(np.array(self.numbers), rows.keys, rows.copies)
             totals = np.add.reduceat(draws * rows.totals[:, None], rows.firsts, axis=2)
         drawn = np.flatnonzero(totals[0] > 0)
         tree, cell = np.divmod(drawn, max(cells.n_fitted, 1))
@@ -87,11 +88,13 @@ class _Stand:
 class RandomForest(TreeLearner):
     """The mean of trees grown on bootstrap samples, each split chosen among ``mtry`` random predictors.
 
-    ``mtry`` defaults to the square root of their number. A node needs ``min_n`` rows to be split, and a split must
-    remove the share ``cost_complexity`` of the outcome's total squared error or Gini impurity.
+    ``mtry`` defaults to the square root of their number. A node needs ``min_n`` rows to be split. Each tree is then
+    pruned to the smallest subtree that minimizes its squared error or Gini impurity, as a share of the outcome's total,
+    plus ``cost_complexity`` per leaf. So a weak split stays if it opens the way to strong ones.
 
-    Tuning never gathers the trees. A forest that is kept is held in memory, and it grows with the rows unless
-    ``min_n`` does too.
+    Tuning never gathers the trees. A forest that is kept grows with the rows, so it is gathered only if its measured
+    size allows a broadcast. Otherwise, and always with ``as_table``, it stays a ``ForestTable``. So it does with the
+    name of a unique ``key``, by which each row is drawn, so that ``out_of_bag`` can tell which trees never saw it.
     """
 
     trees: int = 500
@@ -101,6 +104,8 @@ class RandomForest(TreeLearner):
     cost_complexity: float = 0.0
     bins: int = 32
     seed: int = 0
+    as_table: bool = False
+    key: str | None = None
     modes: ClassVar[frozenset[str]] = frozenset({REGRESSION, BINARY, MULTICLASS})
     bootstrap: ClassVar[bool] = True
 
@@ -119,11 +124,31 @@ class RandomForest(TreeLearner):
                 CellScores(binnings[at], sums, at, data.mode, offsets[at], request.learner.trees)
                 for at, request in enumerate(requests)
             ]
-        grown = {at: trees for wave in _waves(table, stands) for at, trees in wave.whole_trees().items()}
-        fitted = TreeEnsemble if cls.bootstrap else SingleTree
+        waves = {wave: wave.stored_branches() for wave in _waves(table, stands)}
+        trunk_sizes = {at: len(trunk.left) for wave in waves for at, trunk in wave.trees.items()}
+        n_bytes = _BYTES_PER_NODE * sum(trunk_sizes.values()) + sum(branches.n_bytes for branches in waves.values())
+        members = grouped(stand.forest for stand in stands)
+        wanted_as_table = any(request.learner.as_table or request.learner.key for request in requests)
+        if n_bytes <= size_bound(table.spark, MODEL_BYTES) and not wanted_as_table:
+            grown = {at: trees for wave, branches in waves.items() for at, trees in wave.whole_trees(branches).items()}
+            fitted = TreeEnsemble if cls.bootstrap else SingleTree
+            return [
+                fitted(binnings[forest], Trees.joined([grown.pop(at) for at in own]), offsets[forest], data.mode)
+                for forest, own in members.items()
+            ]
+        numbers = {at: np.array(stand.numbers) for at, stand in enumerate(stands)}
+        nodes = store_columns(union_all(wave.node_table(branches, numbers) for wave, branches in waves.items()))
         return [
-            fitted(binnings[forest], Trees.joined([grown.pop(at) for at in own]), offsets[forest], data.mode)
-            for forest, own in grouped(stand.forest for stand in stands).items()
+            ForestTable(
+                binnings[forest],
+                nodes.where(F.col("trunk").between(own[0], own[-1])),
+                {at: trunk_sizes[at] for at in own},
+                len(forests[forest].numbers),
+                offsets[forest],
+                data.mode,
+                forests[forest].bagging,
+            )
+            for forest, own in members.items()
         ]
 
     def _predictors_per_split(self, predictors: int) -> int:
@@ -136,11 +161,12 @@ class RandomForest(TreeLearner):
         source, mode = table.source_of(request), table.data.mode
         scatter = np.diag(table.data.outcome_moments(request.split).scatter)
         total_error = scatter.sum() if mode == MULTICLASS else scatter[0]
-        limits = Limits(self.tree_depth, self.min_n, self._leaf_rows(), self.cost_complexity * total_error, 0)
+        limits = Limits(self.tree_depth, self.min_n, self._leaf_rows(), 0.0, 0)
         widths = table.binnings[source].widths
         mtry = self._predictors_per_split(len(widths))
-        least_key = table.least_keys[source] if self.bootstrap else None
-        return _Stand(index, source, range(self.trees), widths, mtry, limits, least_key, self.seed)
+        bagging = Bagging(self.seed, table.least_keys[source], self.key) if self.bootstrap else None
+        price = self.cost_complexity * total_error
+        return _Stand(index, source, range(self.trees), widths, mtry, limits, price, bagging, self.seed)
 
 
 @dataclass(frozen=True)
@@ -175,7 +201,8 @@ def _waves(table: CellTable, stands: list[_Stand]) -> Iterator[Trunks]:
     slots = max(min(open_nodes, 2**each.limits.depth) * int(each.widths.sum()) * len(each.numbers) for each in stands)
     for wave in map(dict, batched(enumerate(stands), max(_SLOTS_PER_PASS // slots, 1))):
         blocks = table.blocks.labeled(stand.source for stand in wave.values())
-        yield Trunks({at: stand.growth() for at, stand in wave.items()}, blocks, partial(_at_roots, wave))
+        prices = {at: stand.price for at, stand in wave.items() if stand.price}
+        yield Trunks({at: stand.growth() for at, stand in wave.items()}, blocks, partial(_at_roots, wave), prices)
 
 
 def _at_roots(stands: dict[int, _Stand], at: int, cells: Cells) -> tuple[Cells, Entries] | None:

@@ -73,6 +73,38 @@ class Trees:
         kept = {name: getattr(whole, name)[order] for name in ("feature", "threshold", "value", "gain")}
         return Trees(roots=trees[0], tree=np.concatenate(trees), left=left, **kept)
 
+    def inner_levels(self) -> list[np.ndarray]:
+        """The nodes that are split, level by level from the roots down."""
+        levels, nodes = [], self.roots
+        while len(nodes := nodes[self.threshold[nodes] != _NO_SPLIT]):
+            levels.append(nodes)
+            nodes = (self.left[nodes, None] + [0, 1]).ravel()
+        return levels
+
+    def reachable(self) -> np.ndarray:
+        """Mark the nodes that are still attached to a root."""
+        marks = np.zeros(len(self.left), dtype=bool)
+        marks[self.roots] = True
+        for inner in self.inner_levels():
+            marks[self.left[inner]] = marks[self.left[inner] + 1] = True
+        return marks
+
+    def surplus(self, price: float, at_leaves: np.ndarray | float = 0.0) -> np.ndarray:
+        """The most that the splits from each node down can gain after paying ``price`` apiece.
+
+        It is positive exactly at the splits that weakest-link pruning keeps, as long as those above them stay.
+        """
+        surplus = np.zeros(len(self.left)) + at_leaves
+        for inner in reversed(self.inner_levels()):
+            below = surplus[self.left[inner]] + surplus[self.left[inner] + 1]
+            surplus[inner] = np.maximum(below + self.gain[inner] - price, 0)
+        return surplus
+
+    def cut(self, splits: np.ndarray) -> Trees:
+        """These trees with leaves in place of all but the marked splits. Nodes keep their numbers until ``grafted``."""
+        leaf = {"feature": 0, "threshold": _NO_SPLIT, "left": np.arange(len(splits), dtype=np.int32), "gain": 0}
+        return replace(self, **{name: np.where(splits, getattr(self, name), value) for name, value in leaf.items()})
+
     def descend(self, bins: np.ndarray, start: np.ndarray, node: np.ndarray) -> np.ndarray:
         """The leaf below each node for the row that begins at ``start`` in the flattened bin matrix."""
         found, moving = node.astype(np.intp), np.arange(len(node))
@@ -197,6 +229,7 @@ class Growth:
             gain *= np.minimum(self._weight(left), self._weight(right)) >= self.limits.leaf_weight[self.tree].take(node)
 
         floor = np.maximum(self.limits.gain[self.tree], 1e-9 * unsplit + 1e-18)
+        floor[totals[0] < self.limits.split_size[self.tree]] = np.inf
         best = np.zeros(count)
         np.maximum.at(best, node, gain)
         tied = np.flatnonzero(gain > np.maximum(best * (1 - 1e-7), floor).take(node))
@@ -245,6 +278,8 @@ class Growth:
 
     def branches(self, group_rows: int) -> list[Branches]:
         """The nodes that ``extend`` set aside, in groups of about ``group_rows`` rows."""
+        if not self._branches:
+            return []
         node, tree, keys, depth_left, rows = map(np.concatenate, zip(*self._branches))
         limits = Limits(*(limit[tree] for limit in self.limits))._replace(depth=depth_left)
         group = (np.cumsum(rows) - rows) // group_rows

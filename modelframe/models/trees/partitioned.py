@@ -18,8 +18,12 @@ from pyspark.sql import DataFrame
 
 from modelframe.models.trees.cells import Cells, cell_sums, cell_sums_schema
 from modelframe.models.trees.growth import Branches, Choice, Entries, Growth, Trees, grow_in_task
+from modelframe.models.trees.table import NODE_SCHEMA, node_rows
+from modelframe.operators.joins import MeasuredTable
 from modelframe.operators.passes import Blocks, rows_by_label
-from modelframe.runtime import GROUP_ROWS, size_bound
+from modelframe.runtime import GROUP_ROWS, materialize, size_bound
+
+_MOST_SLOTS_GATHERED = 1 << 18
 
 # Gives a block's cells and their entries at the roots of a numbered batch; None for a block of another source.
 AtRoots = Callable[[int, Any], tuple[Cells, Entries] | None]
@@ -33,34 +37,81 @@ class _Parcel(NamedTuple):
     held_out: Entries
 
 
-class Trunks:
-    """Numbered batches of trees, grown down to their branches."""
+class _Grown(NamedTuple):
+    """A numbered group's pruned branches, the ``surplus`` of each, and the cells that are to be scored by them."""
 
-    def __init__(self, growths: Mapping[int, Growth], blocks: Blocks, at_roots: AtRoots) -> None:
-        most_rows = size_bound(blocks.frame.sparkSession, GROUP_ROWS)
+    number: int
+    trees: Trees
+    surplus: np.ndarray
+    bins: np.ndarray
+    held_out: Entries
+
+
+class Trunks:
+    """Numbered batches of trees, grown down to their branches.
+
+    ``prices`` has, for the batches that are to be pruned, the gain that a split must bring with those below it.
+    ``in_place`` is for trees whose histograms stay small: they are all trunk, and no cell moves.
+    """
+
+    def __init__(
+        self,
+        growths: Mapping[int, Growth],
+        blocks: Blocks,
+        at_roots: AtRoots,
+        prices: Mapping[int, float] | None = None,
+        in_place: bool = False,
+    ) -> None:
+        most_rows = 0 if in_place else size_bound(blocks.frame.sparkSession, GROUP_ROWS)
         while growing := {batch: growth for batch, growth in growths.items() if growth.is_open}:
-            choices = blocks.total(partial(_histograms, growing, at_roots), partial(_choose, growing))
-            for batch, choice in choices.items():
+            for batch, choice in _next_splits(growing, blocks, at_roots).items():
                 growing[batch].extend(choice, most_rows)
-        self._blocks, self._at_roots = blocks, at_roots
-        self._trees = {batch: growth.finish() for batch, growth in growths.items()}
+        self._blocks, self._at_roots, self._prices = blocks, at_roots, prices or {}
+        self.trees = {batch: growth.finish() for batch, growth in growths.items()}
         self._groups = [(batch, group) for batch, growth in growths.items() for group in growth.branches(most_rows)]
 
-    def whole_trees(self) -> dict[int, Trees]:
-        """Finish the branches and graft them on."""
-        groups, grafts = self._groups, {batch: [] for batch in self._trees}
+    def stored_branches(self) -> MeasuredTable:
+        """Finish the branches into the shared folder, for ``whole_trees`` or ``node_table``."""
+        branches = MeasuredTable.of(self._finished(self._grower(), score=False).frame)
+        self._prune(Blocks(branches.frame))
+        return branches
+
+    def whole_trees(self, stored: MeasuredTable | None = None) -> dict[int, Trees]:
+        """Graft the branches on. Unless they are pruned, they need not be ``stored`` first."""
+        groups, grafts = self._groups, {batch: [] for batch in self.trees}
         if groups:
-            grown = self._finished(lambda number, parcel: _grow(groups[number][1], parcel), score=False).collect()
+            grown = (Blocks(stored.frame) if stored else self._finished(self._grower(), score=False)).collect()
             for number, (batch, group) in enumerate(groups):
-                grafts[batch].append((group.nodes, grown[number]))
-        return {batch: trunk.grafted(grafts[batch]) for batch, trunk in self._trees.items()}
+                grafts[batch].append((group.nodes, grown[number].trees))
+        return {batch: trunk.grafted(grafts[batch]) for batch, trunk in self.trees.items()}
+
+    def node_table(self, stored: MeasuredTable, numbers: Mapping[int, np.ndarray]) -> DataFrame:
+        """All nodes as rows, given the ``numbers`` of each batch's trees. The branches stay on the executors."""
+        groups, trunks = self._groups, self.trees
+        attached = {batch: trunk.reachable() for batch, trunk in trunks.items()}
+
+        def of_branches(grown: _Grown) -> Iterator[pa.RecordBatch]:
+            batch, (places, _) = groups[grown.number]
+            rows = node_rows(grown.trees, numbers[batch][trunks[batch].tree[places]], batch, places, grown.number)
+            yield rows.filter(attached[batch][places][grown.trees.tree])
+
+        own = {batch: marks.copy() for batch, marks in attached.items()}
+        for batch, group in groups:
+            own[batch][group.nodes] = False
+        tops = [node_rows(trunks[at], numbers[at], at, np.arange(len(own[at])), None).filter(own[at]) for at in own]
+        below = Blocks(stored.frame).rows(of_branches, NODE_SCHEMA)
+        above = below.sparkSession.createDataFrame(pa.Table.from_batches(tops).combine_chunks(), below.schema)
+        return below.union(above.coalesce(1))
 
     def held_out_sums(self, owners: Sequence[tuple[int, int]]) -> DataFrame:
         """Finish the branches but keep only ``cell_sums`` that add up to the held-out cells' totals over the trees.
 
         ``owners`` gives each batch's source and model. The blocks must be plain ``Cells``.
         """
-        groups, trunks = self._groups, self._trees
+        groups, grow, stored = self._groups, self._grower(), None
+        if self._prices:
+            self._prune(stored := Blocks(materialize(self._finished(grow, score=True).frame)))
+        trunks = self.trees
 
         def of_trunks(cells: Cells) -> Iterator[pa.RecordBatch]:
             sums = defaultdict(float)
@@ -70,20 +121,37 @@ class Trunks:
                     sums[fit] += trunk.total(cells.held_out_bins)
             return (cell_sums(fit, cells.held_out_bins, total) for fit, total in sums.items())
 
-        def of_branches(number: int, parcel: _Parcel) -> pa.RecordBatch:
-            batch, group = groups[number]
-            trees, (start, root, _) = _grow(group, parcel), parcel.held_out
-            gained = trees.value[trees.descend(parcel.bins, start, root)] - trees.value[root]
-            cells, cell = np.unique(start // parcel.bins.shape[1], return_inverse=True)
+        def of_branches(grown: _Grown) -> list[pa.RecordBatch]:
+            (batch, group), trees, (start, root, _) = groups[grown.number], grown.trees, grown.held_out
+            gained = trees.value[trees.descend(grown.bins, start, root)] - trees.value[root]
+            gained *= trunks[batch].reachable()[group.nodes][root, None]
+            cells, cell = np.unique(start // grown.bins.shape[1], return_inverse=True)
             sums = np.column_stack([np.bincount(cell, column, len(cells)) for column in gained.T])
-            return cell_sums(owners[batch][1], parcel.bins[cells], sums)
+            return [cell_sums(owners[batch][1], grown.bins[cells], sums)]
 
         schema = cell_sums_schema(next(iter(trunks.values())).value.shape[1])
-        below = self._finished(of_branches, score=True).rows(lambda sums: [sums], schema)
+        if stored:
+            below = stored.rows(of_branches, schema)
+        else:
+            below = self._finished(lambda *group: of_branches(grow(*group)), score=True).rows(list, schema)
         return self._blocks.rows(of_trunks, schema).union(below)
 
+    def _grower(self) -> Callable[[int, _Parcel], _Grown]:
+        return partial(_grow, self._groups, self._prices)
+
+    def _prune(self, branches: Blocks) -> None:
+        """Prune the trunks, which need to know no more of a branch than its surplus."""
+        if not self._prices:
+            return
+        at_leaves = {batch: np.zeros(len(trunk.left)) for batch, trunk in self.trees.items()}
+        for number, surplus in branches.rows(_surplus_row, "number bigint, surplus array<double>").collect():
+            batch, group = self._groups[number]
+            at_leaves[batch][group.nodes] = surplus
+        for batch, price in self._prices.items():
+            self.trees[batch] = self.trees[batch].cut(self.trees[batch].surplus(price, at_leaves[batch]) > 0)
+
     def _finished(self, finish: Callable[[int, _Parcel], Any], score: bool) -> Blocks:
-        trunks, at_roots = self._trees, self._at_roots
+        trunks, at_roots = self.trees, self._at_roots
         places = {batch: np.full((2, len(trunks[batch].left)), -1) for batch, _ in self._groups}
         for number, (batch, group) in enumerate(self._groups):
             places[batch][:, group.nodes] = np.broadcast_arrays(number, np.arange(len(group.nodes)))
@@ -96,6 +164,15 @@ class Trunks:
         return self._blocks.regroup(send, lambda number, parcels: finish(number, _merged(parcels)), len(self._groups))
 
 
+def _next_splits(growing: Mapping[int, Growth], blocks: Blocks, at_roots: AtRoots) -> dict[int, Choice]:
+    """One pass. The executors also choose the splits, unless the histograms of all tasks are known to be small."""
+    histograms = partial(_histograms, growing, at_roots)
+    slots = sum(len(growth.node) * int(growth.widths.sum()) for growth in growing.values())
+    if blocks.partitions is None or blocks.partitions * slots > _MOST_SLOTS_GATHERED:
+        return blocks.total(histograms, partial(_choose, growing))
+    return {batch: _choose(growing, batch, total) for batch, total in blocks.total(histograms).items()}
+
+
 def _histograms(growing: Mapping[int, Growth], at_roots: AtRoots, block: Any) -> dict[int, np.ndarray]:
     found = {}
     for batch, growth in growing.items():
@@ -111,8 +188,18 @@ def _choose(growing: Mapping[int, Growth], batch: int, histogram: np.ndarray) ->
     return growing[batch].choose(histogram)
 
 
-def _grow(group: Branches, parcel: _Parcel) -> Trees:
-    return grow_in_task(group.growth(), parcel.bins, parcel.fitted)
+def _grow(groups: Sequence[tuple[int, Branches]], prices: Mapping[int, float], number: int, parcel: _Parcel) -> _Grown:
+    batch, group = groups[number]
+    trees, surplus = grow_in_task(group.growth(), parcel.bins, parcel.fitted), np.zeros(len(group.nodes))
+    if batch in prices:
+        surplus = trees.surplus(prices[batch])
+        trees = trees.cut(surplus > 0).grafted([])
+    bins = parcel.bins if len(parcel.held_out.start) else parcel.bins[:0]
+    return _Grown(number, trees, surplus[: len(group.nodes)], bins, parcel.held_out)
+
+
+def _surplus_row(grown: _Grown) -> list[pa.RecordBatch]:
+    return [pa.record_batch({"number": [grown.number], "surplus": [grown.surplus]})]
 
 
 def _parcels(

@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = "spark.modelframe.broadcastBytes"
 GROUP_ROWS = "spark.modelframe.groupRows"
-_DEFAULT_BOUNDS = {BROADCAST_BYTES: 32 << 20, GROUP_ROWS: 500_000}
+MODEL_BYTES = "spark.modelframe.modelBytes"
+_DEFAULT_BOUNDS = {BROADCAST_BYTES: 32 << 20, GROUP_ROWS: 500_000, MODEL_BYTES: 64 << 20}
 
 SUMMARY_ROWS = 1_000_000
 _CONCURRENT_JOBS = 8
@@ -44,7 +45,7 @@ def build_session(app_name: str = "modelframe") -> SparkSession:
 
 
 def size_bound(spark: SparkSession, setting: str) -> int:
-    """Read ``BROADCAST_BYTES`` (most bytes sent to every task) or ``GROUP_ROWS`` (most rows one group may hold)."""
+    """Read the largest table or model sent to every task (``BROADCAST_BYTES``, ``MODEL_BYTES``), or ``GROUP_ROWS``."""
     return int(spark.conf.get(setting, str(_DEFAULT_BOUNDS[setting])))
 
 

@@ -12,6 +12,7 @@ from modelframe.tuning.grids import (
     regular_grid,
     spread_grid,
 )
+from modelframe.tuning.pruning import PruningPath, pruning_path
 from modelframe.tuning.search import FinalFit, TuningResult, evaluate_predictions, final_fit, race, tune
 from modelframe.tuning.stacking import Blend, DataStack, FittedStack
 
@@ -22,6 +23,7 @@ __all__ = [
     "FinalFit",
     "FittedStack",
     "Grid",
+    "PruningPath",
     "Range",
     "TuningResult",
     "candidates",
@@ -30,6 +32,7 @@ __all__ = [
     "default_ranges",
     "evaluate_predictions",
     "final_fit",
+    "pruning_path",
     "race",
     "range_table",
     "regular_grid",

@@ -1,11 +1,14 @@
 """Learners. Each fits any number of candidates on any number of splits in shared passes over the rows."""
 
 from modelframe.models.hinge import HingeRegression
+from modelframe.models.hinge_search import HingeSearch
 from modelframe.models.kernel import RadialSVM
 from modelframe.models.linear import LinearRegression, LogisticRegression
 from modelframe.models.mixed import MixedRegression
+from modelframe.models.model_tree import ModelTree
 from modelframe.models.neural import NeuralNetwork
 from modelframe.models.rules import RuleCommittees
+from modelframe.models.sparse_net import SparseElasticNet
 from modelframe.models.survival import WeibullRegression
 from modelframe.models.training import Learner
 from modelframe.models.trees import BaggedTrees, BoostedTrees, DecisionTree, RandomForest
@@ -16,14 +19,17 @@ __all__ = [
     "BoostedTrees",
     "DecisionTree",
     "HingeRegression",
+    "HingeSearch",
     "Learner",
     "LinearRegression",
     "LogisticRegression",
     "MixedRegression",
+    "ModelTree",
     "NeuralNetwork",
     "RadialSVM",
     "RandomForest",
     "RuleCommittees",
+    "SparseElasticNet",
     "WeibullRegression",
     "WideLogisticRegression",
 ]

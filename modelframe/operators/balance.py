@@ -17,6 +17,7 @@ from modelframe.functions.scalar import column
 from modelframe.operators.joins import MeasuredTable, lookup
 from modelframe.operators.neighbors import nearest_neighbors
 from modelframe.operators.ordering import with_random_positions, with_row_numbers
+from modelframe.operators.projection_index import ProjectionIndex
 from modelframe.operators.splits import deal
 from modelframe.operators.wrangle import complete_rows, to_long
 from modelframe.runtime import collect_summary, materialize, union_all
@@ -231,6 +232,72 @@ class LabeledPoints:
         return level.cast(self.rows.schema[name].dataType).alias(name)
 
 
+class LabeledVectors:
+    """The rows that have a class and a finite vector of the commonest length, for balancing in many dimensions.
+
+    Of equally common lengths the longer counts. Neighbors come from a ``ProjectionIndex``, so a few may be missed.
+    """
+
+    def __init__(self, frame: DataFrame, key: str, label: str, vector: str, index: ProjectionIndex) -> None:
+        self.index, length = index, F.array_size(column(vector)).alias("length")
+        lengths = frame.groupBy(length).count().where("length > 0")
+        (usual,) = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()
+        is_finite = F.forall(column(vector), lambda value: F.abs(value) < math.inf)
+        usable = frame.where(column(label).isNotNull() & (length == usual) & is_finite)
+        chosen = column(key).cast("long"), column(label), column(vector).cast("array<double>")
+        self.rows = materialize(usable.select(*chosen).toDF("id", "label", "point"))
+        self._sizes = dict(sorted(collect_summary(self.rows.groupBy("label").count(), "classes", _MOST_CLASSES)))
+
+    def oversampled(self, neighbors: int = 5) -> DataFrame:
+        """The rows with ``copy_no`` 0, and synthetic ones that raise each class of two or more rows to the largest.
+
+        A synthetic ``point`` lies the share ``gap`` of the way from its ``base_id`` to its ``neighbor_id``, which is
+        drawn from the nearest of its class. The rows of a class serve as base equally often, give or take one.
+        """
+        largest, seed = max(self._sizes.values(), default=0), self.index.seed
+        missing = {label: largest - size for label, size in self._sizes.items() if 1 < size < largest}
+        unmade = "bigint(NULL) AS neighbor_id", "double(NULL) AS gap"
+        originals = self.rows.selectExpr("id AS base_id", "0L AS copy_no", "label", *unmade, "point")
+        if not missing:
+            return originals
+        codes = {label: code for code, label in enumerate(missing)}
+        points = self.rows.withColumn("group", _per("label", codes)).where("group IS NOT NULL")
+        near = self.index.nearest(points, neighbors).table.select("group", "id", F.col("neighbors.id").alias("near"))
+        bases = with_random_positions(materialize(near), ["id"], seed, "place", ["group"])
+        wanted = _numbered(points.sparkSession, {codes[label]: count for label, count in missing.items()}, "group")
+        turn, size = F.col("synthetic_no") - 1, _per("group", {codes[label]: self._sizes[label] for label in missing})
+        pick = random_index(F.size("near"), seed, "vectors/neighbor", "group", "synthetic_no").cast("int")
+        drawn = lookup(wanted.withColumn("place", turn % size), bases, ["group", "place"]).select(
+            F.col("id").alias("base_id"),
+            F.expr("(synthetic_no - 1) div place_total + 1 AS copy_no"),
+            F.get("near", pick).alias("neighbor_id"),
+            uniform(seed, "vectors/gap", "group", "synthetic_no").alias("gap"),
+        )
+        vectors = MeasuredTable.of(points.drop("group"))
+        as_base = vectors.narrowed(lambda rows: rows.withColumnRenamed("id", "base_id"))
+        as_neighbor = vectors.narrowed(lambda rows: rows.selectExpr("id AS neighbor_id", "point AS toward"))
+        ends = lookup(lookup(drawn, as_base, ["base_id"]), as_neighbor, ["neighbor_id"])
+        between = F.zip_with("point", "toward", lambda start, end: start + F.col("gap") * (end - start))
+        return originals.unionByName(ends.withColumn("point", between).drop("toward"))
+
+    def with_mutual_rivals(self, rows: DataFrame) -> DataFrame:
+        """Add to ``oversampled`` rows their ``nearest_id``, ``nearest_copy_no`` and ``distance``, and ``kept``.
+
+        That is false for both rows of a pair that are each other's nearest in different classes (Batista et al. 2004).
+        """
+        rows = materialize(rows.withColumn("id", F.struct("base_id", "copy_no")))
+        found = self.index.nearest(rows.withColumn("group", F.lit(0)), 1).table
+        nearest = found.select("id", F.get("neighbors", 0).alias("nearest"))
+        pair = Window.partitionBy(F.least("id", "nearest.id"), F.greatest("id", "nearest.id"))
+        verdict = {
+            "nearest_id": F.col("nearest.id.base_id"),
+            "nearest_copy_no": F.col("nearest.id.copy_no"),
+            "distance": F.col("nearest.distance"),
+            "kept": F.min("label").over(pair) == F.max("label").over(pair),
+        }
+        return rows.join(nearest, "id").withColumns(verdict).drop("id", "nearest")
+
+
 def _per(subject: str, values: Mapping[Any, Any]) -> Column:
     """The constant listed for each row's class."""
     constants = {key: sqltext.literal(value) for key, value in values.items()}

@@ -4,6 +4,7 @@ from modelframe.steps.base import RowStep, Step
 from modelframe.steps.categories import (
     EncodeEffects,
     HashIndicators,
+    HashTokens,
     Indicators,
     MarkNovel,
     MarkUnknown,
@@ -31,6 +32,7 @@ from modelframe.steps.rows import (
     Jitter,
     KeepNearMisses,
     KeepRows,
+    RebalanceVectors,
     SampleRows,
     SliceRows,
     Upsample,
@@ -49,6 +51,7 @@ __all__ = [
     "DropMutualRivals",
     "EncodeEffects",
     "HashIndicators",
+    "HashTokens",
     "HolidayFlags",
     "ImputeMedian",
     "Indicators",
@@ -64,6 +67,7 @@ __all__ = [
     "Normalize",
     "PoolRare",
     "PrincipalComponents",
+    "RebalanceVectors",
     "RowStep",
     "SampleRows",
     "Scale",

@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame
 
 from modelframe.functions.scalar import column
 from modelframe.functions.selectors import NUMERIC, kind_of
-from modelframe.operators.balance import EVEN, LabeledPoints, repeat_rows, with_downsample_counts, with_upsample_counts
+from modelframe.operators.balance import (
+    EVEN,
+    LabeledPoints,
+    LabeledVectors,
+    repeat_rows,
+    with_downsample_counts,
+    with_upsample_counts,
+)
 from modelframe.operators.ordering import rows_at
+from modelframe.operators.projection_index import ProjectionIndex
 from modelframe.operators.splits import sample_rows
 from modelframe.operators.wrangle import complete_rows
-from modelframe.runtime import materialize
+from modelframe.runtime import materialize, union_all
 from modelframe.steps.base import RowStep
 
 
@@ -144,3 +152,30 @@ class KeepNearMisses(_NeighborStep):
 
     def change(self, frame: DataFrame, outcome: str | None, predictors: Sequence[str]) -> DataFrame:
         return self._kept(frame, self._points(frame, outcome, predictors).near_misses())
+
+
+@dataclass(frozen=True)
+class RebalanceVectors(RowStep):
+    """Oversample the classes of one vector predictor, then drop mutually nearest rivals; see ``LabeledVectors``.
+
+    Rows without a class or a usable vector go, and synthetic rows are null in all other columns. With ``audit`` the
+    rivals stay, and further columns say where each row came from and whether it should be ``kept``.
+    """
+
+    key: str
+    neighbors: int = 5
+    recall: float = ProjectionIndex.recall
+    leaf_rows: int = ProjectionIndex.leaf_rows
+    seed: int = 0
+    audit: bool = False
+
+    def change(self, frame: DataFrame, outcome: str | None, predictors: Sequence[str]) -> DataFrame:
+        if len(predictors) != 1:
+            raise ValueError("RebalanceVectors takes exactly one predictor, an array of numbers.")
+        index = ProjectionIndex(self.recall, self.leaf_rows, seed=self.seed)
+        vectors = LabeledVectors(frame, self.key, outcome, *predictors, index)
+        rows = materialize(vectors.with_mutual_rivals(vectors.oversampled(self.neighbors)))
+        rows = rows.withColumnsRenamed({"label": outcome, "point": predictors[0]})
+        originals = rows.where("copy_no = 0").withColumn(self.key, rows["base_id"])
+        rows = union_all([originals.join(frame.drop(outcome, *predictors), self.key), rows.where("copy_no > 0")])
+        return rows if self.audit else rows.where("kept").select(*map(column, frame.columns))

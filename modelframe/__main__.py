@@ -9,12 +9,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from modelframe.plans import clinical, documents, flowers, hatching, homes, passengers, ridership, score_logs, shots
+from modelframe.plans import (
+    clinical,
+    documents,
+    embeddings,
+    flowers,
+    hatching,
+    homes,
+    passengers,
+    ridership,
+    score_logs,
+    shots,
+)
 from modelframe.plans.outputs import deliver
 from modelframe.runtime import build_session
 from modelframe.streaming.scoring import score_stream, score_table
 
-_STUDIES = (passengers, shots, ridership, homes, hatching, flowers, score_logs, clinical, documents)
+_STUDIES = (passengers, shots, ridership, homes, hatching, flowers, score_logs, clinical, documents, embeddings)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

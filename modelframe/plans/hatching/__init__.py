@@ -6,6 +6,7 @@ from modelframe.plans.hatching.modeling import (
     deployed_stream_scoring,
     errors_by_reflex,
     tree_model,
+    tree_pruning,
     tree_segments,
 )
 from modelframe.plans.hatching.preparation import (
@@ -29,5 +30,6 @@ __all__ = [
     "stratified_folds",
     "stratified_validation_split",
     "tree_model",
+    "tree_pruning",
     "tree_segments",
 ]

@@ -18,7 +18,7 @@ from modelframe.runtime import concurrently, new_work_folder, spread, union_all
 from modelframe.sources.tables import read_table
 from modelframe.steps import Derive, Downsample, Drop, Upsample
 from modelframe.streaming.scoring import score_stream
-from modelframe.tuning import DataStack, evaluate_predictions, final_fit, tune
+from modelframe.tuning import DataStack, evaluate_predictions, final_fit, pruning_path, tune
 from modelframe.workflow import Preprocessor, Workflow, fit_together, whole_table
 
 _SEED = 123
@@ -69,6 +69,17 @@ def tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tree_pruning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every node of a fully grown tree, with the penalty that prunes it and that penalty's error over ten folds.
+
+    ``kept`` marks the pruned tree with the least error. Writes it as ``model``, and all subtrees as ``pruning_path``.
+    """
+    path = pruning_path(_TREE, cross_validation(spread(timed_embryos(spark, data_dir)), KEY, 10, seed=_SEED))
+    alpha = path.best_alpha(must_prune=True)
+    nodes = path.node_table(spark, alpha).withColumnRenamed("mean", "mean_latency")
+    return deliver(nodes, output_dir, lambda: {"pruning_path": path.table(spark), "model": path.pruned(alpha)})
+
+
 def cross_validated_final_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Held-out predictions of a tree and a forest over ten stratified folds, and the final forest's test predictions.
 

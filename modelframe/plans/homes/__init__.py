@@ -5,6 +5,8 @@ from modelframe.plans.homes.modeling import (
     coefficient_table,
     design_matrix,
     drop_one_predictor,
+    forest_valuation,
+    hinge_knot_search,
     location_model_set,
     location_tree,
     observed_vs_predicted,
@@ -36,6 +38,8 @@ __all__ = [
     "correlation_matrix",
     "design_matrix",
     "drop_one_predictor",
+    "forest_valuation",
+    "hinge_knot_search",
     "latitude_smoother",
     "location_model_set",
     "location_tree",

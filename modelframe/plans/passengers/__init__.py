@@ -12,7 +12,9 @@ from modelframe.plans.passengers.exploration import (
 from modelframe.plans.passengers.inference import (
     gain_importance,
     name_token_model,
+    network_learning_curve,
     odds_ratios,
+    out_of_bag_importance,
     penalty_path,
     permutation_importance,
 )
@@ -49,8 +51,10 @@ __all__ = [
     "missing_summary",
     "model_features",
     "name_token_model",
+    "network_learning_curve",
     "neural_submission",
     "odds_ratios",
+    "out_of_bag_importance",
     "outcome_histograms",
     "penalty_path",
     "permutation_importance",

@@ -8,6 +8,7 @@ from modelframe.plans.ridership.forecasts import (
     elastic_net_search,
     hinge_terms,
     model_leaderboard,
+    model_tree_rules,
     reduced_training_forecast,
     rule_committee_forecast,
     stacked_forecast,
@@ -23,6 +24,7 @@ __all__ = [
     "elastic_net_search",
     "hinge_terms",
     "model_leaderboard",
+    "model_tree_rules",
     "reduced_training_forecast",
     "rule_committee_forecast",
     "sliding_windows",

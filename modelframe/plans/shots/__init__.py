@@ -7,6 +7,7 @@ from modelframe.plans.shots.modeling import (
     hashed_player_model,
     indicator_logistic,
     partial_dependence,
+    player_elastic_net,
     pooling_grid_search,
     spline_search_final_fit,
     stream_scoring,
@@ -38,6 +39,7 @@ __all__ = [
     "level_codes",
     "partial_dependence",
     "player_effects",
+    "player_elastic_net",
     "player_hashing",
     "pooling_grid_search",
     "random_sample",

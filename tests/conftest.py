@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from modelframe.runtime import BROADCAST_BYTES, GROUP_ROWS
+from modelframe.runtime import BROADCAST_BYTES, GROUP_ROWS, MODEL_BYTES
 from modelframe.tuning.grids import DEFAULT_RANGES, Range
 from tests.support import Tables, roughen, settings
 
@@ -53,10 +53,16 @@ def fewer_trees(monkeypatch):
     monkeypatch.setitem(DEFAULT_RANGES, "trees", Range(20, 200))
 
 
+@pytest.fixture
+def fewer_epochs(monkeypatch):
+    """Searches with all their candidates and folds, but up to 100 epochs instead of 1,000."""
+    monkeypatch.setitem(DEFAULT_RANGES, "epochs", Range(10, 100))
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Size bounds so low that small rows take the paths meant for very large ones."""
-    bounds = {BROADCAST_BYTES: "0", GROUP_ROWS: "40"}
+    bounds = {BROADCAST_BYTES: "0", MODEL_BYTES: "0", GROUP_ROWS: "40"}
     unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, bounds | unmerged):
         yield

@@ -9,9 +9,11 @@ import pytest
 from modelframe.plans import passengers
 from modelframe.plans.documents import STOP_WORDS
 from modelframe.plans.passengers import sql
+from modelframe.plans.passengers.cleaning import fitting_rows
 from modelframe.plans.passengers.submissions import BOOSTING_GRID
 from modelframe.tuning import FittedStack, Range, crossing
-from tests.support import expit, logistic_fit, output, to_pandas, with_intercept
+from modelframe.workflow import FittedWorkflow
+from tests.support import expit, log_loss, logistic_fit, output, to_pandas, with_intercept
 
 INTEGERS, REALS = ["passenger_id", "survived", "pclass", "sib_sp", "parch"], ["age", "fare"]
 
@@ -160,7 +162,7 @@ def check_scores(found, clean, folder):
         (passengers.elastic_net_submission, 160, False),
     ],
 )
-def test_the_winner_of_a_search_beats_the_majority(tables, clean, fewer_trees, job, candidates, races):
+def test_the_winner_of_a_search_beats_the_majority(tables, clean, fewer_trees, fewer_epochs, job, candidates, races):
     found, folder = tables.run_with_reports(job)
     check_scores(found, clean, folder)
     ranking = output(folder, "candidates").sort_values("rank")
@@ -227,3 +229,33 @@ def test_the_name_model_is_a_ridge_fit_on_training_tokens(tables, tmp_path):
     np.testing.assert_allclose(found.prob_yes, expit(weights[len(labeled) :] @ coefficients), rtol=1e-7)
     reported = output(tmp_path, "tokens").set_index("token").loc[vocabulary]
     np.testing.assert_allclose(reported, np.c_[idf, coefficients[1:]], rtol=1e-6)
+
+
+def test_out_of_bag_importance_needs_no_test_set(tables, problem, tmp_path):
+    (_, event, terms), found = problem, tables.run(passengers.out_of_bag_importance, tmp_path)
+    assert len(found) == 500 * len(terms[1:]) and set(found.feature) == set(terms[1:])
+    assert found.n_oob.mean() == pytest.approx(len(event) / np.e, rel=0.02)
+    assert found.oob_accuracy.min() > max(event.mean(), 1 - event.mean()) + 0.08
+    falls = ((found.n_correct - found.n_correct_permuted) / found.n_oob).groupby(found.feature).mean()
+    np.testing.assert_allclose(found.importance, falls[found.feature], atol=1e-12)
+    assert falls.filter(regex="^gender|^title").sum() > falls.filter(regex="^port|^alone").sum()
+    assert output(tmp_path, "ranking").query("rank == 1").feature.tolist() == [falls.idxmax()]
+
+
+def test_every_epochs_losses_are_those_of_its_weights(spark, tables, problem, tmp_path):
+    (matrix, event, terms), found = problem, tables.run(passengers.network_learning_curve, tmp_path)
+    losses = output(tmp_path, "losses").set_index("epoch").sort_index()
+    assert losses.index.tolist() == list(range(1, 251))
+    assert set(losses.n_train) == {sum(3 * count // 4 for count in np.bincount(event))}
+    weights, log_odds = found.set_index(["epoch", "unit", "input"]).weight.sort_index(), {}
+    for epoch, row in losses.iterrows():
+        hidden = [np.maximum(matrix @ weights[epoch, unit][["bias", *terms[1:]]], 0) for unit in (1, 2)]
+        log_odds[epoch] = with_intercept(*hidden) @ weights[epoch, 0][["bias", "hidden_1", "hidden_2"]]
+        both = np.average([row.train_loss, row.validation_loss], weights=[row.n_train, row.n_validation])
+        assert log_loss(event, log_odds[epoch]) == pytest.approx(both, rel=1e-9)
+    (best,) = losses.index[losses.is_best]
+    assert best == losses.validation_loss.idxmin()
+    assert losses.validation_loss[best] < 0.85 * log_loss(event, np.log(event.sum() / (~event).sum()))
+    rows = fitting_rows(passengers.cleaned(spark, str(tables.folder)))
+    kept = to_pandas(FittedWorkflow.load(str(tmp_path / "model")).transform(rows), "passenger_id")
+    np.testing.assert_allclose(kept.prob_yes, expit(log_odds[best]), atol=1e-9)

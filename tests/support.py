@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -20,7 +21,7 @@ ALWAYS_FILLED = {
     "manifest_lines": ["file_name", "line_no", "raw_line"],
     "station_days": ["reported_at", "ride_date", "station_id"],
     **dict.fromkeys(["passengers", "holdout_passengers", "homes", "frog_embryos", "flowers", "growth_visits"], []),
-    **dict.fromkeys(["trial_patients", "binary_scores", "multiclass_scores", "documents"], []),
+    **dict.fromkeys(["trial_patients", "binary_scores", "multiclass_scores", "documents", "embeddings"], []),
 }
 
 
@@ -158,6 +159,58 @@ def elastic_net(matrix, outcome, l1, l2):
     return lambda rows: outcome.mean() + (rows - mean) / scale @ slopes
 
 
+def optimality_gap(row, column, value, event, intercept, slopes, penalty):
+    """For a sparse half-lasso, half-ridge logistic model: its objective, and how far above the least that can lie."""
+    n_rows, width = len(event), len(slopes)
+    mean = np.bincount(column, value, width) / n_rows
+    scale = np.sqrt(np.maximum(np.bincount(column, value**2, width) / n_rows - mean**2, 0))
+    log_odds, scaled = intercept + np.bincount(row, value * slopes[column], n_rows), slopes * scale
+    residual = expit(log_odds) - event
+    pull = np.bincount(column, value * residual[row], width) / n_rows - mean * residual.mean()
+    pull = pull / np.where(scale > 0, scale, np.inf) + penalty / 2 * scaled
+    slack = np.where(slopes != 0, pull + penalty / 2 * np.sign(slopes), np.maximum(np.abs(pull) - penalty / 2, 0))
+    objective = log_loss(event, log_odds) + penalty * (np.abs(scaled).sum() / 2 + scaled @ scaled / 4)
+    assert abs(residual.mean()) < 1e-5 and not slopes[scale == 0].any()
+    return objective, slack @ slack / penalty
+
+
+def log_loss(event, log_odds):
+    return float(np.mean(np.logaddexp(0, np.where(event, -log_odds, log_odds))))
+
+
+def hinge_errors(variables, outcome, terms, parents):
+    """The error left by every pair of hinges, by parent, variable and knot, found by plain projections."""
+    basis = np.column_stack([np.ones(len(outcome)), *terms])
+    axes, sizes, _ = np.linalg.svd(basis / (np.linalg.norm(basis, axis=0) + 1e-300), full_matrices=False)
+    axes, errors = axes[:, sizes > 1e-8], {}
+    residual = outcome - axes @ (axes.T @ outcome)
+    for (name, (used, weights)), (variable, values) in product(parents.items(), variables.items()):
+        if variable != used:
+            knots, left, first = np.unique(values), residual @ residual, 0.0
+            for sign in (1, -1):
+                hinges = weights[:, None] * np.maximum(sign * (values[:, None] - knots), 0)
+                new = hinges - axes @ (axes.T @ hinges)
+                new -= first * (first * new).sum(axis=0)
+                length = np.linalg.norm(new, axis=0)
+                first = new / np.where(length > 1e-7 * np.linalg.norm(hinges, axis=0), length, np.inf)
+                left = left - (residual @ first) ** 2
+            errors |= {(name, variable, knot): error for knot, error in zip(knots, left)}
+    return errors
+
+
+def assert_best_hinge_rounds(rounds, variables, outcome):
+    """Every round leaves the error that it states, and gains as much as any pair of hinges could."""
+    terms, parents, before = [], {(0, 0): (None, np.ones(len(outcome)))}, len(outcome) * outcome.var()
+    for row in rounds.fillna(0).itertuples():
+        errors, parent = hinge_errors(variables, outcome, terms, parents), (row.parent_round, row.parent_sign)
+        np.testing.assert_allclose(row.rss, errors[parent, row.variable, row.knot], rtol=1e-7)
+        assert before - row.rss >= 0.9999 * (before - min(errors.values()))
+        for sign in (1, -1):
+            terms.append(parents[parent][1] * np.maximum(sign * (variables[row.variable] - row.knot), 0))
+            parents |= {} if row.parent_round else {(row.round_no, sign): (row.variable, terms[-1])}
+        before = row.rss
+
+
 def natural_spline(values, knots):
     """The truncated-power basis of the natural cubic splines on the knots, without the constant."""
     knots = np.unique(knots)

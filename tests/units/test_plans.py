@@ -44,3 +44,13 @@ def test_intermediate_tables_go_where_the_session_says(spark, tmp_path):
         found = shared_folder(spark)
         spark.conf.set("spark.checkpoint.dir", before)
     assert found == str(tmp_path)
+
+
+def test_three_models_side_by_side_stay_within_generated_code(spark, tables):
+    compiled = {
+        "spark.sql.codegen.wholeStage": "true",
+        "spark.sql.codegen.factoryMode": "CODEGEN_ONLY",
+        "spark.sql.codegen.fallback": "false",
+    }
+    with settings(spark, compiled):
+        assert tables.run(ridership.reduced_training_forecast).pred_all.notna().all()

@@ -22,10 +22,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from modelframe.functions.randomness import uniform
 from modelframe.llm.components import component_roots
 from modelframe.llm.parity_sketch import SKETCH_COLUMNS, Similarity, sketch_texts
 from modelframe.llm.ragged import text_batches
@@ -35,6 +36,8 @@ from modelframe.runtime import materialize, materialize_and_release, ship_packag
 
 _BATCH_BYTES = 1 << 19
 _TILE_BYTES = 1 << 24
+_SAMPLED_SHARE = 1 / 64
+_MOST_FREQUENT_PARTS = 50_000
 _QUOTA_GROWTH = 64
 _OUTPUT_ROWS = 1 << 14
 _TILE_COLUMNS = ("band", "tile", "node", "root", "n_shingles", "asks", "answers", "sketch")
@@ -103,10 +106,7 @@ def _circles(sketches: DataFrame, tile_rows: int) -> DataFrame:
     All sketches rank their parts in one order, by frequency. Two that differ in d parts then share one of the first
     d + 1 of both, so neither needs its last ``n_spare``.
     """
-    parts = sketches.select("entry", F.explode("parts").alias("part"))
-    counted = parts.groupBy("part").agg(F.count("*").alias("n_entries"), F.min("entry").alias("least"))
-    shared = materialize_and_release(counted.where("n_entries > 1"))
-    hits = lookup(parts, shared, ["part"], frequency="n_entries").where("n_entries IS NOT NULL")
+    hits = _shared_parts(sketches)
     rarest_first = F.sort_array(F.collect_list(F.struct("n_entries", "part", "least")))
     ranked = materialize_and_release(hits.groupBy("entry").agg(rarest_first["least"].alias("leaders")))
     needed = F.slice("leaders", 1, F.greatest(F.size("leaders") - F.col("n_spare"), F.lit(0)).cast("int"))
@@ -122,6 +122,24 @@ def _circles(sketches: DataFrame, tile_rows: int) -> DataFrame:
     return materialize(sized.where("n_members IS NOT NULL"))
 
 
+def _shared_parts(sketches: DataFrame) -> DataFrame:
+    """Each ``entry`` with every ``part`` that another has too, the part's ``n_entries`` and the ``least`` of them.
+
+    Parts are shuffled once. The most frequent ones stay in place and get their totals by broadcast instead. A sample
+    says which those are; it affects the balance of the work, never the result.
+    """
+    part, totals = F.explode("parts").alias("part"), {"n_entries": F.count("*"), "least": F.min("entry")}
+    sampled = sketches.where(uniform(0, "frequent parts", "entry") < _SAMPLED_SHARE).select(part)
+    counts = sampled.groupBy("part").count().where("count > 1")
+    frequent = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(_MOST_FREQUENT_PARTS).select("part")))
+    parts = sketches.select("entry", part)
+    of_frequent = parts.join(frequent, "part", "left_semi").groupBy("part")
+    of_frequent = of_frequent.agg(*[total.alias(name) for name, total in totals.items()])
+    others = parts.join(frequent, "part", "left_anti")
+    others = others.withColumns({name: total.over(Window.partitionBy("part")) for name, total in totals.items()})
+    return parts.join(F.broadcast(of_frequent), "part").unionByName(others).where("n_entries > 1")
+
+
 def _connect(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` that verified links connect to a smaller one, with the least as ``root``."""
     tried = _close_pairs(_first_tiles(members), similarity, quota=1)

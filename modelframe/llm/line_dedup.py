@@ -1,46 +1,35 @@
-"""Removing lines that repeat an earlier line exactly or nearly, by a segment-partition edit join.
-
-A line is split into one segment more than the edits allowed, so any line close to it holds one of the segments
-unchanged and near the same place (Li, Deng, Wang and Feng 2011). Lines probe the index of segments with just those
-substrings, and the pairs found are verified. Everything here is a DataFrame operation.
-"""
+"""Removing lines that repeat an earlier line exactly or nearly. Everything here is a DataFrame operation."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelframe.llm.edit_distance import banded_edit_distance, code_points
+from modelframe.llm.edit_join import earlier_close_lines
 from modelframe.llm.rows import WORD, id_of, keyed_rows, keyed_texts, let, readable
-from modelframe.operators.joins import lookup
 from modelframe.runtime import materialize_and_release
 
-_WIDTH_STEP = 4
-
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 16, bucket_lines: int = 1024) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 2, bucket_lines: int = 512) -> DataFrame:
     """Remove every line that lies within ``max_edits`` of an earlier one, in order of id and line number.
 
-    Lines end at line feeds and are judged on the input. Blank lines stay. A line under ``min_chars`` characters
-    matches only its exact copies, since a few edits would make another line of it.
+    Lines end at line feeds and are judged on the input. Blank lines stay and match nothing. The same rule holds for
+    all other lines, however short.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines`` that are not blank, ``n_removed``, of which
-    ``n_near_removed`` had no earlier exact copy, their ``n_links`` to earlier lines, and as ``document`` the input
-    row with the remaining text. Null and empty texts are unchanged. Rows without an id come last, rows with one id
-    follow a hash of their texts, and rows that repeat both id and text count as one document. Other columns are only
-    carried, and no rows give no rows. Index buckets are split beyond ``bucket_lines``, with no effect on the result.
+    ``n_near_removed`` had no earlier exact copy, and as ``document`` the input row with the remaining text. Null and
+    empty texts are unchanged. Rows without an id come last, rows with one id follow a hash of their texts, and rows
+    that repeat both id and text count as one document. Other columns are only carried, and no rows give no rows.
+    Index buckets are split beyond ``bucket_lines``, with no effect on the result.
     """
     lines = _distinct_lines(docs)
-    links = _links(lines, max_edits, min_chars, bucket_lines)
-    n_links = materialize_and_release(links.groupBy("place").agg(F.count("*").alias("n_links")))
     verdicts = (
         lines.select("place")
-        .join(n_links, "place", "left")
+        .join(earlier_close_lines(lines, max_edits, bucket_lines), "place", "left")
         .groupBy(F.col("place.key").alias("key"))
         .agg(
-            F.collect_list(F.when(F.col("n_links").isNull(), F.col("place.line_no"))).alias("originals"),
-            F.count("n_links").alias("n_near_removed"),
-            F.sum("n_links").alias("n_links"),
+            F.collect_list(F.when(F.col("n_edits").isNull(), F.col("place.line_no"))).alias("originals"),
+            F.count("n_edits").alias("n_near_removed"),
         )
     )
     original = F.col("document.text")
@@ -66,18 +55,17 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 16, bucket
             (F.size(originals) + F.col("n_removed")).alias("n_lines"),
             "n_removed",
             F.zeroifnull("n_near_removed").alias("n_near_removed"),
-            F.zeroifnull("n_links").alias("n_links"),
             F.col("document").withField("text", F.col("text")).alias("document"),
         )
     )
 
 
-def near_line_pairs(docs: DataFrame, max_edits: int = 2, min_chars: int = 16, bucket_lines: int = 1024) -> DataFrame:
-    """All pairs of different lines within ``max_edits``, each line named by its first occurrence.
+def near_repeats(docs: DataFrame, max_edits: int = 2, bucket_lines: int = 512) -> DataFrame:
+    """Why lines without an earlier exact copy go: each one's first occurrence, with that of one earlier close line.
 
     Returns ``doc_id`` and ``line_no`` (from 0), ``earlier_doc_id``, ``earlier_line_no`` and ``n_edits``.
     """
-    return _links(_distinct_lines(docs), max_edits, min_chars, bucket_lines).select(
+    return earlier_close_lines(_distinct_lines(docs), max_edits, bucket_lines).select(
         id_of(F.col("place.key.rank")).alias("doc_id"),
         "place.line_no",
         id_of(F.col("earlier_place.key.rank")).alias("earlier_doc_id"),
@@ -94,115 +82,5 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
         .where(F.col("line").rlike(WORD))
         .groupBy("line")
         .agg(F.min(F.struct("key", "line_no")).alias("place"))
-        .withColumns({"n_chars": F.length("line"), "line_id": F.monotonically_increasing_id()})
-    )
-
-
-def _links(lines: DataFrame, max_edits: int, min_chars: int, bucket_lines: int) -> DataFrame:
-    n_edits = banded_edit_distance(F.col("a.line"), F.col("b.line"), max_edits)
-    lines = lines.where(F.col("n_chars") >= min_chars)
-    probes = _probes(lines, max_edits)
-    shared = materialize_and_release(
-        probes.groupBy("bucket")
-        .agg(F.count("*").alias("n_probes"), F.expr("any(indexed) AND min(line_id) < max(line_id)").alias("shared"))
-        .where("shared")
-        .drop("shared")
-    )
-    hits = lookup(probes, shared, ["bucket"], frequency="n_probes").where(F.col("n_probes").isNotNull())
-    hits = hits.groupBy("line_id").agg(F.collect_set(F.struct("bucket", "indexed")).alias("hits"))
-    hits = materialize_and_release(hits)
-    suspects = materialize_and_release(
-        lines.join(hits, "line_id").select("*", F.inline(F.array(_sketch(F.col("line"), max_edits))))
-    )
-    return (
-        _candidates(suspects, max_edits, bucket_lines)
-        .join(suspects.alias("a"), F.col("low_id") == F.col("a.line_id"))
-        .join(suspects.alias("b"), F.col("high_id") == F.col("b.line_id"))
-        .select(
-            F.greatest("a.place", "b.place").alias("place"),
-            F.least("a.place", "b.place").alias("earlier_place"),
-            F.explode_outer(F.array(n_edits)).alias("n_edits"),
-        )
-        .where(F.col("n_edits") <= max_edits)
-    )
-
-
-def _probes(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Per line, the index ``bucket`` of each substring that can be a segment of a close line that is no longer.
-
-    Lines of similar length share a segment width, so a line probes one or two length classes. Some unchanged segment
-    has at most as many edits before it, and after it, as it has segments there. So each segment is measured from the
-    nearer end of the line and moves by at most that many characters. A line's own segments are ``indexed``.
-    """
-    n_segments, n_chars, width = max_edits + 1, F.col("n_chars"), F.col("width")
-    lengths = n_chars, F.greatest(n_chars - max_edits, F.lit(0))
-    widths = [F.floor(length / (n_segments * _WIDTH_STEP)).cast("int") * _WIDTH_STEP for length in lengths]
-    reaches = [min(segment, max_edits - segment) for segment in range(n_segments)]
-    places = [
-        F.struct(F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
-        for segment, reach in enumerate(reaches)
-        for shift in range(-reach, reach + 1)
-    ]
-    segment = F.col("segment")
-    start = F.when(2 * segment <= max_edits, segment * width).otherwise(n_chars - (n_segments - segment) * width)
-    # Cutting UTF-8 at a character takes a scan of the line; cutting characters of four bytes each does not.
-    substring = F.substring("utf32", 4 * (start + F.col("shift")) + 1, 4 * width)
-    return (
-        lines.select("line_id", "n_chars", F.explode(F.array(F.encode("line", "UTF-32"))).alias("utf32"))
-        .select("*", F.posexplode(F.array_distinct(F.array(*widths))).alias("class_no", "width"))
-        .select("*", F.inline(F.array(*places)))
-        .select(
-            "line_id",
-            F.xxhash64(width, segment, substring).alias("bucket"),
-            F.expr("class_no = 0 AND shift = 0").alias("indexed"),
-        )
-    )
-
-
-def _sketch(line: Column, max_edits: int) -> Column:
-    """Two summaries that close lines must agree on, because an edit touches at most two characters.
-
-    ``strands``: the line reduced to each of ``2 * max_edits + 1`` classes of characters; one strand is unchanged.
-    ``parity``: which characters, folded to 64, occur an odd number of times; at most ``2 * max_edits`` bits change.
-    """
-    n_strands = 2 * max_edits + 1
-
-    def strand(codes: Column, number: int) -> Column:
-        return F.xxhash64(F.lit(number), F.filter(codes, lambda code: code % n_strands == number))
-
-    def flip(bits: Column, code: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code))
-
-    def summaries(codes: Column) -> Column:
-        strands = F.array(*[strand(codes, number) for number in range(n_strands)])
-        return F.struct(strands.alias("strands"), F.aggregate(codes, F.lit(0).cast("long"), flip).alias("parity"))
-
-    return let(code_points(line), summaries)
-
-
-def _candidates(suspects: DataFrame, max_edits: int, bucket_lines: int) -> DataFrame:
-    """The pairs that meet in the index and agree on length and sketch.
-
-    Lines made from one template share a bucket, so buckets are split by strand, and what is still crowded by salt.
-    """
-    entries = (
-        suspects.select("line_id", "n_chars", "parity", "strands", F.inline("hits"))
-        .withColumn("strand", F.explode("strands"))
-        .select(F.xxhash64("bucket", "strand").alias("bucket"), "indexed", "line_id", "n_chars", "parity")
-    )
-    sizes = entries.where("indexed").groupBy("bucket").agg(F.ceil(F.count("*") / bucket_lines).alias("n_salts"))
-    entries = lookup(entries, sizes.where("n_salts > 1"), ["bucket"], frequency="n_salts").fillna({"n_salts": 1})
-    index = entries.where("indexed").withColumn("salt", F.pmod(F.xxhash64("line_id"), "n_salts"))
-    probes = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
-    return (
-        probes.alias("probe")
-        .join(index.alias("index"), ["bucket", "salt"])
-        .where(F.col("probe.line_id") != F.col("index.line_id"))
-        .where((F.col("probe.n_chars") - F.col("index.n_chars")).between(0, max_edits))
-        .where(F.bit_count(F.col("probe.parity").bitwiseXOR(F.col("index.parity"))) <= 2 * max_edits)
-        .select(
-            F.least("probe.line_id", "index.line_id").alias("low_id"),
-            F.greatest("probe.line_id", "index.line_id").alias("high_id"),
-        )
-        .distinct()
+        .withColumn("line_id", F.monotonically_increasing_id())
     )

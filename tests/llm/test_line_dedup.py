@@ -6,11 +6,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from modelframe.llm import jobs
+from modelframe.llm import edit_join, jobs
 from modelframe.llm.edit_distance import banded_edit_distance
-from modelframe.llm.line_dedup import dedup_lines, near_line_pairs
+from modelframe.llm.line_dedup import dedup_lines, near_repeats
 from modelframe.llm.rows import keyed_texts
-from tests.llm.brute_force import edit_distance, words
+from tests.llm.brute_force import edit_distance, within_edits, words
 from tests.llm.corpus import assert_rows
 from tests.support import to_spark
 
@@ -33,15 +33,41 @@ def test_the_banded_distance_is_exact_up_to_its_limit(spark, max_edits):
 
 
 @pytest.mark.parametrize(("max_edits", "bucket_lines"), [(1, 1024), (2, 2), (3, 1024)])
-def test_the_join_finds_every_close_pair(corpus_of, max_edits, bucket_lines):
-    draw = random.Random(max_edits)
-    bases = ["".join(draw.choices("abcdeé漢", k=length)) for length in (3, 8, 12, 16, 23, 24, 25, 32, 36, 48)]
-    lines = sorted({edited(draw, base, draw.randint(0, 4), "abcdeé漢") for base in bases for _ in range(16)} - {""})
-    close = [(j, i, a, b) for (i, a), (j, b) in combinations(enumerate(lines), 2) if abs(len(a) - len(b)) <= max_edits]
-    expected = [(j, i, n) for j, i, a, b in close if (n := edit_distance(a, b)) <= max_edits]
-    pairs = near_line_pairs(corpus_of(enumerate(lines)).docs, max_edits, min_chars=1, bucket_lines=bucket_lines)
-    assert len(expected) > 30
-    assert_rows(pairs.select("doc_id", "earlier_doc_id", "n_edits"), expected)
+def test_the_join_finds_every_line_with_an_earlier_close_one(corpus_of, max_edits, bucket_lines):
+    draw, alphabet = random.Random(max_edits), "abcdeé漢"
+    bases = ["".join(draw.choices(alphabet, k=length)) for length in (3, 5, 8, 12, 15, 16, 23, 24, 25, 32, 36, 48)]
+    lines = sorted({edited(draw, base, draw.randint(0, 6), alphabet) for base in bases for _ in range(30)} - {""})
+    draw.shuffle(lines)
+    alike = [(j, i, a, b) for (i, a), (j, b) in combinations(enumerate(lines), 2) if abs(len(a) - len(b)) <= max_edits]
+    close = {(j, i, n) for j, i, a, b in alike if (n := edit_distance(a, b)) <= max_edits}
+    found = near_repeats(corpus_of(enumerate(lines)).docs, max_edits, bucket_lines)
+    found = list(map(tuple, found.select("doc_id", "earlier_doc_id", "n_edits").collect()))
+    assert len(found) > 30 and close.issuperset(found)
+    assert sorted(line for line, _, _ in found) == sorted({line for line, _, _ in close})
+
+
+@pytest.mark.parametrize("field_chars", [1, 12], ids=["near copies", "template"])
+def test_a_large_group_of_lines_takes_linear_work(corpus_of, monkeypatch, field_chars):
+    work, candidates, verified = [], edit_join._candidates, edit_join._verified
+
+    def counting_meetings(entries, *arguments):
+        work.extend(size for _, size in entries.groupBy("bucket").agg(F.count("*") * F.count_if("open")).collect())
+        return candidates(entries, *arguments)
+
+    def counting_pairs(pairs, *arguments):
+        work.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(edit_join, "_candidates", counting_meetings)
+    monkeypatch.setattr(edit_join, "_verified", counting_pairs)
+
+    def work_for(size):
+        work.clear()
+        lines = [f"Your order {chr(0x4E00 + number) * field_chars} has left our store" for number in range(size)]
+        assert near_repeats(corpus_of(enumerate(lines)).docs).count() == (size - 1 if field_chars == 1 else 0)
+        return sum(work)
+
+    assert work_for(4000) <= 4.4 * work_for(1000)
 
 
 def test_later_copies_and_near_copies_of_a_line_go(corpus_of, any_size):
@@ -56,26 +82,25 @@ def test_later_copies_and_near_copies_of_a_line_go(corpus_of, any_size):
         ]
     )
     expected = [
-        (1, "All rights reserved 2020\nMenu\n", 3, 1, 0, 0),
-        (2, "Menus\n \nA line of its very own", 3, 1, 1, 1),
-        (3, "", 2, 2, 2, 3),
-        (None, "Last", 2, 1, 0, 0),
-        (4, None, 0, 0, 0, 0),
-        (5, "", 0, 0, 0, 0),
+        (1, "All rights reserved 2020\nMenu\n", 3, 1, 0),
+        (2, " \nA line of its very own", 3, 2, 2),
+        (3, "", 2, 2, 2),
+        (None, "Last", 2, 1, 0),
+        (4, None, 0, 0, 0),
+        (5, "", 0, 0, 0),
     ]
     assert_rows(corpus.run(jobs.line_dedup), expected)
 
 
 def test_odd_rows_keep_the_first_occurrence_of_each_line(odd):
-    seen, remaining = [], {}
+    seen, remaining = set(), {}
     for row in keyed_texts(odd.docs).distinct().orderBy("key").collect():
         kept = []
         for line in row.text.split("\n"):
-            rivals = [each for each in seen if min(len(each), len(line)) >= 16 and abs(len(each) - len(line)) <= 2]
-            rivals = [each for each in rivals if len(set(each.split()) ^ set(line.split())) <= 6]
-            if not words(line) or not (line in seen or any(edit_distance(line, each) <= 2 for each in rivals)):
+            if not words(line) or not any(within_edits(line, each, 2) for each in seen):
                 kept.append(line)
-            seen.append(line)
+            if words(line):
+                seen.add(line)
         remaining[row.doc_id, row.text] = "\n".join(kept)
     expected = [(doc_id, text and remaining[doc_id, text], "line") for doc_id, text in odd.rows]
     assert_rows(dedup_lines(odd.docs).select("doc_id", "document.text", "document.line"), expected)

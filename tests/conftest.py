@@ -53,12 +53,6 @@ def fewer_trees(monkeypatch):
     monkeypatch.setitem(DEFAULT_RANGES, "trees", Range(20, 200))
 
 
-@pytest.fixture
-def fewer_epochs(monkeypatch):
-    """Searches with all their candidates and folds, but up to 100 epochs instead of 1,000."""
-    monkeypatch.setitem(DEFAULT_RANGES, "epochs", Range(10, 100))
-
-
 @pytest.fixture
 def as_if_huge(spark):
     """Size bounds so low that small rows take the paths meant for very large ones."""

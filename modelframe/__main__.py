@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from modelframe.plans import (
     clinical,
@@ -22,7 +22,7 @@ from modelframe.plans import (
     shots,
 )
 from modelframe.plans.outputs import deliver
-from modelframe.runtime import build_session
+from modelframe.runtime import build_session, releasing_tables
 from modelframe.streaming.scoring import score_stream, score_table
 
 _STUDIES = (passengers, shots, ridership, homes, hatching, flowers, score_logs, clinical, documents, embeddings)
@@ -46,6 +46,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("modelframe").setLevel(logging.INFO)
     spark = build_session()
+    with releasing_tables(spark):
+        _run(spark, options)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.command == "score":
         score_table(spark, options.model, options.input, options.table, options.output)
     elif options.command == "score-stream":

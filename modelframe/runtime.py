@@ -7,8 +7,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from pathlib import Path
 from typing import Any
@@ -26,6 +27,7 @@ _DEFAULT_BOUNDS = {BROADCAST_BYTES: 32 << 20, GROUP_ROWS: 500_000, MODEL_BYTES:
 
 SUMMARY_ROWS = 1_000_000
 _CONCURRENT_JOBS = 8
+_SCOPE = "modelframe.scope"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
@@ -91,11 +93,29 @@ def materialize_and_release(frame: DataFrame) -> DataFrame:
 
 def store_columns(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, as Parquet: slower to start, but much cheaper for a large table that is scanned often."""
-    path = new_work_folder(frame.sparkSession, "table")
+    scope = frame.sparkSession.sparkContext.getLocalProperty(_SCOPE)
+    path = new_work_folder(frame.sparkSession, f"{scope}/table" if scope else "table")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def releasing_tables(spark: SparkSession) -> Iterator[None]:
+    """Give the intermediate tables of a block a folder of their own, and remove it when the block ends.
+
+    Results must be written out inside the block, since they may still refer to those tables.
+    """
+    context, scope = spark.sparkContext, f"scope-{uuid.uuid4().hex}"
+    outer, folder = context.getLocalProperty(_SCOPE), f"{shared_folder(spark).rstrip('/')}/{scope}"
+    context.setLocalProperty(_SCOPE, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few partitions. Larger scans are left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,10 +1,13 @@
 """Properties of the physical plans that matter on large tables."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from modelframe.operators.joins import lookup
 from modelframe.plans import hatching, homes, ridership
-from modelframe.runtime import shared_folder
+from modelframe.runtime import concurrently, releasing_tables, shared_folder, store_columns
 from tests.support import settings, to_spark
 
 
@@ -54,3 +57,14 @@ def test_three_models_side_by_side_stay_within_generated_code(spark, tables):
     }
     with settings(spark, compiled):
         assert tables.run(ridership.reduced_training_forecast).pred_all.notna().all()
+
+
+def test_a_scope_releases_its_own_tables_and_no_others(spark):
+    def stored():
+        return Path(urlparse(store_columns(spark.range(3)).inputFiles()[0]).path)
+
+    before = stored()
+    with releasing_tables(spark):
+        inside = [stored(), *concurrently(spark, [stored, stored])]
+        assert all(path.exists() for path in inside)
+    assert before.exists() and stored().exists() and not any(path.exists() for path in inside)

@@ -11,13 +11,14 @@ import dataclasses
 import importlib
 import json
 from collections.abc import Mapping
+from functools import partial
 from typing import Any, Self
 
 import numpy as np
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
-from modelframe.runtime import small_table
+from modelframe.runtime import concurrently, small_table
 
 _PACKAGE = __name__.partition(".")[0]
 _MOST_INLINE_BYTES = 1 << 16
@@ -43,8 +44,8 @@ class _Writer(MLWriter):
     def saveImpl(self, path: str) -> None:
         tables: list[DataFrame] = []
         state = json.dumps(_encode(self._model, self.sparkSession, tables))
-        for number, table in enumerate(tables):
-            table.write.parquet(f"{path}/table-{number}")
+        writes = [partial(table.write.parquet, f"{path}/table-{number}") for number, table in enumerate(tables)]
+        concurrently(self.sparkSession, writes)
         small_table(self.sparkSession, [(state,)], "state string").write.text(f"{path}/state")
         DefaultParamsWriter.saveMetadata(self._model, path, self.sparkSession)
 

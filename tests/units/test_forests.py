@@ -106,12 +106,14 @@ def test_a_forest_too_large_to_gather_predicts_the_same(spark, rows, tmp_path, m
     np.testing.assert_allclose(*(to_pandas(each.model.gain_importance(spark)).gain for each in (stored, gathered)))
 
 
-def test_the_large_arrays_of_a_gathered_forest_are_saved_as_tables(rows, tmp_path):
-    fitted = Workflow(NUMBER, models.RandomForest(trees=500)).fit(rows)
+def test_the_large_arrays_of_a_gathered_forest_are_saved_as_tables(rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("modelframe.sources.model_store._MOST_INLINE_BYTES", 1000)
+    monkeypatch.setattr("modelframe.sources.model_store._PIECE_BYTES", 5000)
+    fitted = Workflow(NUMBER, models.RandomForest(trees=20)).fit(rows)
     fitted.save(str(tmp_path / "forest"))
     assert sum(path.stat().st_size for path in (tmp_path / "forest" / "state").iterdir()) < 20_000
     values = FittedWorkflow.load(str(tmp_path / "forest")).model.trees.value
-    assert values.nbytes > 1 << 20 and np.array_equal(values, fitted.model.trees.value)
+    assert values.nbytes > 20_000 and np.array_equal(values, fitted.model.trees.value)
 
 
 @pytest.mark.parametrize("roles", [NUMBER, CLASSES], ids=["number", "classes"])

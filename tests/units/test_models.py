@@ -111,6 +111,15 @@ def test_boosting_counts_the_size_of_a_leaf_in_rows(rows):
     assert 25 <= np.unique(model.trees.leaves(bins), return_counts=True)[1].min() < 30
 
 
+def test_shallow_boosted_trees_move_no_cell_and_equal_those_finished_in_tasks(rows, monkeypatch):
+    learner = models.BoostedTrees(trees=3, tree_depth=4)
+    with monkeypatch.context() as patch:
+        patch.setattr("modelframe.models.trees.boosting._MOST_SLOTS", 0)
+        expected = predictions(NUMBER, learner, rows).pred
+    monkeypatch.delattr("modelframe.operators.passes.Blocks.regroup")
+    np.testing.assert_allclose(predictions(NUMBER, learner, rows).pred, expected)
+
+
 def test_a_forest_resamples_the_rows_within_one_cell(spark):
     outcomes = np.repeat(np.arange(10.0), 10)
     table = to_spark(spark, x=np.ones(100), y=outcomes)

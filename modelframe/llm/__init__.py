@@ -5,7 +5,8 @@ Operators take a table with an integer ``doc_id`` and a string ``text``, and agr
 - A null text is an empty text, and bytes that are not UTF-8 read as U+FFFD.
 - A row without an id is kept, and counts as coming after every row that has one.
 - Ids need not be unique. Reports have one row for each input row, repeated rows included.
-- Other columns never affect a result, whatever their names. Filters return them unchanged.
+- Other columns never affect a result, whatever their names, unless an operator says that it reads them; it then takes
+  an absent one as null. Filters return them unchanged.
 - An empty table gives an empty result with the usual columns.
 - Texts are processed whole. One text must fit in a task's memory; no group of texts has to.
 """

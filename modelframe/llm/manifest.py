@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from modelframe.functions.scalar import column
+from modelframe.llm.rows import optional_text
 from modelframe.operators.joins import lookup
 from modelframe.operators.ordering import with_running_totals
 from modelframe.runtime import materialize, ship_package, store_columns
@@ -112,7 +112,7 @@ def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     # The mark makes a null group sort before an empty one.
-    tree = F.coalesce(F.concat(F.lit(b"\x01"), _field(docs, layout.group).cast("binary")), F.lit(b""))
+    tree = F.coalesce(F.concat(F.lit(b"\x01"), optional_text(docs, layout.group).cast("binary")), F.lit(b""))
     leaves = materialize(docs.select(tree.alias("tree"), F.lit(b"").alias("name"), *_leaf_columns(docs, layout)))
     in_groups, subroots = _append(_numbered(leaves, F.col("doc_id").asc_nulls_last(), F.col("leaf")), layout)
     groups = subroots.selectExpr("X'' AS tree", "tree AS name", "bigint(NULL) AS doc_id", "top AS leaf")
@@ -159,12 +159,8 @@ def witness_digest(witness: Column) -> Column:
     return F.sha2(F.array_join(F.transform(witness, lambda step: F.concat(step["before"], step["after"])), ""), 256)
 
 
-def _field(docs: DataFrame, name: str) -> Column:
-    return (column(name) if name.lower() in map(str.lower, docs.columns) else F.lit(None)).cast("string")
-
-
 def _leaf_columns(docs: DataFrame, layout: Layout) -> list[Column]:
-    values = [_field(docs, name) for name in layout.fields]
+    values = [optional_text(docs, name) for name in layout.fields]
     counted = [F.concat(F.octet_length(each).cast("string"), F.lit(":"), each) for each in values]
     framed = [F.coalesce(each, F.lit("-")) for each in counted]
     return [F.col("doc_id").cast("long").alias("doc_id"), F.sha2(F.concat(*framed), 256).alias("leaf")]

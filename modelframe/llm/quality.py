@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelframe.functions.scalar import column
-from modelframe.llm.rows import WORD, keyed_rows, keyed_texts, let, words_of
+from modelframe.llm.rows import WORD, keyed_rows, keyed_texts, let, optional_text, words_of
 from modelframe.operators.joins import lookup
 from modelframe.runtime import materialize
 
@@ -41,8 +40,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
     Returns ``key``, ``doc_id``, ``host``, the counts ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``,
     ``n_dup_lines`` and ``n_repeat_words``, then ``base_failed``, ``any_failed``, ``host_failure_rate`` and ``kept``.
-    A null or empty text has no words and fails. A row without a host is judged by the base rules alone. Ids play no
-    part, every repeated row counts for its host, other columns are ignored, and no rows give no rows.
+    A null or empty text has no words and fails. A row without a host, as in a table without that column, is judged by
+    the base rules alone. Ids play no part, every repeated row counts for its host, other columns are ignored, and no
+    rows give no rows.
     """
     measured = materialize(_measure(docs, rules))
     hosts = host_verdicts(measured, rules).select("host", "n_docs", "host_failure_rate", "host_rejected")
@@ -56,7 +56,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, unchanged and with their repeats."""
     rejected = judge_documents(docs, rules).where(~F.col("kept")).select(F.struct("key", "host").alias("case"))
-    rows = keyed_rows(docs, _host(rules)).select(F.struct("key", "host").alias("case"), "document")
+    rows = keyed_rows(docs, _host(docs, rules)).select(F.struct("key", "host").alias("case"), "document")
     return rows.join(rejected.distinct(), "case", "left_anti").select("document.*")
 
 
@@ -85,9 +85,9 @@ def _beta_prior(hosts: DataFrame, least_weight: float) -> tuple[float, float]:
     return mean, max(1 / max(correlation, 1 / n_docs) - 1, least_weight)
 
 
-def _host(rules: QualityRules) -> Column:
+def _host(docs: DataFrame, rules: QualityRules) -> Column:
     """The domain of a URL, or the value itself, in lower case and without ``www.``; null if that is empty."""
-    source = F.trim(column(rules.host_column).cast("string"))
+    source = F.trim(optional_text(docs, rules.host_column))
     domain = F.regexp_replace(F.lower(F.coalesce(F.try_parse_url(source, F.lit("HOST")), source)), r"^www\.", "")
     return F.nullif(domain, F.lit("")).alias("host")
 
@@ -118,7 +118,7 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
         | ~F.col("word_chars").between(shortest * n_words, longest * n_words)
     )
     return (
-        keyed_texts(docs, _host(rules))
+        keyed_texts(docs, _host(docs, rules))
         .select("key", "doc_id", "host", F.inline(F.array(measures)))
         .withColumns({"base_failed": base_failed, "any_failed": any_failed})
     )

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelframe.functions.scalar import column
+
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -18,6 +20,11 @@ def readable(text: Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
+def optional_text(docs: DataFrame, name: str) -> Column:
+    """A column as text; null if the table lacks it."""
+    return (column(name) if name.lower() in map(str.lower, docs.columns) else F.lit(None)).cast("string")
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

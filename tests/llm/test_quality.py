@@ -22,8 +22,15 @@ def test_a_host_is_rejected_only_on_enough_evidence(corpus_of, any_size):
     rows += [(40, prose(40, 50), "spam.example"), (41, "short", "tiny.example"), (42, "", "tiny.example")]
     sound = [(43, prose(43, 50), "tiny.example"), (44, prose(44, 50), None)]
     sound += [(number, prose(number, 50), f"good{number % 3}.example") for number in range(50, 110)]
-    kept = drop_low_quality(corpus_of([*rows, *sound, (45, None, None)]).docs)
-    assert_rows(kept.select("doc_id", "text", "source"), sound)
+    corpus = corpus_of([*rows, *sound, (45, None, None)])
+    assert_rows(drop_low_quality(corpus.docs).select("doc_id", "text", "source"), sound)
+    by_host_alone = corpus.run(jobs.quality_rules).where("NOT kept AND NOT base_failed")
+    assert_rows(by_host_alone.select("doc_id", "host"), [(number, "spam.example") for number in range(41)])
+
+
+def test_a_table_without_a_source_has_no_hosts(corpus_of):
+    rows = [(1, prose(1, 50)), (2, "short")]
+    assert_rows(drop_low_quality(corpus_of(rows).docs.select("doc_id", "text")), rows[:1])
 
 
 def test_rates_shrink_toward_a_prior_fitted_by_moments(spark):

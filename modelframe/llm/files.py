@@ -5,11 +5,24 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The stores that Arrow opens, and its names for those that Hadoop calls otherwise.
+_ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")
+_ARROW_NAMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
     """The folder as a full URI for ``pyarrow.fs``, which would take a bare path for one on the task's own machine."""
     files, path = _locate(spark, folder)
-    return files.makeQualified(path).toUri().toASCIIString()
+    return arrow_uri(files.makeQualified(path).toUri().toASCIIString())
+
+
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place under Arrow's name for its store. A store that tasks could not open is refused at once."""
+    scheme, _, rest = hadoop_uri.partition(":")
+    scheme = _ARROW_NAMES.get(scheme, scheme)
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"Tasks cannot open {scheme} folders; use one of {', '.join(_ARROW_SCHEMES)}.")
+    return f"{scheme}:{rest}"
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:

@@ -5,6 +5,7 @@ import pytest
 
 from modelframe.llm import jobs
 from modelframe.llm.__main__ import main
+from modelframe.llm.files import arrow_uri
 from modelframe.llm.outputs import WRITERS
 from modelframe.llm.token_records import read_records
 from tests.llm.brute_force import id_bytes, token_ids
@@ -76,3 +77,10 @@ def test_records_are_written_without_a_report(spark, apply, word_tokenizer, tmp_
     expected = [(doc_id, id_bytes([*token_ids(word_tokenizer, text), 1])) for doc_id, text in ROWS]
     assert_rows(read_records(spark, str(tmp_path)).select("doc_id", "id_bytes"), expected)
     assert not (tmp_path / "result.parquet").exists()
+
+
+def test_stores_get_their_arrow_names_or_are_refused_early():
+    assert arrow_uri("s3a://made-up/corpus") == "s3://made-up/corpus"
+    assert arrow_uri("hdfs://made-up:8020/corpus") == "hdfs://made-up:8020/corpus"
+    with pytest.raises(ValueError, match="cannot open ftp folders"):
+        arrow_uri("ftp://made-up/corpus")

@@ -22,6 +22,19 @@ def outputs(spark, odd, tmp_path_factory):
     return {name: spark.read.parquet(f"{folder}/{name}.parquet").collect() for name, _ in corpus_pipeline.STAGES}
 
 
+@pytest.fixture(params=["in the pipeline", "on raw rows"])
+def around(request, odd, outputs):
+    """What a stage was given and what it returned: behind the stages before it, or on the odd rows as they are."""
+    stages = dict(corpus_pipeline.STAGES)
+
+    def rows(name):
+        if request.param == "on raw rows":
+            return odd.docs.collect(), stages[name](odd.spark, odd.docs, odd.folder).collect()
+        return outputs[list(stages)[list(stages).index(name) - 1]], outputs[name]
+
+    return rows
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_an_empty_table_gives_no_rows(empty, job):
     result = empty.run(job)
@@ -77,14 +90,15 @@ def test_the_rules_drop_only_failing_texts(odd, outputs):
     assert Counter(row[:2] for row in outputs["quality_rules"]) == expected
 
 
-def test_the_largest_id_of_each_text_stays(outputs):
-    by_id = sorted(outputs["quality_rules"], key=lambda row: (row.doc_id is not None, row.doc_id or 0))
-    expected = {row.text: row.doc_id for row in by_id}
-    assert Counter((row.text, row.doc_id) for row in outputs["exact_dedup"]) == Counter(expected.items())
+def test_the_largest_id_of_each_text_stays(around):
+    before, after = around("exact_dedup")
+    by_id = sorted(before, key=lambda row: (row.doc_id is not None, row.doc_id or 0))
+    expected = {row.text or "": row.doc_id for row in by_id}
+    assert Counter((row.text or "", row.doc_id) for row in after) == Counter(expected.items())
 
 
-def test_the_smallest_id_of_each_near_group_stays(outputs):
-    before, after = outputs["exact_dedup"], outputs["simhash_near_dedup"]
+def test_the_smallest_id_of_each_near_group_stays(around):
+    before, after = around("simhash_near_dedup")
     prints = {row.text: fingerprint(row.text) for row in before}
     roots = components(set(prints.values()), lambda a, b: (a ^ b).bit_count() <= 2)
     expected = {roots[prints[row.text]]: row.doc_id for row in sorted(before, key=lambda row: -rank(row.doc_id))}
@@ -92,17 +106,18 @@ def test_the_smallest_id_of_each_near_group_stays(outputs):
     assert len(after) < len(before)
 
 
-def test_passages_are_judged_among_the_remaining_documents(outputs):
-    before = [(row.doc_id, tuple(words(row.text))) for row in outputs["simhash_near_dedup"]]
+def test_passages_are_judged_among_the_remaining_documents(around):
+    before, after = ([(row.doc_id, tuple(words(row.text))) for row in rows] for rows in around("substring_dedup"))
     expected = Counter(
         (doc_id, tuple(word for word, removed in zip(all_words, marks) if not removed))
         for (doc_id, all_words), marks in zip(before, removed_marks(before, 13))
     )
-    assert Counter((row.doc_id, tuple(words(row.text))) for row in outputs["substring_dedup"]) == expected
+    assert Counter(after) == expected
     assert expected != Counter(before)
 
 
-def test_the_cleaned_texts_are_what_is_packed(outputs, byte_tokenizer):
-    expected = Counter((row.doc_id, len(token_ids(byte_tokenizer, row.text)) + 1) for row in outputs["substring_dedup"])
-    assert Counter((row.doc_id, row.doc_tokens) for row in outputs["packing"] if row.start == 0) == expected
-    assert all(len(row.id_bytes) == 4 * row.length for row in outputs["packing"])
+def test_the_cleaned_texts_are_what_is_packed(around, byte_tokenizer):
+    before, after = around("packing")
+    expected = Counter((row.doc_id, len(token_ids(byte_tokenizer, row.text)) + 1) for row in before)
+    assert Counter((row.doc_id, row.doc_tokens) for row in after if row.start == 0) == expected
+    assert all(len(row.id_bytes) == 4 * row.length for row in after)

@@ -20,8 +20,8 @@ from modelframe.llm.ragged import bounds_of, hashes, ranges, run_heads, split_on
 
 SKETCH_COLUMNS = "n_shingles long, band int, is_home boolean, sketch binary, parts array<long>, n_spare long"
 
-_PART_WORDS = 4
-_PART_BITS = 64 * _PART_WORDS
+# A part holds only a few shingles, so it must be wide, or unrelated texts of a large corpus would share it by chance.
+_PART_BITS = 1 << 24
 # Parts beyond the least number let a set leave out those that it shares most widely.
 _SPARE_PARTS = Fraction(1, 4)
 _NO_WORD = -1
@@ -83,21 +83,18 @@ def _sketches(tokens: np.ndarray, sizes: np.ndarray, band: np.ndarray, similarit
     n_parts += n_parts * _SPARE_PARTS.numerator // _SPARE_PARTS.denominator
     bounds = bounds_of(n_parts)
     bit = (tokens >> np.uint64(1)).view(np.int64) % np.repeat(n_parts * _PART_BITS, sizes)
-    bit += np.repeat(bounds[:-1] * _PART_BITS, sizes)
-    words = np.zeros(bounds[-1] * _PART_WORDS, np.uint64)
-    np.bitwise_xor.at(words, bit >> 6, np.uint64(1) << (bit & 63).view(np.uint64))
-    words = words.reshape(-1, _PART_WORDS).T.copy()
-
-    keys = scramble(ranges(0, n_parts) << 8 | np.repeat(band, n_parts))
-    for word in words:
-        keys = scramble(keys ^ word)
-    filled = words.any(axis=0)
+    part = bit // _PART_BITS + np.repeat(bounds[:-1], sizes)
+    # Both the hash of a part and its folded form are linear in its bits, so the bits themselves need not be stored.
+    hashed, folded = np.zeros(bounds[-1], np.uint64), np.zeros(bounds[-1], np.uint32)
+    np.bitwise_xor.at(hashed, part, scramble(bit))
+    np.bitwise_xor.at(folded, part, np.uint32(1) << (bit & 31).astype(np.uint32))
+
+    keys, filled = hashed ^ scramble(ranges(0, n_parts) << 8 | np.repeat(band, n_parts), 1), hashed != 0
     n_needed = np.where(sizes > 0, similarity.most_differences(sizes, largest) + 1, 0)
     n_filled, empty_before = np.diff(bounds_of(filled)[bounds]), bounds_of(~filled)
     listed = filled | (empty_before[:-1] < np.repeat(empty_before[bounds[:-1]] + n_needed - n_filled, n_parts))
-    folded = np.bitwise_xor.reduce(words)
     return {
-        "sketch": to_binary((folded ^ (folded >> np.uint64(32))).astype(np.uint32), bounds),
+        "sketch": to_binary(folded, bounds),
         "parts": pa.ListArray.from_arrays(bounds_of(listed)[bounds].astype(np.int32), keys[listed].view(np.int64)),
         "n_spare": np.maximum(n_filled - n_needed, 0),
     }

@@ -124,7 +124,7 @@ class ForestTable(Model):
     def score(self, frame: DataFrame) -> DataFrame:
         if frame.isStreaming:
             raise ValueError("A forest that is kept as a table scores a stream batch by batch, inside foreachBatch.")
-        rows = self._with_cells(frame)
+        rows = materialize(self._with_cells(frame))
         cells = rows.select("_cell").distinct().selectExpr("_cell", "_cell AS carried", "xxhash64(_cell) AS key")
         means = self._means(cells, _in_every_tree).selectExpr("carried AS _cell", SCORES)
         return lookup(rows, means, ["_cell"]).drop("_cell")

@@ -3,7 +3,7 @@
 A corpus has hundreds of such parts per document, too many to shuffle as rows that carry their own coordinates.
 So documents are dealt into blocks of bounded size. A block sends each of its distinct parts once, in one parcel per
 hash bucket, and the bucket's answers are cogrouped with the block and matched by position. However frequent a part
-is, its bucket receives it at most once from each block.
+is, its bucket receives it at most once from each block. Parcels travel in bundles along a ``Route`` of bounded fan-out.
 
 A block's content and order follow from its rows alone, so a repeated task rebuilds exactly the same block.
 """
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from modelframe.llm.ragged import bounds_of, from_binary, run_heads, text_batches, to_binary
+from modelframe.llm.routing import BUNDLES, DEFAULT_FAN_OUT, FAN_OUT, Route, unbundled
 from modelframe.llm.rows import keyed_texts
 from modelframe.runtime import ship_package, union_all
 
-_PARCELS = "block int, bucket int, lengths binary, entries binary"
 _LEAST_SPLIT_BYTES = 16 << 20
 _BATCH_BYTES = 4 << 20
 _OUTPUT_ROWS = 512
@@ -35,7 +35,7 @@ _BLOCKS_PER_CORE = 2
 class Block:
     """The documents of one block, in order of their ids, with the answers that the block has received."""
 
-    def __init__(self, rows: pa.Table, parcels: pa.Table | None, n_buckets: int):
+    def __init__(self, rows: pa.Table, bundles: pa.Table | None, n_buckets: int):
         rows = rows.sort_by([("rank", "ascending"), ("text_hash", "ascending")])
         self.number = rows["block"][0].as_py()
         self.doc_ids = rows["doc_id"].combine_chunks()
@@ -43,14 +43,14 @@ class Block:
         self.text_hashes = rows["text_hash"].to_numpy()
         decompress = zstandard.ZstdDecompressor().decompress
         self.texts = pa.array([decompress(each) for each in rows["packed"].to_numpy()], pa.binary()).view(pa.string())
-        self._parcels = parcels
+        self._bundles = bundles
         self._n_buckets = n_buckets
 
     def answers(self, topic: str, keys: np.ndarray) -> pa.Array:
         """The answer to each question on a topic, given the same keys with which the questions were posed."""
         if not len(keys):
             return pa.array([], pa.binary())
-        entries, _ = _unwrap(self._parcels.filter(pc.field("topic") == topic).sort_by("bucket"))
+        entries, _ = _unwrap(unbundled(self._bundles.filter(pc.field("topic") == topic)))
         order, _ = _by_bucket(keys, self._n_buckets)
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
@@ -63,7 +63,7 @@ class Blocks:
 
     rows: DataFrame
     count: int
-    parcels: tuple[DataFrame, ...] = ()
+    replies: tuple[DataFrame, ...] = ()
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int | None, split_share: float = 0.5) -> Blocks:
@@ -85,14 +85,14 @@ class Blocks:
         """Run a task on every block."""
         count = self.count
 
-        def run(rows, parcels):
-            result = task(Block(rows, parcels, count))
+        def run(rows, bundles):
+            result = task(Block(rows, bundles, count))
             return pa.Table.from_batches(result.to_batches(_OUTPUT_ROWS), result.schema)
 
         grouped = self._one_per_task(self.rows, "block")
-        if not self.parcels:
+        if not self.replies:
             return grouped.applyInArrow(lambda rows: run(rows, None), schema)
-        return grouped.cogroup(self._one_per_task(union_all(self.parcels), "block")).applyInArrow(run, schema)
+        return grouped.cogroup(self._one_per_task(union_all(self.replies), "station")).applyInArrow(run, schema)
 
     def join(
         self, topic: str, pose: Callable[[Block], tuple[np.ndarray, pa.Array]], answer: Callable[[pa.Array], pa.Array]
@@ -102,21 +102,24 @@ class Blocks:
         ``pose`` gives a 64-bit hash key and a byte string per question. ``answer`` receives all questions of a
         bucket, among them all with the same key, and returns a byte string for each.
         """
-        count = self.count
+        route = Route.between(self.count, int(self.rows.sparkSession.conf.get(FAN_OUT, str(DEFAULT_FAN_OUT))))
 
         def send(block):
             keys, questions = pose(block)
-            order, buckets = _by_bucket(keys, count)
+            order, buckets = _by_bucket(keys, route.count)
             firsts = np.flatnonzero(run_heads(buckets))
-            address = {"block": np.full(len(firsts), block.number, np.int32), "bucket": np.int32(buckets[firsts])}
-            return pa.table(address | _wrap(questions.take(order), np.append(firsts, len(order))))
+            address = {"sender": np.full(len(firsts), block.number), "receiver": buckets[firsts]}
+            return route.bundled(pa.table(address | _wrap(questions.take(order), np.append(firsts, len(order)))))
 
-        def reply(parcels):
+        def reply(bundles):
+            parcels = unbundled(bundles)
             questions, bounds = _unwrap(parcels)
-            return pa.table({"block": parcels["block"], "bucket": parcels["bucket"]} | _wrap(answer(questions), bounds))
+            address = {"sender": parcels["receiver"], "receiver": parcels["sender"]}
+            return route.bundled(pa.table(address | _wrap(answer(questions), bounds)))
 
-        replies = self._one_per_task(self.map(send, _PARCELS), "bucket").applyInArrow(reply, _PARCELS)
-        return replace(self, parcels=(*self.parcels, replies.withColumn("topic", F.lit(topic))))
+        asked = self._one_per_task(route.delivered(self.map(send, BUNDLES)), "station")
+        answered = route.delivered(asked.applyInArrow(reply, BUNDLES))
+        return replace(self, replies=(*self.replies, answered.withColumn("topic", F.lit(topic))))
 
     def _one_per_task(self, frame: DataFrame, number: str) -> GroupedData:
         return frame.repartitionById(self.count, number).groupBy(number)

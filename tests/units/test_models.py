@@ -1,12 +1,15 @@
 import gc
 import weakref
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from modelframe import models
 from modelframe.functions.solvers import ConvergenceError
+from modelframe.models import rules
+from modelframe.models.training import TrainingData
 from modelframe.operators.resamples import Resamples, Split
 from modelframe.runtime import BROADCAST_BYTES, GROUP_ROWS
 from modelframe.tuning import tune
@@ -172,6 +175,22 @@ def test_committees_go_on_from_pool_to_pool_as_within_one(rows):
     np.testing.assert_allclose(split.pred, whole.pred, atol=1e-9)
 
 
+def test_guessing_the_next_pool_saves_passes_and_changes_no_committee(rows, monkeypatch):
+    def fitted_with_passes():
+        with mock.patch.object(TrainingData, "total", autospec=True, side_effect=TrainingData.total) as total:
+            return Workflow(NUMBER, models.RuleCommittees(10, conditions=1, knots=1)).fit(table).model, total.call_count
+
+    table = rows.selectExpr("id", "a", "b", "kind", "1.2 * abs(a) + abs(b) AS y")
+    guessed, few = fitted_with_passes()
+    monkeypatch.setattr(rules, "_likely_next", lambda history: None)
+    plain, many = fitted_with_passes()
+    assert many == 1 + 2 * 10 and few <= many - 5
+    assert len({tuple(pool.conditions.columns) for pool in plain.pools}) > 1
+    for found, expected in zip(guessed.pools, plain.pools, strict=True):
+        assert found.conditions.same_as(expected.conditions)
+        np.testing.assert_allclose(found.coefficients, expected.coefficients, atol=1e-9)
+
+
 def test_a_model_is_sent_once_and_its_scores_outlive_it(spark, rows):
     fitted = Workflow(NUMBER, models.RandomForest(trees=3)).fit(rows)
     scored, expected = fitted.transform(rows), to_pandas(fitted.transform(rows), "id").pred

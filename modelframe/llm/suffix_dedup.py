@@ -42,7 +42,11 @@ class _Pieces(NamedTuple):
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = 50, block_bytes: int | None = None, crowded_runs: int = anchors.MOST_COUNTED
+    docs: DataFrame,
+    window: int = 50,
+    block_bytes: int | None = None,
+    crowded_runs: int = anchors.MOST_COUNTED,
+    merge_copies: bool = False,
 ) -> DataFrame:
     """Remove each byte covered by ``window`` bytes of UTF-8 that also occur in a document with a smaller id.
 
@@ -52,16 +56,19 @@ def remove_repeated_bytes(
     stay. Null, empty and short texts lose nothing, other columns are ignored, and no rows give no rows.
 
     ``block_bytes`` bounds the text of one task. The windows of an anchor with ``crowded_runs`` occurrences or more
-    are spread over the collections one by one. Neither setting changes the result.
+    are spread over the collections one by one. A block sends each of its distinct pieces once, so that no passage can
+    overload a collection. Copies from different blocks meet in the suffix array or, with ``merge_copies``, are merged
+    before it is built. No setting changes the result.
     """
     if window < 1:
         raise ValueError("A window holds at least one byte.")
     folder = folder_uri(docs.sparkSession, shared_folder(docs.sparkSession))
     pieces_of = partial(_pieces, window=window, crowded_runs=min(crowded_runs, anchors.MOST_COUNTED))
+    answer = partial(_answers, window=window, folder=folder, merge_copies=merge_copies)
     return (
         Blocks.of(docs, block_bytes)
         .join(anchors.TOPIC, lambda block: anchors.sightings(_runs(block, window)), anchors.add_up_sightings)
-        .join(_TOPIC, lambda block: _questions(pieces_of(block)), partial(_answers, window=window, folder=folder))
+        .join(_TOPIC, lambda block: _questions(pieces_of(block)), answer)
         .map(
             lambda block: _cut_out(block, pieces_of(block), window),
             "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary",
@@ -94,22 +101,24 @@ def _questions(pieces: _Pieces) -> tuple[np.ndarray, pa.Array]:
     return pieces.key, pc.binary_join_element_wise(to_binary(pieces.first_rank.astype(_RANK)), pieces.content, b"")
 
 
-def _answers(questions: pa.Array, window: int, folder: str) -> pa.Array:
+def _answers(questions: pa.Array, window: int, folder: str, merge_copies: bool) -> pa.Array:
     """For each piece of a collection, a bit per window that says whether an earlier document holds the window."""
     ranks, _ = from_binary(pc.binary_slice(questions, 0, _RANK.itemsize), _RANK)
-    collection = pc.binary_replace_slice(questions, 0, _RANK.itemsize, b"").dictionary_encode()
-    code = collection.indices.to_numpy()
-    first_rank = np.full(len(collection.dictionary), np.iinfo(_RANK).max)
+    collection, code = pc.binary_replace_slice(questions, 0, _RANK.itemsize, b""), np.arange(len(questions))
+    if merge_copies:
+        merged = collection.dictionary_encode()
+        collection, code = merged.dictionary, merged.indices.to_numpy()
+    first_rank = np.full(len(collection), np.iinfo(_RANK).max)
     np.minimum.at(first_rank, code, ranks)
 
     # A piece that has its anchor to itself shares no window with any other, so sorting it would show nothing.
-    data, bounds = from_binary(collection.dictionary)
+    data, bounds = from_binary(collection)
     runs = anchors.anchor_runs(data, bounds, window)
     _, anchor, n_runs = np.unique(runs.anchor, return_inverse=True, return_counts=True)
     related = np.unique(owners(bounds, runs.start[n_runs[anchor] > 1]))
     masks = np.zeros(len(first_rank), _MASK)
     if len(related):
-        masks[related] = _later_windows(collection.dictionary.take(related), first_rank[related], window, folder)
+        masks[related] = _later_windows(collection.take(related), first_rank[related], window, folder)
     return to_binary(np.where(ranks > first_rank[code], _ALL_WINDOWS, masks[code]))
 
 

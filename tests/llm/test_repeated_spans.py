@@ -52,11 +52,12 @@ def test_repeated_bytes_match_brute_force_on_odd_rows(odd):
     )
 
 
+@pytest.mark.parametrize("merge_copies", [False, True])
 @pytest.mark.parametrize(("window", "crowded_runs"), [(1, 1000), (9, 1000), (12, 3)])
-def test_repeated_bytes_do_not_depend_on_blocks_or_crowding(corpus_of, window, crowded_runs):
+def test_repeated_bytes_do_not_depend_on_blocks_or_crowding(corpus_of, window, crowded_runs, merge_copies):
     corpus = corpus_of(tangled_rows(""))
     expected = without_repeats([(doc_id, utf8(text)) for doc_id, text in corpus.rows], window)
-    result = remove_repeated_bytes(corpus.docs, window, block_bytes=64, crowded_runs=crowded_runs)
+    result = remove_repeated_bytes(corpus.docs, window, 64, crowded_runs, merge_copies)
     assert_rows(result.selectExpr("doc_id", "kept", "size(spans)"), [(i, bytes(k), n) for i, _, k, n in expected])
 
 

@@ -27,20 +27,13 @@ class SplitCounts:
     def of(self, names: Sequence[str], kind: str) -> DataFrame:
         """The split, ``variable``, ``value`` and ``count`` of all values of the named columns, cast to ``kind``.
 
-        Shared rows are counted with one sum per split, unless a step has made a column differ between the splits.
+        Shared rows are counted with one sum per split, except in columns that a step has made differ between splits.
         """
-        if not self._are_shared(names):
-            values = to_long(self.frame, [SPLIT], names, "variable", "value", kind)
-            return values.groupBy(SPLIT, "variable", "value").count()
-        sums = F.array(*[F.sum(F.col(COPIES)[split]) for split in range(self.n_splits)])
-        return (
-            to_long(self.shared.frame, [COPIES], names, "variable", "value", kind)
-            .groupBy("variable", "value")
-            .agg(sums.alias("counts"))
-            .select("variable", "value", F.posexplode("counts").alias(SPLIT, "count"))
-            .where("count > 0")
-            .select(SPLIT, "variable", "value", "count")
-        )
+        alike = [name for name in names if self._is_shared(name)]
+        if not alike:
+            return self._per_split(names, kind)
+        counts, differing = self._at_once(alike, kind), [name for name in names if name not in alike]
+        return counts.unionByName(self._per_split(differing, kind)) if differing else counts
 
     def quantiles(
         self, names: Sequence[str], probabilities: Sequence[float], most_rows: int | None = None
@@ -55,7 +48,22 @@ class SplitCounts:
         table = counted_quantiles(counts, probabilities, [SPLIT, "variable"], most_rows)
         return {(split, name): cuts for split, name, cuts in table.collect()}
 
-    def _are_shared(self, names: Sequence[str]) -> bool:
+    def _per_split(self, names: Sequence[str], kind: str) -> DataFrame:
+        values = to_long(self.frame, [SPLIT], names, "variable", "value", kind)
+        return values.groupBy(SPLIT, "variable", "value").count()
+
+    def _at_once(self, names: Sequence[str], kind: str) -> DataFrame:
+        sums = F.array(*[F.sum(F.col(COPIES)[split]) for split in range(self.n_splits)])
+        return (
+            to_long(self.shared.frame, [COPIES], names, "variable", "value", kind)
+            .groupBy("variable", "value")
+            .agg(sums.alias("counts"))
+            .select("variable", "value", F.posexplode("counts").alias(SPLIT, "count"))
+            .where("count > 0")
+            .select(SPLIT, "variable", "value", "count")
+        )
+
+    def _is_shared(self, name: str) -> bool:
         if not (self.shared and self.shared.is_shared):
             return False
-        return not any(name in own for formulas in self.shared.pending for own in formulas for name in names)
+        return not any(name in own for formulas in self.shared.pending for own in formulas)

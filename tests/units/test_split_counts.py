@@ -29,6 +29,16 @@ def test_shared_rows_count_as_often_as_each_split_has_them(resamples, any_size):
     assert counts.quantiles(["x"], [0.1, 0.5]) == expected
 
 
+def test_columns_that_differ_between_splits_are_counted_beside_shared_ones(resamples):
+    two = Resamples(resamples.frame.selectExpr("*", "2 * x AS twice"), resamples.splits[:2])
+    chain = [steps.Center(["x"]), steps.ImputeMedian(["x", "twice"])]
+    fitted, _ = Preprocessor(predictors=["x", "twice"], steps=chain).learn(two)
+    for number, each in enumerate(fitted, 1):
+        x = to_pandas(two.analysis(number)).x
+        medians = sorted(found.value for found in each.steps[-1].learned)
+        assert medians == pytest.approx([x.median() - x.mean(), 2 * x.median()])
+
+
 def test_a_median_sees_what_earlier_steps_did_in_each_split(resamples):
     two = Resamples(resamples.frame, resamples.splits[:2])
     fitted, _ = Preprocessor(predictors=["x"], steps=[steps.Center(), steps.ImputeMedian()]).learn(two)

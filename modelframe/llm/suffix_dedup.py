@@ -46,7 +46,7 @@ def remove_repeated_bytes(
     window: int = 50,
     block_bytes: int | None = None,
     crowded_runs: int = anchors.MOST_COUNTED,
-    merge_copies: bool = False,
+    merge_copies: bool = True,
 ) -> DataFrame:
     """Remove each byte covered by ``window`` bytes of UTF-8 that also occur in a document with a smaller id.
 
@@ -57,8 +57,8 @@ def remove_repeated_bytes(
 
     ``block_bytes`` bounds the text of one task. The windows of an anchor with ``crowded_runs`` occurrences or more
     are spread over the collections one by one. A block sends each of its distinct pieces once, so that no passage can
-    overload a collection. Copies from different blocks meet in the suffix array or, with ``merge_copies``, are merged
-    before it is built. No setting changes the result.
+    overload a collection. With ``merge_copies``, copies from different blocks are merged before the suffixes are
+    sorted; without it, their common prefixes find them, which sorts more pieces. No setting changes the result.
     """
     if window < 1:
         raise ValueError("A window holds at least one byte.")

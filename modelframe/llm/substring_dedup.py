@@ -1,9 +1,10 @@
 """Removing word sequences that an earlier document holds, by compacting a de Bruijn graph.
 
-Every window of k words is an edge, and a document is a walk. An edge is a junction where its occurrences disagree on
-the word before or after it. Joining the junctions back to the walks cuts them into the graph's nonbranching paths,
-whatever their length, as in Minkin, Pham and Medvedev (2017): every occurrence of an edge then lies in an occurrence
-of one and the same path. So a repeated passage is compared once, as a span, instead of once per window.
+Every window of k words is an edge, and a stretch of a document is a walk. Grouping the edges finds the junctions: the
+repeated edges whose occurrences disagree on the word before or after them. Joining the junctions to the occurrences
+cuts the walks into the graph's nonbranching paths, whatever their length, as in Minkin, Pham and Medvedev (2017):
+every occurrence of an edge then lies in an occurrence of one and the same path. So a repeated passage is compared
+once, as a span, instead of once per window.
 
 Edges are only hashes. Each occurrence of a path is read from its source coordinates, and occurrences count as equal
 only if the SHA-256 digests of their words are.
@@ -11,44 +12,26 @@ only if the SHA-256 digests of their words are.
 
 from __future__ import annotations
 
-import hashlib
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframe.llm import anchors
 from modelframe.llm.blocks import Block, Blocks
-from modelframe.llm.ragged import (
-    from_binary,
-    hashes,
-    joined_by_spaces,
-    owners,
-    ranges,
-    slices,
-    split_on_space,
-    to_binary,
-)
+from modelframe.llm.ragged import bounds_of, hashes, owners, ranges, run_heads, split_on_space, text_batches
 from modelframe.llm.rows import SPACE, WORD, id_of, keyed_rows, let, readable
 from modelframe.operators.joins import lookup
 from modelframe.runtime import materialize_and_release
 
-_TOPIC = "junctions"
-_EDGE = np.dtype([("hash", "<u8"), ("before", "<u8"), ("after", "<u8"), ("repeated", "?")])
-# In place of a neighboring word where occurrences disagree on it, or where a document begins or ends.
-_BRANCH = 0
-_REPEATED, _OPENS, _CLOSES = 1, 2, 4
-
-
-class _Walks(NamedTuple):
-    """A block's documents as words, their hashes, each document's bounds among them, and the runs of windows."""
-
-    words: pa.Array
-    symbols: np.ndarray
-    bounds: np.ndarray
-    runs: anchors.Runs
+_WALKS = "walk long, rank long, text_hash long, start long, text string"
+_EDGES = "walk long, offset long, edge long, before long, after long"
+_BATCH_BYTES = 1 << 20
+# In place of the neighboring word where a walk begins or ends.
+_NO_WORD = 0
 
 
 def repeated_spans(docs: DataFrame, window: int = 13, block_bytes: int | None = None) -> DataFrame:
@@ -60,15 +43,12 @@ def repeated_spans(docs: DataFrame, window: int = 13, block_bytes: int | None =
     """
     if window < 1:
         raise ValueError("A window holds at least one word.")
-    spans = materialize_and_release(
-        Blocks.of(docs, block_bytes)
-        .join(anchors.TOPIC, lambda block: anchors.sightings(_walks(block, window).runs), anchors.add_up_sightings)
-        .join(_TOPIC, lambda block: _questions(block, window), _junctions)
-        .map(lambda block: _paths(block, window), "rank long, text_hash long, start long, n_words long, digest binary")
-    )
+    walks = materialize_and_release(candidate_walks(docs, window, block_bytes))
+    edges = edges_of(walks, window)
+    spans = materialize_and_release(compacted_paths(walks, edges, materialize_and_release(junctions_of(edges)), window))
     paths = spans.groupBy("digest").agg(F.min("rank").alias("first_rank"), F.count("*").alias("n_spans"))
     return (
-        lookup(spans, paths, ["digest"], frequency="n_spans")
+        lookup(spans, paths.where("n_spans > 1"), ["digest"], frequency="n_spans")
         .where("rank > first_rank")
         .select(
             F.struct("rank", "text_hash").alias("key"),
@@ -80,6 +60,63 @@ def repeated_spans(docs: DataFrame, window: int = 13, block_bytes: int | None =
     )
 
 
+def candidate_walks(docs: DataFrame, window: int, block_bytes: int | None = None) -> DataFrame:
+    """The maximal stretches of windows whose anchors recur. No other window can occur in two documents.
+
+    Returns a unique ``walk`` number, the row's ``rank`` and ``text_hash``, the ``start`` (words before the stretch)
+    and, as ``text``, its words joined by single spaces.
+    """
+
+    def sightings(block: Block) -> tuple[np.ndarray, pa.Array]:
+        words, bounds = split_on_space(block.texts)
+        return anchors.sightings(anchors.anchor_runs(_symbols(words), bounds, window))
+
+    counted = Blocks.of(docs, block_bytes).join(anchors.TOPIC, sightings, anchors.add_up_sightings)
+    return counted.map(lambda block: _walks(block, window), _WALKS)
+
+
+def edges_of(walks: DataFrame, window: int) -> DataFrame:
+    """A row per window: its ``walk`` and ``offset``, and hashes of it (``edge``) and the words on either side."""
+    return walks.select("walk", "text").mapInArrow(lambda batches: _edges(batches, window), _EDGES)
+
+
+def junctions_of(edges: DataFrame) -> DataFrame:
+    """Each repeated ``edge`` that ``opens`` or ``closes`` a nonbranching path, with its ``n_occurrences``."""
+
+    def branches(side: str) -> Column:
+        return (F.min(side) != F.max(side)) | (F.min(side) == _NO_WORD)
+
+    return (
+        edges.groupBy("edge")
+        .agg(F.count("*").alias("n_occurrences"), branches("before").alias("opens"), branches("after").alias("closes"))
+        .where("n_occurrences > 1 AND (opens OR closes)")
+    )
+
+
+def compacted_paths(walks: DataFrame, edges: DataFrame, junctions: DataFrame, window: int) -> DataFrame:
+    """Each part of a walk between two junctions: ``rank``, ``text_hash``, ``start``, ``n_words`` and ``digest``."""
+    cuts = (
+        lookup(edges.select("walk", "offset", "edge"), junctions, ["edge"], frequency="n_occurrences")
+        .where("opens OR closes")
+        .selectExpr("walk", "explode(array(IF(opens, offset, NULL), IF(closes, offset + 1, NULL))) AS cut")
+        .groupBy("walk")
+        .agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
+    )
+
+    def paths(words: Column) -> Column:
+        def path(low: Column, high: Column) -> Column:
+            n_words = high - low + window - 1
+            source = F.array_join(F.slice(words, (low + 1).cast("int"), n_words.cast("int")), " ")
+            start, digest = F.col("start") + low, F.unhex(F.sha2(source, 256))
+            return F.struct(start.alias("start"), n_words.alias("n_words"), digest.alias("digest"))
+
+        n_paths = F.size("cuts") - 1
+        return F.zip_with(F.slice("cuts", 1, n_paths), F.slice("cuts", 2, n_paths), path)
+
+    # The outer form keeps the optimizer from computing the paths a second time, to filter out empty lists.
+    return walks.join(cuts, "walk").select("rank", "text_hash", F.inline_outer(let(F.split("text", " "), paths)))
+
+
 def remove_repeated_spans(docs: DataFrame, window: int = 13, block_bytes: int | None = None) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also occur in a document with a smaller id.
 
@@ -124,69 +161,44 @@ def _between(text: Column, froms: Column, tos: Column) -> Column:
     return F.concat(F.regexp_extract(text, f"^{SPACE}*", 0), let(spaced_words, stretches))
 
 
-def _walks(block: Block, window: int) -> _Walks:
-    words, bounds = split_on_space(block.texts)
+def _symbols(words: pa.Array) -> np.ndarray:
     coded = words.dictionary_encode()
-    symbols = hashes(coded.dictionary)[coded.indices.to_numpy()]
-    return _Walks(words, symbols, bounds, anchors.anchor_runs(symbols, bounds, window))
-
-
-def _edges(block: Block, walks: _Walks, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The flat positions of the windows that can be repeats, and their edges."""
-    runs, _ = anchors.shared_runs(block, walks.runs)
-    positions = ranges(runs.start, runs.n_windows)
-    doc = np.repeat(owners(walks.bounds, runs.start), runs.n_windows)
-    edges = np.zeros(len(positions), _EDGE)
-    edges["hash"] = anchors.window_hashes(walks.symbols, window)[positions]
-    edges["before"] = np.where(positions > walks.bounds[doc], walks.symbols[positions - 1], _BRANCH)
-    following = walks.symbols.take(positions + window, mode="clip")
-    edges["after"] = np.where(positions + window < walks.bounds[doc + 1], following, _BRANCH)
-    return positions, edges
-
-
-def _merged(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct edges with what their occurrences agree on, and each given edge's place among them."""
-    distinct, code, counts = np.unique(edges["hash"], return_inverse=True, return_counts=True)
-    merged = np.empty(len(distinct), _EDGE)
-    merged[code] = edges
-    merged["repeated"] |= counts > 1
-    for side in ("before", "after"):
-        merged[side][code[edges[side] != merged[side][code]]] = _BRANCH
-    return merged, code
-
-
-def _questions(block: Block, window: int) -> tuple[np.ndarray, pa.Array]:
-    edges, _ = _merged(_edges(block, _walks(block, window), window)[1])
-    return edges["hash"], to_binary(edges)
-
-
-def _junctions(questions: pa.Array) -> pa.Array:
-    edges, code = _merged(from_binary(questions, _EDGE)[0])
-    opens, closes = edges["before"] == _BRANCH, edges["after"] == _BRANCH
-    flags = _REPEATED * edges["repeated"] + _OPENS * opens + _CLOSES * closes
-    return to_binary(flags.astype(np.uint8)[code])
-
-
-def _paths(block: Block, window: int) -> pa.Table:
-    walks = _walks(block, window)
-    positions, occurrences = _edges(block, walks, window)
-    edges, code = _merged(occurrences)
-    flags = from_binary(block.answers(_TOPIC, edges["hash"]))[0][code]
-    repeated = flags & _REPEATED > 0
-    positions, flags = positions[repeated], flags[repeated]
-
-    opens = np.ones(len(positions), bool)
-    opens[1:] = (flags[1:] & _OPENS > 0) | (flags[:-1] & _CLOSES > 0) | (np.diff(positions) > 1)
-    starts, ends = positions[opens], positions[np.roll(opens, -1)] + window
-    source, offsets = joined_by_spaces(walks.words)
-    digests = [hashlib.sha256(words).digest() for words in slices(source, offsets[starts], offsets[ends])]
-    doc = owners(walks.bounds, starts)
+    return hashes(coded.dictionary)[coded.indices.to_numpy()]
+
+
+def _walks(block: Block, window: int) -> pa.Table:
+    words, bounds = split_on_space(block.texts)
+    runs, _ = anchors.shared_runs(block, anchors.anchor_runs(_symbols(words), bounds, window))
+    run_ends = runs.start + runs.n_windows
+    opens = run_heads(owners(bounds, runs.start))
+    opens[1:] |= runs.start[1:] > run_ends[:-1]
+    starts = runs.start[opens]
+    lengths = run_ends[np.roll(opens, -1)] + window - 1 - starts
+    stretches = pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), words.take(ranges(starts, lengths)))
+    doc = owners(bounds, starts)
     return pa.table(
         {
+            "walk": (block.number << 32) + np.arange(len(starts)),
             "rank": block.ranks[doc],
             "text_hash": block.text_hashes[doc],
-            "start": starts - walks.bounds[doc],
-            "n_words": ends - starts,
-            "digest": pa.array(digests, pa.binary()),
+            "start": starts - bounds[doc],
+            "text": pc.binary_join(stretches, " "),
         }
     )
+
+
+def _edges(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in text_batches(batches, _BATCH_BYTES):
+        words, bounds = split_on_space(batch["text"])
+        symbols, n_edges = _symbols(words).view(np.int64), np.diff(bounds) - window + 1
+        walk, offset = np.repeat(np.arange(len(n_edges)), n_edges), ranges(0, n_edges)
+        positions = bounds[walk] + offset
+        yield pa.record_batch(
+            {
+                "walk": batch["walk"].take(walk),
+                "offset": offset,
+                "edge": anchors.window_hashes(symbols, window).view(np.int64)[positions],
+                "before": np.where(offset > 0, symbols[positions - 1], _NO_WORD),
+                "after": np.where(offset + 1 < n_edges[walk], symbols.take(positions + window, mode="clip"), _NO_WORD),
+            }
+        )

@@ -9,7 +9,14 @@ import pytest
 from modelframe.llm import jobs, sql
 from modelframe.llm.column_bwt import START, sorted_suffixes
 from modelframe.llm.ragged import bounds_of
-from modelframe.llm.substring_dedup import remove_repeated_spans, repeated_spans
+from modelframe.llm.substring_dedup import (
+    candidate_walks,
+    compacted_paths,
+    edges_of,
+    junctions_of,
+    remove_repeated_spans,
+    repeated_spans,
+)
 from modelframe.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.brute_force import removed_marks, sha256, utf8, words
 from tests.llm.corpus import assert_rows, prose
@@ -91,5 +98,22 @@ def test_a_long_passage_compacts_into_one_path(corpus_of):
     assert_rows(cleaned, [corpus.rows[0], (9, "\tone  two\nthree\n")])
 
 
+def test_a_fork_cuts_every_walk_through_it_into_the_same_paths(corpus_of, any_size):
+    stem, left, right = (" ".join(f"{name}{at}" for at in range(size)) for name, size in zip("slr", (40, 30, 20)))
+    corpus = corpus_of([(1, f"{stem} {left}"), (2, f"{stem} {left}"), (3, f"{stem} {right}"), (4, f"{stem} {right}")])
+    walks = candidate_walks(corpus.docs, 13)
+    edges = edges_of(walks, 13)
+    junctions = junctions_of(edges)
+    assert_rows(junctions.drop("edge"), [(4, True, False), (4, False, True), (2, False, True), (2, False, True)])
+
+    paths = compacted_paths(walks, edges, junctions, 13).selectExpr("rank", "start", "n_words", "lower(hex(digest))")
+    expected = [
+        (doc_id, start, len(part), sha256(utf8(" ".join(part))))
+        for doc_id, text in corpus.rows
+        for start, part in [(0, words(text)[:40]), (28, words(text)[28:])]
+    ]
+    assert_rows(paths, expected)
+
+
 def test_repeated_words_match_sql(tables):
     tables.assert_matches(jobs.substring_dedup, sql.SUBSTRING_DEDUP_SQL)

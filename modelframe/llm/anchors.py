@@ -1,8 +1,8 @@
 """Finding the windows of a corpus that can be repeats, without shuffling every window.
 
-A window's anchor is its minimizer: the smallest hash among its grams of about half its length (Roberts et al. 2004).
-Equal windows have equal anchors, and neighboring windows mostly share theirs. So counting one anchor per run of
-windows rules out most of the corpus, and never a window that occurs in two documents.
+A window's anchor is its minimizer: the first with the smallest hash among its grams of about half its length (Roberts
+et al. 2004). Equal windows have equal anchors in the same place, and neighboring windows mostly share theirs. So
+counting one anchor per run of windows rules out most of the corpus, and never a window that occurs in two documents.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ class Runs(NamedTuple):
     start: np.ndarray
     n_windows: np.ndarray
     anchor: np.ndarray
+    lead: np.ndarray
+    """The number of symbols before the anchor in the first window."""
 
 
 def anchor_runs(symbols: np.ndarray, bounds: np.ndarray, window: int) -> Runs:
@@ -40,13 +42,17 @@ def anchor_runs(symbols: np.ndarray, bounds: np.ndarray, window: int) -> Runs:
     inside[ranges(bounds[1:] - tails, tails)] = False
     breaks = run_heads(inside)
     breaks[bounds[bounds < len(symbols)]] = True
-    parts = [Runs(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+    parts = [Runs(*(np.empty(0, dtype) for dtype in (np.int64, np.int64, np.uint64, np.int64)))]
+    # A gram's position replaces the lowest bits of its hash, so that a minimum says where it lies.
+    place_bits = np.uint64((1 << (_CHUNK + window).bit_length()) - 1)
     for low in range(0, len(symbols) - window + 1, _CHUNK):
         grams = window_hashes(symbols[low : low + _CHUNK + window - 1], window - grams_per_window + 1)
-        anchors = _window_minima(grams, grams_per_window)
-        heads = np.flatnonzero(run_heads(anchors) | breaks[low : low + len(anchors)])
+        minima = _window_minima(grams & ~place_bits | np.arange(len(grams), dtype=np.uint64), grams_per_window)
+        heads = np.flatnonzero(run_heads(minima) | breaks[low : low + len(minima)])
         kept = inside[heads + low]
-        parts.append(Runs(heads[kept] + low, np.diff(heads, append=len(anchors))[kept], _mixed(anchors[heads[kept]])))
+        n_windows, heads = np.diff(heads, append=len(minima))[kept], heads[kept]
+        places = (minima[heads] & place_bits).astype(np.int64)
+        parts.append(Runs(heads + low, n_windows, _mixed(grams[places]), places - heads))
     return Runs(*map(np.concatenate, zip(*parts)))
 
 

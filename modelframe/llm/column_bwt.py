@@ -1,172 +1,88 @@
-"""The suffix array of a collection of short strings, built one column of symbols at a time.
+"""The suffix array of a collection of aligned strings, built one column of symbols at a time.
 
-This is the construction of Bauer, Cox and Rosone (2013), with the common prefixes of Cox et al. (2016). Round j
-inserts the suffix of length j of every string. It streams the last round's files into new ones, and works out on the
-way where the next suffixes belong. Memory holds a few numbers per string and one chunk of the arrays.
+This is the construction of Bauer, Cox and Rosone (2013), with the common prefixes of Cox et al. (2016), for symbols
+that carry their column: the positional transform of Durbin (2014). Each round inserts one symbol of every string,
+from the last column to the first. Suffixes sort by their column first, so those of a round form one new segment of the
+arrays, and a round need not rewrite the older ones. It reads the last round's file and writes its own, both from start
+to end. Memory holds a few numbers per string.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-from modelframe.llm.ragged import bounds_of
+from modelframe.llm.ragged import run_heads
 
 # Stands before the first symbol of every string. UTF-8 never uses this byte.
 START = 0xFF
-_SYMBOLS = 256
 
 
 class Suffixes(NamedTuple):
-    """Consecutive rows of the sorted suffixes."""
+    """The suffixes that start in one column, in order. Equal ones are in the order of their strings."""
 
     preceding: np.ndarray
     """The symbol before the suffix: the Burrows-Wheeler transform."""
     common: np.ndarray
     """The length of the prefix shared with the row above."""
-    position: np.ndarray
-    """Where the suffix starts in the flat data; the end of its string for an empty suffix."""
+    string: np.ndarray
+    """The number of the string that the suffix belongs to."""
 
 
-class _Insertion(NamedTuple):
-    """A round's changes, by ascending row: the strings whose next suffix comes in, and revised common prefixes."""
+def sorted_suffixes(
+    data: np.ndarray, bounds: np.ndarray, first_columns: np.ndarray, folder: str
+) -> Iterator[tuple[int, Suffixes]]:
+    """Every column with its suffixes, for the strings in ``data``, each of which begins in its own first column.
 
-    rows: np.ndarray
-    strings: np.ndarray
-    revised_rows: np.ndarray
-    revised_common: np.ndarray
-
-
-def sorted_suffixes(data: np.ndarray, bounds: np.ndarray, folder: str, chunk_rows: int = 1 << 17) -> Iterator[Suffixes]:
-    """All suffixes of the strings in ``data``, in order and in chunks. The empty ones come first, one per string.
-
-    The rounds' files lie in a new folder under the URI ``folder``, which is removed afterwards.
+    A string's empty suffix lies in the column after its last symbol. The rounds' files lie in a new folder under the
+    URI ``folder``, which is removed afterwards.
     """
-    n_strings, longest = len(bounds) - 1, int(np.diff(bounds).max(initial=0))
-    types = Suffixes(np.dtype(np.uint8), np.min_scalar_type(longest + 1), np.min_scalar_type(len(data)))
-    strings = np.arange(n_strings)
-    insertion = _Insertion(strings, strings, strings, np.zeros(n_strings, types.common))
-    totals = np.zeros(_SYMBOLS, np.int64)
+    end_columns, origins = first_columns + np.diff(bounds), bounds[:-1] - first_columns
+    last = int(end_columns.max(initial=0))
+    types = Suffixes(np.dtype(np.uint8), np.min_scalar_type(last + 1), np.min_scalar_type(len(first_columns)))
+    # With the marks in place, the symbol before a column lies at the string's origin plus that column.
+    marked, origins = np.insert(data, bounds[:-1], START), origins + np.arange(len(origins))
     files, own_folder = FileSystem.from_uri(f"{folder}/suffixes-{uuid.uuid4().hex}")
     files.create_dir(own_folder)
     try:
-        old, new = f"{own_folder}/even", f"{own_folder}/odd"
-        for name in Suffixes._fields:
-            files.open_output_stream(f"{old}-{name}").close()
-        for length in range(longest + 1):
-            positions = bounds[insertion.strings + 1] - length
-            symbols = np.full(len(positions), START, np.uint8)
-            unfinished = positions > bounds[insertion.strings]
-            symbols[unfinished] = data[positions[unfinished] - 1]
-            totals += np.bincount(symbols, minlength=_SYMBOLS)
-            scan = _Scan(n_strings + bounds_of(totals)[:-1], types.common)
-            with _columns(files.open_input_stream, old) as sources, _columns(files.open_output_stream, new) as targets:
-                for low, high in _chunks(totals.sum(), chunk_rows):
-                    added = slice(*np.searchsorted(insertion.rows, [low, high]))
-                    revised = slice(*np.searchsorted(insertion.revised_rows, [low, high]))
-                    rows = insertion.rows[added] - low
-                    chunk = _with_gaps(_read(sources, types, high - low - len(rows)), rows)
-                    chunk.preceding[rows], chunk.position[rows] = symbols[added], positions[added]
-                    chunk.common[insertion.revised_rows[revised] - low] = insertion.revised_common[revised]
-                    for target, column in zip(targets, chunk):
-                        target.write(column)
-                    scan.take_in(chunk, rows, insertion.strings[added])
-            for name in Suffixes._fields:
-                files.delete_file(f"{old}-{name}")
-            old, new, insertion = new, old, scan.next_insertion()
-        with _columns(files.open_input_stream, old) as sources:
-            for low, high in _chunks(totals.sum(), chunk_rows):
-                yield _read(sources, types, high - low)
+        string, common = np.empty(0, types.string), np.empty(0, types.common)
+        for column in range(last, -1, -1):
+            if column < last:
+                string, common = _extended(_read(files, f"{own_folder}/{column + 1}", types))
+            ending = np.flatnonzero(end_columns == column)
+            string = np.concatenate([ending, string], dtype=np.intp)
+            common = np.concatenate([np.zeros(len(ending), types.common), common])
+            segment = Suffixes(marked[column + origins[string]], common, string.astype(types.string))
+            with files.open_output_stream(f"{own_folder}/{column}") as file:
+                for values in segment:
+                    file.write(values)
+        for column in range(last + 1):
+            yield column, _read(files, f"{own_folder}/{column}", types)
     finally:
         files.delete_dir(own_folder)
 
 
-class _Scan:
-    """Follows a round's output to place each new suffix's extension by its preceding symbol.
+def _extended(segment: Suffixes) -> tuple[np.ndarray, np.ndarray]:
+    """The strings and common prefixes of a segment's suffixes once each has taken on its preceding symbol.
 
     The k-th row preceded by a symbol leads to the k-th suffix that starts with it. That suffix shares with the one
     above it one symbol more than the least common prefix since the symbol's previous row.
     """
-
-    def __init__(self, first_rows: np.ndarray, common_type: np.dtype):
-        self._next_row = first_rows
-        self._seen = np.zeros(_SYMBOLS, bool)
-        self._least_since = np.zeros(_SYMBOLS, common_type)
-        self._unbounded = common_type.type(np.iinfo(common_type).max)
-        self._parts: list[_Insertion] = []
-
-    def take_in(self, chunk: Suffixes, new_rows: np.ndarray, strings: np.ndarray) -> None:
-        size = len(chunk.preceding)
-        by_symbol = np.argsort(chunk.preceding, kind="stable")
-        firsts = np.searchsorted(chunk.preceding, np.arange(_SYMBOLS, dtype=np.uint8), sorter=by_symbol)
-        counts = np.diff(firsts, append=size)
-        present = np.flatnonzero(counts[:START])
-        common = np.append(chunk.common, self._unbounded)
-
-        is_new = np.zeros(size, bool)
-        is_new[new_rows] = True
-        is_new = is_new.take(by_symbol[: firsts[START]])
-        # A new row changes its own common prefix and that of its symbol's next row, which may open a later chunk.
-        affected = is_new.copy()
-        affected[1:] |= is_new[:-1]
-        affected[firsts[present]] = True
-        places = np.flatnonzero(affected)
-        rows = by_symbol[places]
-        symbols = chunk.preceding[rows]
-        targets = (self._next_row - firsts)[symbols] + places
-        openers = np.searchsorted(places, firsts[present])
-        after_previous = by_symbol[places - 1] + 1
-        after_previous[openers] = 0
-        shared = _minima(common, after_previous, rows + 1)
-        shared[openers] = np.minimum(shared[openers], self._least_since[present])
-        shared += 1
-        shared[openers[~self._seen[present]]] = 0
-        extended = targets[is_new[places]]
-        strings = strings[np.argsort(chunk.preceding[new_rows], kind="stable")]
-        self._parts.append(_Insertion(extended, strings[: len(extended)], targets, shared))
-
-        self._least_since = np.minimum(self._least_since, common.min())
-        after_last = by_symbol[firsts[present] + counts[present] - 1] + 1
-        self._least_since[present] = _minima(common, after_last, np.full(len(present), size))
-        self._seen[present] = True
-        self._next_row = self._next_row + counts
-
-    def next_insertion(self) -> _Insertion:
-        rows, strings, revised_rows, revised_common = map(np.concatenate, zip(*self._parts))
-        added, revised = np.argsort(rows, kind="stable"), np.argsort(revised_rows, kind="stable")
-        return _Insertion(rows[added], strings[added], revised_rows[revised], revised_common[revised])
-
-
-def _minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least of ``values[start:end]`` for each pair; ``values[start]`` for an empty range."""
-    return np.minimum.reduceat(values, np.column_stack([starts, ends]).ravel())[::2]
-
-
-def _chunks(total: int, size: int) -> Iterator[tuple[int, int]]:
-    return ((low, min(low + size, int(total))) for low in range(0, total, size))
-
-
-@contextmanager
-def _columns(open_file: Callable[[str], pa.NativeFile], stem: str) -> Iterator[list[pa.NativeFile]]:
-    """One open file for each column of ``Suffixes``."""
-    with ExitStack() as stack:
-        yield [stack.enter_context(open_file(f"{stem}-{name}")) for name in Suffixes._fields]
-
-
-def _read(sources: list[pa.NativeFile], types: Suffixes, n_rows: int) -> Suffixes:
-    return Suffixes(*(np.frombuffer(file.read(n_rows * dtype.itemsize), dtype) for file, dtype in zip(sources, types)))
-
-
-def _with_gaps(old: Suffixes, gaps: np.ndarray) -> Suffixes:
-    filled = np.ones(len(old.preceding) + len(gaps), bool)
-    filled[gaps] = False
-    widened = Suffixes(*(np.empty(len(filled), column.dtype) for column in old))
-    for target, column in zip(widened, old):
-        target[filled] = column
-    return widened
+    rows = np.argsort(segment.preceding, kind="stable")[: np.count_nonzero(segment.preceding != START)]
+    padded = np.pad(segment.common, (0, 1))
+    common = np.zeros(len(rows), padded.dtype)
+    common[1:] = 1 + np.minimum.reduceat(padded, rows + 1)[:-1]
+    common[run_heads(segment.preceding[rows])] = 0
+    return segment.string[rows], common
+
+
+def _read(files: FileSystem, path: str, types: Suffixes) -> Suffixes:
+    with files.open_input_stream(path) as file:
+        content = file.read()
+    sizes = np.cumsum([0, *(dtype.itemsize for dtype in types)])
+    n_rows = len(content) // sizes[-1]
+    return Suffixes(*(np.frombuffer(content, dtype, n_rows, n_rows * size) for dtype, size in zip(types, sizes)))

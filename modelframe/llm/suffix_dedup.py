@@ -1,9 +1,9 @@
 """Removing byte strings that an earlier document holds, found as neighbors in suffix arrays.
 
-The column-wise construction takes one round per symbol of its longest string, so it is not run on whole documents.
-They are cut into short overlapping pieces, and pieces are gathered into collections by their anchors. Every window
-lies in one piece and equal windows lie in one collection, so the collections' suffix arrays together show all the
-repeats that a single one would.
+The column-wise construction takes one round per column, so it is not run on whole documents. They are cut into short
+overlapping pieces, which are gathered into collections by their anchors and aligned on them. Every window lies in one
+piece, and equal windows start in the same column of the same collection. So the common prefixes of the collections
+together show all the repeats that a single suffix array would.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _TOPIC = "pieces"
 _MASK = np.dtype("<u4")
 _WINDOWS_PER_PIECE = 8 * _MASK.itemsize
 _ALL_WINDOWS = _MASK.type(np.iinfo(_MASK).max)
-_RANK = np.dtype("<i8")
+_HEADER = np.dtype([("rank", "<i8"), ("lead", "<u4")])
 
 
 class _Pieces(NamedTuple):
@@ -38,15 +38,12 @@ class _Pieces(NamedTuple):
     code: np.ndarray
     content: pa.Array
     key: np.ndarray
+    lead: np.ndarray
     first_rank: np.ndarray
 
 
 def remove_repeated_bytes(
-    docs: DataFrame,
-    window: int = 50,
-    block_bytes: int | None = None,
-    crowded_runs: int = anchors.MOST_COUNTED,
-    merge_copies: bool = True,
+    docs: DataFrame, window: int = 50, block_bytes: int | None = None, crowded_runs: int = anchors.MOST_COUNTED
 ) -> DataFrame:
     """Remove each byte covered by ``window`` bytes of UTF-8 that also occur in a document with a smaller id.
 
@@ -57,18 +54,16 @@ def remove_repeated_bytes(
 
     ``block_bytes`` bounds the text of one task. The windows of an anchor with ``crowded_runs`` occurrences or more
     are spread over the collections one by one. A block sends each of its distinct pieces once, so that no passage can
-    overload a collection. With ``merge_copies``, copies from different blocks are merged before the suffixes are
-    sorted; without it, their common prefixes find them, which sorts more pieces. No setting changes the result.
+    overload a collection. No setting changes the result.
     """
     if window < 1:
         raise ValueError("A window holds at least one byte.")
     folder = folder_uri(docs.sparkSession, shared_folder(docs.sparkSession))
     pieces_of = partial(_pieces, window=window, crowded_runs=min(crowded_runs, anchors.MOST_COUNTED))
-    answer = partial(_answers, window=window, folder=folder, merge_copies=merge_copies)
     return (
         Blocks.of(docs, block_bytes)
         .join(anchors.TOPIC, lambda block: anchors.sightings(_runs(block, window)), anchors.add_up_sightings)
-        .join(_TOPIC, lambda block: _questions(pieces_of(block)), answer)
+        .join(_TOPIC, lambda block: _questions(pieces_of(block)), partial(_answers, window=window, folder=folder))
         .map(
             lambda block: _cut_out(block, pieces_of(block), window),
             "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary",
@@ -76,6 +71,24 @@ def remove_repeated_bytes(
     )
 
 
+def later_windows(pieces: pa.Array, leads: np.ndarray, ranks: np.ndarray, window: int, folder: str) -> np.ndarray:
+    """For each piece of a collection, a bit per window that says whether a piece of a lower rank has it too.
+
+    ``leads`` counts each piece's bytes before its anchor. The suffixes that start with one window are neighbors whose
+    common prefixes are at least as long as the window.
+    """
+    first_columns = int(leads.max(initial=0)) - leads.astype(np.int64)
+    masks = np.zeros(len(pieces), _MASK)
+    for column, suffixes in sorted_suffixes(*from_binary(pieces), first_columns, folder):
+        opens_group = suffixes.common < window
+        repeated = np.flatnonzero(~(opens_group & np.roll(opens_group, -1)))
+        piece, opens_group = suffixes.string[repeated], opens_group[repeated]
+        rank = ranks[piece]
+        later = piece[rank > np.minimum.reduceat(rank, np.flatnonzero(opens_group))[np.cumsum(opens_group) - 1]]
+        masks[later] |= (1 << (column - first_columns[later])).astype(_MASK)
+    return masks
+
+
 def _runs(block: Block, window: int) -> anchors.Runs:
     return anchors.anchor_runs(*from_binary(block.texts), window)
 
@@ -94,54 +107,20 @@ def _pieces(block: Block, window: int, crowded_runs: int) -> _Pieces:
     code = np.fromiter((known.setdefault(each, len(known)) for each in contents), np.int64, len(start))
     content, first = pa.array(list(known), pa.binary()), np.unique(code, return_index=True)[1]
     key = np.where(step[run[first]] == 1, hashes(content), runs.anchor[run[first]])
-    return _Pieces(start, n_windows, code, content, key, block.ranks[owners(bounds, start[first])])
+    lead = runs.lead[run[first]] - skipped[first]
+    return _Pieces(start, n_windows, code, content, key, lead, block.ranks[owners(bounds, start[first])])
 
 
 def _questions(pieces: _Pieces) -> tuple[np.ndarray, pa.Array]:
-    return pieces.key, pc.binary_join_element_wise(to_binary(pieces.first_rank.astype(_RANK)), pieces.content, b"")
-
-
-def _answers(questions: pa.Array, window: int, folder: str, merge_copies: bool) -> pa.Array:
-    """For each piece of a collection, a bit per window that says whether an earlier document holds the window."""
-    ranks, _ = from_binary(pc.binary_slice(questions, 0, _RANK.itemsize), _RANK)
-    collection, code = pc.binary_replace_slice(questions, 0, _RANK.itemsize, b""), np.arange(len(questions))
-    if merge_copies:
-        merged = collection.dictionary_encode()
-        collection, code = merged.dictionary, merged.indices.to_numpy()
-    first_rank = np.full(len(collection), np.iinfo(_RANK).max)
-    np.minimum.at(first_rank, code, ranks)
-
-    # A piece that has its anchor to itself shares no window with any other, so sorting it would show nothing.
-    data, bounds = from_binary(collection)
-    runs = anchors.anchor_runs(data, bounds, window)
-    _, anchor, n_runs = np.unique(runs.anchor, return_inverse=True, return_counts=True)
-    related = np.unique(owners(bounds, runs.start[n_runs[anchor] > 1]))
-    masks = np.zeros(len(first_rank), _MASK)
-    if len(related):
-        masks[related] = _later_windows(collection.take(related), first_rank[related], window, folder)
-    return to_binary(np.where(ranks > first_rank[code], _ALL_WINDOWS, masks[code]))
-
-
-def _later_windows(pieces: pa.Array, first_rank: np.ndarray, window: int, folder: str) -> np.ndarray:
-    """Sort the suffixes of distinct pieces, and mark the windows that a piece of a lower rank has too."""
-    data, bounds = from_binary(pieces)
-    starts_window = np.zeros(len(data) + 1, bool)
-    starts_window[ranges(bounds[:-1], np.diff(bounds) - window + 1)] = True
-    positions, opens = [], []
-    for chunk in sorted_suffixes(data, bounds, folder):
-        long_enough = starts_window[chunk.position]
-        positions.append(chunk.position[long_enough])
-        opens.append(chunk.common[long_enough] < window)
-    position, opens_group = np.concatenate(positions), np.concatenate(opens)
-    repeated = ~(opens_group & np.append(opens_group[1:], True))
-    position, opens_group = position[repeated].astype(np.int64), opens_group[repeated]
-
-    piece = owners(bounds, position)
-    earliest = np.minimum.reduceat(first_rank[piece], np.flatnonzero(opens_group))[np.cumsum(opens_group) - 1]
-    later = first_rank[piece] > earliest
-    masks = np.zeros(len(first_rank), _MASK)
-    np.bitwise_or.at(masks, piece[later], (1 << (position - bounds[piece])[later]).astype(_MASK))
-    return masks
+    headers = np.empty(len(pieces.key), _HEADER)
+    headers["rank"], headers["lead"] = pieces.first_rank, pieces.lead
+    return pieces.key, pc.binary_join_element_wise(to_binary(headers), pieces.content, b"")
+
+
+def _answers(questions: pa.Array, window: int, folder: str) -> pa.Array:
+    headers, _ = from_binary(pc.binary_slice(questions, 0, _HEADER.itemsize), _HEADER)
+    pieces = pc.binary_replace_slice(questions, 0, _HEADER.itemsize, b"")
+    return to_binary(later_windows(pieces, headers["lead"], headers["rank"].copy(), window, folder))
 
 
 def _cut_out(block: Block, pieces: _Pieces, window: int) -> pa.Table:

@@ -4,11 +4,13 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from modelframe.llm import jobs, sql
+from modelframe.llm.anchors import anchor_runs
 from modelframe.llm.column_bwt import START, sorted_suffixes
-from modelframe.llm.ragged import bounds_of
+from modelframe.llm.ragged import bounds_of, owners, slices
 from modelframe.llm.substring_dedup import (
     candidate_walks,
     compacted_paths,
@@ -17,7 +19,7 @@ from modelframe.llm.substring_dedup import (
     remove_repeated_spans,
     repeated_spans,
 )
-from modelframe.llm.suffix_dedup import remove_repeated_bytes
+from modelframe.llm.suffix_dedup import later_windows, remove_repeated_bytes
 from tests.llm.brute_force import removed_marks, sha256, utf8, words
 from tests.llm.corpus import assert_rows, prose
 
@@ -35,22 +37,36 @@ def tangled_rows(separator):
     return [(number // 2 * 3, separator.join(draw.choices("ab", k=draw.randint(0, 70)))) for number in range(40)]
 
 
-@pytest.mark.parametrize("chunk_rows", [1, 7, 1000])
-def test_the_column_wise_construction_sorts_all_suffixes(chunk_rows, tmp_path):
-    draw = random.Random(chunk_rows)
-    strings = [bytes(draw.choices(b"\x00abb", k=draw.randint(0, 9))) for _ in range(25)]
-    bounds = bounds_of([len(string) for string in strings])
-    suffixes = sorted((s[i:], number, i) for number, s in enumerate(strings) for i in range(len(s) + 1))
-    chunks = sorted_suffixes(np.frombuffer(b"".join(strings), np.uint8), bounds, tmp_path.as_uri(), chunk_rows)
-    preceding, common, position = (np.concatenate(column).tolist() for column in zip(*chunks))
-
-    assert position == [bounds[number] + i for _, number, i in suffixes]
-    assert preceding == [strings[number][i - 1] if i else START for _, number, i in suffixes]
-    pairs = [(above[0], below[0]) for above, below in zip(suffixes, suffixes[1:])]
-    assert common == [0] + [max(n for n in range(len(a) + 1) if a[:n] == b[:n]) for a, b in pairs]
+@pytest.mark.parametrize(("n_strings", "longest"), [(0, 0), (1, 0), (25, 9), (300, 4), (5, 300)])
+def test_the_column_wise_construction_sorts_all_suffixes(n_strings, longest, tmp_path):
+    draw = random.Random(n_strings)
+    strings = [bytes(draw.choices(b"\x00abb", k=draw.randint(0, longest))) for _ in range(n_strings)] * 2
+    firsts = [draw.randint(0, 3) for _ in range(n_strings)] * 2
+    data, bounds = np.frombuffer(b"".join(strings), np.uint8), bounds_of([len(string) for string in strings])
+    segments = sorted_suffixes(data, bounds, np.array(firsts, np.int64), tmp_path.as_uri())
+    found = [(column, *row) for column, segment in segments for row in zip(*segment)]
+
+    suffixes = sorted((firsts[at] + i, s[i:], at, i) for at, s in enumerate(strings) for i in range(len(s) + 1))
+    expected = []
+    for (column, suffix, at, i), above in zip(suffixes, [(None, b""), *suffixes]):
+        common = max(n for n in range(len(above[1]) + 1) if suffix[:n] == above[1][:n]) if column == above[0] else 0
+        expected.append((column, strings[at][i - 1] if i else START, common, at))
+    assert found == expected
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("passage", [prose("shared", 400), "ab" * 200, "x" * 300], ids=["prose", "periodic", "run"])
+def test_common_prefixes_alone_find_every_window_of_a_long_copy(passage, tmp_path):
+    texts = [utf8(f"<{passage}>"), utf8(f"0123456[{passage}]")]
+    data, bounds = b"".join(texts), bounds_of([len(text) for text in texts])
+    runs = anchor_runs(np.frombuffer(data, np.uint8), bounds, 50)
+    pieces = pa.array(slices(data, runs.start, runs.start + runs.n_windows + 49), pa.binary())
+    masks = later_windows(pieces, runs.lead, owners(bounds, runs.start), 50, tmp_path.as_uri())
+
+    found = [start + bit for start, mask in zip(runs.start, masks.tolist()) for bit in range(32) if mask >> bit & 1]
+    assert found == list(range(bounds[1] + 8, bounds[2] - 50))
+
+
 def test_repeated_bytes_match_brute_force_on_odd_rows(odd):
     expected = without_repeats([(doc_id, utf8(text)) for doc_id, text in odd.rows], 50)
     assert_rows(
@@ -59,15 +75,21 @@ def test_repeated_bytes_match_brute_force_on_odd_rows(odd):
     )
 
 
-@pytest.mark.parametrize("merge_copies", [False, True])
 @pytest.mark.parametrize(("window", "crowded_runs"), [(1, 1000), (9, 1000), (12, 3)])
-def test_repeated_bytes_do_not_depend_on_blocks_or_crowding(corpus_of, window, crowded_runs, merge_copies):
+def test_repeated_bytes_do_not_depend_on_blocks_or_crowding(corpus_of, window, crowded_runs):
     corpus = corpus_of(tangled_rows(""))
     expected = without_repeats([(doc_id, utf8(text)) for doc_id, text in corpus.rows], window)
-    result = remove_repeated_bytes(corpus.docs, window, 64, crowded_runs, merge_copies)
+    result = remove_repeated_bytes(corpus.docs, window, 64, crowded_runs)
     assert_rows(result.selectExpr("doc_id", "kept", "size(spans)"), [(i, bytes(k), n) for i, _, k, n in expected])
 
 
+def test_a_wide_window_is_found_although_its_runs_take_several_pieces(corpus_of):
+    passage = prose("shared", 200)
+    corpus = corpus_of([(number, f"{'<[({'[number] * (1 + 7 * number)}{passage}") for number in range(4)])
+    result = remove_repeated_bytes(corpus.docs, 300).selectExpr("doc_id", "inline(spans)")
+    assert_rows(result, [(number, 1 + 7 * number, len(utf8(passage))) for number in (1, 2, 3)])
+
+
 def test_byte_matches_never_cross_documents(corpus_of):
     corpus = corpus_of([(1, "abcd"), (1, "efgh"), (2, "cdefghab"), (3, "--abcdefgh")])
     result = remove_repeated_bytes(corpus.docs, 4).selectExpr("doc_id", "inline(spans)")

@@ -183,7 +183,7 @@ class Growth:
     def __init__(self, widths: np.ndarray, mtry: int, limits: Limits, seeds: np.ndarray, ridge: float = 0.0) -> None:
         self.widths, self.mtry, self.limits, self.ridge = widths, min(mtry, len(widths)), limits, ridge
         self.tree = self.node = np.arange(len(seeds), dtype=np.int32)
-        self.key = seeds
+        self.key, self.rows = seeds, np.full(len(seeds), np.nan)
         self.routes: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self._trees, self._values, self._splits, self._branches = [self.tree], [], [], []
 
@@ -191,17 +191,25 @@ class Growth:
     def is_open(self) -> bool:
         return len(self.node) > 0
 
-    def histogram(self, bins: np.ndarray, entries: Entries) -> np.ndarray:
-        """The entries' totals by candidate predictor, open node and bin. Histograms of different cells add up."""
+    @property
+    def samples(self) -> bool:
+        """Whether each node draws the predictors that it may split on."""
+        return self.mtry < len(self.widths)
+
+    def histogram(self, bins: np.ndarray, entries: Entries, nodes: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The entries' totals by candidate predictor, open node and bin. Histograms of different cells add up.
+
+        With a mask of ``nodes``, the entries give their node as its position among those.
+        """
         # Pairs of totals travel as complex numbers, which halves the scattered additions.
-        totals, features = entries.totals, self._candidates()
+        totals, features = entries.totals, self._candidates()[:, nodes]
         amounts = [np.column_stack(pair).view(complex).ravel() for pair in zip(totals[::2], totals[1::2])]
         amounts += list(totals[2 * len(amounts) :])
         ends = np.cumsum(self.widths[features]).reshape(features.shape)
         sums = [np.zeros(ends[-1, -1], dtype=each.dtype) for each in amounts]
         for own, first_slots in zip(features, ends - self.widths[features]):
             slots = _pick(first_slots, entries.node)
-            slots += _pick(bins, entries.start + (_pick(own, entries.node) if self._samples else own[0]))
+            slots += _pick(bins, entries.start + (_pick(own, entries.node) if self.samples else own[0]))
             for row, each in zip(sums, amounts):
                 np.add.at(row, slots, each)
         return np.array([part for row in sums for part in (row.real, row.imag)][: len(totals)])
@@ -265,6 +273,7 @@ class Growth:
         onward[choice.node] = np.where(stays_open, np.cumsum(stays_open) - 1, -1).reshape(-1, 2)
         self.routes.append((feature, threshold, onward))
         self.tree, self.node, self.key = tree[stays_open], node[stays_open], keys[stays_open]
+        self.rows = children[0][stays_open]
 
     def descend(self, bins: np.ndarray, entries: Entries, level: int) -> Entries:
         """Move entries through the splits of a level, leaving behind those that reach a leaf."""
@@ -299,13 +308,9 @@ class Growth:
         feature[split], threshold[split], left[split], gain[split] = details
         return Trees(self._trees[0], tree, feature, threshold, left, np.concatenate(self._values), gain)
 
-    @property
-    def _samples(self) -> bool:
-        return self.mtry < len(self.widths)
-
     def _candidates(self) -> np.ndarray:
         """The predictors that each open node may split on, one row per draw. They depend on the node's key alone."""
-        if not self._samples:
+        if not self.samples:
             return np.broadcast_to(np.arange(self.mtry)[:, None], (self.mtry, len(self.node)))
         return _feature_orders(len(self.widths))[: self.mtry].take((self.key % _FEATURE_ORDERS).astype(np.intp), axis=1)
 

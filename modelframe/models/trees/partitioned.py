@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from modelframe.models.trees.cells import Cells, cell_sums, cell_sums_schema
 from modelframe.models.trees.growth import Branches, Choice, Entries, Growth, Trees, grow_in_task
+from modelframe.models.trees.siblings import Siblings
 from modelframe.models.trees.table import NODE_SCHEMA, node_rows
 from modelframe.operators.joins import MeasuredTable
 from modelframe.operators.passes import Blocks, rows_by_label
@@ -51,7 +52,8 @@ class Trunks:
     """Numbered batches of trees, grown down to their branches.
 
     ``prices`` has, for the batches that are to be pruned, the gain that a split must bring with those below it.
-    ``in_place`` is for trees whose histograms stay small: they are all trunk, and no cell moves.
+    ``in_place`` is for trees whose histograms stay small: they are all trunk, no cell moves, and only the smaller of
+    two siblings is counted.
     """
 
     def __init__(
@@ -63,8 +65,14 @@ class Trunks:
         in_place: bool = False,
     ) -> None:
         most_rows = 0 if in_place else size_bound(blocks.frame.sparkSession, GROUP_ROWS)
+        levels: dict[int, np.ndarray] = {}
         while growing := {batch: growth for batch, growth in growths.items() if growth.is_open}:
-            for batch, choice in _next_splits(growing, blocks, at_roots).items():
+            if in_place:
+                levels = _next_levels(growing, blocks, at_roots, levels)
+                choices = {batch: growing[batch].choose(level) for batch, level in levels.items()}
+            else:
+                choices = _next_splits(growing, blocks, at_roots)
+            for batch, choice in choices.items():
                 growing[batch].extend(choice, most_rows)
         self._blocks, self._at_roots, self._prices = blocks, at_roots, prices or {}
         self.trees = {batch: growth.finish() for batch, growth in growths.items()}
@@ -166,22 +174,44 @@ class Trunks:
 
 def _next_splits(growing: Mapping[int, Growth], blocks: Blocks, at_roots: AtRoots) -> dict[int, Choice]:
     """One pass. The executors also choose the splits, unless the histograms of all tasks are known to be small."""
-    histograms = partial(_histograms, growing, at_roots)
-    slots = sum(len(growth.node) * int(growth.widths.sum()) for growth in growing.values())
-    if blocks.partitions is None or blocks.partitions * slots > _MOST_SLOTS_GATHERED:
+
+    def histograms(block: Any) -> dict[int, np.ndarray]:
+        return {batch: growing[batch].histogram(*found) for batch, found in _in_open_nodes(growing, at_roots, block)}
+
+    if _merged_on_executors(growing, blocks):
         return blocks.total(histograms, partial(_choose, growing))
     return {batch: _choose(growing, batch, total) for batch, total in blocks.total(histograms).items()}
 
 
-def _histograms(growing: Mapping[int, Growth], at_roots: AtRoots, block: Any) -> dict[int, np.ndarray]:
-    found = {}
+def _next_levels(
+    growing: Mapping[int, Growth], blocks: Blocks, at_roots: AtRoots, above: Mapping[int, np.ndarray]
+) -> dict[int, np.ndarray]:
+    """One pass for each batch's histogram of its open nodes, given that of the level ``above``."""
+    siblings = {batch: Siblings.of(growth) for batch, growth in growing.items()}
+
+    def histograms(block: Any) -> dict[int, np.ndarray]:
+        placed = _in_open_nodes(growing, at_roots, block)
+        return {batch: siblings[batch].histogram(growing[batch], *found) for batch, found in placed}
+
+    totals = blocks.total(histograms, (lambda _, total: total) if _merged_on_executors(growing, blocks) else None)
+    return {at: siblings[at].completed(growing[at].widths, total, above.get(at)) for at, total in totals.items()}
+
+
+def _merged_on_executors(growing: Mapping[int, Growth], blocks: Blocks) -> bool:
+    slots = sum(len(growth.node) * int(growth.widths.sum()) for growth in growing.values())
+    return blocks.partitions is None or blocks.partitions * slots > _MOST_SLOTS_GATHERED
+
+
+def _in_open_nodes(
+    growing: Mapping[int, Growth], at_roots: AtRoots, block: Any
+) -> Iterator[tuple[int, tuple[np.ndarray, Entries]]]:
+    """For each batch that a block serves, its bins and the entries that have reached an open node."""
     for batch, growth in growing.items():
         if (start := at_roots(batch, block)) is not None:
             cells, entries = start
             for level in range(len(growth.routes)):
                 entries = growth.descend(cells.bins, entries, level)
-            found[batch] = growth.histogram(cells.bins, entries)
-    return found
+            yield batch, (cells.bins, entries)
 
 
 def _choose(growing: Mapping[int, Growth], batch: int, histogram: np.ndarray) -> Choice:

@@ -11,6 +11,7 @@ from modelframe.models.rules import RuleCommittees
 from modelframe.models.sparse_net import SparseElasticNet
 from modelframe.models.survival import WeibullRegression
 from modelframe.models.training import Learner
+from modelframe.models.tree_committees import TreeCommittees
 from modelframe.models.trees import BaggedTrees, BoostedTrees, DecisionTree, RandomForest
 from modelframe.models.wide import WideLogisticRegression
 
@@ -30,6 +31,7 @@ __all__ = [
     "RandomForest",
     "RuleCommittees",
     "SparseElasticNet",
+    "TreeCommittees",
     "WeibullRegression",
     "WideLogisticRegression",
 ]

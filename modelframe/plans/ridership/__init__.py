@@ -12,6 +12,7 @@ from modelframe.plans.ridership.forecasts import (
     reduced_training_forecast,
     rule_committee_forecast,
     stacked_forecast,
+    tree_committee_forecast,
 )
 from modelframe.plans.ridership.preparation import calendar_features, sliding_windows, station_components, time_split
 
@@ -31,4 +32,5 @@ __all__ = [
     "stacked_forecast",
     "station_components",
     "time_split",
+    "tree_committee_forecast",
 ]

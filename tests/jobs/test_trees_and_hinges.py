@@ -1,9 +1,12 @@
 """The jobs that prune a tree, store a forest, list rules and search for knots."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from modelframe.models import tree_committees
 from modelframe.plans import hatching, homes, ridership
 from modelframe.plans.ridership.preparation import MEASURES
 from modelframe.workflow import FittedWorkflow
@@ -75,6 +78,24 @@ def test_the_ridership_rules_are_minimal_and_beat_one_plane(tables, tmp_path):
     assert output(tmp_path, "test_metrics").estimate[0] == pytest.approx((tested.ridership - tested.pred).abs().mean())
 
 
+def test_the_committee_search_fits_one_chain_and_forecasts_with_its_winner(tables, tmp_path):
+    with mock.patch.object(tree_committees, "fit_rule_sets", wraps=tree_committees.fit_rule_sets) as fits:
+        found, days = tables.run(ridership.tree_committee_forecast, tmp_path), tables["station_days"]
+    listed = output(tmp_path, "candidates").sort_values("rank")
+    winner = listed.iloc[0]
+    assert len(listed) == listed.mae.nunique() == 6 and listed.mae.is_monotonic_increasing
+    assert set(zip(found.committees, found.neighbors)) == {(winner.committees, winner.neighbors)}
+    assert sum(len(call.args[1]) for call in fits.call_args_list) == 4 + winner.committees
+    assert output(tmp_path, "rules").member.nunique() == winner.committees
+
+    dates = pd.to_datetime(days.ride_date)
+    complete = days.assign(late=dates > dates.max() - pd.Timedelta(days=14)).dropna(subset=["ridership", *MEASURES])
+    assert sorted(found.record_id) == sorted(complete.record_id[complete.late]) and found.pred.notna().all()
+    error = (found.ridership - found.pred).abs().mean()
+    assert error == pytest.approx(output(tmp_path, "test_metrics").estimate[0])
+    assert error < (found.ridership - complete.ridership[~complete.late].mean()).abs().mean() / 2
+
+
 def test_each_round_of_the_price_search_takes_the_best_pair(spark, tables, tmp_path):
     given = tables["homes"].head(600)
     given.to_parquet(tmp_path / "homes.parquet")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from modelframe.models import HingeSearch, ModelTree
+from modelframe.models import HingeSearch, ModelTree, TreeCommittees
 from modelframe.models.model_tree import score_with_rules
 from modelframe.runtime import GROUP_ROWS
 from modelframe.workflow import FittedWorkflow, Preprocessor, Workflow
@@ -31,6 +31,22 @@ def test_a_model_tree_finds_a_planted_rule_and_shortens_the_others(spark, tmp_pa
     np.testing.assert_allclose(to_pandas(score_with_rules(table, rules), "id").pred, scored.pred, atol=1e-9)
 
 
+def test_each_committee_member_is_the_tree_of_the_outcome_plus_the_last_error(spark, tmp_path):
+    random = np.random.default_rng(3)
+    a, b = random.uniform(-2, 2, (2, 1500))
+    y, matrix = np.abs(a) + 1.3 * np.abs(b) + a + random.normal(0, 0.05, 1500), np.column_stack([a, b])
+    table = to_spark(spark, a=a, b=b, y=y)
+    Workflow(ROLES, TreeCommittees(tree_depth=1, committees=3)).fit(table).save(str(tmp_path / "model"))
+    fitted = FittedWorkflow.load(str(tmp_path / "model"))
+    first, second, third = (member.predict(matrix)[:, 0] for member in fitted.model.members)
+
+    alone = Workflow(ROLES, ModelTree(tree_depth=1)).fit(to_spark(spark, a=a, b=b, y=2 * y - second)).model
+    np.testing.assert_allclose(third, alone.predict(matrix)[:, 0], atol=1e-8)
+    pred = to_pandas(fitted.transform(table), "id").pred
+    np.testing.assert_allclose(pred, (first + second + third) / 3)
+    assert rmse(y, pred) < 0.7 * rmse(y, first)
+
+
 def test_a_plane_is_one_rule_without_conditions(spark):
     x = np.arange(300.0)
     rules = Workflow(ROLES, ModelTree()).fit(to_spark(spark, x=x, y=1 + 2 * x)).model.rule_table(spark).collect()

@@ -136,12 +136,12 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, block_bytes: int |
     return (
         keyed_rows(docs)
         .join(spans, "key", "left")
-        .withColumn("text", remaining)
+        .withColumns({"text": remaining, "n_removed": F.coalesce(n_removed, F.lit(0))})
         .select(
             F.col("document.doc_id").cast("long").alias("doc_id"),
             "text",
-            F.regexp_count(readable(original), F.lit(WORD)).cast("long").alias("n_words"),
-            F.coalesce(n_removed, F.lit(0)).alias("n_removed"),
+            (F.regexp_count(readable(F.col("text")), F.lit(WORD)) + F.col("n_removed")).alias("n_words"),
+            "n_removed",
             F.col("document").withField("text", F.col("text")).alias("document"),
         )
     )

@@ -1,5 +1,6 @@
 """Pruning, forests that stay tables, and out-of-bag rows."""
 
+import pickle
 from dataclasses import replace
 from itertools import product
 
@@ -8,7 +9,7 @@ import pytest
 
 from modelframe import models
 from modelframe.models.trees.bagging import key_sql
-from modelframe.models.trees.partitioned import Trunks
+from modelframe.models.trees.partitioned import Trunks, _Packed
 from modelframe.models.trees.table import ForestTable, _shuffled
 from modelframe.operators.resamples import Resamples, Split
 from modelframe.out_of_bag import out_of_bag_importance, out_of_bag_predictions
@@ -148,3 +149,22 @@ def test_out_of_bag_scores_and_permutation_losses_equal_brute_force(spark, rows,
         assert (row.loss, row.permuted_loss) == pytest.approx((loss(tree, own, bins[own]), loss(tree, own, changed)))
     importance = losses.groupby("feature").importance.first()
     assert importance["a"] > 5 * abs(importance["noise"])
+
+
+def test_entries_travel_in_a_few_bytes_and_arrive_unchanged():
+    random, bins = np.random.default_rng(5), np.zeros((2000, 3), dtype=np.uint8)
+    tree, cell = np.nonzero(random.random((10, len(bins))) < 0.6)
+    totals = np.array([random.integers(1, 300, len(cell)), random.normal(size=len(cell))])
+    packed = _Packed.of(cell, tree, totals, len(bins))
+    for found, expected in zip(packed.entries(bins, 7), (3 * cell + 7, tree, totals)):
+        np.testing.assert_array_equal(found, expected)
+    assert len(pickle.dumps(packed)) < 12 * len(cell)
+
+
+def test_a_forest_shuffles_its_cells_in_bounded_waves_and_predicts_the_same(rows, monkeypatch):
+    workflow, halves = Workflow(NUMBER, models.RandomForest(trees=60)), Resamples(rows, [Split("id < 400", "TRUE")])
+    expected, waves, sums = to_pandas(tune(workflow, halves, (), ["id"]).predictions, "id"), [], Trunks.held_out_sums
+    monkeypatch.setattr("modelframe.models.trees.forest._WAVE_ENTRIES_PER_CORE", 1)
+    monkeypatch.setattr(Trunks, "held_out_sums", lambda wave, owners: waves.append(wave) or sums(wave, owners))
+    np.testing.assert_allclose(to_pandas(tune(workflow, halves, (), ["id"]).predictions, "id").pred, expected.pred)
+    assert [list(wave.trees) for wave in waves] == [[0], [1], [2]]

@@ -16,7 +16,7 @@ from modelframe.out_of_bag import out_of_bag_importance, out_of_bag_predictions
 from modelframe.runtime import GROUP_ROWS, MODEL_BYTES
 from modelframe.tuning import pruning_path, tune
 from modelframe.workflow import FittedWorkflow, Preprocessor, Workflow
-from tests.support import rmse, settings, to_pandas, to_spark
+from tests.support import assert_same_rows, rmse, settings, to_pandas, to_spark
 
 NUMBER = Preprocessor(outcome="y", predictors=["a", "b", "noise"])
 CLASSES = Preprocessor(outcome="sector", predictors=["a", "b", "noise"])
@@ -168,3 +168,14 @@ def test_a_forest_shuffles_its_cells_in_bounded_waves_and_predicts_the_same(rows
     monkeypatch.setattr(Trunks, "held_out_sums", lambda wave, owners: waves.append(wave) or sums(wave, owners))
     np.testing.assert_allclose(to_pandas(tune(workflow, halves, (), ["id"]).predictions, "id").pred, expected.pred)
     assert [list(wave.trees) for wave in waves] == [[0], [1], [2]]
+
+
+def test_rows_visit_a_forest_in_bounded_waves_with_the_same_losses(spark, rows, monkeypatch):
+    with settings(spark, {GROUP_ROWS: "2000"}):
+        fitted = Workflow(CLASSES, models.RandomForest(trees=40, mtry=2, key="id")).fit(rows)
+    expected = to_pandas(out_of_bag_importance(fitted, rows))
+    monkeypatch.setattr("modelframe.models.trees.table._LEAST_TRUNKS_PER_WAVE", 1)
+    assert fitted.model._waves(600) == [[0, 1]] and fitted.model._waves(10**10) == [[0], [1]]
+    monkeypatch.setattr("modelframe.models.trees.table._WAVE_WALKS_PER_CORE", 1)
+    with settings(spark, {GROUP_ROWS: "200"}):
+        assert_same_rows(to_pandas(out_of_bag_importance(fitted, rows)), expected)

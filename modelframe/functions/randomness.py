@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from modelframe.functions.scalar import column
 
+_GUIDE_BITS = 10
+
 
 def row_hash(seed: int, purpose: str, *keys: str | Column) -> Column:
     """A 64-bit hash. Different values of one integer key never collide."""
@@ -60,18 +62,34 @@ def uniform_draws(keys: np.ndarray, streams: np.ndarray) -> np.ndarray:
 
 def poisson_draws(means: np.ndarray, keys: np.ndarray, streams: np.ndarray) -> np.ndarray:
     """Like ``uniform_draws``, for Poisson counts with a whole-number mean per key."""
-    draws = uniform_draws(keys, streams)
-    for mean in np.unique(means).tolist():
-        own, (least, chances) = np.flatnonzero(means == mean), _poisson_table(mean)
-        draws[:, own] = least + np.searchsorted(chances, draws.take(own, axis=1))
+    draws = np.empty((len(streams), len(keys)))
+    if not len(keys):
+        return draws
+    distinct, table = np.unique(means, return_inverse=True)
+    counts, chances, guides = zip(*map(_poisson_table, distinct.tolist()))
+    guides = (np.array(guides) + np.cumsum([0, *map(len, counts[:-1])])[:, None]).ravel()
+    counts, chances, first_slots = np.concatenate(counts), np.concatenate(chances), table * (2**_GUIDE_BITS + 1)
+    for at in range(len(streams)):
+        (lots,) = uniform_draws(keys, streams[at : at + 1])
+        slots = first_slots + (lots * 2**_GUIDE_BITS).astype(np.intp)
+        # The guides settle most draws at once, and leave the others a short range to bisect.
+        low, high = guides.take(slots), guides[1:].take(slots)
+        unsure = np.flatnonzero(low < high)
+        while len(unsure):
+            middle = (low[unsure] + high[unsure]) // 2
+            above = chances[middle] < lots[unsure]
+            low[unsure], high[unsure] = np.where(above, middle + 1, low[unsure]), np.where(above, high[unsure], middle)
+            unsure = unsure[low[unsure] < high[unsure]]
+        draws[at] = counts.take(low)
     return draws
 
 
-@lru_cache(maxsize=1024)
-def _poisson_table(mean: float) -> tuple[int, np.ndarray]:
-    """The least count that has any chance to speak of, and the cumulative chances from there on."""
+@lru_cache(maxsize=4096)
+def _poisson_table(mean: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The counts that have any chance to speak of, their cumulative chances, and where even steps fall among those."""
     reach = 9 * math.sqrt(mean) + 9
     counts = np.arange(max(int(mean - reach), 0), int(mean + reach))
     log_chances = np.cumsum(np.log(mean / np.maximum(counts, 1)))
     cumulative = np.cumsum(np.exp(log_chances - log_chances.max()))
-    return int(counts[0]), cumulative / cumulative[-1]
+    cumulative /= cumulative[-1]
+    return counts, cumulative, np.searchsorted(cumulative, np.linspace(0, 1, 2**_GUIDE_BITS + 1)).astype(np.int32)

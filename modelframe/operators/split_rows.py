@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from modelframe.functions import sqltext
 from modelframe.functions.formula import Formula
-from modelframe.operators.passes import ANY_LABEL, BLOCK_ROWS, as_matrix, from_lists, rows_by_label
+from modelframe.operators.passes import ANY_LABEL, BLOCK_ROWS, as_matrix, from_lists, narrowest, rows_by_label
 from modelframe.operators.resamples import COPIES, SPLIT
 
 Arrays = dict[str, np.ndarray]
@@ -25,9 +25,12 @@ FormulasBySplit = Sequence[Mapping[str, Formula]]
 
 
 class Block(NamedTuple):
-    """One row of ``values`` per column, and either the rows' one split or each split's copies of them."""
+    """The ``values`` of each column, and either the rows' one split or each split's copies of them.
 
-    values: np.ndarray
+    Indicators and codes take one byte each rather than eight, which decides the size of a cache of wide rows.
+    """
+
+    values: Sequence[np.ndarray]
     membership: int | np.ndarray
 
 
@@ -43,15 +46,15 @@ class Reader:
         values = as_matrix(table.remove_column(0)).T
         if table.column_names[0] == SPLIT:
             for split, rows in rows_by_label(table[SPLIT].to_numpy(), BLOCK_ROWS):
-                yield split, Block(values.take(rows, axis=1), split)
+                yield split, Block([narrowest(each.take(rows)) for each in values], split)
             return
         copies = from_lists(table[COPIES]).T
         for rows in (slice(start, start + BLOCK_ROWS) for start in range(0, table.num_rows, BLOCK_ROWS)):
-            yield ANY_LABEL, Block(values[:, rows].copy(), copies[:, rows].copy())
+            yield ANY_LABEL, Block([narrowest(each[rows]) for each in values], copies[:, rows].copy())
 
     def unpack(self, block: Block, wanted: Container[int]) -> Iterator[tuple[int, Arrays]]:
         """The block's rows of each wanted split that has any."""
-        values, membership = block
+        values, membership = np.array(block.values, dtype=float), block.membership
         splits = [(membership, None)] if isinstance(membership, int) else enumerate(membership)
         for split, copies in splits:
             if split in wanted and (copies is None or copies.any()):

@@ -4,6 +4,9 @@ A *tree* sorts the points by the sides on which they lie of some random planes t
 into leaves of equal size (after Bawa, Condie and Ganesan 2005). Each leaf is searched in full. Leaves are bounded
 whatever the data, even if most points are identical. Trees are added until a bounded sample of points, held against all
 others, has the wanted share of its true neighbors. How many that takes depends on how clustered the points are.
+
+Every tree shuffles all points, and points without clusters need ever more trees. Where it is cheaper, the points are
+dealt into a few bounded blocks instead, and each pair of blocks is searched in full by one task.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframe.functions.randomness import row_hash
+from modelframe.functions.randomness import random_index, row_hash
 from modelframe.functions.solvers import ConvergenceError
 from modelframe.operators.ordering import with_running_totals
 from modelframe.operators.passes import as_lists, from_lists, rows_by_label, total_over_rows
@@ -29,12 +32,18 @@ from modelframe.runtime import materialize, materialize_and_release, union_all
 _PLANES = 48
 _FIRST_TREES, _MOST_TREES_AT_ONCE = 4, 32
 _ROWS_PER_STEP = 4096
+_LEAST_BLOCKS, _BLOCK_VALUES, _PAIRS_PER_STEP = 12, 1 << 22, 1 << 23
+# Taking a point through one more tree costs about as much as holding it against this many others.
+_PAIRS_PER_TREE = 8192
 
 _log = logging.getLogger(__name__)
 
 
 class Neighborhoods(NamedTuple):
-    """The points with their ``neighbors``, the share of true neighbors found for the sample, and the trees it took."""
+    """The points with their ``neighbors``, the share of true neighbors found for the sample, and the trees it took.
+
+    In a search by pairs of blocks, each block counts as a tree, since it too costs one copy of every point.
+    """
 
     table: DataFrame
     recall: float
@@ -64,12 +73,17 @@ class ProjectionIndex:
         surveyed = total_over_rows(points.drop("id"), partial(_survey, audited := sample.toArrow(), k))
         # Rounding removes the last digits, which depend on the order of summation.
         means = {group: (total / count).astype(np.float32) for group, (count, total, _) in surveyed.items()}
+        largest, width = max(((count, len(total)) for count, total, _ in surveyed.values()), default=(0, 0))
+        n_blocks = max(math.ceil(largest * width / _BLOCK_VALUES), _LEAST_BLOCKS)
         found, n_trees, wanted = [], 0, _FIRST_TREES
         while n_trees < self.max_trees:
             trees = range(n_trees, min(wanted, n_trees + _MOST_TREES_AT_ONCE, self.max_trees))
             nearest_first = F.sort_array(F.collect_set(F.struct("distance", F.col("other").alias("id"))))
-            pairs = union_all([*found, self._leaf_pairs(points, means, trees, k)]).groupBy("id")
-            lists = materialize_and_release(pairs.agg(F.slice(nearest_first, 1, k).alias("neighbors")))
+            if n_trees + n_blocks < min(wanted, self.max_trees) and largest <= _PAIRS_PER_TREE * (wanted - n_trees):
+                trees, pairs = range(n_trees, n_trees + n_blocks), self._block_pairs(points, n_blocks, k)
+            else:
+                pairs = union_all([*found, self._leaf_pairs(points, means, trees, k)])
+            lists = materialize_and_release(pairs.groupBy("id").agg(F.slice(nearest_first, 1, k).alias("neighbors")))
             n_trees, recall = trees.stop, _recall(audited, surveyed, lists.join(F.broadcast(sample), "id", "left_semi"))
             _log.info("%d trees find %.1f%% of the sample's neighbors.", n_trees, 100 * recall)
             if recall >= self.recall:
@@ -80,6 +94,16 @@ class ProjectionIndex:
             wanted = math.ceil(1.3 * n_trees * math.log(max(1 - self.recall, 1e-4)) / math.log(1 - max(recall, 0.01)))
         raise ConvergenceError(f"{n_trees} trees did not reach a recall of {self.recall}; use larger leaves.")
 
+    def _block_pairs(self, points: DataFrame, n_blocks: int, k: int) -> DataFrame:
+        """Each ``id`` with the k nearest ``other`` points of every block and their ``distance``."""
+        id_type = points.schema["id"].dataType.simpleString()
+        dealt = points.withColumn("block", random_index(F.lit(n_blocks), self.seed, "blocks", "id"))
+        dealt = dealt.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS partner")
+        high, low = F.greatest("block", "partner"), F.least("block", "partner")
+        tiles = dealt.withColumn("tile", (high * (high + 1) / 2 + low).cast("int")).drop("partner")
+        tiles = tiles.repartitionById(n_blocks * (n_blocks + 1) // 2, "tile").groupBy("tile", "group")
+        return tiles.applyInArrow(lambda rows: _search_tile(rows, k), f"id {id_type}, distance double, other {id_type}")
+
     def _leaf_pairs(self, points: DataFrame, means: Mapping[int, np.ndarray], trees: range, k: int) -> DataFrame:
         """Per tree, each ``id`` with the k nearest ``other`` points of its leaf and their ``distance``."""
         seed, id_type = self.seed, points.schema["id"].dataType.simpleString()
@@ -109,8 +133,12 @@ def _sort_keys(centered: np.ndarray, random: np.random.Generator) -> np.ndarray:
 def _nearest_among(points: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions of up to k nearest of the others for each point, in no order, and their exact distances."""
     shifted = others - others[0]
-    closeness = (shifted**2).sum(axis=1) - 2 * (points - others[0]) @ shifted.T
-    chosen = np.argpartition(closeness, min(k, len(others)) - 1, axis=1)[:, :k]
+    closeness = -2 * (points - others[0]) @ shifted.T
+    closeness += (shifted**2).sum(axis=1)
+    if k == 1:
+        chosen = closeness.argmin(axis=1, keepdims=True)
+    else:
+        chosen = np.argpartition(closeness, min(k, len(others)) - 1, axis=1)[:, :k]
     return chosen, np.sqrt(((points[:, None] - others[chosen]) ** 2).sum(axis=2))
 
 
@@ -123,6 +151,21 @@ def _search(leaf: pa.Table, k: int) -> pa.Table:
     return pa.table({"id": ids.take(own), "distance": distance[own, place], "other": ids.take(chosen[own, place])})
 
 
+def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+    """Hold each of a tile's two blocks against the other, or its only block against itself."""
+    tile = tile.sort_by("id")
+    points, ids, found = from_lists(tile["point"]), tile["id"].combine_chunks(), []
+    blocks = [rows for _, rows in rows_by_label(tile["block"].to_numpy(), len(points))]
+    for asking, held in zip(blocks, reversed(blocks)):
+        others = points[held]
+        for rows in np.array_split(asking, math.ceil(len(asking) * len(held) / _PAIRS_PER_STEP)):
+            chosen, distance = _nearest_among(points[rows], others, k + (asking is held))
+            own, place = np.nonzero(held[chosen] != rows[:, None])
+            found.append((rows[own], distance[own, place], held[chosen[own, place]]))
+    own, distance, other = map(np.concatenate, zip(*found))
+    return pa.table({"id": ids.take(own), "distance": distance, "other": ids.take(other)})
+
+
 @dataclass(frozen=True, eq=False)
 class _Closest:
     """For each sampled point, its least distances in ascending order. Adding two keeps the least of both."""

@@ -41,3 +41,12 @@ def test_balancing_skips_unusable_vectors_and_lone_classes_and_never_touches_sco
     made = balanced[balanced.id.isna()]
     assert made.kind.tolist() == ["b", "b"] and all(x == 9 and 9 <= y <= 10 for x, y in made.vector)
     assert fitted.transform(table).count() == len(labeled)
+
+
+def test_points_without_clusters_are_copied_a_few_times_and_get_their_true_neighbors(spark):
+    points = np.random.default_rng(9).normal(size=(1200, 32))
+    table = to_spark(spark, group=np.zeros(len(points), dtype=np.int32), point=points.tolist())
+    found = ProjectionIndex(leaf_rows=16).nearest(table, 2)
+    assert found.trees == 16 and found.recall == 1
+    listed = [[each.id for each in row.neighbors] for row in found.table.orderBy("id").collect()]
+    assert listed == np.argsort(squared_distances(points))[:, :2].tolist()

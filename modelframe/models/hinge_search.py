@@ -133,7 +133,7 @@ class _Fit(NamedTuple):
 
 
 class _Run(NamedTuple):
-    """Consecutive rows of a lane, and what each adds to the running sums for one parent.
+    """Consecutive distinct values of a lane, and what the rows with each add to the running sums for one parent.
 
     With p for the parent and g for the fit's directions, the rows of ``amounts`` are p g and p p depth, then both times
     the depth, and last p p.
@@ -171,12 +171,17 @@ def _runs(rows: pa.Table | pa.RecordBatch, fit: _Fit, parents: Sequence[Term]) -
     for lane, own in rows_by_label(rows["lane"].to_numpy(), BLOCK_ROWS):
         matrix, depth = from_lists(rows["row"].take(own)), rows["depth"].take(own).to_numpy()
         directions = fit.directions(matrix, matrix[:, -1])
+        values = matrix[:, lane // 2]
+        # Rows with equal values offer the same knot, so they are added up before it is weighed.
+        firsts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+        values, depth = values[firsts], depth[firsts]
         for number, parent in enumerate(parents):
             if all(hinge.column != lane // 2 for hinge in parent):
                 weight = term_values(matrix, [parent])[0] if parent else np.ones(len(own))
-                flat = weight * np.vstack([directions, weight * depth])
+                square = np.add.reduceat(weight**2, firsts)
+                flat = np.vstack([np.add.reduceat(weight * directions, firsts, axis=1), square * depth])
                 key = lane, number, rows["slice"][0].as_py()
-                yield _Run(key, matrix[:, lane // 2], depth, np.vstack([flat, flat * depth, weight**2]))
+                yield _Run(key, values, depth, np.vstack([flat, flat * depth, square]))
 
 
 def _best_pair(slices: DataFrame, fit: _Fit, parents: Sequence[Term]) -> tuple[Term, int, float] | None:

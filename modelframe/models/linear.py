@@ -40,6 +40,8 @@ INTERCEPT = "intercept"
 _LEAST_P_VALUE = 2e-16
 # From this many columns per entry of a row on, it is cheaper to sum the entries than to build the matrix.
 _COLUMNS_PER_ENTRY = 3
+# So few log-odds are worked on at a time that they stay in the processor's cache.
+_LOG_ODDS_PER_STEP = 1 << 15
 
 
 @dataclass(frozen=True, eq=False)
@@ -294,18 +296,37 @@ def log_loss_derivatives(
     event = (classes == 0).astype(float)
     if isinstance(matrix, FactoredRows):
         return tuple(map(np.array, zip(*(_factored_derivatives(matrix, event, point, offset) for point in points))))
+    if matrix.shape[1] < min(len(points), 32):
+        return _narrow_derivatives(matrix, event, points, np.broadcast_to(offset, (len(points), len(event))))
     log_odds = points @ matrix.T + offset
     chance = sigmoid(log_odds)
-    curvature = chance * (1 - chance)
-    width = matrix.shape[1]
-    if width < min(len(points), 32):
-        products = (matrix.T[:, None, :] * matrix.T).reshape(width * width, -1)
-        hessians = (curvature @ products.T).reshape(-1, width, width)
-    else:
-        hessians = np.array([root.T @ root for root in (matrix * np.sqrt(row)[:, None] for row in curvature)])
+    hessians = np.array([root.T @ root for root in (matrix * np.sqrt(row)[:, None] for row in chance * (1 - chance))])
     return softplus(log_odds).sum(axis=1) - log_odds @ event, (chance - event) @ matrix, hessians
 
 
+def _narrow_derivatives(
+    matrix: np.ndarray, event: np.ndarray, points: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For many points of few columns: they share the columns' products, and each row takes a single exponential."""
+    (count, width), step = points.shape, max(_LOG_ODDS_PER_STEP // len(points), 1)
+    down, across = np.triu_indices(width)
+    losses, gradients, upper = np.zeros(count), np.zeros((count, width)), np.zeros((count, len(down)))
+    for rows in (slice(start, start + step) for start in range(0, len(event), step)):
+        side = 1 - 2 * event[rows]
+        signed = matrix[rows].T * side
+        against = points @ signed + offsets[:, rows] * side
+        capped = np.minimum(against, 80)
+        odds = np.exp(capped)
+        losses += (np.log1p(odds) + (against - capped)).sum(axis=1)
+        right = 1 / (1 + odds)
+        wrong = odds * right
+        gradients += wrong @ signed.T
+        upper += (wrong * right) @ (signed[down] * signed[across]).T
+    hessians = np.empty((count, width, width))
+    hessians[:, down, across] = hessians[:, across, down] = upper
+    return losses, gradients, hessians
+
+
 def _factored_derivatives(
     rows: FactoredRows, event: np.ndarray, point: np.ndarray, offset: np.ndarray | float
 ) -> tuple[float, np.ndarray, np.ndarray]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -170,24 +169,31 @@ class CellScores(Model):
 
     @classmethod
     def score_many(cls, frame: DataFrame, fits: NumberedModels, keep: Sequence[str]) -> DataFrame:
-        listed = defaultdict(list)
-        for number, (split, model) in fits.items():
-            constants = {MODEL_NO: number, "_fit": model.fit, "_offset": model.offset, "_n_trees": model.n_trees}
-            fields = ", ".join(f"{sqltext.literal(value)} AS {name}" for name, value in constants.items())
-            listed[split, model.binning].append(f"struct({fields})")
+        """A row meets its cell once, with the scores of all models, and is only then repeated for each of them."""
+        numbers, (splits, models) = list(fits), zip(*fits.values())
+        teams = grouped(zip(splits, (model.binning for model in models)))
+        constants = [
+            (models[at].fit, place, numbers[at], models[at].offset, models[at].n_trees)
+            for place, team in enumerate(teams.values())
+            for at in team
+        ]
+        schema = f"_fit int, _place int, {MODEL_NO} int, _offset double, _n_trees int"
+        sums, mode = models[0].table.frame, models[0].mode
+        values = [f"_offset + {name} / _n_trees" for name in sums.columns[2:]]
+        by_cell = (
+            sums.join(F.broadcast(small_table(frame.sparkSession, constants, schema)), "_fit")
+            .groupBy("_place", "_cell")
+            .agg(F.expr(f"collect_list(struct({MODEL_NO}, {scores_sql(values, mode)})) AS _found"))
+        )
         kept = [sqltext.quote(name) for name in keep]
-        places = grouped(split for split, _ in listed)
+        places = grouped(split for split, _ in teams)
         of_split = ", ".join(f"{split}, {sqltext.array(own)}" for split, own in places.items())
-        models = ", ".join(f"array({', '.join(own)})" for own in listed.values())
-        rows = (
-            frame.selectExpr("*", f"explode(map({of_split})[{SPLIT}]) AS _place")
-            .select(*kept, "_place", cell_column([binning for _, binning in listed], F.col("_place")).alias("_cell"))
-            .selectExpr("*", f"inline(array({models})[_place])")
-        )
-        _, first = next(iter(fits.values()))
-        values = [f"_offset + {name} / _n_trees" for name in first.table.frame.columns[2:]]
-        scored = lookup(rows, first.table, ["_fit", "_cell"])
-        return scored.selectExpr(*kept, MODEL_NO, scores_sql(values, first.mode))
+        cell = cell_column([binning for _, binning in teams], F.col("_place")).alias("_cell")
+        rows = frame.selectExpr("*", f"explode(map({of_split})[{SPLIT}]) AS _place").select(*kept, "_place", cell)
+        listed = ", ".join(sqltext.array(numbers[at] for at in team) for team in teams.values())
+        blank = f"struct(_number AS {MODEL_NO}, {scores_sql(['double(NULL)'] * len(values), mode)})"
+        found = f"inline(coalesce(_found, transform(array({listed})[_place], _number -> {blank})))"
+        return lookup(rows, by_cell, ["_place", "_cell"]).selectExpr(*kept, found)
 
 
 def _standard_constant(value: object) -> str:

@@ -88,3 +88,15 @@ def test_embeddings_are_balanced_by_nearly_exact_neighbors(tables, tmp_path):
     rivals = (nearest[nearest] == found.index) & (found.label != found.label.to_numpy()[nearest])
     assert rivals.any() and found.kept.tolist() == (~rivals).tolist()
     assert len(output(tmp_path, "training")) == output(tmp_path, "class_sizes").n_kept.sum() == found.kept.sum()
+
+
+def test_the_text_classifier_hashes_once_for_its_scores_and_its_features(spark, tmp_path, capsys, monkeypatch):
+    # The texts and their languages are made up for the test.
+    made = pd.DataFrame({"doc_id": range(60), "text": ["a b a", "c", None] * 20, "lang": ["en", "de"] * 30})
+    made.to_parquet(tmp_path / "documents.parquet")
+    monkeypatch.setattr(documents, "deliver", lambda result, _, reports: (result, reports()["features"]))
+    found, features = documents.hashed_text_classifier(spark, str(tmp_path))
+    assert [row.n_buckets for row in found.orderBy("doc_id").collect()] == [2, 1, 0] * 20 and features.count() == 60
+    found.explain()
+    features.explain()
+    assert "md5" not in capsys.readouterr().out
